@@ -1,27 +1,26 @@
 """The SQL twins: for each query with an exact answer, the same result in plain DuckDB SQL.
 
 A twin lies in the ``sql`` folder of its query's package, under the query's name. It states what the query
-returns without regard for scale, and the tests hold the Spark job to it. A first line such as
-``-- uses: trends_silver_load`` names other twins that it reads like tables.
+returns without regard for scale, and the tests hold the Spark job to it. A line such as
+``-- uses: trends_silver_load`` names other files that it reads like tables.
 """
 
+import re
 from pathlib import Path
 
-USES = "-- uses:"
 TWIN_FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 
 
 def sql_twin(name: str) -> str:
-    """One self-contained statement over the input tables, which DuckDB must know under their names."""
+    """One self-contained statement for a DuckDB session in UTC that knows the input tables by name."""
     parts: dict[str, str] = {}
 
     def add(part: str) -> None:
-        if part not in parts:
-            text = TWIN_FILES[part].read_text(encoding="utf-8")
-            if text.startswith(USES):
-                for used in text.splitlines()[0].removeprefix(USES).split():
-                    add(used)
-            parts[part] = text
+        text = TWIN_FILES[part].read_text(encoding="utf-8")
+        for used in " ".join(re.findall(r"^-- uses:(.*)", text, re.MULTILINE)).split():
+            if used not in parts:
+                add(used)
+        parts[part] = text
 
     add(name)
-    return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items()) + f"\nFROM {name}"
+    return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items()) + f"\nSELECT * FROM {name}"
