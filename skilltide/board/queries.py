@@ -39,6 +39,13 @@ def board_crawl_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None
     return landed.drop("scraped_year", "scraped_month", "scraped_day")
 
 
+def board_crawl_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many adverts the stored crawls yield, and how many companies, places, categories, technologies."""
+    data = DataFolder(spark, data_dir)
+    pages = data.read("board_pages")
+    return bronze.crawl_report(bronze.crawled_adverts(pages, bronze.page_fields(pages, data.rules)))
+
+
 def board_latest_run(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Archive the scraped rows with one folder per monthly run, and read only the newest run back."""
     postings = DataFolder(spark, data_dir).read("board_postings")
@@ -52,6 +59,11 @@ def board_silver_load(spark: SparkSession, data_dir: str, lake_dir: str | None =
     return BOARD_SILVER.run(spark, data_dir, lake_dir)
 
 
+def board_silver_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What silver holds: its ten largest countries, technologies and job types, and its quality levels."""
+    return reports.load_report(_adverts(spark, data_dir))
+
+
 def board_incremental_insert(
     spark: SparkSession,
     data_dir: str,

@@ -1,13 +1,22 @@
 """Reports over silver job adverts. ``unknown`` and empty text count like any other value."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.functions.dates import period_label, utc_date
 from skilltide.functions.numbers import quality_level
 from skilltide.operators.filters import Filters, at_least, at_most, containing, same_code
 from skilltide.operators.paging import all_pages
-from skilltide.operators.profiles import Count, Distinct, Distribution, MostCommon, Sorted, Top, profile_groups
+from skilltide.operators.profiles import (
+    Count,
+    Distinct,
+    Distribution,
+    MostCommon,
+    Sorted,
+    Top,
+    profile_groups,
+    profile_top_groups,
+)
 
 FILTERS = Filters(
     title=containing("job_title"),
@@ -107,22 +116,14 @@ def time_series(adverts: DataFrame, period: str) -> DataFrame:
 
 
 def by_company(adverts: DataFrame, sort_by: str, limit: int) -> DataFrame:
-    """The leading companies, in lower case, by one of the ``COMPANY_RANKINGS``.
-
-    The leaders are picked first, so that complete lists are built for them alone.
-    """
+    """The leading companies, in lower case, by one of the ``COMPANY_RANKINGS``."""
     if sort_by not in COMPANY_RANKINGS:
         raise ValueError(f"sort_by must be one of {sorted(COMPANY_RANKINGS)}, not {sort_by!r}")
-    adverts, order = _with_lower_company(adverts), [F.desc(COMPANY_RANKINGS[sort_by]), "company"]
-    scores = adverts.groupBy("company").agg(
-        F.count("*").alias("job_count"),
-        F.avg("data_quality_score").alias("avg_quality_score"),
-        F.count_distinct("primary_technology").alias("technology_count"),
-    )
-    leaders = scores.orderBy(*order).limit(limit).select("company")
-    companies = profile_groups(
-        adverts.join(leaders, "company", "left_semi"),
-        ["company"],
+    return profile_top_groups(
+        _with_lower_company(adverts),
+        "company",
+        rank_by=COMPANY_RANKINGS[sort_by],
+        limit=limit,
         job_count=Count(),
         avg_quality_score=F.avg("data_quality_score"),
         technology_count=Distinct("primary_technology"),
@@ -131,7 +132,6 @@ def by_company(adverts: DataFrame, sort_by: str, limit: int) -> DataFrame:
         countries=Sorted("country_code"),
         job_types=Top("job_type"),
     )
-    return companies.orderBy(*order).limit(limit)
 
 
 def paged_list(adverts: DataFrame) -> DataFrame:

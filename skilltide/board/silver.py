@@ -12,7 +12,7 @@ from skilltide.functions.lookups import constant, first_contained, last_matching
 from skilltide.functions.numbers import quality_score
 from skilltide.functions.text import UNKNOWN, folded, list_items, or_unknown, trimmed
 from skilltide.lake import SilverJob
-from skilltide.operators.ranking import first_per_group
+from skilltide.operators.ranking import first_per_group, hash_first
 from skilltide.sources.rules import Rules
 from skilltide.sources.tables import Table, TableSpec
 
@@ -21,7 +21,7 @@ DEFAULT_JOB_TYPE = "mid_level"
 
 def clean_adverts(postings: DataFrame, rules: Rules) -> DataFrame:
     """Each advert as it was first scraped, with its texts normalised, its country and a quality score."""
-    first_scrapes = first_per_group(postings.where("url IS NOT NULL"), ["url"], ["scraped_at"])
+    first_scrapes = first_per_group(postings.where("url IS NOT NULL"), hash_first("url"), ["scraped_at"])
     tidied = first_scrapes.select(
         "url",
         or_unknown(trimmed("job_title")).alias("job_title"),
@@ -79,7 +79,7 @@ def _with_technologies(adverts: DataFrame, rules: Rules) -> DataFrame:
 
 def _without_legal_suffix(company: Column, suffixes: Iterable[str]) -> Column:
     any_suffix = "|".join(map(re.escape, suffixes))
-    return F.regexp_replace(company, rf"(?iU)(?<!\s)\s++(?:{any_suffix})\.?\z", "") if any_suffix else company
+    return F.regexp_replace(company, rf"(?iU)\s(?<!\s\s)\s*+(?:{any_suffix})\.?\z", "") if any_suffix else company
 
 
 BOARD_SILVER = SilverJob(

@@ -22,13 +22,14 @@ def utc_instant(moment: str | date | datetime) -> datetime:
 
 def parse_iso_time(text: Column | str) -> Column:
     """An ISO date or time as a timestamp, in UTC unless it names an offset; null if unreadable."""
-    with_time = F.regexp_replace(text, rf"^({ISO_DATE})\z", "$1T00:00")
-    with_seconds = F.regexp_replace(with_time, rf"^({ISO_MINUTE})(?!:)", "$1:00")
-    # The added Z becomes the zone of a time that has none, and is left over where there is one.
-    with_zone = F.regexp_extract(
-        F.concat(with_seconds, F.lit("Z")), rf"^({ISO_MINUTE}:\d\d(?:\.\d+)?{ISO_ZONE})Z?\z", 1
+    with_seconds = rf"{ISO_MINUTE}:\d\d(?:\.\d+)?"
+    usual = F.when(F.rlike(text, F.lit(rf"^{with_seconds}\z")), F.concat(text, F.lit("Z")))
+    completed = F.regexp_replace(
+        F.regexp_replace(text, rf"^({ISO_DATE})\z", "$1T00:00"), rf"^({ISO_MINUTE})(?!:)", "$1:00"
     )
-    return with_zone.try_cast("timestamp")
+    # The added Z becomes the zone of a time that has none, and is left over where there is one.
+    other = F.regexp_extract(F.concat(completed, F.lit("Z")), rf"^({with_seconds}{ISO_ZONE})Z?\z", 1)
+    return F.coalesce(usual, other).try_cast("timestamp")
 
 
 def format_iso_time(moment: Column | str) -> Column:

@@ -15,8 +15,16 @@ WHITE_SPACE = (
 
 
 def trimmed(text: Column | str) -> Column:
-    """The text without white space at either end. Spark's ``trim`` removes plain spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without white space at either end. Spark's ``trim`` removes plain spaces only.
+
+    A column given by name is first tested for visible ASCII at both ends, which spares most values the
+    far slower trimming. An expression isn't, since the test would evaluate it again.
+    """
+    if isinstance(text, Column):
+        return F.btrim(text, F.lit(WHITE_SPACE))
+    ends = [f"substr(binary({text}), {place}, 1)" for place in (1, -1)]
+    visible = " AND ".join(f"{byte} > X'20' AND {byte} < X'7F'" for byte in ends)
+    return F.expr(f"if({visible}, {text}, btrim({text}, '{WHITE_SPACE}'))")
 
 
 def folded(text: Column | str) -> Column:

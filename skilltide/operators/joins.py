@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skilltide.operators.ranking import Order
+
 BROADCAST_ROWS = 100_000
 
 
@@ -15,9 +17,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     partitions of hot keys, which it can do only when both sides are shuffled for the join itself. The
     null-safe comparison ensures that, even when ``table`` has just been grouped by the same keys.
     """
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
+    return _null_safe_join(rows, table, keys, "left")
+
+
+def of_leading_groups(rows: DataFrame, groups: DataFrame, by: Sequence[str], order: Order, limit: int) -> DataFrame:
+    """The rows that belong to the first ``limit`` of the ``groups``; only those few keys are broadcast."""
+    leaders = groups.orderBy(*order).limit(limit).select(*by)
+    return _null_safe_join(rows, F.broadcast(leaders) if limit <= BROADCAST_ROWS else leaders, by, "inner")
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -26,3 +32,9 @@ def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
     For a few rows filtered out of a large table, which Spark would otherwise take for large too.
     """
     return F.broadcast(table) if table.count() <= max_rows else table
+
+
+def _null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    renamed = {key: f"_other_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from skilltide.operators.joins import of_leading_groups
 from skilltide.operators.ranking import first_per_group
 
 ROW_COUNT = "_rows"
@@ -87,26 +88,23 @@ def profile_groups(rows: DataFrame, by: Sequence[str], **outputs: Output) -> Dat
     is about its items. A list with a limit is cut before anything is collected; leave the limit out
     only for columns with a closed vocabulary.
     """
-    measures = {
-        name: F.expr(f"count_if({output.where})") if isinstance(output, Count) else output
-        for name, output in outputs.items()
-        if isinstance(output, Column | Count)
-    }
-    lists = [output for output in outputs.values() if isinstance(output, Top)]
-    columns = list(dict.fromkeys(output.column for name, output in outputs.items() if name not in measures))
-    sections = {column: F.expr(f"_section = {number}") for number, column in enumerate(columns, start=1)}
-    cells = _with_leaders(_cells(rows, by, columns, measures), by, lists, sections)
-
-    def answer(name: str, output: Output) -> Column:
-        if isinstance(output, Count):
-            return F.expr(f"coalesce(max({name}) FILTER (WHERE _section = 0), 0)")
-        if isinstance(output, Column):
-            return F.expr(f"max({name}) FILTER (WHERE _section = 0)")
-        if isinstance(output, Distinct):
-            return F.count_if(sections[output.column] & F.expr("label IS NOT NULL AND NOT _leader"))
-        return output.shown(_ordered_entries(output, sections[output.column]))
+    profile = _Profile(by, outputs)
+    return profile.answers(profile.with_leaders(_cells(rows, by, profile.columns, profile.measures)), outputs)
 
-    return cells.groupBy(*by).agg(*[answer(name, output).alias(name) for name, output in outputs.items()])
+
+def profile_top_groups(rows: DataFrame, by: str, rank_by: str, limit: int, **outputs: Output) -> DataFrame:
+    """The profiles of the ``limit`` groups with the greatest ``rank_by`` output; ties go to the smaller key.
+
+    For columns with very many groups: the leaders are picked from the cells first, and lists are built
+    for them alone.
+    """
+    profile = _Profile([by], outputs)
+    cells = _cells(rows, [by], profile.columns, profile.measures)
+    figures = {name: output for name, output in outputs.items() if not isinstance(output, Top)}
+    # Naming every figure changes no rank, but keeps the cells alike for all readers, who then share them.
+    scores = profile.answers(cells, {**figures, ROW_COUNT: Count()})
+    leading = of_leading_groups(cells, scores, [by], [F.desc(rank_by), *scores.columns], limit)
+    return profile.answers(profile.with_leaders(leading), outputs).orderBy(F.desc(rank_by), by).limit(limit)
 
 
 def leaderboards(
@@ -144,29 +142,56 @@ def _cells(
     )
 
 
-def _with_leaders(
-    cells: DataFrame, by: Sequence[str], lists: Sequence[Top], sections: Mapping[str, Column]
-) -> DataFrame:
-    """The cells with their ``_rank_key``, plus a second copy of the leading ones, marked as ``_leader``.
-
-    Both copies need the same columns, so Spark computes the cells once and reads that shuffle twice.
-    """
-    rankings = {top.column: top.by for top in lists}
-    if any(rankings[top.column] != top.by for top in lists):
-        raise ValueError("All lists of one column must rank its values in the same way")
-    keys = [F.when(sections[column], F.negative(measure)) for column, measure in rankings.items() if measure]
-    cells = cells.withColumns({"_rank_key": F.coalesce(*keys, F.lit(0)), "_leader": F.lit(False)})
-    limits = [top.limit for top in lists if top.limit is not None]
-    if not limits:
-        return cells
-    # One more than the longest list, since a null among the leaders may have to be passed over.
-    leaders = first_per_group(cells, [*by, "_section"], ["_rank_key", "label"], max(limits) + 1)
-    return cells.unionByName(leaders.withColumn("_leader", F.lit(True)))
-
-
-def _ordered_entries(top: Top, in_section: Column) -> Column:
-    wanted = in_section & F.expr("NOT _leader" if top.limit is None else "_leader")
-    if not top.with_null:
-        wanted &= F.isnotnull("label")
-    entries = F.sort_array(F.collect_list(F.when(wanted, F.expr(f"struct(_rank_key, label, {ROW_COUNT})"))))
-    return entries if top.limit is None else F.slice(entries, 1, top.limit)
+class _Profile:
+    """Turns cells into the outputs asked for."""
+
+    def __init__(self, by: Sequence[str], outputs: Mapping[str, Output]) -> None:
+        self.by = by
+        self.measures = {
+            name: F.expr(f"count_if({output.where})") if isinstance(output, Count) else output
+            for name, output in outputs.items()
+            if isinstance(output, Column | Count)
+        }
+        questions = [output for name, output in outputs.items() if name not in self.measures]
+        self.columns = list(dict.fromkeys(question.column for question in questions))
+        self.lists = [question for question in questions if isinstance(question, Top)]
+
+    def with_leaders(self, cells: DataFrame) -> DataFrame:
+        """The cells with their ``_rank_key``, plus a copy of the leading ones under a negative section.
+
+        Both copies need the same columns, so Spark computes the cells once and reads that shuffle twice.
+        """
+        rankings = {top.column: top.by for top in self.lists}
+        if any(rankings[top.column] != top.by for top in self.lists):
+            raise ValueError("All lists of one column must rank its values in the same way")
+        keys = [f"if(_section = {self._section(column)}, -{by}, NULL)" for column, by in rankings.items() if by]
+        cells = cells.withColumn("_rank_key", F.expr(f"coalesce({', '.join([*keys, '0'])})"))
+        limits = [top.limit for top in self.lists if top.limit is not None]
+        if not limits:
+            return cells
+        # One more than the longest list, since a null among the leaders may have to be passed over.
+        leaders = first_per_group(cells, [*self.by, "_section"], ["_rank_key", "label"], max(limits) + 1)
+        return cells.union(leaders.withColumn("_section", F.negative("_section")))
+
+    def answers(self, cells: DataFrame, outputs: Mapping[str, Output]) -> DataFrame:
+        """One row per group."""
+        columns = [self._answer(name, output).alias(name) for name, output in outputs.items()]
+        return cells.groupBy(*self.by).agg(*columns)
+
+    def _answer(self, name: str, output: Output) -> Column:
+        total = f"max({name}) FILTER (WHERE _section = 0)"
+        if isinstance(output, Column):
+            return F.expr(total)
+        if isinstance(output, Count):
+            return F.expr(f"coalesce({total}, 0)")
+        section = self._section(output.column)
+        if isinstance(output, Distinct):
+            return F.expr(f"count(label) FILTER (WHERE _section = {section})")
+        wanted = f"_section = {section if output.limit is None else -section}"
+        if not output.with_null:
+            wanted += " AND label IS NOT NULL"
+        entries = f"sort_array(collect_list(struct(_rank_key, label, {ROW_COUNT})) FILTER (WHERE {wanted}))"
+        return output.shown(F.expr(entries if output.limit is None else f"slice({entries}, 1, {output.limit})"))
+
+    def _section(self, column: str) -> int:
+        return self.columns.index(column) + 1

@@ -9,7 +9,7 @@ Order = Sequence[Column | str]
 
 
 def first_per_group(
-    rows: DataFrame, by: Sequence[str], order: Order, count: int = 1, rank_as: str | None = None
+    rows: DataFrame, by: Sequence[Column | str], order: Order, count: int = 1, rank_as: str | None = None
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered in column ``rank_as`` if that is given.
 
@@ -23,6 +23,14 @@ def first_per_group(
     return kept if rank_as else kept.drop(rank)
 
 
+def hash_first(*keys: str) -> list[Column | str]:
+    """The same groups as the keys give, but quicker to sort where values begin alike, as urls do.
+
+    Spark's sort compares the first eight bytes of the first key before it looks at the rows.
+    """
+    return [F.xxhash64(*keys), *keys]
+
+
 def ranked(rows: DataFrame, order: Order, limit: int, rank_as: str = "rank_no") -> DataFrame:
     """The first ``limit`` rows with their place in front. Only those rows reach the numbering window."""
     leaders = rows.orderBy(*order).limit(limit)

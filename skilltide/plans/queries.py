@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from skilltide.lake import DataFolder, Lake, SilverJob
+from skilltide.operators.filters import Filters, equal_to
 from skilltide.operators.unions import literal_rows
 from skilltide.plans.catalog import SILVER_JOBS
 from skilltide.plans.refresh import Scope, refresh, table_sizes
 from skilltide.session import map_concurrently
 from skilltide.sources.database import Database
+from skilltide.warehouse.facts import FACTS
+from skilltide.warehouse.star import open_star
 
 
 def full_refresh_run(
@@ -29,6 +32,24 @@ def full_refresh_run(
     return table_sizes(lake)
 
 
+def lake_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every bronze, silver and gold table of an existing lake."""
+    lake = DataFolder(spark, data_dir).lake
+    if lake is None:
+        raise ValueError(f"{data_dir} is not a lake")
+    return table_sizes(lake)
+
+
+def find_records(spark: SparkSession, data_dir: str, table: str, **values: object) -> DataFrame:
+    """The whole rows of a silver or fact table that have the given values, such as ``repo_id=42``."""
+    data = DataFolder(spark, data_dir)
+    silver, facts = {job.table.name: job for job in SILVER_JOBS}, {fact.table.name: fact for fact in FACTS}
+    if table not in silver | facts:
+        raise ValueError(f"table must be one of {sorted(silver | facts)}, not {table!r}")
+    rows = silver[table].rows(data) if table in silver else open_star(data).resolved(facts[table])
+    return Filters(**{column: equal_to(column) for column in rows.columns}).apply(rows, **values)
+
+
 def silver_database_export(
     spark: SparkSession, data_dir: str, url: str | None = None, mode: str = "upsert"
 ) -> DataFrame:

@@ -17,8 +17,10 @@ def identity_clusters(postings: DataFrame) -> DataFrame:
     the same names as all pairs would.
     """
     logo = F.when(has_text("company_logo"), F.col("company_logo"))
-    sightings = postings.where(has_text("company_name")).select(
-        folded("company_name").alias("company_key"), logo.alias("logo"), "job_id"
+    sightings = checkpoint(
+        postings.where(has_text("company_name"))
+        .select(folded("company_name").alias("company_key"), logo.alias("logo"), "job_id")
+        .distinct()
     )
     uses = sightings.where("logo IS NOT NULL").select("logo", "company_key").distinct()
     smallest = uses.groupBy("logo").agg(F.min("company_key").alias("smallest_key"))

@@ -15,6 +15,7 @@ from skilltide.operators.profiles import (
     Top,
     leaderboards,
     profile_groups,
+    profile_top_groups,
 )
 
 FILTERS = Filters(
@@ -73,9 +74,11 @@ def by_country(jobs: DataFrame, limit: int) -> DataFrame:
 
 def by_title(jobs: DataFrame, limit: int) -> DataFrame:
     """The titles with most jobs; the jobs without a title are one group."""
-    titles = profile_groups(
+    return profile_top_groups(
         _with_lower_names(jobs),
-        ["job_title"],
+        "job_title",
+        rank_by="total_jobs",
+        limit=limit,
         total_jobs=Count(),
         countries_available=Distinct("country_code"),
         companies_hiring=Distinct("company_name"),
@@ -86,14 +89,15 @@ def by_title(jobs: DataFrame, limit: int) -> DataFrame:
         top_countries=Top("country_code", 3),
         top_companies=Top("company_name", 3, with_null=True),
     )
-    return titles.orderBy(F.desc("total_jobs"), "job_title").limit(limit)
 
 
 def by_company(jobs: DataFrame, limit: int) -> DataFrame:
     """The companies with most jobs; the jobs without a company are one group."""
-    companies = profile_groups(
+    return profile_top_groups(
         _with_lower_names(jobs),
-        ["company_name"],
+        "company_name",
+        rank_by="total_jobs",
+        limit=limit,
         total_jobs=Count(),
         unique_job_titles=Distinct("job_title"),
         countries_present=Distinct("country_code"),
@@ -103,7 +107,6 @@ def by_company(jobs: DataFrame, limit: int) -> DataFrame:
         job_level_distribution=Distribution("job_level_standardized"),
         top_countries=Top("country_code", 3),
     )
-    return companies.orderBy(F.desc("total_jobs"), "company_name").limit(limit)
 
 
 def salary_bands(jobs: DataFrame) -> DataFrame:

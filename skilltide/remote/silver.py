@@ -11,8 +11,9 @@ from skilltide.functions.text import folded, or_unknown
 from skilltide.lake import SilverJob
 from skilltide.operators.ranking import first_per_group
 from skilltide.remote.reports import NOT_SPECIFIED, load_report
+from skilltide.sources.partitioning import UNPARTITIONED, by_id_range
 from skilltide.sources.rules import Rules
-from skilltide.sources.tables import Table, TableSpec, by_id_range
+from skilltide.sources.tables import Table, TableSpec
 
 QUALITY_SCORE = 100
 
@@ -70,7 +71,7 @@ _TABLE = TableSpec(
     data_quality_score int""",
     keys=("job_id",),
     version=("processed_date",),
-    partitions=by_id_range("job_id"),
+    partitioning=by_id_range("job_id"),
 )
 
 REMOTE_SILVER = SilverJob(
@@ -79,5 +80,5 @@ REMOTE_SILVER = SilverJob(
     clean=lambda postings, data: clean_jobs(postings, data.rules),
     store=Table.upsert,
     report=load_report,
-    backup=replace(_TABLE, layer="backup", partitions={}),
+    backup=replace(_TABLE, layer="backup", partitioning=UNPARTITIONED),
 )

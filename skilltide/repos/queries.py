@@ -22,6 +22,11 @@ def repo_search_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None
     return landed.drop("created_year", "created_month", "created_day")
 
 
+def repo_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows the stored searches yield for each technology, to spot searches that came up short."""
+    return bronze.found_per_technology(_found(DataFolder(spark, data_dir)))
+
+
 def repo_detail_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's commits of the last year, contributors and flags, from its three detail replies."""
     return bronze.repo_details(DataFolder(spark, data_dir).read("api_responses"))
@@ -32,6 +37,11 @@ def repos_silver_load(spark: SparkSession, data_dir: str, lake_dir: str | None =
     return REPOS_SILVER.run(spark, data_dir, lake_dir)
 
 
+def repos_silver_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What silver holds: its size, mean quality, ten largest technologies and activity levels."""
+    return reports.load_report(_repos(spark, data_dir))
+
+
 def repos_incremental_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -93,8 +103,11 @@ def repos_list_page(spark: SparkSession, data_dir: str, page: int = 2, **filters
 def repos_bulk_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What silver already knows about each repository that the stored searches found."""
     data = DataFolder(spark, data_dir)
-    wanted = bronze.found_repos(bronze.search_replies(data.read("api_responses")))
-    return reports.bulk_lookup(REPOS_SILVER.rows(data), wanted)
+    return reports.bulk_lookup(REPOS_SILVER.rows(data), _found(data))
+
+
+def _found(data: DataFolder) -> DataFrame:
+    return bronze.found_repos(bronze.search_replies(data.read("api_responses")))
 
 
 def _repos(spark: SparkSession, data_dir: str, **filters: object) -> DataFrame:

@@ -13,7 +13,8 @@ from skilltide.lake import SilverJob
 from skilltide.operators.ranking import first_per_group
 from skilltide.repos.reports import load_report
 from skilltide.repos.scores import with_scores
-from skilltide.sources.tables import Table, TableSpec, by_id_range
+from skilltide.sources.partitioning import by_id_range
+from skilltide.sources.tables import Table, TableSpec
 
 COUNTS = ("stars_count", "forks_count", "watchers_count", "open_issues_count")
 DEFAULT_CREATED_AT = datetime(2008, 1, 1, tzinfo=timezone.utc)
@@ -61,7 +62,7 @@ REPOS_SILVER = SilverJob(
         collected_at timestamp, days_since_creation int, popularity_score double, activity_score double,
         activity_level string, processed_at timestamp, data_quality_score int""",
         keys=("repo_id",),
-        partitions=by_id_range("repo_id"),
+        partitioning=by_id_range("repo_id"),
     ),
     clean=lambda snapshots, data: clean_snapshots(snapshots, data.as_of),
     store=Table.upsert,

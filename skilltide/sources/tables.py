@@ -12,8 +12,8 @@ readers that are still running; ``unused_folders`` names them. A table has one w
 """
 
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,17 +23,14 @@ from pyspark.sql.types import StructType
 from skilltide.operators.merge import unknown_rows, upserted
 from skilltide.session import checkpoint
 from skilltide.sources.files import Folder, NewFolder
+from skilltide.sources.partitioning import UNPARTITIONED, Partitioning
 from skilltide.sources.readers import empty_table
 
-IDS_PER_RANGE = 2**20
-ID_RANGE_FOLDERS = 256
-
 
 @dataclass(frozen=True)
 class TableSpec:
     """Where a table lies in a lake and what it holds.
 
-    ``partitions`` maps each partition column to the SQL expression, of a whole number, that fills it.
     ``keys``, ``version`` and ``set_once`` steer merges as described in ``operators.merge``. A merge
     looks only at the partitions of its batch, so the first partition column must follow from the keys,
     unless ``keys_move`` says that it has to look at all of them.
@@ -45,20 +42,10 @@ class TableSpec:
     keys: tuple[str, ...] = ()
     version: tuple[str, ...] = ()
     set_once: tuple[str, ...] = ()
-    partitions: Mapping[str, str] = field(default_factory=dict, hash=False)
+    partitioning: Partitioning = UNPARTITIONED
     keys_move: bool = False
 
 
-def by_month(date_column: str) -> dict[str, str]:
-    """Partitioning by the month of a date, so that a daily batch touches one or two partitions."""
-    return {"year_month": f"year({date_column}) * 100 + month({date_column})"}
-
-
-def by_id_range(id_column: str) -> dict[str, str]:
-    """Partitioning that keeps neighbouring ids together, in a bounded number of folders."""
-    return {"id_range": f"pmod(xxhash64(bigint({id_column}) div {IDS_PER_RANGE}), {ID_RANGE_FOLDERS})"}
-
-
 class Draft(NamedTuple):
     """Rows that are written but not yet part of their table; no rows have no folder."""
 
@@ -108,12 +95,10 @@ class Table:
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write the table's own columns of ``rows``, in its types, without making them visible."""
-        partitions = self.spec.partitions
+        partitions = self.spec.partitioning.columns
         typed = {column.name: f"CAST({column.name} AS {column.dataType.simpleString()})" for column in self._schema}
         rows = rows.selectExpr(*[f"{sql} AS {name}" for name, sql in {**typed, **partitions}.items()])
-        if partitions:
-            # Few files per partition, while adaptive execution still splits an oversized one.
-            rows = rows.hint("rebalance", *partitions)
+        rows = self.spec.partitioning.arrange(rows, list(partitions))
         target, written = NewFolder(self.spark, self.path, "write=w"), Observation()
         rows.observe(written, F.expr("count(*) AS row_count")).write.parquet(
             target.path, partitionBy=list(partitions), compression="snappy"
@@ -169,14 +154,14 @@ class Table:
 
     def _meet(self, current: Version, batch: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
         """The batch, the stored folders that can hold its keys, and the other stored folders."""
-        if self.spec.keys_move or not (current.folders and self.spec.partitions):
+        if self.spec.keys_move or not (current.folders and self.spec.partitioning.columns):
             return batch, current.folders, []
         batch = checkpoint(batch)
         return batch, *self._split(current, batch)
 
     def _split(self, version: Version, batch: DataFrame) -> tuple[list[str], list[str]]:
         """The version's partition folders that the batch's keys fall in, and the others."""
-        first_level = next(iter(self.spec.partitions.values()))
+        first_level = next(iter(self.spec.partitioning.columns.values()))
         batch_partitions = batch.select(*self.spec.keys).selectExpr(first_level).distinct()
         values = {value for (value,) in batch_partitions.collect()}
         stored = self._partition_values(version)

@@ -9,7 +9,8 @@ from skilltide.lake import DataFolder, Lake
 from skilltide.operators.ranking import first_per_group
 from skilltide.remote.bronze import feed_items
 from skilltide.remote.silver import standardised
-from skilltide.sources.tables import TableSpec, by_id_range, by_month
+from skilltide.sources.partitioning import by_id_range, by_month
+from skilltide.sources.tables import TableSpec
 from skilltide.streaming.runner import StreamJob
 from skilltide.trends.silver import POINT_KEY, usable_points
 
@@ -19,7 +20,7 @@ CURRENT_POINTS = TableSpec(
     "point_date date, keyword string, country_code string, search_frequency int, collected_at timestamp",
     keys=POINT_KEY,
     version=("collected_at", "search_frequency"),
-    partitions=by_month("point_date"),
+    partitioning=by_month("point_date"),
 )
 CURRENT_REMOTE_JOBS = TableSpec(
     "silver",
@@ -29,14 +30,14 @@ CURRENT_REMOTE_JOBS = TableSpec(
     has_salary_info boolean, tags_count int, processed_date timestamp, response_id bigint, item_no int""",
     keys=("job_id",),
     version=("processed_date", "response_id", "item_no"),
-    partitions=by_id_range("job_id"),
+    partitioning=by_id_range("job_id"),
 )
 ADVERT_SIGHTINGS = TableSpec(
     "silver",
     "board_sightings",
     "scrape_date date, country_code string, url string",
     keys=("scrape_date", "country_code", "url"),
-    partitions=by_month("scrape_date"),
+    partitioning=by_month("scrape_date"),
 )
 DAILY_ADVERTS = TableSpec(
     "gold",

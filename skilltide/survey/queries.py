@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skilltide.lake import DataFolder, log_report
+from skilltide.lake import DataFolder, Lake, log_report
 from skilltide.survey import bronze, reports, salary_model
 from skilltide.survey.silver import SURVEY_SILVER
 
@@ -22,6 +22,15 @@ def survey_csv_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None =
     return bronze.CSV_INGEST.run(spark, data_dir, lake_dir)
 
 
+def survey_file_ingest(
+    spark: SparkSession, data_dir: str, csv_path: str, survey_year: int, lake_dir: str | None = None
+) -> DataFrame:
+    """Like ``survey_csv_ingest`` for a CSV file as it was downloaded; ``data_dir`` supplies the rules."""
+    data, table = DataFolder(spark, data_dir), Lake(spark, lake_dir).table(bronze.CSV_INGEST.table)
+    bronze.land_records(bronze.file_records(spark, csv_path, survey_year, data.as_of), data.rules, table)
+    return table.read()
+
+
 def survey_header_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which column feeds each answer field in each file, and which required fields a file lacks."""
     data = DataFolder(spark, data_dir)

@@ -9,6 +9,7 @@ from skilltide.functions.lookups import last_matching, translated
 from skilltide.functions.numbers import band, number_text, quality_score
 from skilltide.functions.text import UNKNOWN, digest, empty_as_null, list_items, or_unknown, trimmed
 from skilltide.lake import SilverJob
+from skilltide.sources.partitioning import by_year_column
 from skilltide.sources.rules import Rules
 from skilltide.sources.tables import Table, TableSpec
 
@@ -26,25 +27,17 @@ def clean_answers(answers: DataFrame, rules: Rules, as_of: datetime) -> DataFram
     distinct = answers.distinct().withColumn("own_salary", _plausible_salary())
     mean_salary = distinct.agg(F.avg("own_salary")).scalar()
     stack = list_items(F.concat_ws(";", *map(_answered_list, STACK_LISTS)), ";")
-    picked = distinct.select(
+    responses = distinct.select(
         digest(answers).alias("response_id"),
         "survey_year",
-        trimmed("country").alias("country"),
-        _first_item("developer_type").alias("primary_role"),
+        or_unknown(translated(trimmed("country"), rules["survey_country"])).alias("country"),
+        or_unknown(translated(_first_item("developer_type"), rules["survey_role"])).alias("primary_role"),
         F.coalesce(last_matching(F.col("education_level"), rules["education"]), F.lit("other")).alias("education"),
         F.coalesce("own_salary", mean_salary).cast("decimal(10,2)").alias("salary_usd"),
         empty_as_null(F.array_join(stack, ";")).alias("technologies_used"),
         or_unknown(_first_item("languages_worked")).alias("primary_language"),
         F.col("own_salary").cast("decimal(10,2)").alias("reported_salary_usd"),
     )
-    responses = picked.withColumns(
-        {
-            "country": or_unknown(translated("country", rules["survey_country"])),
-            "primary_role": or_unknown(translated("primary_role", rules["survey_role"])),
-            "salary_range": or_unknown(band(F.col("salary_usd"), SALARY_BANDS)),
-            "processed_at": F.lit(as_of),
-        }
-    )
     quality = quality_score(
         (F.isnull("technologies_used"), 30),
         (F.isnull("salary_usd"), 10),
@@ -52,7 +45,10 @@ def clean_answers(answers: DataFrame, rules: Rules, as_of: datetime) -> DataFram
         (F.col("primary_role") == UNKNOWN, 15),
         start=110,
     )
-    return responses.withColumn("data_quality_score", quality)
+    salary_range = or_unknown(band(F.col("salary_usd"), SALARY_BANDS))
+    return responses.withColumns(
+        {"salary_range": salary_range, "processed_at": F.lit(as_of), "data_quality_score": quality}
+    )
 
 
 def _plausible_salary() -> Column:
@@ -79,7 +75,7 @@ SURVEY_SILVER = SilverJob(
         salary_usd decimal(10,2), salary_range string, technologies_used string, primary_language string,
         processed_at timestamp, data_quality_score int, reported_salary_usd decimal(10,2)""",
         keys=("survey_year", "response_id"),
-        partitions={"survey_year": "survey_year"},
+        partitioning=by_year_column("survey_year"),
     ),
     clean=lambda answers, data: clean_answers(answers, data.rules, data.as_of),
     store=Table.insert_new,

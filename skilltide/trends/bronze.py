@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.lake import landed_part
+from skilltide.sources.partitioning import Partitioning, spread_over_cores
 from skilltide.sources.schemas import BRONZE_SCHEMAS
 
 LANDED_POINTS = landed_part(
     "trend_points",
     BRONZE_SCHEMAS["trend_points"] + ", point_year int, point_month int, point_day int",
-    partitions={
-        "point_year": "year(point_date)",
-        "point_month": "month(point_date)",
-        "point_day": "day(point_date)",
-    },
+    partitioning=Partitioning(
+        {"point_year": "year(point_date)", "point_month": "month(point_date)", "point_day": "day(point_date)"},
+        spread_over_cores,
+    ),
 )
 
 

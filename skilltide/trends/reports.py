@@ -9,6 +9,7 @@ from skilltide.functions.dates import period_label
 from skilltide.functions.lookups import looked_up
 from skilltide.functions.numbers import band, quality_level
 from skilltide.operators.filters import Filters, at_least, at_most, containing, same_code
+from skilltide.operators.joins import of_leading_groups
 from skilltide.operators.profiles import Distinct, MostCommon, Top, profile_groups
 
 FILTERS = Filters(
@@ -39,15 +40,24 @@ POPULARITY_LEVELS = {"low": 1, "medium": 20, "high": 50, "viral": 80}
 
 def summary(points: DataFrame) -> DataFrame:
     """One row of totals and extremes; its numbers are 0 without points."""
-    return points.agg(
-        F.count("*").alias("total_records"),
-        F.count_distinct("keyword").alias("unique_keywords"),
-        F.count_distinct("country_code").alias("countries_covered"),
-        F.avg("search_frequency").alias("avg_search_frequency"),
-        F.max("search_frequency").alias("max_search_frequency"),
-        F.min("search_frequency").alias("min_search_frequency"),
-        F.min("point_date").alias("earliest_date"),
-        F.max("point_date").alias("latest_date"),
+    # Two distinct counts would triple every point; here they triple one row per series.
+    series = points.groupBy("keyword", "country_code").agg(
+        F.count("*").alias("points"),
+        F.sum("search_frequency").alias("total"),
+        F.max("search_frequency").alias("highest"),
+        F.min("search_frequency").alias("lowest"),
+        F.min("point_date").alias("first_date"),
+        F.max("point_date").alias("last_date"),
+    )
+    return series.selectExpr(
+        "sum(points) AS total_records",
+        "count(DISTINCT keyword) AS unique_keywords",
+        "count(DISTINCT country_code) AS countries_covered",
+        "sum(total) / sum(points) AS avg_search_frequency",
+        "max(highest) AS max_search_frequency",
+        "min(lowest) AS min_search_frequency",
+        "min(first_date) AS earliest_date",
+        "max(last_date) AS latest_date",
     ).fillna(0)
 
 
@@ -57,8 +67,13 @@ def keyword_analysis(points: DataFrame, limit: int) -> DataFrame:
     Interest is growing or declining if the mean from the peak on differs from the earlier mean by more
     than a tenth. The two are compared as exact cross products, so that exactly a tenth is stable.
     """
-    first_peak = F.min_by("point_date", F.expr("struct(point_date IS NULL, -bigint(highest), point_date)"))
-    cells = _keyword_cells(points).withColumn("peak_date", first_peak.over(Window.partitionBy("keyword")))
+    order = [F.desc("avg_search_frequency"), "keyword"]
+    means = points.groupBy("keyword").agg(F.avg("search_frequency").alias("avg_search_frequency"))
+    first_peak = F.first("point_date").over(
+        Window.partitionBy("keyword").orderBy(F.desc("highest"), F.asc_nulls_last("point_date"))
+    )
+    cells = _keyword_cells(of_leading_groups(points, means, ["keyword"], order, limit))
+    cells = cells.withColumn("peak_date", first_peak)
     keywords = cells.groupBy("keyword", "avg_frequency", "peak_date").agg(
         F.count("country_code").alias("countries_tracked"),
         F.max("highest").alias("peak_frequency"),
@@ -78,7 +93,7 @@ def keyword_analysis(points: DataFrame, limit: int) -> DataFrame:
                  WHEN {recent} < 0.9 * {older} THEN 'declining'
                  ELSE 'stable' END AS trend_direction""",
     )
-    return analysed.orderBy(F.desc("avg_search_frequency"), "keyword").limit(limit)
+    return analysed.orderBy(*order).limit(limit)
 
 
 def by_country(points: DataFrame, limit: int) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from skilltide.functions.text import folded, has_text, trimmed
 from skilltide.lake import SilverJob
-from skilltide.sources.tables import Table, TableSpec, by_month
+from skilltide.sources.partitioning import by_month
+from skilltide.sources.tables import Table, TableSpec
 
 QUALITY_SCORE = 90
 POINT_KEY = ("point_date", "keyword", "country_code")
@@ -39,7 +40,7 @@ TRENDS_SILVER = SilverJob(
         """point_date date, keyword string, country_code string, search_frequency int,
         processed_at timestamp, data_quality_score int""",
         keys=(*POINT_KEY, "search_frequency"),
-        partitions=by_month("point_date"),
+        partitioning=by_month("point_date"),
     ),
     clean=lambda points, data: clean_points(points, data.as_of),
     store=Table.insert_new,

@@ -10,7 +10,7 @@ from skilltide.sources.tables import Draft
 from skilltide.warehouse.audit import key_audit
 from skilltide.warehouse.dimensions import DIMENSIONS, Dimension
 from skilltide.warehouse.facts import FACTS, Fact
-from skilltide.warehouse.inputs import SilverInputs
+from skilltide.warehouse.inputs import SOURCES, SilverInputs
 from skilltide.warehouse.reports import headline_report
 from skilltide.warehouse.star import StoredStar
 
@@ -27,7 +27,7 @@ def build_warehouse(data: DataFolder, lake: Lake) -> int:
     Dimensions only ever grow, so the facts of the last build stay valid meanwhile. The new facts are
     written as drafts and published only when all three are complete and their keys have been checked.
     """
-    silver, star = SilverInputs(data).prepare_for_reuse(), StoredStar(lake)
+    silver, star = SilverInputs(data, reused=SOURCES), StoredStar(lake)
 
     def extend(dimension: Dimension) -> int:
         return dimension.extend(lake.table(dimension.table), dimension.members(silver))

@@ -10,6 +10,7 @@ from skilltide.functions.dates import utc_date
 from skilltide.functions.lookups import first_contained, looked_up, translated
 from skilltide.functions.text import UNKNOWN
 from skilltide.operators.identifiers import with_ids
+from skilltide.operators.joins import lookup
 from skilltide.operators.merge import unknown_rows
 from skilltide.operators.unions import literal_rows, union_all
 from skilltide.sources.tables import Table, TableSpec
@@ -97,6 +98,17 @@ def companies_of(adverts: DataFrame) -> DataFrame:
     return _one_per_key(names, "company_key", "company_name").withColumn("sector", F.lit("Technology"))
 
 
+def with_technology_attributes(fact_rows: DataFrame, silver: SilverInputs) -> DataFrame:
+    """Fact rows with what the technology dimension would say about them, without deriving all of it.
+
+    The sources of the facts spell a technology just like its key. Only the developers' answers can add
+    another spelling, so the other sources needn't be read a second time.
+    """
+    answered = _one_per_key(_values(silver, {"survey": "primary_language"}), "technology_key", "technology_name")
+    named = lookup(fact_rows, answered, ["technology_key"])
+    return _classified(named.withColumn("technology_name", F.least("technology_name", "technology_key")))
+
+
 def _calendar(silver: SilverInputs) -> DataFrame:
     processed, dated = utc_date("processed_at"), F.col("point_date")
     days = {"trends": dated, "salaries": dated, "repos": processed, "survey": processed, "board": processed}
@@ -124,12 +136,13 @@ def _countries(silver: SilverInputs) -> DataFrame:
 
 def _technologies(silver: SilverInputs) -> DataFrame:
     columns = {"trends": "keyword", "repos": "technology", "board": "primary_technology", "survey": "primary_language"}
+    return _classified(_one_per_key(_values(silver, columns), "technology_key", "technology_name"))
+
+
+def _classified(technologies: DataFrame) -> DataFrame:
     types = {name: kind for kind, names in TECHNOLOGIES_BY_TYPE.items() for name in names.split()}
-    return (
-        _one_per_key(_values(silver, columns), "technology_key", "technology_name")
-        .withColumn("technology_type", F.coalesce(looked_up("technology_key", types), F.lit("other")))
-        .withColumn("technology_category", looked_up("technology_type", TECHNOLOGY_CATEGORIES))
-    )
+    typed = technologies.withColumn("technology_type", F.coalesce(looked_up("technology_key", types), F.lit("other")))
+    return typed.withColumn("technology_category", looked_up("technology_type", TECHNOLOGY_CATEGORIES))
 
 
 def _roles(silver: SilverInputs) -> DataFrame:

@@ -1,5 +1,7 @@
 """The silver columns that the warehouse is made from."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from skilltide.board.silver import BOARD_SILVER
@@ -24,24 +26,25 @@ SOURCES = {
 
 
 class SilverInputs:
-    """The silver rows of each of the five ``SOURCES``, by its name. A source is opened when first used."""
+    """The silver rows of each of the five ``SOURCES``, by its name. A source is opened when first used.
+
+    The ``reused`` sources feed several tables. Unless they are stored anyway, they are cleaned at once
+    and kept in the shared folder, instead of being cleaned again for each.
+    """
 
-    def __init__(self, data: DataFolder) -> None:
+    def __init__(self, data: DataFolder, reused: Collection[str] = ()) -> None:
         self.spark = data.spark
         self._data = data
-        self._rows: dict[str, DataFrame] = {}
+        self._rows = dict(zip(reused, map_concurrently(self.spark, self._open_for_reuse, reused)))
 
     def __getitem__(self, source: str) -> DataFrame:
         if source not in self._rows:
-            job, columns = SOURCES[source]
-            self._rows[source] = job.rows(self._data).selectExpr(*columns.split())
+            self._rows[source] = self._open(source)
         return self._rows[source]
 
-    def prepare_for_reuse(self) -> "SilverInputs":
-        """Open all sources, and clean those that aren't stored just once for the many tables they feed."""
-
-        def prepare(source: str) -> DataFrame:
-            return self[source] if self._data.lake else checkpoint(self[source])
+    def _open(self, source: str) -> DataFrame:
+        job, columns = SOURCES[source]
+        return job.rows(self._data).selectExpr(*columns.split())
 
-        self._rows = dict(zip(SOURCES, map_concurrently(self.spark, prepare, SOURCES)))
-        return self
+    def _open_for_reuse(self, source: str) -> DataFrame:
+        return self._open(source) if self._data.lake else checkpoint(self._open(source))

@@ -92,7 +92,8 @@ def gold_dim_job_role(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_fact_tech_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search interest, repository popularity and job counts in one fact, shown by natural keys."""
-    return _star(spark, data_dir).resolved(facts.TECH_ACTIVITY).select(
+    star = _star(spark, data_dir, reused=["trends", "repos", "board"])
+    return star.resolved(facts.TECH_ACTIVITY).select(
         "source_name",
         "date_key",
         "country_code",
@@ -108,7 +109,8 @@ def gold_fact_tech_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_fact_job_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per advert, linked to its date, country, company, role and source by natural keys."""
-    return _star(spark, data_dir).resolved(facts.JOB_DETAILS).select(
+    star = _star(spark, data_dir, reused=["board"])
+    return star.resolved(facts.JOB_DETAILS).select(
         "url",
         "date_key",
         "country_code",
@@ -126,8 +128,7 @@ def gold_fact_job_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_bridge_job_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job, shown by its url, with its primary technology from the technology dimension."""
     star = _star(spark, data_dir)
-    bridge = star.resolved(facts.JOB_TECHNOLOGIES)
-    named = reports.described(bridge, star, dimensions.TECHNOLOGY, "technology_name", "technology_type")
+    named = star.described(star.resolved(facts.JOB_TECHNOLOGIES), dimensions.TECHNOLOGY)
     return named.select("url", "technology_key", "technology_name", "technology_type", "is_primary")
 
 
@@ -175,7 +176,7 @@ def gold_activity_list_page(spark: SparkSession, data_dir: str, page: int = 1, *
 
 def gold_jobs_filtered_list(spark: SparkSession, data_dir: str, **filters: object) -> DataFrame:
     """The matching jobs, latest first; without filters, those of ``SENIOR_DEVELOPER_JOBS``."""
-    return reports.job_list(_star(spark, data_dir), **(filters or SENIOR_DEVELOPER_JOBS))
+    return reports.job_list(_star(spark, data_dir, reused=["board"]), **(filters or SENIOR_DEVELOPER_JOBS))
 
 
 def technology_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,5 +186,5 @@ def technology_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard(*[job.rows(data) for job in jobs], data.rules)
 
 
-def _star(spark: SparkSession, data_dir: str) -> Star:
-    return open_star(DataFolder(spark, data_dir))
+def _star(spark: SparkSession, data_dir: str, reused: Sequence[str] = ()) -> Star:
+    return open_star(DataFolder(spark, data_dir), reused)

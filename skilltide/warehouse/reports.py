@@ -9,7 +9,7 @@ from skilltide.operators.joins import lookup
 from skilltide.operators.paging import one_page
 from skilltide.operators.profiles import Count, Distinct, Distribution, profile_groups
 from skilltide.operators.ranking import first_per_group, ranked
-from skilltide.warehouse.dimensions import COMPANY, COUNTRY, DATA_SOURCE, JOB_ROLE, TECHNOLOGY, Dimension, country_name
+from skilltide.warehouse.dimensions import COMPANY, COUNTRY, DATA_SOURCE, JOB_ROLE, TECHNOLOGY, country_name
 from skilltide.warehouse.facts import JOB_DETAILS, TECH_ACTIVITY
 from skilltide.warehouse.star import Star
 
@@ -42,11 +42,6 @@ HEADLINE_ROWS = 5
 TECHNOLOGIES_SHOWN = 5
 
 
-def described(rows: DataFrame, star: Star, dimension: Dimension, *attributes: str) -> DataFrame:
-    """The rows, which hold the dimension's natural key, with some of its attributes."""
-    return lookup(rows, star.dimension(dimension).select(dimension.key, *attributes), [dimension.key])
-
-
 def headline_report(star: Star) -> DataFrame:
     """The technologies with most searches and stars together, and the countries with most jobs."""
     activity = star.fact(TECH_ACTIVITY, TECHNOLOGY).groupBy("technology_key")
@@ -55,7 +50,7 @@ def headline_report(star: Star) -> DataFrame:
     jobs = star.fact(JOB_DETAILS, COUNTRY).groupBy("country_code").agg(F.count("country_code").alias("amount"))
     countries = ranked(jobs.where("amount > 0"), [F.desc("amount"), "country_code"], HEADLINE_ROWS)
     return (
-        described(technologies, star, TECHNOLOGY, "technology_name")
+        star.described(technologies, TECHNOLOGY)
         .selectExpr("'technology' AS section", "rank_no", "technology_name AS label", "amount")
         .union(countries.select(F.lit("country"), "rank_no", country_name("country_code"), "amount"))
     )
@@ -74,7 +69,7 @@ def technology_ranking(star: Star, limit: int) -> DataFrame:
             F.count_distinct("country_code").alias("countries_count"),
         )
     )
-    named = described(totals.where("total_jobs > 0"), star, TECHNOLOGY, "technology_name", "technology_type")
+    named = star.described(totals.where("total_jobs > 0"), TECHNOLOGY)
     return ranked(named, [F.desc("total_jobs"), "technology_key"], limit, rank_as="popularity_rank").select(
         "popularity_rank", "technology_name", "technology_type", *totals.columns[1:]
     )
@@ -86,7 +81,7 @@ def technology_timeline(star: Star, limit: int, technology: str | None = None) -
     order = [F.desc("date_key"), "technology_key"]
     latest = activity.groupBy("date_key", "technology_key").agg(*_activity_sums()).orderBy(*order).limit(limit)
     return (
-        described(latest, star, TECHNOLOGY, "technology_name")
+        star.described(latest, TECHNOLOGY)
         .orderBy(*order)
         .limit(limit)
         .select("date_key", "technology_name", "job_count", "stars_count", "search_volume")
@@ -156,7 +151,7 @@ def by_company(star: Star, min_jobs: int, limit: int) -> DataFrame:
         .where(F.col("total_jobs") >= max(min_jobs, 1))
     )
     return (
-        described(companies, star, COMPANY, "company_name")
+        star.described(companies, COMPANY)
         .orderBy(F.desc("total_jobs"), "company_key")
         .limit(limit)
         .select("company_name", "total_jobs", "countries_present")
@@ -184,7 +179,7 @@ def market_cube(star: Star) -> DataFrame:
 def activity_page(star: Star, page: int, **filters: object) -> DataFrame:
     """One page of the activity rows that pass ``ACTIVITY_FILTERS``, latest and most popular first."""
     activity = star.fact(TECH_ACTIVITY, COUNTRY, TECHNOLOGY, DATA_SOURCE)
-    named = described(activity, star, TECHNOLOGY, "technology_name", "technology_type")
+    named = star.described(activity, TECHNOLOGY)
     order = [
         *map(F.desc, ["date_key", "popularity_score", "search_volume"]),
         *["technology_key", "country_code", "source_name", "stars_count"],
@@ -208,8 +203,8 @@ def activity_page(star: Star, page: int, **filters: object) -> DataFrame:
 def job_list(star: Star, **filters: object) -> DataFrame:
     """The jobs that pass ``JOB_FILTERS``, latest first, with the names of their dimensions."""
     jobs = star.fact(JOB_DETAILS, COUNTRY, COMPANY, JOB_ROLE, DATA_SOURCE)
-    with_roles = JOB_FILTERS.apply(described(jobs, star, JOB_ROLE, "role_title", "role_type"), **filters)
-    listed = described(with_roles, star, COMPANY, "company_name").select(
+    with_roles = JOB_FILTERS.apply(star.described(jobs, JOB_ROLE), **filters)
+    listed = star.described(with_roles, COMPANY).select(
         "url",
         "date_key",
         "job_title",

@@ -1,13 +1,13 @@
 """The star schema as reports see it, whether it is stored in a lake or derived from silver on the fly."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 
 from skilltide.lake import DataFolder, Lake
 from skilltide.operators.joins import lookup
-from skilltide.warehouse.dimensions import Dimension
+from skilltide.warehouse.dimensions import TECHNOLOGY, Dimension, with_technology_attributes
 from skilltide.warehouse.facts import FACTS, JOB_DETAILS, JOB_TECHNOLOGIES, Fact
 from skilltide.warehouse.inputs import SilverInputs
 
@@ -27,6 +27,10 @@ class Star(ABC):
     def resolved(self, fact: Fact) -> DataFrame:
         """The rows of a fact with both ids and natural keys; a key that has no member is null."""
 
+    def described(self, fact_rows: DataFrame, dimension: Dimension) -> DataFrame:
+        """Rows of a fact, or totals of them, with the attributes of a dimension whose key they hold."""
+        return lookup(fact_rows, self.dimension(dimension).drop(dimension.id_column), [dimension.key])
+
     def with_ids(self, rows: DataFrame, dimensions: Iterable[Dimension]) -> DataFrame:
         """Rows with natural keys, and the id that each dimension has for them. No row is lost or doubled."""
         for dimension in dimensions:
@@ -76,9 +80,14 @@ class DerivedStar(Star):
         found = {d.key: f"if({d.id_column} IS NULL, NULL, {d.key}) AS {d.key}" for d in fact.dimensions}
         return rows.selectExpr(*[found.get(column, column) for column in rows.columns])
 
+    def described(self, fact_rows: DataFrame, dimension: Dimension) -> DataFrame:
+        if dimension is TECHNOLOGY:
+            return with_technology_attributes(fact_rows, self._silver)
+        return super().described(fact_rows, dimension)
+
 
-def open_star(data: DataFolder) -> Star:
-    """The stored warehouse if the folder is a lake that has one, else the derived one."""
+def open_star(data: DataFolder, reused: Collection[str] = ()) -> Star:
+    """The stored warehouse if the folder is a lake that has one, else the one derived from ``SilverInputs``."""
     if data.lake and all(data.lake.table(fact.table).exists() for fact in FACTS):
         return StoredStar(data.lake)
-    return DerivedStar(SilverInputs(data))
+    return DerivedStar(SilverInputs(data, reused))
