@@ -52,8 +52,9 @@ def match_unknown_locations(adverts: DataFrame, rules: Rules) -> DataFrame:
     same_location = Window.partitionBy("job_location")
     candidates = _candidates(_phrases(unknown), names).withColumn("strength", strength)
     best = candidates.withColumn("rank", F.rank().over(same_location.orderBy(F.desc("strength")))).where("rank = 1")
-    agreed = best.withColumn("agreed", F.min("country_code").over(same_location) == F.max("country_code").over(same_location))
-    matches = first_per_group(agreed.where("agreed"), ["job_location"], ["matched_name"])
+    one_country = F.min("country_code").over(same_location) == F.max("country_code").over(same_location)
+    agreed = best.withColumn("agreed", one_country).where("agreed")
+    matches = first_per_group(agreed, ["job_location"], ["matched_name"])
     return unknown.join(matches, "job_location", "left").selectExpr(
         "job_location",
         "job_count",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skilltide.operators.joins import lookup
 from skilltide.session import checkpoint
+from skilltide.sources.scratch import scratch_tables
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -17,20 +18,18 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     The roots themselves have no row, just like nodes without links.
     """
-    edges = checkpoint(
-        links.toDF("a", "b")
-        .where("a <> b")
-        .selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour")
-        .distinct()
-    )
-    while True:
-        both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-        surroundings = both_ways.groupBy("node").agg(
-            F.min("neighbour").alias("smallest"), F.count("*").alias("degree")
-        )
-        if surroundings.where("smallest < node AND degree > 1").isEmpty():
-            return edges.toDF("node", "root")
-        edges = checkpoint(_small_star(_large_star(both_ways, surroundings)))
+    downward = links.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour")
+    with scratch_tables(links.sparkSession) as store:
+        edges = store(downward.distinct())
+        while True:
+            both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+            surroundings = both_ways.groupBy("node").agg(
+                F.min("neighbour").alias("smallest"), F.count("*").alias("degree")
+            )
+            # Once every node that has a smaller neighbour has no other, all components are stars.
+            if surroundings.where("smallest < node AND degree > 1").isEmpty():
+                return checkpoint(edges.toDF("node", "root"))
+            edges = store(_small_star(_large_star(both_ways, surroundings)))
 
 
 def _large_star(both_ways: DataFrame, surroundings: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skilltide.functions.lookups import looked_up
 from skilltide.lake import DataFolder, Lake, control_table, given_part
@@ -56,16 +55,18 @@ def refresh(data: DataFolder, lake: Lake, scope: Scope = Scope()) -> list[JobRun
 
     def run_flow(flow: Flow) -> None:
         bronze, silver = f"bronze/{flow.bronze_table}", f"silver/{flow.silver.table.name}"
-        landed = not scope.covers("bronze") or run_log.attempt(bronze, data.path, bronze, lambda: _land(flow, data, lake))
+        landed = True
+        if scope.covers("bronze"):
+            landed = run_log.attempt(bronze, data.path, lambda: _land(flow, data, lake))
         if scope.covers("silver") and landed:
-            run_log.attempt(silver, bronze, silver, lambda: _clean(flow, stored, lake))
+            run_log.attempt(silver, bronze, lambda: _clean(flow, stored, lake))
         elif scope.covers("silver"):
-            run_log.cancel(silver, bronze, silver, f"{bronze} failed")
+            run_log.cancel(silver, bronze, f"{bronze} failed")
 
     try:
         map_concurrently(lake.spark, run_flow, [flow for flow in FLOWS if flow.source not in scope.skip_sources])
         if scope.covers("gold"):
-            run_log.attempt("gold/warehouse", "silver", "gold", lambda: (None, build_warehouse(stored, lake)))
+            run_log.attempt("gold", "silver", lambda: (None, build_warehouse(stored, lake)))
     finally:
         run_log.save()
     return run_log.runs

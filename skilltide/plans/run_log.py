@@ -32,15 +32,15 @@ class JobRun:
 
 
 class RunLog:
-    """Runs jobs, notes how they went, and stores the notes in the lake."""
+    """Runs jobs, each named after the part of the lake that it writes, and stores how they went."""
 
     def __init__(self, lake: Lake) -> None:
         self._lake = lake
         self.runs: list[JobRun] = []
 
-    def attempt(self, name: str, reads: str, writes: str, job: Callable[[], tuple[int | None, int]]) -> bool:
+    def attempt(self, name: str, reads: str, job: Callable[[], tuple[int | None, int]]) -> bool:
         """Run a job that returns its rows read and written. A failure is logged and not raised."""
-        run = self._begin(name, reads, writes)
+        run = self._begin(name, reads)
         try:
             run.input_lines, run.output_lines = job()
             run.run_status = SUCCESS
@@ -52,9 +52,9 @@ class RunLog:
         log.info("%s: %s, %s rows in %.1f s", name, run.run_status, run.output_lines, run.execution_time_seconds)
         return run.run_status == SUCCESS
 
-    def cancel(self, name: str, reads: str, writes: str, reason: str) -> None:
+    def cancel(self, name: str, reads: str, reason: str) -> None:
         """Note a job that wasn't started."""
-        self._begin(name, reads, writes).error_message = reason
+        self._begin(name, reads).error_message = reason
         log.warning("%s: %s, %s", name, CANCELLED, reason)
 
     def save(self) -> None:
@@ -66,7 +66,7 @@ class RunLog:
         ]
         self._lake.table(RUN_LOGS).append(literal_rows(self._lake.spark, rows, RUN_LOGS.schema))
 
-    def _begin(self, name: str, reads: str, writes: str) -> JobRun:
-        run = JobRun(name, reads, writes, datetime.now(timezone.utc))
+    def _begin(self, name: str, reads: str) -> JobRun:
+        run = JobRun(name, reads, f"{self._lake.path}/{name}", datetime.now(timezone.utc))
         self.runs.append(run)
         return run

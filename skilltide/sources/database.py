@@ -33,7 +33,7 @@ class Database:
 
     def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None) -> None:
         self._spark = spark
-        self._url = url
+        self.url = url
         self._properties = dict(properties or {})
 
     @classmethod
@@ -54,7 +54,7 @@ class Database:
 
     def read(self, table: str) -> DataFrame:
         """The rows of a published table."""
-        return self._spark.read.jdbc(self._url, table, properties=self._properties).drop(ROW_KEY)
+        return self._spark.read.jdbc(self.url, table, properties=self._properties).drop(ROW_KEY)
 
     def publish(self, rows: DataFrame, table: str, keys: Sequence[str], mode: str) -> tuple[int, int]:
         """Create the table if it is absent, upsert or overwrite, and return the rows sent and now stored.
@@ -104,14 +104,14 @@ class Database:
             createTableColumnTypes=f"{ROW_KEY} CHAR(64)",
             batchsize=ROWS_PER_BATCH,
             numPartitions=self._spark.conf.get(CONNECTIONS_SETTING, str(DEFAULT_CONNECTIONS)),
-        ).jdbc(self._url, new_table, mode="errorifexists", properties=self._properties)
+        ).jdbc(self.url, new_table, mode="errorifexists", properties=self._properties)
 
     @contextmanager
     def _connect(self) -> Iterator["_Connection"]:
         properties = self._spark._jvm.java.util.Properties()
         for key, value in self._properties.items():
             properties.setProperty(key, value)
-        connection = self._spark._jvm.java.sql.DriverManager.getConnection(self._url, properties)
+        connection = self._spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
             yield _Connection(connection)
         finally:

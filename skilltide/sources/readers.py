@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from skilltide.sources.files import Folder
 
@@ -22,13 +23,15 @@ def read_parquet(
     With ``skip_unreadable``, damaged and vanished files are logged by Spark and passed over, and an input
     that doesn't exist counts as empty. Otherwise each of these is an error.
     """
-    reader = spark.read.schema(schema).options(**_layout_options(folder, name))
+    partitioned = _is_partitioned(folder, name)
+    reader = spark.read.schema(schema).option("recursiveFileLookup", not partitioned)
     if skip_unreadable:
         if not folder.exists(name):
             log.warning("%s/%s doesn't exist and is read as empty", folder.path, name)
             return empty_table(spark, schema)
         reader = reader.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-    return reader.parquet(f"{folder.path}/{name}")
+    rows = reader.parquet(f"{folder.path}/{name}")
+    return rows.select(*StructType.fromDDL(schema).names) if partitioned else rows
 
 
 def stream_parquet(
@@ -38,9 +41,9 @@ def stream_parquet(
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches it.
     pattern = f"{{{name}}}" if folder.is_file(name) else name
-    return reader.options(**_layout_options(folder, name)).parquet(f"{folder.path}/{pattern}")
+    return reader.option("recursiveFileLookup", not _is_partitioned(folder, name)).parquet(f"{folder.path}/{pattern}")
 
 
-def _layout_options(folder: Folder, name: str) -> dict[str, bool]:
+def _is_partitioned(folder: Folder, name: str) -> bool:
     """Sub-folders named ``column=value`` supply that column; any others are simply searched for files."""
-    return {"recursiveFileLookup": folder.last_name(f"{name}/*=*") is None}
+    return folder.last_name(f"{name}/*=*") is not None

@@ -94,14 +94,12 @@ class Table:
         return self._read(draft.folders)
 
     def draft(self, rows: DataFrame) -> Draft:
-        """Write the table's own columns of ``rows``, in its types, without making them visible."""
-        partitions = self.spec.partitioning.columns
-        typed = {column.name: f"CAST({column.name} AS {column.dataType.simpleString()})" for column in self._schema}
-        rows = rows.selectExpr(*[f"{sql} AS {name}" for name, sql in {**typed, **partitions}.items()])
-        rows = self.spec.partitioning.arrange(rows, list(partitions))
+        """Write the table's own columns of ``rows`` without making them visible."""
+        partitions = list(self.spec.partitioning.columns)
+        rows = self.spec.partitioning.arrange(self._conformed(rows), partitions)
         target, written = NewFolder(self.spark, self.path, "write=w"), Observation()
         rows.observe(written, F.expr("count(*) AS row_count")).write.parquet(
-            target.path, partitionBy=list(partitions), compression="snappy"
+            target.path, partitionBy=partitions, compression="snappy"
         )
         if row_count := written.get["row_count"]:
             return Draft([target.name], row_count)
@@ -144,7 +142,8 @@ class Table:
         current = self._current()
         rows, touched, untouched = self._meet(current, rows)
         if touched:
-            rows = upserted(self._read(touched), rows, self.spec.keys, self.spec.version, self.spec.set_once)
+            spec = self.spec
+            rows = upserted(self._read(touched), self._conformed(rows), spec.keys, spec.version, spec.set_once)
         return self._extend(current._replace(folders=untouched), rows)
 
     def unused_folders(self) -> list[str]:
@@ -152,6 +151,12 @@ class Table:
         used = {folder.partition("/")[0] for folder in self._current().folders}
         return [f"{self.path}/{name}" for name in self._folder.names("write=*") if name not in used]
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """The table's own columns in its types, and the partition columns."""
+        typed = {column.name: f"CAST({column.name} AS {column.dataType.simpleString()})" for column in self._schema}
+        columns = {**typed, **self.spec.partitioning.columns}
+        return rows.selectExpr(*[f"{sql} AS {name}" for name, sql in columns.items()])
+
     def _meet(self, current: Version, batch: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
         """The batch, the stored folders that can hold its keys, and the other stored folders."""
         if self.spec.keys_move or not (current.folders and self.spec.partitioning.columns):

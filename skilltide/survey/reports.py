@@ -174,7 +174,8 @@ def language_demand(answers: DataFrame) -> DataFrame:
     users = respondents.groupBy("survey_year").agg(F.expr("count_if(size(used) > 0) AS user_count"))
     demand = (
         respondents.selectExpr("*", "explode(array_union(used, wanted)) AS language_name")
-        .selectExpr("*", "array_contains(used, language_name) AS uses", "array_contains(wanted, language_name) AS wants")
+        .withColumn("uses", F.expr("array_contains(used, language_name)"))
+        .withColumn("wants", F.expr("array_contains(wanted, language_name)"))
         .groupBy("survey_year", "language_name")
         .agg(
             F.count_if("uses").alias("using_count"),

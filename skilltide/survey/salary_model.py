@@ -7,7 +7,7 @@ DataFrames, so neither the number of responses nor that of different values is l
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skilltide.functions.numbers import mean_amount
 from skilltide.operators.joins import lookup
 from skilltide.session import checkpoint
+from skilltide.sources.scratch import scratch_tables
 from skilltide.survey.silver import HIGHEST_SALARY, LOWEST_SALARY
 
 log = logging.getLogger(__name__)
@@ -33,27 +34,15 @@ def predict_by_profile(responses: DataFrame, held_out_from: int) -> DataFrame:
     A value that training never saw has no effect. Without any training row the prediction is null.
     """
     training = _training_salary(held_out_from)
-    profiles = checkpoint(
-        responses.groupBy(*PROFILE).agg(
-            F.count("*").alias("response_count"),
-            F.count(training).alias("training_count"),
-            F.coalesce(_exact_sum(F.log(training)), F.lit(0.0)).alias("log_total"),
-        )
+    profiles = responses.groupBy(*PROFILE).agg(
+        F.count("*").alias("response_count"),
+        F.count(training).alias("training_count"),
+        F.coalesce(_exact_sum(F.log(training)), F.lit(0.0)).alias("log_total"),
     )
-    typical = profiles.agg(F.try_divide(_exact_sum(F.col("log_total")), F.sum("training_count"))).first()[0]
-    if typical is None:
-        return profiles.withColumn("predicted_salary", F.lit(None).cast("double")).drop("log_total")
-
-    profiles = profiles.withColumns({"fitted": F.lit(typical), **{f"{name}_effect": F.lit(0.0) for name in PROFILE}})
-    for sweep in range(1, MAX_SWEEPS + 1):
-        profiles = checkpoint(_sweep(profiles.withColumn("fitted_before", F.col("fitted")), PROFILE))
-        moved = _exact_sum(F.expr("training_count * abs(fitted - fitted_before)")) / F.sum("training_count")
-        change = profiles.agg(moved).first()[0]
-        log.info("Salary model, sweep %d: predictions moved by %.2f%%", sweep, 100 * change)
-        if change < TOLERANCE:
-            break
-    predicted = f"round(least(greatest(exp(fitted), {LOWEST_SALARY}), {HIGHEST_SALARY}), 2) AS predicted_salary"
-    return profiles.selectExpr(*PROFILE, "response_count", "training_count", predicted)
+    plausible = F.expr(f"round(least(greatest(exp(fitted), {LOWEST_SALARY}), {HIGHEST_SALARY}), 2)")
+    predicted = F.when(F.isnotnull("fitted"), plausible).alias("predicted_salary")
+    with scratch_tables(responses.sparkSession) as store:
+        return checkpoint(_fit(store(profiles), store).select(*PROFILE, "response_count", "training_count", predicted))
 
 
 def held_out_errors(responses: DataFrame, predictions: DataFrame, held_out_from: int) -> DataFrame:
@@ -68,9 +57,29 @@ def held_out_errors(responses: DataFrame, predictions: DataFrame, held_out_from:
     )
 
 
-def _sweep(profiles: DataFrame, factors: Sequence[str]) -> DataFrame:
+def _fit(profiles: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The profiles with their ``fitted`` log salary, which is null if none has a training row."""
+    typical = _per_training_row(profiles, "log_total")
+    no_effects = {f"{factor}_effect": F.lit(0.0) for factor in PROFILE}
+    profiles = profiles.withColumns({"fitted": F.lit(typical).cast("double"), **no_effects})
+    if typical is None:
+        return profiles
+    for sweep in range(1, MAX_SWEEPS + 1):
+        profiles = store(_sweep(profiles.withColumn("fitted_before", F.col("fitted"))))
+        change = _per_training_row(profiles, "training_count * abs(fitted - fitted_before)")
+        log.info("Salary model, sweep %d: predictions moved by %.2f%%", sweep, 100 * change)
+        if change < TOLERANCE:
+            break
+    return profiles
+
+
+def _per_training_row(profiles: DataFrame, amount: str) -> float | None:
+    return profiles.agg(F.try_divide(_exact_sum(F.expr(amount)), F.sum("training_count"))).first()[0]
+
+
+def _sweep(profiles: DataFrame) -> DataFrame:
     """Refit each factor in turn to what the others leave unexplained."""
-    for factor in factors:
+    for factor in PROFILE:
         effect = f"{factor}_effect"
         others = profiles.withColumn("fitted", F.expr(f"fitted - {effect}")).drop(effect)
         unexplained = _exact_sum(F.expr("log_total - training_count * fitted"))

@@ -1,17 +1,21 @@
 """Building small inputs, and comparing results regardless of row order."""
 
+import itertools
 import math
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skilltide.functions.dates import utc_instant
+from skilltide.sources.files import Folder
 from skilltide.sources.schemas import INPUT_SCHEMAS
 from skilltide.sql_twins import sql_twin
 
@@ -110,6 +114,21 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopped_at_commit(number):
+    """Expect the enclosed job to die with the data of its n-th table change written but not yet current."""
+    create_text, commits = Folder.create_text, itertools.count(1)
+
+    def die_or_create(*arguments):
+        if next(commits) == number:
+            raise RuntimeError("stopped for the test")
+        create_text(*arguments)
+
+    with mock.patch.object(Folder, "create_text", die_or_create):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+
 def _plain(value):
     if isinstance(value, dict):
         return [(name, _plain(item)) for name, item in sorted(value.items())]
@@ -117,7 +136,7 @@ def _plain(value):
         return [_plain(item) for item in value]
     if isinstance(value, float) and math.isnan(value):
         return "NaN"
-    return value.astimezone(at("2000-01-01").tzinfo) if isinstance(value, datetime) else value
+    return value.astimezone(timezone.utc) if isinstance(value, datetime) else value
 
 
 def _sort_key(row):

@@ -39,8 +39,12 @@ def outcomes(request, spark, small_dir, tmp_path_factory):
         for item in request.session.items
         if item.module is request.module and item.callspec.params["outcomes"] == request.param
     ]
+
+    def run(name):
+        return QUERIES[name](spark, str(folder)).toArrow()
+
     pool = ThreadPoolExecutor(max_workers=6)
-    yield folder, {name: pool.submit(lambda query: query(spark, str(folder)).toArrow(), QUERIES[name]) for name in selected}
+    yield folder, {name: pool.submit(run, name) for name in selected}
     pool.shutdown(cancel_futures=True)
 
 
