@@ -175,7 +175,7 @@ def approximate_variety(adverts: DataFrame) -> DataFrame:
 def load_report(adverts: DataFrame) -> DataFrame:
     """One row that says what the silver table holds."""
     return profile_groups(
-        adverts.withColumn("quality_level", quality_level(F.col("data_quality_score"))),
+        adverts.withColumn("quality_level", quality_level()),
         [],
         total_jobs=Count(),
         top_countries=Distribution("country_code", 10),

@@ -17,10 +17,19 @@ from skilltide.sources.rules import Rules
 from skilltide.sources.tables import Table, TableSpec
 
 DEFAULT_JOB_TYPE = "mid_level"
+QUALITY_PENALTIES = {
+    f"job_title = '{UNKNOWN}'": 20,
+    f"company = '{UNKNOWN}'": 15,
+    f"country_code = '{UNKNOWN}'": 10,
+    "tech_count = 0": 25,
+}
 
 
 def clean_adverts(postings: DataFrame, rules: Rules) -> DataFrame:
-    """Each advert as it was first scraped, with its texts normalised, its country and a quality score."""
+    """Each advert as it was first scraped, with its texts normalised, its country and a quality score.
+
+    Rows of one url with the same scrape time are taken to be copies.
+    """
     first_scrapes = first_per_group(postings.where("url IS NOT NULL"), hash_first("url"), ["scraped_at"])
     tidied = first_scrapes.select(
         "url",
@@ -32,20 +41,14 @@ def clean_adverts(postings: DataFrame, rules: Rules) -> DataFrame:
         or_unknown(F.translate(folded("category"), " ", "_")).alias("category"),
         F.col("scraped_at").alias("processed_at"),
     )
-    title_category = last_matching(F.col("job_title"), rules["title_category"])
+    title_category = last_matching("job_title", rules["title_category"])
     adverts = _with_technologies(with_country(tidied, rules), rules).withColumns(
         {
             "job_title_category": F.coalesce(title_category, "job_title"),
             "job_type": F.coalesce(translated("job_type", rules["board_job_type"]), F.lit(DEFAULT_JOB_TYPE)),
         }
     )
-    quality = quality_score(
-        (F.col("job_title") == UNKNOWN, 20),
-        (F.col("company") == UNKNOWN, 15),
-        (F.col("country_code") == UNKNOWN, 10),
-        (F.col("tech_count") == 0, 25),
-    )
-    return adverts.withColumn("data_quality_score", quality)
+    return adverts.withColumn("data_quality_score", quality_score(QUALITY_PENALTIES))
 
 
 def with_country(postings: DataFrame, rules: Rules) -> DataFrame:
@@ -54,7 +57,7 @@ def with_country(postings: DataFrame, rules: Rules) -> DataFrame:
     That is the first of the board's countries named anywhere in it, else the country whose official
     name follows its last comma, else ``unknown``.
     """
-    named = first_contained(F.col("lower_location"), rules["board_country"])
+    named = first_contained("lower_location", rules["board_country"])
     after_last_comma = looked_up(trimmed(F.substring_index("job_location", ",", -1)), rules["iso_country"])
     return (
         postings.withColumn("job_location", or_unknown(trimmed("job_location")))

@@ -1,11 +1,11 @@
 """Small dictionaries applied as expressions, so that a lookup needs neither a join nor a shuffle.
 
-The searches name their text once per term. Hand them a column that is already computed, not a costly
-expression.
+The searches look at their text once per term, so they take the name of a column that is already computed.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -27,26 +27,34 @@ def translated(term: Column | str, dictionary: Mapping[str, str]) -> Column:
     return F.coalesce(looked_up(term, dictionary), term)
 
 
-def first_contained(text: Column, dictionary: Mapping[str, str]) -> Column:
-    """The value of the dictionary's first term that occurs anywhere in the text; null if none does."""
-    return _first_hit([F.when(F.contains(text, F.lit(term)), value) for term, value in dictionary.items()])
+def first_contained(column: str, dictionary: Mapping[str, str], default: str | None = None) -> Column:
+    """The value of the dictionary's first term that occurs anywhere in the text, else the default."""
+    cases = [(f"contains({column}, {_quoted(term)})", value) for term, value in dictionary.items()]
+    return _first_case(cases, default)
 
 
-def all_contained(text: Column, terms: Sequence[str], whole_words: bool = False) -> Column:
+def last_matching(column: str, patterns: Mapping[str, str], default: str | None = None) -> Column:
+    """The value of the last regular expression found in the text, ignoring case, else the default."""
+    cases = [(f"{column} RLIKE {_quoted('(?iUd)' + pattern)}", value) for pattern, value in patterns.items()]
+    return _first_case(reversed(cases), default)
+
+
+def all_contained(column: str, terms: Sequence[str], whole_words: bool = False) -> Column:
     """The terms that occur in the text, in their own order; with ``whole_words``, not inside a word."""
 
     def occurs(term: Column) -> Column:
-        on_its_own = F.rlike(text, F.concat(F.lit(r"(?U)(?<!\w)\Q"), term, F.lit(r"\E(?!\w)")))
-        return F.contains(text, term) & on_its_own if whole_words else F.contains(text, term)
+        on_its_own = F.rlike(column, F.concat(F.lit(r"(?U)(?<!\w)\Q"), term, F.lit(r"\E(?!\w)")))
+        return F.contains(column, term) & on_its_own if whole_words else F.contains(column, term)
 
     return F.filter(constant(list(terms), "array<string>"), occurs)
 
 
-def last_matching(text: Column, patterns: Mapping[str, str]) -> Column:
-    """The value of the last regular expression found in the text, ignoring case; null if none is."""
-    hits = [F.when(F.rlike(text, F.lit(f"(?iUd){pattern}")), value) for pattern, value in patterns.items()]
-    return _first_hit(hits[::-1])
+def _first_case(cases: Iterable[tuple[str, str]], default: str | None) -> Column:
+    """One CASE expression; built from column objects, dozens of rules would take longer than a small job."""
+    branches = " ".join(f"WHEN {condition} THEN {_quoted(value)}" for condition, value in cases)
+    return F.expr(f"CASE {branches} ELSE {_quoted(default)} END" if branches else _quoted(default))
 
 
-def _first_hit(hits: list[Column]) -> Column:
-    return F.coalesce(*hits) if hits else F.lit(None).cast("string")
+def _quoted(text: str | None) -> str:
+    """A SQL string literal. Braces are escaped too, or Spark would take ``${name}`` for a variable."""
+    return "string(NULL)" if text is None else "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"

@@ -32,20 +32,18 @@ def mean_amount(amount: Column | str) -> Column:
     return (F.sum(amount) * 100).cast("double") / (F.count(amount) * 100)
 
 
-def band(value: Column, lower_bounds: Mapping[str, float]) -> Column:
+def band(column: str, lower_bounds: Mapping[str, float]) -> Column:
     """The name of the highest band whose inclusive lower bound the value reaches; null if there is none."""
     highest_first = sorted(lower_bounds, key=lower_bounds.get, reverse=True)
-    return F.coalesce(*[F.when(value >= lower_bounds[name], name) for name in highest_first])
+    return F.coalesce(*[F.when(F.expr(f"{column} >= {lower_bounds[name]}"), name) for name in highest_first])
 
 
-def quality_level(score: Column) -> Column:
+def quality_level(score: str = "data_quality_score") -> Column:
     """``high``, ``medium`` or ``low`` for a data quality score."""
     return F.coalesce(band(score, QUALITY_LEVELS), F.lit("low"))
 
 
-def quality_score(*penalties: tuple[Column, int], start: int = 100) -> Column:
-    """``start`` less the points of every (condition, points) pair that applies, and at most 100."""
-    score = F.lit(start)
-    for condition, points in penalties:
-        score -= F.when(condition, points).otherwise(0)
-    return F.least(score, F.lit(100))
+def quality_score(penalties: Mapping[str, int], start: int = 100) -> Column:
+    """``start`` less the points of every SQL condition that holds, and at most 100."""
+    deductions = "".join(f" - if({condition}, {points}, 0)" for condition, points in penalties.items())
+    return F.expr(f"least({start}{deductions}, 100)")

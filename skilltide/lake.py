@@ -90,6 +90,10 @@ class DataFolder:
         """The time that counts as now. It is a setting and not the clock, so that runs can be repeated."""
         return utc_instant(self.spark.conf.get(AS_OF_SETTING, DEFAULT_AS_OF))
 
+    def has_files(self, name: str) -> bool:
+        """Whether this is an input folder that holds the table."""
+        return self._folder.exists(f"{name}.parquet")
+
     def read(self, name: str) -> DataFrame:
         """An input table with its declared schema. Only bronze files are ever skipped as unreadable."""
         if self.lake and name in BRONZE_SCHEMAS:
@@ -107,14 +111,18 @@ class DataFolder:
 
 @dataclass(frozen=True)
 class IngestJob:
-    """How stored downloads become bronze rows: ``land`` writes them and returns their number."""
+    """How one table of stored downloads becomes bronze rows.
+
+    ``land`` gets the downloads, the data folder for its rules, and the table; it returns the rows written.
+    """
 
+    source: str
     table: TableSpec
-    land: Callable[[DataFolder, Table], int]
+    land: Callable[[DataFrame, DataFolder, Table], int]
 
     def load(self, data: DataFolder, lake: Lake) -> int:
         """Land the downloads in the lake and return the number of rows written."""
-        written = self.land(data, lake.table(self.table))
+        written = self.land(data.read(self.source), data, lake.table(self.table))
         log.info("%s: wrote %d rows", self.table.name, written)
         return written
 

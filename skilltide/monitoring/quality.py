@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skilltide.functions.numbers import quality_level
 from skilltide.operators.sparsity import sparsity_histogram
@@ -27,7 +26,7 @@ def sparse_rows(bronze: Mapping[str, DataFrame]) -> DataFrame:
 
 def quality_by_table(silver: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's size, mean quality score, and rows of high, medium and low quality."""
-    level = quality_level(F.col("data_quality_score")).alias("level")
+    level = quality_level().alias("level")
     return per_table(
         {name: rows.select("data_quality_score", level) for name, rows in silver.items()},
         "avg(data_quality_score) AS avg_quality_score",

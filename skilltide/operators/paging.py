@@ -14,11 +14,12 @@ def with_list_position(rows: DataFrame, order: Order) -> DataFrame:
     """All rows in order, with their ``list_position`` from 1, without passing through a single task.
 
     The rows are sorted into ranges and counted off within each range; a range's offset is the size of
-    the ranges before it. The checkpoint pins the sampled range bounds, so that sizes and rows agree
-    even if a task is repeated.
+    the ranges before it. The first checkpoint spares computing the rows again after the range bounds
+    have been sampled. The second pins those bounds, so that sizes and rows agree if a task is repeated.
     """
     placed = checkpoint(
-        rows.repartitionByRange(*order)
+        checkpoint(rows)
+        .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )

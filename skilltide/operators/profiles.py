@@ -100,9 +100,10 @@ def profile_top_groups(rows: DataFrame, by: str, rank_by: str, limit: int, **out
     """
     profile = _Profile([by], outputs)
     cells = _cells(rows, [by], profile.columns, profile.measures)
-    figures = {name: output for name, output in outputs.items() if not isinstance(output, Top)}
-    # Naming every figure changes no rank, but keeps the cells alike for all readers, who then share them.
+    figures = {name: output for name, output in outputs.items() if name in {*profile.measures, rank_by}}
     scores = profile.answers(cells, {**figures, ROW_COUNT: Count()})
+    # The key already settles all ties. Naming the figures after it keeps Spark from pruning them, so that
+    # this branch needs the same cells as the others and shares their shuffle instead of reading again.
     leading = of_leading_groups(cells, scores, [by], [F.desc(rank_by), *scores.columns], limit)
     return profile.answers(profile.with_leaders(leading), outputs).orderBy(F.desc(rank_by), by).limit(limit)
 

@@ -94,9 +94,16 @@ def _check_settings(data: DataFolder, lake: Lake) -> None:
     log.info("Refreshing %s from %s as of %s", lake.path, data.path, data.as_of)
 
 
-def _land(flow: Flow, data: DataFolder, lake: Lake) -> tuple[int, int]:
-    given = lake.table(given_part(flow.bronze_table)).overwrite(data.read(flow.bronze_table))
-    return given, given + (flow.ingest.load(data, lake) if flow.ingest else 0)
+def _land(flow: Flow, data: DataFolder, lake: Lake) -> tuple[None, int]:
+    """Copy the given rows and land the downloads. An input folder may lack one of the two, but not both."""
+    written = []
+    if data.has_files(flow.bronze_table):
+        written.append(lake.table(given_part(flow.bronze_table)).overwrite(data.read(flow.bronze_table)))
+    if flow.ingest and data.has_files(flow.ingest.source):
+        written.append(flow.ingest.load(data, lake))
+    if not written:
+        raise FileNotFoundError(f"{data.path} holds no input for {flow.bronze_table}")
+    return None, sum(written)
 
 
 def _clean(flow: Flow, stored: DataFolder, lake: Lake) -> tuple[int, int]:

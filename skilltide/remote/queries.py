@@ -21,6 +21,11 @@ def remote_silver_load(spark: SparkSession, data_dir: str, lake_dir: str | None
     return REMOTE_SILVER.run(spark, data_dir, lake_dir)
 
 
+def remote_silver_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What silver holds: its jobs, how many state a salary, and how many each country has."""
+    return reports.load_report(_jobs(spark, data_dir))
+
+
 def company_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the names under which one employer has advertised, with the jobs of each name and group."""
     return identity_clusters(DataFolder(spark, data_dir).read("remote_postings"))

@@ -111,7 +111,7 @@ def by_company(jobs: DataFrame, limit: int) -> DataFrame:
 
 def salary_bands(jobs: DataFrame) -> DataFrame:
     """The jobs of each band of mean salary, whatever the currency."""
-    banded = jobs.where("salary_avg >= 0").withColumn("salary_range", band(F.col("salary_avg"), SALARY_BANDS))
+    banded = jobs.where("salary_avg >= 0").withColumn("salary_range", band("salary_avg", SALARY_BANDS))
     return profile_groups(
         _with_lower_names(banded),
         ["salary_range"],

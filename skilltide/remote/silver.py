@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skilltide.functions.lookups import first_contained, looked_up
 from skilltide.functions.numbers import finite_number
-from skilltide.functions.text import folded, or_unknown
+from skilltide.functions.text import UNKNOWN, folded
 from skilltide.lake import SilverJob
 from skilltide.operators.ranking import first_per_group
 from skilltide.remote.reports import NOT_SPECIFIED, load_report
@@ -23,7 +23,7 @@ JOB_TYPES = {"full": "Full-time", "part": "Part-time", "contract": "Contract", "
 
 
 def clean_jobs(postings: DataFrame, rules: Rules) -> DataFrame:
-    """Each job as the feed last sent it, standardised."""
+    """Each job as the feed last sent it, standardised. Rows of one job and fetch time are taken to be copies."""
     return standardised(first_per_group(postings, ["job_id"], [F.desc("fetched_at")]), rules)
 
 
@@ -32,7 +32,8 @@ def standardised(postings: DataFrame, rules: Rules) -> DataFrame:
 
     Salaries stay in their own currency, and bounds are taken as given even if they are swapped.
     """
-    countries, place = rules["remote_country"], F.col("place")
+    countries = rules["remote_country"]
+    country = F.coalesce(looked_up("place", countries), first_contained("place", countries, UNKNOWN))
     lowered = {"place": folded("job_geo"), "level": F.lower("job_level"), "type": F.lower("job_type")}
     renamed = postings.withColumns(lowered).withColumnsRenamed(
         {"pub_date": "publication_date", "url": "job_url", "fetched_at": "processed_date"}
@@ -44,9 +45,9 @@ def standardised(postings: DataFrame, rules: Rules) -> DataFrame:
             "company_name": F.trim("company_name"),
             "job_location": F.trim("job_geo"),
             "job_description": F.trim("job_excerpt"),
-            "country_code": or_unknown(F.coalesce(looked_up(place, countries), first_contained(place, countries))),
-            "job_level_standardized": F.coalesce(first_contained(F.col("level"), JOB_LEVELS), F.lit(NOT_SPECIFIED)),
-            "job_type_standardized": F.coalesce(first_contained(F.col("type"), JOB_TYPES), F.lit(NOT_SPECIFIED)),
+            "country_code": country,
+            "job_level_standardized": first_contained("level", JOB_LEVELS, NOT_SPECIFIED),
+            "job_type_standardized": first_contained("type", JOB_TYPES, NOT_SPECIFIED),
             "tags_count": F.expr("coalesce(array_size(job_tags), 0)"),
             "salary_min": finite_number("annual_salary_min"),
             "salary_max": finite_number("annual_salary_max"),

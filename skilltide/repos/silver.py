@@ -19,6 +19,11 @@ from skilltide.sources.tables import Table, TableSpec
 COUNTS = ("stars_count", "forks_count", "watchers_count", "open_issues_count")
 DEFAULT_CREATED_AT = datetime(2008, 1, 1, tzinfo=timezone.utc)
 NOT_IN_A_NAME = r"[^\p{L}\p{N}_.\-]"
+QUALITY_PENALTIES = {
+    "days_since_creation > 3650": 10,
+    "popularity_score = 0": 20,
+    "repo_name RLIKE 'test|tmp|temp'": 15,
+}
 
 # Snapshots of the same moment are told apart by these raw values, so that row order never decides.
 TIE_BREAKERS = ("repo_name", "technology", "search_type", *COUNTS, "created_at", "collected_at")
@@ -44,11 +49,7 @@ def clean_snapshots(snapshots: DataFrame, as_of: datetime) -> DataFrame:
         F.col("collected").alias("collected_at"),
         F.greatest(whole_days(created_at, F.lit(as_of)), F.lit(0)).alias("days_since_creation"),
     )
-    quality = quality_score(
-        (F.expr("days_since_creation > 3650"), 10),
-        (F.expr("popularity_score = 0"), 20),
-        (F.expr("repo_name RLIKE 'test|tmp|temp'"), 15),
-    )
+    quality = quality_score(QUALITY_PENALTIES)
     return with_scores(repos).withColumns({"processed_at": F.lit(as_of), "data_quality_score": quality})
 
 

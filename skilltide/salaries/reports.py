@@ -91,5 +91,5 @@ def listing(salaries: DataFrame) -> DataFrame:
         "country_code",
         "average_salary",
         F.isnotnull("average_salary").alias("has_salary_data"),
-        quality_level(F.col("data_quality_score")).alias("quality_level"),
+        quality_level().alias("quality_level"),
     )

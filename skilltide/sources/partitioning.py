@@ -18,12 +18,13 @@ def rebalanced(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def spread_over_cores(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For very many folders, whose files take long to create however few rows they hold.
 
-    Ranges of folders go to all cores, and an oversized folder is split by where its rows were read.
+    Folders are dealt to all cores in the order of their hash, so that no task gets all the sparse ones,
+    and an oversized folder is split by where its rows were read.
     """
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    with_origin = rows.withColumn("_origin", F.spark_partition_id())
-    return with_origin.repartitionByRange(tasks, *columns, "_origin").drop("_origin")
+    places = {"_folder": F.xxhash64(*columns), "_origin": F.spark_partition_id()}
+    return rows.withColumns(places).repartitionByRange(tasks, *places).drop(*places)
 
 
 def left_in_place(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

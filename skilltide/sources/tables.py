@@ -54,7 +54,7 @@ class Draft(NamedTuple):
 
 
 class Version(NamedTuple):
-    """The folders that make up a table, and the named batches that went into it."""
+    """The folders that make up a table, and the named batches that it has ever taken."""
 
     number: int
     folders: list[str]
@@ -87,7 +87,7 @@ class Table:
 
     def read_partitions_of(self, batch: DataFrame) -> DataFrame:
         """The rows of the partitions that the keys of a batch fall in."""
-        return self._read(self._split(self._current(), batch)[0])
+        return self._read(self._partitions_touched(self._current(), batch)[0])
 
     def read_draft(self, draft: Draft) -> DataFrame:
         """The rows of a draft, to check them before they are published."""
@@ -108,11 +108,12 @@ class Table:
 
     def publish(self, draft: Draft) -> int:
         """Make a draft the whole content of the table."""
-        self._commit(Version(self._current().number + 1, draft.folders, []))
+        current = self._current()
+        self._commit(Version(current.number + 1, draft.folders, current.batches))
         return draft.row_count
 
     def overwrite(self, rows: DataFrame) -> int:
-        """Replace the content, also by nothing. The rows may come from this very table."""
+        """Replace the content, also by nothing. With the table's own rows, this compacts its files."""
         return self.publish(self.draft(rows))
 
     def overwrite_unless_empty(self, rows: DataFrame) -> int:
@@ -132,7 +133,7 @@ class Table:
     def insert_new(self, rows: DataFrame) -> int:
         """Add the rows whose key isn't stored yet. No stored file is rewritten."""
         current = self._current()
-        rows, touched, _ = self._meet(current, rows)
+        rows, touched, _ = self._prepare_merge(current, rows)
         if touched:
             rows = unknown_rows(self._read(touched), rows, self.spec.keys)
         return self._extend(current, rows)
@@ -140,7 +141,7 @@ class Table:
     def upsert(self, rows: DataFrame) -> int:
         """Replace known keys and add the others, rewriting only the partitions that the batch touches."""
         current = self._current()
-        rows, touched, untouched = self._meet(current, rows)
+        rows, touched, untouched = self._prepare_merge(current, rows)
         if touched:
             spec = self.spec
             rows = upserted(self._read(touched), self._conformed(rows), spec.keys, spec.version, spec.set_once)
@@ -157,14 +158,14 @@ class Table:
         columns = {**typed, **self.spec.partitioning.columns}
         return rows.selectExpr(*[f"{sql} AS {name}" for name, sql in columns.items()])
 
-    def _meet(self, current: Version, batch: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
-        """The batch, the stored folders that can hold its keys, and the other stored folders."""
+    def _prepare_merge(self, current: Version, batch: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
+        """The batch (computed once), the stored folders that can hold its keys, and the other stored folders."""
         if self.spec.keys_move or not (current.folders and self.spec.partitioning.columns):
             return batch, current.folders, []
         batch = checkpoint(batch)
-        return batch, *self._split(current, batch)
+        return batch, *self._partitions_touched(current, batch)
 
-    def _split(self, version: Version, batch: DataFrame) -> tuple[list[str], list[str]]:
+    def _partitions_touched(self, version: Version, batch: DataFrame) -> tuple[list[str], list[str]]:
         """The version's partition folders that the batch's keys fall in, and the others."""
         first_level = next(iter(self.spec.partitioning.columns.values()))
         batch_partitions = batch.select(*self.spec.keys).selectExpr(first_level).distinct()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skilltide.lake import DataFolder, Lake, log_report
+from skilltide.session import checkpoint
 from skilltide.survey import bronze, reports, salary_model
 from skilltide.survey.silver import SURVEY_SILVER
 
@@ -94,7 +95,7 @@ def survey_salary_model(spark: SparkSession, data_dir: str, held_out_from: int =
 
     The years from ``held_out_from`` on are kept out of training, and the error on them is logged.
     """
-    responses = _responses(spark, data_dir)
+    responses = checkpoint(_responses(spark, data_dir).select(*salary_model.INPUT_COLUMNS))
     predictions = salary_model.predict_by_profile(responses, held_out_from)
     log_report("Salary model", salary_model.held_out_errors(responses, predictions, held_out_from))
     return predictions

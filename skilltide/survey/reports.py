@@ -12,6 +12,7 @@ from skilltide.operators.joins import lookup
 from skilltide.operators.profiles import Count, Distinct, Sorted, Top, profile_groups
 from skilltide.operators.quantiles import upper_median
 from skilltide.operators.sampling import simple_random_sample
+from skilltide.session import checkpoint
 
 FILTERS = Filters(
     year=equal_to("survey_year"),
@@ -145,7 +146,10 @@ def by_country(responses: DataFrame, limit: int) -> DataFrame:
 
 
 def listing(responses: DataFrame) -> DataFrame:
-    """The responses with their technologies as a list, latest year and best quality first."""
+    """The responses with their technologies as a list, latest year and best quality first.
+
+    Years and scores are few, so the id is needed too for the sort to cut the list into even ranges.
+    """
     return responses.select(
         "survey_year",
         "country",
@@ -157,7 +161,6 @@ def listing(responses: DataFrame) -> DataFrame:
         _technologies().alias("technologies_list"),
         F.array_size(_technologies()).alias("technologies_count"),
         "data_quality_score",
-        # Years and scores are few; the id lets the sort cut their ties into even ranges.
     ).orderBy(F.desc("survey_year"), F.desc("data_quality_score"), "response_id")
 
 
@@ -192,7 +195,7 @@ def language_demand(answers: DataFrame) -> DataFrame:
 
 def sampled_technology_share(responses: DataFrame, sample_size: int) -> DataFrame:
     """The share of a random sample of the responses with technologies that names each technology."""
-    population = responses.where("technologies_used IS NOT NULL").select("response_id", "technologies_used")
+    population = checkpoint(responses.select("response_id", "technologies_used")).dropna()
     total = population.count()
     drawn = min(sample_size, total)
     users = (

@@ -21,6 +21,7 @@ from skilltide.survey.silver import HIGHEST_SALARY, LOWEST_SALARY
 log = logging.getLogger(__name__)
 
 PROFILE = ("country", "primary_role", "education")
+INPUT_COLUMNS = (*PROFILE, "survey_year", "reported_salary_usd")
 # A value's factor is pulled towards 1 as if this many more responses had shown no effect.
 PRIOR_RESPONSES = 3
 MAX_SWEEPS = 20

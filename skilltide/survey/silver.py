@@ -15,6 +15,12 @@ from skilltide.sources.tables import Table, TableSpec
 
 LOWEST_SALARY, HIGHEST_SALARY = 1_000, 1_000_000
 SALARY_BANDS = {"under_50k": 0, "50k_80k": 50_000, "80k_120k": 80_000, "120k_180k": 120_000, "over_180k": 180_000}
+QUALITY_PENALTIES = {
+    "technologies_used IS NULL": 30,
+    "salary_usd IS NULL": 10,
+    f"country = '{UNKNOWN}'": 10,
+    f"primary_role = '{UNKNOWN}'": 15,
+}
 STACK_LISTS = ("languages_worked", "databases_worked", "platforms_worked", "webframes_worked", "tools_tech_worked")
 
 
@@ -32,20 +38,14 @@ def clean_answers(answers: DataFrame, rules: Rules, as_of: datetime) -> DataFram
         "survey_year",
         or_unknown(translated(trimmed("country"), rules["survey_country"])).alias("country"),
         or_unknown(translated(_first_item("developer_type"), rules["survey_role"])).alias("primary_role"),
-        F.coalesce(last_matching(F.col("education_level"), rules["education"]), F.lit("other")).alias("education"),
+        last_matching("education_level", rules["education"], "other").alias("education"),
         F.coalesce("own_salary", mean_salary).cast("decimal(10,2)").alias("salary_usd"),
         empty_as_null(F.array_join(stack, ";")).alias("technologies_used"),
         or_unknown(_first_item("languages_worked")).alias("primary_language"),
         F.col("own_salary").cast("decimal(10,2)").alias("reported_salary_usd"),
     )
-    quality = quality_score(
-        (F.isnull("technologies_used"), 30),
-        (F.isnull("salary_usd"), 10),
-        (F.col("country") == UNKNOWN, 10),
-        (F.col("primary_role") == UNKNOWN, 15),
-        start=110,
-    )
-    salary_range = or_unknown(band(F.col("salary_usd"), SALARY_BANDS))
+    quality = quality_score(QUALITY_PENALTIES, start=110)
+    salary_range = or_unknown(band("salary_usd", SALARY_BANDS))
     return responses.withColumns(
         {"salary_range": salary_range, "processed_at": F.lit(as_of), "data_quality_score": quality}
     )

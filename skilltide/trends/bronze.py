@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.lake import landed_part
+from skilltide.session import checkpoint
 from skilltide.sources.partitioning import Partitioning, spread_over_cores
 from skilltide.sources.schemas import BRONZE_SCHEMAS
 
+SERIES = ["keyword", "country_code"]
+COUNTRY_PILES = 16
+
 LANDED_POINTS = landed_part(
     "trend_points",
     BRONZE_SCHEMAS["trend_points"] + ", point_year int, point_month int, point_day int",
@@ -32,28 +36,32 @@ def fetch_plan(points: DataFrame, start: str | date, end: str | date) -> DataFra
     first, last = date.fromisoformat(str(start)).replace(day=1), date.fromisoformat(str(end))
     if last < first:
         raise ValueError(f"The period ends on {end}, before it starts on {start}")
-    # A month's days fit the bits of one integer, which counts them without a second, distinct pass.
-    stored = (
-        points.where(F.col("point_date").between(first, last))
-        .groupBy(F.trunc("point_date", "month").alias("range_start"), "keyword", "country_code")
-        .agg(F.expr("bit_count(bit_or(shiftleft(1L, day(point_date)))) AS days_stored"))
-    )
-    # Keywords stay spread over the cluster; each is given the list of country codes and of months.
-    country_codes = points.select("country_code").distinct().agg(F.collect_list("country_code")).scalar()
+    series = checkpoint(_stored_days(points, first, last))
     months = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
-    wanted = (
-        points.select("keyword")
-        .distinct()
-        .withColumn("country_codes", country_codes)
-        .select("keyword", F.explode("country_codes").alias("country_code"))
+    return (
+        _all_series(series)
+        .join(series, SERIES, "left")
         .withColumn("range_start", F.explode(months))
         .withColumn("range_end", F.least(F.last_day("range_start"), F.lit(last)))
+        .withColumn("days_stored", F.expr("coalesce(days_by_month[range_start], 0)"))
+        .selectExpr("range_start", "range_end", *SERIES, "days_stored", "day(range_end) - days_stored AS days_missing")
     )
-    return wanted.join(stored, ["range_start", "keyword", "country_code"], "left").selectExpr(
-        "range_start",
-        "range_end",
-        "keyword",
-        "country_code",
-        "coalesce(days_stored, 0) AS days_stored",
-        "day(range_end) - coalesce(days_stored, 0) AS days_missing",
-    )
+
+
+def _stored_days(points: DataFrame, first: date, last: date) -> DataFrame:
+    """One row per series, with the number of days that it has in each month of the period."""
+    month = F.when(F.col("point_date").between(first, last), F.trunc("point_date", "month")).alias("month")
+    # A month's days fit the bits of one integer, which counts them without a second, distinct pass.
+    months = points.groupBy(*SERIES, month).agg(F.expr("bit_count(bit_or(shiftleft(1L, day(point_date)))) AS days"))
+    entries = F.expr("collect_list(struct(month, days)) FILTER (WHERE month IS NOT NULL)")
+    return months.groupBy(*SERIES).agg(F.map_from_entries(entries).alias("days_by_month"))
+
+
+def _all_series(series: DataFrame) -> DataFrame:
+    """Every keyword with every country, as the plan has to list them, without gathering either in one place.
+
+    The countries are dealt into a few piles, and each keyword is sent to all piles.
+    """
+    countries = series.select("country_code", F.pmod(F.hash("country_code"), F.lit(COUNTRY_PILES)).alias("pile"))
+    piles = F.explode(F.sequence(F.lit(0), F.lit(COUNTRY_PILES - 1)))
+    return series.select("keyword").distinct().withColumn("pile", piles).join(countries.distinct(), "pile")

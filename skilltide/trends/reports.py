@@ -161,14 +161,14 @@ def technology_growth(points: DataFrame, limit: int, date_from: str | date | Non
 
 def listing(points: DataFrame) -> DataFrame:
     """The points, newest first, with their popularity and quality put into words."""
-    popularity = F.coalesce(band(F.col("search_frequency"), POPULARITY_LEVELS), F.lit("minimal"))
+    popularity = F.coalesce(band("search_frequency", POPULARITY_LEVELS), F.lit("minimal"))
     return points.orderBy(F.desc("point_date"), "keyword", "country_code", "search_frequency").select(
         "point_date",
         "keyword",
         "country_code",
         "search_frequency",
         popularity.alias("popularity_level"),
-        quality_level(F.col("data_quality_score")).alias("quality_level"),
+        quality_level().alias("quality_level"),
     )
 
 

@@ -25,7 +25,7 @@ FOREIGN_KEYS = (
 
 
 def key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per foreign key with its null and orphaned references and its used and unused parents.
+    """One row per foreign key with its null and orphaned rows and its used and unused parents.
 
     Each table is read once for all of its keys. Instead of a join per key, both sides are counted per
     id in one aggregation, so an id that a third of the rows refer to costs no more than any other.

@@ -147,16 +147,15 @@ def _classified(technologies: DataFrame) -> DataFrame:
 
 def _roles(silver: SilverInputs) -> DataFrame:
     titles = _values(silver, {"survey": "primary_role", "board": "job_title_category"})
-    key = F.col("role_key")
     return (
         _one_per_key(titles, "role_key", "role_title")
-        .withColumn("role_type", F.coalesce(first_contained(key, ROLE_TYPE_WORDS), F.lit("other")))
+        .withColumn("role_type", first_contained("role_key", ROLE_TYPE_WORDS, "other"))
         .select(
             "role_key",
             "role_title",
             looked_up("role_type", ROLE_CATEGORIES).alias("role_category"),
             "role_type",
-            F.coalesce(first_contained(key, ROLE_SENIORITY_WORDS), F.lit("mid")).alias("seniority_level"),
+            first_contained("role_key", ROLE_SENIORITY_WORDS, "mid").alias("seniority_level"),
         )
     )
 

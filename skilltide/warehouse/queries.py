@@ -16,6 +16,7 @@ from skilltide.lake import DataFolder, Lake
 from skilltide.operators.unions import row_counts
 from skilltide.remote.silver import REMOTE_SILVER
 from skilltide.repos.silver import REPOS_SILVER
+from skilltide.session import checkpoint
 from skilltide.survey.silver import SURVEY_SILVER
 from skilltide.trends.silver import TRENDS_SILVER
 from skilltide.warehouse import dimensions, facts, reports
@@ -54,7 +55,7 @@ def gold_company_refresh(
 
     ``cuts`` are the processing times at which a new load begins.
     """
-    adverts = BOARD_SILVER.rows(DataFolder(spark, data_dir))
+    adverts = checkpoint(BOARD_SILVER.rows(DataFolder(spark, data_dir)).select("company", "processed_at"))
     table = Lake(spark, lake_dir).table(dimensions.COMPANIES_BY_LOAD)
     states = []
     for load_no, in_load in enumerate(time_spans(F.col("processed_at"), cuts), start=1):

@@ -1,6 +1,6 @@
 """Each technology as all five kinds of evidence see it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skilltide.functions.lookups import translated
@@ -9,39 +9,46 @@ from skilltide.functions.text import UNKNOWN, folded
 from skilltide.operators.unions import union_all
 from skilltide.sources.rules import Rules
 
+TOTALS = ["board_jobs", "remote_jobs", "developers", "repositories", "total_stars"]
+MEANS = ["avg_developer_salary", "avg_search_frequency"]
+
 
 def scorecard(
     adverts: DataFrame, remote_jobs: DataFrame, responses: DataFrame, repos: DataFrame, points: DataFrame, rules: Rules
 ) -> DataFrame:
     """One row per technology named in any of the silver tables, with aliases brought under one name.
 
-    The sources are stacked and aggregated once, so no join is needed and a source may lack any name.
+    Each source is reduced to its own figures per name. Those are stacked and merged rather than joined,
+    since any source may lack any name.
     """
 
     def name(written: Column) -> Column:
         return translated(written, rules["tech_alias"])
 
-    def each_once(written: Column) -> Column:
-        return F.explode(F.array_distinct(F.transform(written, name)))
-
-    def mentions(rows: DataFrame, source: str, technology: Column, *measures: str) -> DataFrame:
-        return rows.select(F.lit(source).alias("source"), technology.alias("technology"), *measures)
-
-    stacked = union_all(
-        [
-            mentions(adverts, "board_jobs", each_once(F.transform(F.split("technologies", ","), folded))),
-            mentions(remote_jobs, "remote_jobs", each_once(F.transform("job_tags", folded))),
-            mentions(responses, "developers", each_once(F.split(F.lower("technologies_used"), ";")), "salary_usd"),
-            mentions(repos, "repositories", name(F.col("technology")), "stars_count"),
-            mentions(points, "searches", name(F.col("keyword")), "search_frequency"),
-        ]
-    )
-    counted = ["board_jobs", "remote_jobs", "developers", "repositories"]
-    totals = stacked.groupBy("technology").agg(
-        *[F.count_if(F.col("source") == source).alias(source) for source in counted],
-        F.expr("coalesce(sum(stars_count), 0) AS total_stars"),
-        mean_amount("salary_usd").alias("avg_developer_salary"),
-        F.avg("search_frequency").alias("avg_search_frequency"),
-        F.bool_or(~F.col("technology").isin("", UNKNOWN)).alias("is_named"),
+    def per_name(rows: DataFrame, column: str) -> GroupedData:
+        return rows.groupBy(name(F.col(column)).alias("technology"))
+
+    def per_listed_name(rows: DataFrame, written: Column) -> GroupedData:
+        each_once = F.explode(F.array_distinct(F.transform(written, name)))
+        return rows.withColumn("technology", each_once).groupBy("technology")
+
+    count = F.count("*")
+    figures = [
+        per_listed_name(adverts, F.split(F.lower("technologies"), ",")).agg(count.alias("board_jobs")),
+        per_listed_name(remote_jobs, F.transform("job_tags", folded)).agg(count.alias("remote_jobs")),
+        per_listed_name(responses, F.split(F.lower("technologies_used"), ";")).agg(
+            count.alias("developers"), mean_amount("salary_usd").alias("avg_developer_salary")
+        ),
+        per_name(repos, "technology").agg(count.alias("repositories"), F.sum("stars_count").alias("total_stars")),
+        per_name(points, "keyword").agg(F.avg("search_frequency").alias("avg_search_frequency")),
+    ]
+    merged = (
+        union_all(figures)
+        .groupBy("technology")
+        .agg(
+            *[F.max(figure).alias(figure) for figure in TOTALS + MEANS],
+            # As an aggregate, the test is made once per name instead of being pushed down to every row.
+            F.bool_or(~F.col("technology").isin("", UNKNOWN)).alias("is_named"),
+        )
     )
-    return totals.where("is_named").drop("is_named")
+    return merged.where("is_named").drop("is_named").fillna(0, TOTALS)

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import re
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skilltide.functions.dates import utc_instant
+from skilltide.functions.text import WHITE_SPACE
 from skilltide.sources.files import Folder
 from skilltide.sources.schemas import INPUT_SCHEMAS
 from skilltide.sql_twins import sql_twin
@@ -94,9 +96,10 @@ def assert_matches_twin(result, folder, name):
 
 
 def final_plan(result):
-    """The physical plan that adaptive execution ended up with."""
+    """The physical plan that adaptive execution ended up with, for the query and for its subqueries."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+    plan = result._jdf.queryExecution().executedPlan().toString().replace(WHITE_SPACE, "white space")
+    return re.sub(r"(?m)^(.*)\+- == Initial Plan ==\n(?:\1 .*\n)*", "", plan)
 
 
 @contextmanager

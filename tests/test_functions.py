@@ -53,7 +53,7 @@ def test_equal_mean_amounts_are_equal_doubles(spark):
 
 
 def test_quality_levels_begin_at_their_bounds(spark):
-    levels = evaluate(spark, lambda name: numbers.quality_level(F.col(name)), [59, 60, 79, 80], "int")
+    levels = evaluate(spark, numbers.quality_level, [59, 60, 79, 80], "int")
     assert levels == ["low", "medium", "medium", "high"]
 
 
@@ -90,20 +90,26 @@ def test_every_moment_lies_in_exactly_one_time_span(spark):
 
 def test_the_first_term_and_the_last_pattern_win(spark):
     dictionary, values = {"b": "first", "a": "second"}, ["ab", "a", "B", None]
-    first = evaluate(spark, lambda name: lookups.first_contained(F.col(name), dictionary), values)
-    last = evaluate(spark, lambda name: lookups.last_matching(F.col(name), dictionary), values)
+    first = evaluate(spark, lambda name: lookups.first_contained(name, dictionary), values)
+    last = evaluate(spark, lambda name: lookups.last_matching(name, dictionary), values)
     assert (first, last) == (["first", "second", None, None], ["second", "second", "first", None])
 
 
+def test_terms_are_never_read_as_sql(spark):
+    terms = ["o'brien", "back\\slash", "${spark.app.name}", "50%_", "-- ü\n"]
+    dictionary = {term: term for term in terms}
+    assert evaluate(spark, lambda name: lookups.first_contained(name, dictionary), terms) == terms
+
+
 def test_empty_dictionaries_match_nothing(spark):
     assert evaluate(spark, lambda name: lookups.translated(name, {}), ["a"]) == ["a"]
-    assert evaluate(spark, lambda name: lookups.first_contained(F.col(name), {}), ["a"]) == [None]
+    assert evaluate(spark, lambda name: lookups.first_contained(name, {}), ["a"]) == [None]
 
 
 @pytest.mark.parametrize(("whole_words", "found"), [(False, ["java", "c++", "go"]), (True, ["c++"])])
 def test_terms_can_be_limited_to_whole_words(spark, whole_words, found):
     def search(name):
-        return lookups.all_contained(F.col(name), ["java", "c++", "go", "rust"], whole_words)
+        return lookups.all_contained(name, ["java", "c++", "go", "rust"], whole_words)
 
     assert evaluate(spark, search, ["mongodb, javascript (c++)"]) == [found]
 

@@ -34,23 +34,11 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
     ],
 )
 def test_a_report_reads_its_table_once_and_stays_in_the_jvm(spark, small_dir, name):
-    result = entry_points()[name](spark, small_dir)
-    plan = final_plan(result)
-    assert len(set(re.findall(r"FileScan parquet (\S+)", without_initial_plans(plan)))) == 1
+    plan = final_plan(entry_points()[name](spark, small_dir))
+    assert plan.count("FileScan") == 1
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
-def without_initial_plans(plan):
-    """Subqueries also print the plan that they started with; drop those indented blocks."""
-    kept, skipping_below = [], None
-    for line in re.sub(r"\n[^ +]", " ", plan).split("\n"):
-        depth = len(line) - len(line.lstrip(" :"))
-        if skipping_below is None or depth <= skipping_below:
-            skipping_below = depth if "== Initial Plan ==" in line else None
-            kept.append(line)
-    return "\n".join(kept)
-
-
 @pytest.mark.parametrize("name", ["board_time_series", "repos_by_activity", "remote_time_series"])
 def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, small_dir, name):
     plan = final_plan(entry_points()[name](spark, small_dir))
