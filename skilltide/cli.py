@@ -90,13 +90,16 @@ def _stream(arguments: argparse.Namespace) -> int:
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
-    return build_session(arguments.master, {AS_OF_SETTING: arguments.as_of} if arguments.as_of else None)
+    spark = build_session(arguments.master, {AS_OF_SETTING: arguments.as_of} if arguments.as_of else None)
+    spark.sparkContext.setLogLevel(arguments.spark_log_level)
+    return spark
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skilltide", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
     parser.add_argument("--as-of", help=f"ISO time that counts as now (default {DEFAULT_AS_OF})")
+    parser.add_argument("--spark-log-level", default="ERROR", choices=["INFO", "WARN", "ERROR"])
     commands = parser.add_subparsers(required=True)
 
     commands.add_parser("list", help="show all queries").set_defaults(command=_list)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from skilltide.functions.numbers import quality_level
 from skilltide.operators.sparsity import sparsity_histogram
-from skilltide.operators.unions import per_table, union_all
+from skilltide.operators.unions import row_counts, union_all
 
 # Per bronze table: the share of missing values from which a row is too sparse, and the columns checked.
 SPARSITY_CHECKS = {
@@ -26,9 +26,8 @@ def sparse_rows(bronze: Mapping[str, DataFrame]) -> DataFrame:
 
 def quality_by_table(silver: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's size, mean quality score, and rows of high, medium and low quality."""
-    level = quality_level().alias("level")
-    return per_table(
-        {name: rows.select("data_quality_score", level) for name, rows in silver.items()},
+    return row_counts(
+        {name: rows.withColumn("level", quality_level()) for name, rows in silver.items()},
         "avg(data_quality_score) AS avg_quality_score",
         *[f"count_if(level = '{name}') AS {name}_count" for name in ("high", "medium", "low")],
     )

@@ -5,10 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+SMALL_BATCH_ROWS = 2_000_000
+
 
 def unknown_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of the batch whose (non-null) key isn't stored yet: the first writer of a key wins."""
-    return batch.join(stored.select(*keys), list(keys), "left_anti")
+    """The rows of the batch whose (non-null) key isn't stored yet: the first writer of a key wins.
+
+    An anti join can't broadcast its left side, so it would shuffle all stored keys for every small
+    batch. If the batch is small, the stored keys are first sifted by the broadcast hashes of its own.
+    The batch is read several times; hand in one that is already computed.
+    """
+    known = stored.select(*keys)
+    if batch.count() <= SMALL_BATCH_ROWS:
+        hashes = batch.select(F.xxhash64(*keys).alias("_hash"))
+        known = known.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+    return batch.join(known, list(keys), "left_anti")
 
 
 def upserted(

@@ -19,14 +19,9 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]], sche
     return spark.range(1, numPartitions=1).select(F.inline(constant(list(rows), f"array<struct<{schema}>>")))
 
 
-def per_table(tables: Mapping[str, DataFrame], *measures: str) -> DataFrame:
+def row_counts(tables: Mapping[str, DataFrame], *measures: str) -> DataFrame:
     """One row per ``table_name``, empty tables included, with its ``row_count`` and further SQL aggregates."""
-    spark = next(iter(tables.values())).sparkSession
-    names = literal_rows(spark, [{"table_name": name} for name in tables], "table_name string")
-    rows = [table.selectExpr("*", f"'{name}' AS table_name", "true AS is_row") for name, table in tables.items()]
-    return union_all([*rows, names]).groupBy("table_name").agg(*map(F.expr, ["count(is_row) AS row_count", *measures]))
-
-
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``row_count`` of each ``table_name``, in a single job."""
-    return per_table({name: table.select() for name, table in tables.items()})
+    return union_all(
+        table.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count", *measures)
+        for name, table in tables.items()
+    )

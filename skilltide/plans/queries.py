@@ -4,12 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skilltide.lake import DataFolder, Lake, SilverJob
+from skilltide.lake import DataFolder, Lake
 from skilltide.operators.filters import Filters, equal_to
 from skilltide.operators.unions import literal_rows
 from skilltide.plans.catalog import SILVER_JOBS
 from skilltide.plans.refresh import Scope, refresh, table_sizes
-from skilltide.session import map_concurrently
 from skilltide.sources.database import Database
 from skilltide.warehouse.facts import FACTS
 from skilltide.warehouse.star import open_star
@@ -58,10 +57,8 @@ def silver_database_export(
     ``upsert`` replaces the rows that have the same key and keeps the others; ``overwrite`` replaces all.
     """
     data, database = DataFolder(spark, data_dir), Database.from_settings(spark, url)
-
-    def export(job: SilverJob) -> dict[str, object]:
+    outcomes = []
+    for job in SILVER_JOBS:
         sent, stored = database.publish(job.rows(data), job.table.name, job.table.keys, mode)
-        return {"table_name": job.table.name, "write_mode": mode, "rows_sent": sent, "rows_stored": stored}
-
-    outcomes = map_concurrently(spark, export, SILVER_JOBS)
+        outcomes.append({"table_name": job.table.name, "write_mode": mode, "rows_sent": sent, "rows_stored": stored})
     return literal_rows(spark, outcomes, "table_name string, write_mode string, rows_sent long, rows_stored long")

@@ -22,14 +22,20 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Cleaning follows a shuffle and costs much per byte, so even small inputs should keep all cores busy.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A refresh generates far more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stream takes a checkpoint per batch; let Spark remove those that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording call sites and describing every plan in full take a good part of a short job's time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session tuned for this library; without ``master``, spark-submit decides where it runs."""
+    """Start a session with ``SESSION_SETTINGS``; without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("skilltide").config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

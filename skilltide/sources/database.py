@@ -1,8 +1,8 @@
 """Publishing tables to a relational database over JDBC.
 
-Executors send the rows to a staging table in parallel. One transaction inside the database then moves
-them to the target, so its readers never see half an export. The statements are plain SQL that doesn't
-depend on a vendor's way of spelling an upsert.
+Executors send the rows to a staging table in parallel. The database then renames it, or moves its rows to
+the existing table in one transaction, so readers never see half an export. The move is plain SQL that
+doesn't depend on a vendor's way of spelling an upsert.
 """
 
 import os
@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ ROW_KEY = "row_key"
 DEFAULT_CONNECTIONS = 8
 ROWS_PER_BATCH = 10_000
 STAGING_ATTEMPTS = 3
+USUAL_RENAME, DERBY_RENAME = "ALTER TABLE {old} RENAME TO {new}", "RENAME TABLE {old} TO {new}"
 
 
 class Database:
@@ -59,24 +61,20 @@ class Database:
     def publish(self, rows: DataFrame, table: str, keys: Sequence[str], mode: str) -> tuple[int, int]:
         """Create the table if it is absent, upsert or overwrite, and return the rows sent and now stored.
 
-        The primary key is a digest of the key columns, which fits an index however long they are. A
+        The unique key is a digest of the key columns, which fits an index however long they are. A
         table that lacks some of the columns gets those that it has.
         """
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-        rows = checkpoint(_in_database_types(rows).withColumn(ROW_KEY, digest(rows.select(*keys))))
-        with self._connect() as connection:
-            if not connection.has_table(table):
-                self._send(rows.limit(0), table)
-            key = connection.quoted(ROW_KEY)
-            connection.ensure_unique(table, ROW_KEY)
-            columns = [column for column in connection.columns(table) if column in rows.columns]
-            names = ", ".join(map(connection.quoted, columns))
-            with self._staged(rows.select(*columns), connection) as (staging, sent):
-                replaced = f" WHERE {key} IN (SELECT {key} FROM {staging})" if mode == "upsert" else ""
-                connection.transaction(
-                    f"DELETE FROM {table}{replaced}", f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}"
-                )
+        rows = _in_database_types(rows).withColumn(ROW_KEY, digest(rows.select(*keys)))
+        with closing(_Connection(self._spark, self.url, self._properties)) as connection:
+            stored_columns = connection.columns(table)
+            columns = [column for column in stored_columns or rows.columns if column in rows.columns]
+            with self._staged(checkpoint(rows.select(*columns)), connection) as (staging, sent):
+                if stored_columns:
+                    connection.move_rows(staging, table, columns, keep_others=mode == "upsert")
+                else:
+                    connection.adopt(staging, table)
             return sent, connection.row_count(table)
 
     @contextmanager
@@ -95,7 +93,7 @@ class Database:
                     yield staging, expected
                     return
             finally:
-                if connection.has_table(staging):
+                if connection.columns(staging):
                     connection.transaction(f"DROP TABLE {staging}")
         raise RuntimeError(f"Repeated tasks doubled staged rows in each of {STAGING_ATTEMPTS} attempts")
 
@@ -106,40 +104,44 @@ class Database:
             numPartitions=self._spark.conf.get(CONNECTIONS_SETTING, str(DEFAULT_CONNECTIONS)),
         ).jdbc(self.url, new_table, mode="errorifexists", properties=self._properties)
 
-    @contextmanager
-    def _connect(self) -> Iterator["_Connection"]:
-        properties = self._spark._jvm.java.util.Properties()
-        for key, value in self._properties.items():
-            properties.setProperty(key, value)
-        connection = self._spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            yield _Connection(connection)
-        finally:
-            connection.close()
-
 
 class _Connection:
     """The few statements that are run directly; no row of a table passes through them."""
 
-    def __init__(self, connection) -> None:
-        self._connection = connection
-        self._catalog = connection.getMetaData()
-
-    def quoted(self, column: str) -> str:
-        quote = self._catalog.getIdentifierQuoteString()
-        return f"{quote}{column}{quote}"
-
-    def has_table(self, table: str) -> bool:
-        return self._any(self._catalog.getTables(*self._address(table), None))
-
-    def ensure_unique(self, table: str, column: str) -> None:
-        if not self._any(self._catalog.getIndexInfo(*self._address(table), True, True)):
-            self.transaction(f"CREATE UNIQUE INDEX {table}_{column} ON {table} ({self.quoted(column)})")
+    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str]) -> None:
+        java = spark._jvm
+        java_properties = java.java.util.Properties()
+        for key, value in properties.items():
+            java_properties.setProperty(key, value)
+        self._connection = java.java.sql.DriverManager.getConnection(url, java_properties)
+        self._dialect = java.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+        self._rename = DERBY_RENAME if url.startswith("jdbc:derby:") else USUAL_RENAME
+        self._key = self._dialect.quoteIdentifier(ROW_KEY)
+
+    def close(self) -> None:
+        self._connection.close()
+
+    def adopt(self, staging: str, table: str) -> None:
+        """Make the staging table the first version of the table."""
+        index = f"CREATE UNIQUE INDEX {staging}_key ON {staging} ({self._key})"
+        self.transaction(index, self._rename.format(old=staging, new=table))
+
+    def move_rows(self, staging: str, table: str, columns: Sequence[str], keep_others: bool) -> None:
+        names = ", ".join(map(self._dialect.quoteIdentifier, columns))
+        replaced = f" WHERE {self._key} IN (SELECT {self._key} FROM {staging})" if keep_others else ""
+        insert = f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}"
+        self.transaction(f"DELETE FROM {table}{replaced}", insert)
 
     def columns(self, table: str) -> list[str]:
-        with self._query(f"SELECT * FROM {table} WHERE 1 = 0") as result:
-            description = result.getMetaData()
-            return [description.getColumnName(place + 1) for place in range(description.getColumnCount())]
+        """The table's columns; none if it doesn't exist."""
+        try:
+            with self._query(self._dialect.getSchemaQuery(table)) as result:
+                description = result.getMetaData()
+                return [description.getColumnName(place + 1) for place in range(description.getColumnCount())]
+        except Py4JJavaError as error:
+            if self._dialect.isObjectNotFoundException(error.java_exception):
+                return []
+            raise
 
     def row_count(self, table: str) -> int:
         with self._query(f"SELECT COUNT(*) FROM {table}") as result:
@@ -159,20 +161,11 @@ class _Connection:
         finally:
             self._connection.setAutoCommit(True)
 
-    def _address(self, table: str) -> tuple[str, str, str]:
-        stored_name = table.upper() if self._catalog.storesUpperCaseIdentifiers() else table
-        return self._connection.getCatalog(), self._connection.getSchema(), stored_name
-
     @contextmanager
     def _query(self, statement: str) -> Iterator:
         with closing(self._connection.createStatement()) as runner:
             yield runner.executeQuery(statement)
 
-    @staticmethod
-    def _any(result) -> bool:
-        with closing(result):
-            return result.next()
-
 
 def _in_database_types(rows: DataFrame) -> DataFrame:
     """Lists as JSON text and NaN as null, since most databases have neither."""

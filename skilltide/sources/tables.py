@@ -143,8 +143,7 @@ class Table:
         current = self._current()
         rows, touched, untouched = self._prepare_merge(current, rows)
         if touched:
-            spec = self.spec
-            rows = upserted(self._read(touched), self._conformed(rows), spec.keys, spec.version, spec.set_once)
+            rows = upserted(self._read(touched), rows, self.spec.keys, self.spec.version, self.spec.set_once)
         return self._extend(current._replace(folders=untouched), rows)
 
     def unused_folders(self) -> list[str]:
@@ -160,9 +159,11 @@ class Table:
 
     def _prepare_merge(self, current: Version, batch: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
         """The batch (computed once), the stored folders that can hold its keys, and the other stored folders."""
-        if self.spec.keys_move or not (current.folders and self.spec.partitioning.columns):
+        if not current.folders:
+            return batch, [], []
+        batch = checkpoint(self._conformed(batch))
+        if self.spec.keys_move or not self.spec.partitioning.columns:
             return batch, current.folders, []
-        batch = checkpoint(batch)
         return batch, *self._partitions_touched(current, batch)
 
     def _partitions_touched(self, version: Version, batch: DataFrame) -> tuple[list[str], list[str]]:

@@ -13,6 +13,7 @@ from skilltide.operators.identifiers import with_ids
 from skilltide.operators.joins import lookup
 from skilltide.operators.merge import unknown_rows
 from skilltide.operators.unions import literal_rows, union_all
+from skilltide.session import checkpoint
 from skilltide.sources.tables import Table, TableSpec
 from skilltide.warehouse.inputs import SilverInputs
 
@@ -79,7 +80,7 @@ class Dimension:
         if not table.exists():
             return table.overwrite(self.identified(members))
         stored = table.read()
-        return table.append(self.identified(unknown_rows(stored, members, [self.key]), stored))
+        return table.append(self.identified(unknown_rows(stored, checkpoint(members), [self.key]), stored))
 
 
 def country_name(code: Column | str) -> Column:

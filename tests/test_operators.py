@@ -4,11 +4,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from skilltide.operators import paging
+from skilltide.operators import merge, paging
 from skilltide.operators.components import component_roots
 from skilltide.operators.filters import Filters, at_least, containing, equal_to, same_code
 from skilltide.operators.identifiers import with_ids
-from skilltide.operators.merge import upserted
 from skilltide.operators.profiles import (
     Count,
     Distinct,
@@ -105,11 +104,17 @@ def test_upsert_replaces_whole_keys_unless_the_batch_is_older(spark):
     schema = "key string, version int, value string"
     stored = [("a", 1, "old"), ("a", 1, "old too"), ("b", 5, "kept"), (None, 1, "old"), ("c", 1, "untouched")]
     batch = [("a", 1, "new"), ("b", 4, "stale"), (None, 2, None), ("d", 1, "added")]
-    merged = upserted(frame(spark, schema, stored), frame(spark, schema, batch), ["key"], ["version"])
+    merged = merge.upserted(frame(spark, schema, stored), frame(spark, schema, batch), ["key"], ["version"])
     expected = [("a", "new"), ("b", "kept"), ("c", "untouched"), ("d", "added"), (None, None)]
     assert tuples(merged, "key", "value") == expected
 
 
+@pytest.mark.parametrize("small_batch_rows", [0, 1000])
+def test_unknown_rows_are_the_same_for_small_and_large_batches(spark, monkeypatch, small_batch_rows):
+    monkeypatch.setattr(merge, "SMALL_BATCH_ROWS", small_batch_rows)
+    assert tuples(merge.unknown_rows(spark.range(500), spark.range(498, 502), ["id"])) == [(500,), (501,)]
+
+
 def test_components_equal_merging_sets(spark):
     generator = random.Random(7)
     chain = generator.sample(range(300), 300)
