@@ -41,21 +41,13 @@ def match_unknown_locations(adverts: DataFrame, rules: Rules) -> DataFrame:
     names. If the best matches disagree, or there is none, the country stays ``unknown``.
     """
     locations = checkpoint(adverts.groupBy("job_location", "country_code").agg(F.count("*").alias("job_count")))
-    unknown = locations.where(F.col("country_code") == UNKNOWN).drop("country_code")
-    listed = _listed_names(adverts.sparkSession, rules)
-    names = listed.unionByName(_learned_places(locations, listed))
-
-    strength = F.expr(
-        """struct(part_no, -typos AS exactness, length(phrase) AS length,
-        array_position(array('place', 'region', 'country'), match_kind) AS authority)"""
+    # A short key travels with each of a location's many phrases, instead of its whole text.
+    unknown = locations.where(F.col("country_code") == UNKNOWN).select(
+        F.sha2("job_location", 256).alias("location_key"), "job_location", "job_count"
     )
-    same_location = Window.partitionBy("job_location")
-    candidates = _candidates(_phrases(unknown), names).withColumn("strength", strength)
-    best = candidates.withColumn("rank", F.rank().over(same_location.orderBy(F.desc("strength")))).where("rank = 1")
-    one_country = F.min("country_code").over(same_location) == F.max("country_code").over(same_location)
-    agreed = best.withColumn("agreed", one_country).where("agreed")
-    matches = first_per_group(agreed, ["job_location"], ["matched_name"])
-    return unknown.join(matches, "job_location", "left").selectExpr(
+    listed = _listed_names(adverts.sparkSession, rules)
+    matches = _best(_candidates(_phrases(unknown), listed.unionByName(_learned_places(locations, listed))))
+    return unknown.join(matches, "location_key", "left").selectExpr(
         "job_location",
         "job_count",
         f"coalesce(country_code, '{UNKNOWN}') AS country_code",
@@ -111,11 +103,11 @@ def _learned_places(locations: DataFrame, listed: DataFrame) -> DataFrame:
 def _phrases(locations: DataFrame) -> DataFrame:
     """Every run of neighbouring words within a comma part of each location."""
     return (
-        locations.select("job_location", F.posexplode(F.split("job_location", ",")).alias("part_no", "part"))
+        locations.select("location_key", F.posexplode(F.split("job_location", ",")).alias("part_no", "part"))
         .withColumn("words", F.split(_plain("part"), " "))
         .selectExpr("*", "explode(sequence(1, size(words))) AS first")
         .selectExpr("*", f"explode(sequence(1, least({LONGEST_PHRASE}, size(words) - first + 1))) AS count")
-        .selectExpr("job_location", "part_no", "array_join(slice(words, first, count), ' ') AS phrase")
+        .selectExpr("location_key", "part_no", "array_join(slice(words, first, count), ' ') AS phrase")
     )
 
 
@@ -132,6 +124,16 @@ def _candidates(phrases: DataFrame, names: DataFrame) -> DataFrame:
     return paired.withColumn("typos", F.expr(typos)).where("typos IS NOT NULL")
 
 
+def _best(candidates: DataFrame) -> DataFrame:
+    """The strongest candidate of each location, unless an equally strong one names another country."""
+    authority = F.array_position(F.lit(["country", "region", "place"]), F.col("match_kind"))
+    strongest_first = [F.desc("part_no"), "typos", F.length("phrase").desc(), authority]
+    per_country = first_per_group(candidates, ["location_key", "country_code"], [*strongest_first, "matched_name"])
+    # With an order, the window's count covers the stronger rows, the row itself and those tied with it.
+    at_least_as_strong = F.count("*").over(Window.partitionBy("location_key").orderBy(*strongest_first))
+    return per_country.withColumn("contenders", at_least_as_strong).where("contenders = 1")
+
+
 def _with_spellings(rows: DataFrame, text: str) -> DataFrame:
     """One row for the text itself (gap 0), and if it may hold a typo, one per letter left out."""
     shortest, longest = TYPO_LENGTHS

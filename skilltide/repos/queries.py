@@ -96,7 +96,10 @@ def repos_most_popular(
 
 
 def repos_list_page(spark: SparkSession, data_dir: str, page: int = 2, **filters: object) -> DataFrame:
-    """One page of the matching repositories, most popular first; without filters, ``ESTABLISHED_REPOS``."""
+    """One page of the matching repositories, most popular first.
+
+    By default it shows the runners-up: the second hundred of ``ESTABLISHED_REPOS``.
+    """
     return reports.list_page(_repos(spark, data_dir, **(filters or ESTABLISHED_REPOS)), page)
 
 

@@ -23,7 +23,7 @@ def listed_items(replies: DataFrame, item_schema: str) -> DataFrame:
 
     Items are parsed one by one, so a malformed one doesn't cost its neighbours.
     """
-    # The outer variant keeps Spark from parsing each payload again just to test for an empty list.
+    # For a plain posexplode, Spark would add a test for empty lists that parses each payload again.
     texts = replies.selectExpr("*", "posexplode_outer(item_list) AS (item_no, item_text)").drop("item_list")
     item = computed_once(F.from_json("item_text", f"id bigint, {item_schema}"))
     return (

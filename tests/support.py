@@ -57,10 +57,12 @@ def read_rows(folder, name):
 
 
 def add_file(folder, name, rows, below=""):
-    """Add one more Parquet file to an input table."""
+    """Add one more Parquet file to an input table; a running stream never sees it half written."""
     table = Path(folder) / f"{name}.parquet" / below
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    file, hidden = table / f"part-{len(list(table.iterdir()))}.parquet", table / ".incoming"
+    pq.write_table(arrow_table(name, rows), hidden)
+    hidden.rename(file)
 
 
 def input_folder(folder, rules_from, **tables):

@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+from skilltide.lake import DataFolder
+from skilltide.streaming.jobs import TRENDS_STREAM
 from skilltide.streaming.queries import board_stream_daily_jobs, remote_stream_ingest, trends_stream_upsert
 from tests.awkward_rows import AWKWARD_ROWS
 from tests.support import add_file, assert_matches_twin, input_folder, read_rows, stopped_at_commit
@@ -28,6 +30,17 @@ def test_a_stopped_stream_resumes_and_takes_up_late_files(spark, source, small_d
     assert_matches_twin(query(spark, folder, lake.path, files_per_batch=1), folder, query.__name__)
 
 
+def test_a_running_stream_takes_up_files_as_they_arrive(spark, small_dir, tmp_path, lake):
+    folder = input_folder(tmp_path / "input", small_dir)
+    stream = TRENDS_STREAM.start(DataFolder(spark, folder), lake, every="200 milliseconds")
+    try:
+        add_file(folder, "trend_points", AWKWARD_ROWS["trend_points"])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_matches_twin(lake.read(TRENDS_STREAM.table), folder, "trends_stream_upsert")
+
+
 def test_a_single_file_can_be_streamed_and_is_not_read_again(spark, small_dir, lake):
     first = trends_stream_upsert(spark, small_dir, lake.path)
     assert_matches_twin(first, small_dir, "trends_stream_upsert")
