@@ -112,9 +112,7 @@ def board_by_job_type(spark: SparkSession, data_dir: str, **filters: object) ->
     return reports.by_job_type(_adverts(spark, data_dir, **filters))
 
 
-def board_time_series(
-    spark: SparkSession, data_dir: str, period: str = "month", **filters: object
-) -> DataFrame:
+def board_time_series(spark: SparkSession, data_dir: str, period: str = "month", **filters: object) -> DataFrame:
     """New adverts per day, month or year, with their quality and spread."""
     return reports.time_series(_adverts(spark, data_dir, **filters), period)
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from skilltide.functions.dates import utc_instant
 from skilltide.session import new_work_folder
@@ -148,9 +148,14 @@ class SilverJob:
     report: Callable[[DataFrame], DataFrame] | None = None
     backup: TableSpec | None = None
 
-    def rows(self, data: DataFolder) -> DataFrame:
-        """The silver rows for a report: as stored in a lake, or cleaned on the fly from an input folder."""
-        return data.lake.read(self.table) if data.lake else self.clean(data.read(self.source), data)
+    def rows(self, data: DataFolder, partitions: Column | None = None) -> DataFrame:
+        """The silver rows for a report: as stored in a lake, or cleaned on the fly from an input folder.
+
+        ``partitions`` may name the stored partitions that the report's filters can match at all.
+        """
+        if data.lake:
+            return data.lake.table(self.table).read(partitions)
+        return self.clean(data.read(self.source), data)
 
     def load(self, data: DataFolder, lake: Lake) -> int:
         """Clean the bronze rows, merge them into the lake and return the number of rows written."""

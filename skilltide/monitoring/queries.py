@@ -24,9 +24,7 @@ def run_log_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.statistics(DataFolder(spark, data_dir).read("run_logs"))
 
 
-def run_log_latest(
-    spark: SparkSession, data_dir: str, limit: int = 100, script_name: str | None = None
-) -> DataFrame:
+def run_log_latest(spark: SparkSession, data_dir: str, limit: int = 100, script_name: str | None = None) -> DataFrame:
     """The most recent job runs, of all scripts or of one."""
     logged = DataFolder(spark, data_dir).read("run_logs")
     return runs.latest(runs.FILTERS.apply(logged, script_name=script_name), limit)

@@ -1,6 +1,7 @@
 """Optional, named filters for reports and lists."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,9 +43,14 @@ def same_code(column: str) -> Condition:
     return lambda rows, value: F.col(column).isin(str(value).lower(), str(value).upper())
 
 
-def same_date_part(part: Callable[[str], Column], column: str) -> Condition:
-    """A part of the date, such as ``F.year``, equals the value."""
-    return lambda rows, value: part(column) == int(value)
+def in_year(column: str) -> Condition:
+    """The date lies in the year, stated as a range so that it reaches the Parquet scan."""
+    return lambda rows, value: F.col(column).between(date(int(value), 1, 1), date(int(value), 12, 31))
+
+
+def in_month(column: str) -> Condition:
+    """The date lies in this month, from 1 to 12, of any year."""
+    return lambda rows, value: F.month(column) == int(value)
 
 
 def equal_to(column: str) -> Condition:

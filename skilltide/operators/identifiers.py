@@ -20,9 +20,7 @@ def with_ids(
     first_free = F.col("_slot")
     if taken is not None:
         used = F.col(id_column)
-        next_ids = taken.groupBy((used - used % IDS_PER_SLOT).alias("_slot")).agg(
-            (F.max(used) + 1).alias("_next_id")
-        )
+        next_ids = taken.groupBy((used - used % IDS_PER_SLOT).alias("_slot")).agg((F.max(used) + 1).alias("_next_id"))
         slotted = slotted.join(next_ids, "_slot", "left")
         first_free = F.coalesce("_next_id", "_slot")
     place = F.row_number().over(Window.partitionBy("_slot").orderBy(key)) - 1

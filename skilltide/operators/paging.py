@@ -27,9 +27,7 @@ def with_list_position(rows: DataFrame, order: Order) -> DataFrame:
     ranges = placed.groupBy("_range").agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
     last_position = F.sum("size").over(Window.orderBy("_range"))
     shifts = ranges.select("_range", (last_position - F.col("last_serial")).alias("_shift"))
-    return placed.join(F.broadcast(shifts), "_range").select(
-        F.expr("_serial + _shift AS list_position"), *rows.columns
-    )
+    return placed.join(F.broadcast(shifts), "_range").select(F.expr("_serial + _shift AS list_position"), *rows.columns)
 
 
 def all_pages(rows: DataFrame, order: Order, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -126,9 +126,7 @@ def leaderboards(
     )
 
 
-def _cells(
-    rows: DataFrame, by: Sequence[str], columns: Sequence[str], measures: Mapping[str, Column]
-) -> DataFrame:
+def _cells(rows: DataFrame, by: Sequence[str], columns: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
     """Row count and measures per group (section 0) and per group and value of each column (from 1)."""
     arrays = {field.name for field in rows.schema if isinstance(field.dataType, ArrayType)} & set(columns)
     if arrays:

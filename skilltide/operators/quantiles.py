@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def upper_median(
-    rows: DataFrame, by: Sequence[str], column: str, bucket_width: float, name: str
-) -> DataFrame:
+def upper_median(rows: DataFrame, by: Sequence[str], column: str, bucket_width: float, name: str) -> DataFrame:
     """Per group with values, the one at place ``n // 2 + 1`` of its ``n`` ascending non-null values.
 
     ``percentile_disc`` would hold all of a group's different values in one task. This first finds the

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skilltide.lake import DataFolder, Lake
 from skilltide.operators.filters import Filters, equal_to
@@ -45,7 +46,13 @@ def find_records(spark: SparkSession, data_dir: str, table: str, **values: objec
     silver, facts = {job.table.name: job for job in SILVER_JOBS}, {fact.table.name: fact for fact in FACTS}
     if table not in silver | facts:
         raise ValueError(f"table must be one of {sorted(silver | facts)}, not {table!r}")
-    rows = silver[table].rows(data) if table in silver else open_star(data).resolved(facts[table])
+    if table in facts:
+        rows = open_star(data).resolved(facts[table])
+    elif data.lake and values.keys() >= set(silver[table].table.keys):
+        key = spark.range(1).select(*[F.lit(value).alias(column) for column, value in values.items()])
+        rows = data.lake.table(silver[table].table).read_partitions_of(key)
+    else:
+        rows = silver[table].rows(data)
     return Filters(**{column: equal_to(column) for column in rows.columns}).apply(rows, **values)
 
 

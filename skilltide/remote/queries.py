@@ -61,9 +61,7 @@ def remote_top_paying(spark: SparkSession, data_dir: str, limit: int = 10, **fil
     return reports.top_paying(_jobs(spark, data_dir, **filters), limit)
 
 
-def remote_time_series(
-    spark: SparkSession, data_dir: str, period: str = "day", **filters: object
-) -> DataFrame:
+def remote_time_series(spark: SparkSession, data_dir: str, period: str = "day", **filters: object) -> DataFrame:
     """Remote jobs per day, month or year, with their variety and pay."""
     return reports.time_series(_jobs(spark, data_dir, **filters), period)
 

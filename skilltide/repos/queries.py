@@ -77,9 +77,7 @@ def repos_by_activity(spark: SparkSession, data_dir: str, **filters: object) ->
     return reports.by_activity(_repos(spark, data_dir, **filters))
 
 
-def repos_time_series(
-    spark: SparkSession, data_dir: str, period: str = "month", **filters: object
-) -> DataFrame:
+def repos_time_series(spark: SparkSession, data_dir: str, period: str = "month", **filters: object) -> DataFrame:
     """Repositories by day, month or year of creation, with their mean stars and popularity."""
     return reports.time_series(_repos(spark, data_dir, **filters), period, filters.get("technology") or "all")
 

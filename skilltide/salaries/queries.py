@@ -66,9 +66,7 @@ def salary_top_paying(spark: SparkSession, data_dir: str, limit: int = 10, **fil
     return reports.top_paying(_salaries(spark, data_dir, **filters), limit)
 
 
-def salary_time_series(
-    spark: SparkSession, data_dir: str, period: str = "month", **filters: object
-) -> DataFrame:
+def salary_time_series(spark: SparkSession, data_dir: str, period: str = "month", **filters: object) -> DataFrame:
     """The course of advertised salaries and of their coverage, by day, month or year."""
     return reports.time_series(_salaries(spark, data_dir, **filters), period)
 

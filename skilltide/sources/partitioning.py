@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 IDS_PER_RANGE = 2**20
@@ -53,6 +54,12 @@ def by_month(date_column: str) -> Partitioning:
     return Partitioning({"year_month": f"year({date_column}) * 100 + month({date_column})"})
 
 
+def months_between(first: str | date | None, last: str | date | None) -> Column:
+    """The partitions of ``by_month`` that hold the dates from first to last; either end may be open."""
+    bounds = [date.fromisoformat(str(day)) for day in (first or date.min, last or date.max)]
+    return F.col("year_month").between(*[day.year * 100 + day.month for day in bounds])
+
+
 def by_id_range(id_column: str) -> Partitioning:
     """Neighbouring ids together, as a batch tends to bring them, in a bounded number of folders."""
     return Partitioning({"id_range": f"pmod(xxhash64(bigint({id_column}) div {IDS_PER_RANGE}), {ID_RANGE_FOLDERS})"})

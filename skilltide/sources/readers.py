@@ -34,9 +34,7 @@ def read_parquet(
     return rows.select(*StructType.fromDDL(schema).names) if partitioned else rows
 
 
-def stream_parquet(
-    spark: SparkSession, folder: Folder, name: str, schema: str, files_per_batch: int
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, folder: Folder, name: str, schema: str, files_per_batch: int) -> DataFrame:
     """The same input as a stream that also picks up the files that arrive later."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches it.

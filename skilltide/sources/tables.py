@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -75,9 +75,9 @@ class Table:
         """Whether anything, if only an empty result, has been published."""
         return self._current().number > 0
 
-    def read(self) -> DataFrame:
-        """The current rows; none if the table doesn't exist."""
-        return self._read(self._current().folders)
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """The current rows; none if the table doesn't exist. A condition on partition columns prunes folders."""
+        return self._read(self._current().folders, partitions)
 
     def read_last_partition(self) -> DataFrame:
         """The rows with the greatest value of the first partition column, found without reading data."""
@@ -133,10 +133,10 @@ class Table:
     def insert_new(self, rows: DataFrame) -> int:
         """Add the rows whose key isn't stored yet. No stored file is rewritten."""
         current = self._current()
-        rows, touched, _ = self._prepare_merge(current, rows)
+        rows, touched, untouched = self._prepare_merge(current, rows)
         if touched:
             rows = unknown_rows(self._read(touched), rows, self.spec.keys)
-        return self._extend(current, rows)
+        return self._extend(current._replace(folders=untouched + touched), rows)
 
     def upsert(self, rows: DataFrame) -> int:
         """Replace known keys and add the others, rewriting only the partitions that the batch touches."""
@@ -162,14 +162,14 @@ class Table:
         if not current.folders:
             return batch, [], []
         batch = checkpoint(self._conformed(batch))
-        if self.spec.keys_move or not self.spec.partitioning.columns:
-            return batch, current.folders, []
         return batch, *self._partitions_touched(current, batch)
 
     def _partitions_touched(self, version: Version, batch: DataFrame) -> tuple[list[str], list[str]]:
-        """The version's partition folders that the batch's keys fall in, and the others."""
+        """The version's folders that can hold the batch's keys, and the others."""
+        if self.spec.keys_move or not self.spec.partitioning.columns:
+            return version.folders, []
         first_level = next(iter(self.spec.partitioning.columns.values()))
-        batch_partitions = batch.select(*self.spec.keys).selectExpr(first_level).distinct()
+        batch_partitions = batch.select(*self.spec.keys).selectExpr(f"bigint({first_level})").distinct()
         values = {value for (value,) in batch_partitions.collect()}
         stored = self._partition_values(version)
         touched = [folder for folder, value in stored.items() if value in values]
@@ -192,11 +192,12 @@ class Table:
             self._commit(Version(base.number + 1, base.folders + draft.folders, base.batches))
         return draft.row_count
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
+    def _read(self, folders: Sequence[str], partitions: Column | None = None) -> DataFrame:
         if not folders:
             return empty_table(self.spark, self.spec.schema)
         reader = self.spark.read.schema(self.spec.schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(*self._schema.names)
+        rows = reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
+        return (rows if partitions is None else rows.where(partitions)).selectExpr(*self._schema.names)
 
     def _current(self) -> Version:
         name = self._folder.last_name("_versions/*.json")

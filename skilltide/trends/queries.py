@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skilltide.functions.dates import time_spans
 from skilltide.lake import DataFolder, Lake
+from skilltide.sources.partitioning import months_between
 from skilltide.trends import bronze, reports
 from skilltide.trends.silver import TRENDS_SILVER
 
@@ -56,9 +57,7 @@ def trends_summary(spark: SparkSession, data_dir: str, **filters: object) -> Dat
     return reports.summary(_points(spark, data_dir, **filters))
 
 
-def trends_keyword_analysis(
-    spark: SparkSession, data_dir: str, limit: int = 20, **filters: object
-) -> DataFrame:
+def trends_keyword_analysis(spark: SparkSession, data_dir: str, limit: int = 20, **filters: object) -> DataFrame:
     """The most searched keywords, when they peaked, and whether interest has grown or declined since."""
     return reports.keyword_analysis(_points(spark, data_dir, **filters), limit)
 
@@ -68,9 +67,7 @@ def trends_by_country(spark: SparkSession, data_dir: str, limit: int = 10, **fil
     return reports.by_country(_points(spark, data_dir, **filters), limit)
 
 
-def trends_time_series(
-    spark: SparkSession, data_dir: str, keyword: str = "Python", **filters: object
-) -> DataFrame:
+def trends_time_series(spark: SparkSession, data_dir: str, keyword: str = "Python", **filters: object) -> DataFrame:
     """The course of one keyword: daily per country, and monthly over all countries."""
     return reports.time_series(_points(spark, data_dir, **filters), keyword)
 
@@ -88,4 +85,5 @@ def trends_filtered_list(spark: SparkSession, data_dir: str, **filters: object)
 
 
 def _points(spark: SparkSession, data_dir: str, **filters: object) -> DataFrame:
-    return reports.FILTERS.apply(TRENDS_SILVER.rows(DataFolder(spark, data_dir)), **filters)
+    months = months_between(filters.get("date_from"), filters.get("date_to"))
+    return reports.FILTERS.apply(TRENDS_SILVER.rows(DataFolder(spark, data_dir), months), **filters)

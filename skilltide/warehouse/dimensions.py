@@ -211,9 +211,7 @@ TECHNOLOGY = Dimension(
     _technologies,
 )
 COMPANY = Dimension(
-    _table(
-        "dim_company", "company_key", "company_key string, company_name string, sector string, id_company bigint"
-    ),
+    _table("dim_company", "company_key", "company_key string, company_name string, sector string, id_company bigint"),
     "id_company",
     lambda silver: companies_of(silver["board"]),
 )

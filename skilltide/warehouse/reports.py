@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.functions.dates import period_label
-from skilltide.operators.filters import Filters, at_least, at_most, containing, same_code, same_date_part
+from skilltide.operators.filters import Filters, at_least, at_most, containing, in_month, in_year, same_code
 from skilltide.operators.joins import lookup
 from skilltide.operators.paging import one_page
 from skilltide.operators.profiles import Count, Distinct, Distribution, profile_groups
@@ -16,8 +16,8 @@ from skilltide.warehouse.star import Star
 _COMMON_FILTERS = {
     "date_from": at_least("date_key"),
     "date_to": at_most("date_key"),
-    "year": same_date_part(F.year, "date_key"),
-    "month": same_date_part(F.month, "date_key"),
+    "year": in_year("date_key"),
+    "month": in_month("date_key"),
     "country": same_code("country_code"),
 }
 ACTIVITY_FILTERS = Filters(

@@ -10,7 +10,7 @@ from skilltide import session
 from skilltide.operators.joins import broadcast_if_small, lookup
 from skilltide.registry import entry_points
 from skilltide.trends.queries import trends_silver_load, trends_summary
-from tests.support import final_plan, settings
+from tests.support import final_plan, settings, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -54,6 +54,13 @@ def test_filters_reach_the_files_of_a_lake(spark, small_dir, lake):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(trends_summary(spark, lake.path, country="de", date_from="2024-03-01"))
     assert "In(country_code, [DE,de])" in plan and "GreaterThanOrEqual(point_date,2024-03-01)" in plan
+    assert re.search(r"PartitionFilters: \[[^]]*year_month#\d+ >= 202403", plan)
+
+
+def test_pruning_by_month_loses_no_day_at_either_end(spark, small_dir, lake):
+    trends_silver_load(spark, small_dir, lake.path)
+    period = dict(date_from="2022-12-15", date_to="2024-01-20")
+    assert tuples(trends_summary(spark, lake.path, **period)) == tuples(trends_summary(spark, small_dir, **period))
 
 
 def test_a_hot_key_is_split_when_its_lookup_table_is_too_large_to_broadcast(spark):

@@ -13,6 +13,7 @@ from skilltide.plans.catalog import FLOWS, SOURCES
 from skilltide.plans.queries import find_records, full_refresh_run, lake_table_sizes
 from skilltide.plans.refresh import Scope
 from skilltide.registry import entry_points
+from skilltide.trends.silver import TRENDS_SILVER
 from skilltide.warehouse.audit import key_audit
 from skilltide.warehouse.build import BrokenForeignKey, build_warehouse, stored_tables
 from skilltide.warehouse.dimensions import CALENDAR, DIMENSIONS, Dimension
@@ -92,6 +93,14 @@ def test_records_are_found_by_key(spark, filled):
     assert tuples(fact, "url", "job_title") == tuples(advert, "url", "job_title") == [(job["url"], job["job_title"])]
 
 
+def test_a_whole_key_is_looked_up_in_its_partition_only(spark, filled):
+    point = records(filled.read(TRENDS_SILVER.table))[0]
+    key = {column: str(point[column]) for column in TRENDS_SILVER.table.keys}
+    found = find_records(spark, filled.path, "trends_silver", **key)
+    assert records(found) == [point]
+    assert all(f"year_month={point['point_date']:%Y%m}" in file for file in found.inputFiles())
+
+
 def test_a_second_refresh_keeps_all_counts_and_ids(spark, filled, copy, small_dir):
     assert tuples(full_refresh_run(spark, small_dir, copy.path)) == tuples(lake_table_sizes(spark, filled.path))
     for dimension in DIMENSIONS:
