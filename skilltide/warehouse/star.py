@@ -4,10 +4,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skilltide.lake import DataFolder, Lake
 from skilltide.operators.joins import lookup
-from skilltide.warehouse.dimensions import TECHNOLOGY, Dimension, with_technology_attributes
+from skilltide.warehouse.dimensions import DATA_SOURCE, TECHNOLOGY, Dimension, with_technology_attributes
 from skilltide.warehouse.facts import FACTS, JOB_DETAILS, JOB_TECHNOLOGIES, Fact
 from skilltide.warehouse.inputs import SilverInputs
 
@@ -34,9 +35,7 @@ class Star(ABC):
     def with_ids(self, rows: DataFrame, dimensions: Iterable[Dimension]) -> DataFrame:
         """Rows with natural keys, and the id that each dimension has for them. No row is lost or doubled."""
         for dimension in dimensions:
-            if dimension.id_column not in rows.columns:
-                ids = self.dimension(dimension).select(dimension.key, dimension.id_column)
-                rows = lookup(rows, ids, [dimension.key])
+            rows = _with_counterpart(rows, self, dimension, dimension.key, dimension.id_column)
         return rows
 
 
@@ -54,9 +53,7 @@ class StoredStar(Star):
         if fact is JOB_TECHNOLOGIES:
             rows = rows.join(self._lake.read(JOB_DETAILS.table).select("id_job", "url"), "id_job")
         for dimension in shown:
-            if dimension.key not in rows.columns:
-                keys = self.dimension(dimension).select(dimension.id_column, dimension.key)
-                rows = lookup(rows, keys, [dimension.id_column])
+            rows = _with_counterpart(rows, self, dimension, dimension.id_column, dimension.key)
         return rows
 
     def resolved(self, fact: Fact) -> DataFrame:
@@ -86,6 +83,18 @@ class DerivedStar(Star):
         return super().described(fact_rows, dimension)
 
 
+def _with_counterpart(rows: DataFrame, star: Star, dimension: Dimension, known: str, wanted: str) -> DataFrame:
+    """Add a dimension's id to rows that have its key, or the other way round."""
+    if wanted in rows.columns:
+        return rows
+    pairs = star.dimension(dimension).select(known, wanted)
+    if dimension is not DATA_SOURCE:
+        return lookup(rows, pairs, [known])
+    # The five sources fit in a map. A fact may have just one, and Spark joins on a constant by nested loops.
+    as_map = pairs.agg(F.map_from_entries(F.collect_list(F.struct(known, wanted)))).scalar()
+    return rows.withColumn(wanted, F.try_element_at(as_map, known))
+
+
 def open_star(data: DataFolder, reused: Collection[str] = ()) -> Star:
     """The stored warehouse if the folder is a lake that has one, else the one derived from ``SilverInputs``."""
     if data.lake and all(data.lake.table(fact.table).exists() for fact in FACTS):

@@ -13,7 +13,7 @@ from skilltide.remote.queries import remote_jobs_ingest
 from skilltide.repos import bronze as repos_bronze
 from skilltide.repos.queries import repo_search_ingest, repos_incremental_upsert, repos_silver_load
 from skilltide.salaries.queries import salary_history_ingest
-from skilltide.survey.queries import survey_file_ingest
+from skilltide.survey.queries import survey_csv_ingest, survey_file_ingest
 from skilltide.trends.queries import trends_bronze_append
 from skilltide.warehouse.queries import gold_company_refresh
 from tests.awkward_rows import history, reply
@@ -119,6 +119,16 @@ def test_remote_jobs_keep_numbers_as_written_and_survive_an_empty_feed(spark, de
     assert tuples(landed, "job_id", "annual_salary_min", "annual_salary_max") == [(4, "50000.50", "1e5")]
 
 
+def test_broken_quoting_and_a_missing_header_spoil_nothing_else(spark, delivery, caplog):
+    # The broken records are made up for the test.
+    texts = [(1, 0, "Country,Age"), (1, 1, '"never closed,25'), (1, 2, "France,35"), (2, 1, "Spain,45")]
+    rows = [(file_id, record_no, 2024, at("2024-05-01"), text) for file_id, record_no, text in texts]
+    with caplog.at_level(logging.WARNING):
+        landed = survey_csv_ingest(spark, delivery(survey_csv_records=rows))
+    assert tuples(landed.where("record_no = 2 OR file_id = 2"), "country", "age") == [("France", "35")]
+    assert "File without a header: {'file_id': 2}" in caplog.text
+
+
 def test_a_csv_file_is_read_by_its_header_with_a_warning_for_missing_fields(spark, small_dir, tmp_path, lake, caplog):
     file = Path(tmp_path) / "answers.csv"
     file.write_text('Id,COUNTRY,LanguageWorkedWith\n1," Côte\n""X"", y",C;Go\n2,NA\n3,too,many,fields\n', "utf-8")

@@ -39,6 +39,11 @@ def test_a_report_reads_its_table_once_and_stays_in_the_jvm(spark, small_dir, na
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("name", ["gold_fact_job_details", "gold_fact_tech_activity", "trends_fetch_plan"])
+def test_all_joins_have_keys(spark, small_dir, name):
+    assert not re.search("Cartesian|NestedLoop", final_plan(entry_points()[name](spark, small_dir)))
+
+
 @pytest.mark.parametrize("name", ["board_time_series", "repos_by_activity", "remote_time_series"])
 def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, small_dir, name):
     plan = final_plan(entry_points()[name](spark, small_dir))
