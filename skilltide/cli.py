@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from skilltide.lake import AS_OF_SETTING, DEFAULT_AS_OF, DataFolder, Lake
+from skilltide.operators.filters import truth
 from skilltide.plans.catalog import SOURCES
 from skilltide.plans.refresh import LAYERS, Scope, refresh, table_sizes
 from skilltide.plans.run_log import SUCCESS
@@ -34,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def parse_options(query: Callable, pairs: Sequence[str]) -> dict[str, object]:
     """``name=value`` texts as keyword arguments in the types that the query declares; filters stay text."""
     signature, options = inspect.signature(query), {}
-    converters = {int: int, bool: _truth, Sequence[str]: lambda text: text.split(",") if text else []}
+    converters = {int: int, bool: truth, Sequence[str]: lambda text: text.split(",") if text else []}
     for pair in pairs:
         name, separator, text = pair.partition("=")
         if not separator:
@@ -48,12 +49,6 @@ def parse_options(query: Callable, pairs: Sequence[str]) -> dict[str, object]:
     return options
 
 
-def _truth(text: str) -> bool:
-    if text.lower() not in ("true", "false"):
-        raise ValueError(f"Expected true or false, not {text!r}")
-    return text.lower() == "true"
-
-
 def _list(_: argparse.Namespace) -> int:
     for name, query in entry_points().items():
         print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")

@@ -68,9 +68,22 @@ def at_most(column: str) -> Condition:
     return lambda rows, value: F.col(column) <= _comparable(value, rows, column)
 
 
+def truth(text: str) -> bool:
+    """``true`` or ``false``, in any case, as a boolean."""
+    if text.lower() not in ("true", "false"):
+        raise ValueError(f"Expected true or false, not {text!r}")
+    return text.lower() == "true"
+
+
 def _comparable(value: object, rows: DataFrame, column: str) -> Column:
-    """The value in the column's type, so that the column needs no cast and times are read as UTC."""
+    """The value in the column's type, so that the column needs no cast and times are read as UTC.
+
+    Text is read here rather than by Spark, so that a mistyped value is refused before any job starts.
+    """
     data_type = rows.schema[column].dataType
     if isinstance(data_type, TimestampType):
         return F.lit(utc_instant(value))
-    return F.lit(value).cast(data_type.simpleString()) if isinstance(value, str) else F.lit(value)
+    if not isinstance(value, str):
+        return F.lit(value)
+    readers = {"string": str, "integer": int, "long": int, "date": date.fromisoformat, "boolean": truth}
+    return F.lit(readers.get(data_type.typeName(), float)(value)).cast(data_type.simpleString())

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SMALL_BATCH_ROWS = 2_000_000
+# The eight-byte hashes of this many keys are safe to broadcast.
+SMALL_BATCH_ROWS = 1_000_000
 
 
 def unknown_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

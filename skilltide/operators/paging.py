@@ -7,7 +7,8 @@ from skilltide.operators.ranking import Order, ranked
 from skilltide.session import checkpoint
 
 PAGE_SIZE = 100
-SHALLOW_ROWS = 10_000
+# Up to this many leading rows of every partition may meet in one task.
+SHALLOW_ROWS = 1_000
 
 
 def with_list_position(rows: DataFrame, order: Order) -> DataFrame:

@@ -66,7 +66,7 @@ def refresh(data: DataFolder, lake: Lake, scope: Scope = Scope()) -> list[JobRun
     try:
         map_concurrently(lake.spark, run_flow, [flow for flow in FLOWS if flow.source not in scope.skip_sources])
         if scope.covers("gold"):
-            run_log.attempt("gold", "silver", lambda: (None, build_warehouse(stored, lake)))
+            run_log.attempt("gold", "silver", lambda: (None, build_warehouse(stored, lake).rows_written))
     finally:
         run_log.save()
     return run_log.runs

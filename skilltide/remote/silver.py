@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skilltide.functions.lookups import first_contained, looked_up
 from skilltide.functions.numbers import finite_number
-from skilltide.functions.text import UNKNOWN, folded
+from skilltide.functions.text import UNKNOWN, digest, folded
 from skilltide.lake import SilverJob
 from skilltide.operators.ranking import first_per_group
 from skilltide.remote.reports import NOT_SPECIFIED, load_report
@@ -22,9 +22,14 @@ JOB_LEVELS = {"senior": "Senior", "junior": "Junior", "mid": "Mid-level", "entry
 JOB_TYPES = {"full": "Full-time", "part": "Part-time", "contract": "Contract", "freelance": "Freelance"}
 
 
-def clean_jobs(postings: DataFrame, rules: Rules) -> DataFrame:
-    """Each job as the feed last sent it, standardised. Rows of one job and fetch time are taken to be copies."""
-    return standardised(first_per_group(postings, ["job_id"], [F.desc("fetched_at")]), rules)
+def clean_jobs(postings: DataFrame, rules: Rules, settle_ties: bool = False) -> DataFrame:
+    """Each job as the feed last sent it, standardised.
+
+    Rows of one job and fetch time are normally copies. Landed replies may list two versions at once;
+    ``settle_ties`` then always picks the same one, at the price of reading every column.
+    """
+    newest_first = [F.desc("fetched_at"), digest(postings)] if settle_ties else [F.desc("fetched_at")]
+    return standardised(first_per_group(postings, ["job_id"], newest_first), rules)
 
 
 def standardised(postings: DataFrame, rules: Rules) -> DataFrame:
@@ -78,7 +83,7 @@ _TABLE = TableSpec(
 REMOTE_SILVER = SilverJob(
     source="remote_postings",
     table=_TABLE,
-    clean=lambda postings, data: clean_jobs(postings, data.rules),
+    clean=lambda postings, data: clean_jobs(postings, data.rules, settle_ties=data.lake is not None),
     store=Table.upsert,
     report=load_report,
     backup=replace(_TABLE, layer="backup", partitioning=UNPARTITIONED),

@@ -1,11 +1,12 @@
 """Building the stored warehouse from silver."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from skilltide.lake import DataFolder, Lake, log_report
-from skilltide.session import map_concurrently
+from skilltide.session import checkpoint, map_concurrently
 from skilltide.sources.tables import Draft
 from skilltide.warehouse.audit import key_audit
 from skilltide.warehouse.dimensions import DIMENSIONS, Dimension
@@ -21,8 +22,15 @@ class BrokenForeignKey(RuntimeError):
     """New fact rows refer to a member that doesn't exist."""
 
 
-def build_warehouse(data: DataFolder, lake: Lake) -> int:
-    """Extend the dimensions, rebuild the facts, and return the number of rows written.
+class Build(NamedTuple):
+    """What a build wrote, and the eleven rows of the key audit that it passed."""
+
+    rows_written: int
+    key_audit: DataFrame
+
+
+def build_warehouse(data: DataFolder, lake: Lake) -> Build:
+    """Extend the dimensions and rebuild the facts.
 
     Dimensions only ever grow, so the facts of the last build stay valid meanwhile. The new facts are
     written as drafts and published only when all three are complete and their keys have been checked.
@@ -37,14 +45,14 @@ def build_warehouse(data: DataFolder, lake: Lake) -> int:
 
     written = dict(zip(DIMENSIONS, map_concurrently(lake.spark, extend, DIMENSIONS)))
     drafts = dict(zip(FACTS, map_concurrently(lake.spark, draft, FACTS)))
-    _require_sound_keys(
+    audit = _passed_audit(
         {dimension.table.name: star.dimension(dimension) for dimension in DIMENSIONS}
         | {fact.table.name: lake.table(fact.table).read_draft(draft) for fact, draft in drafts.items()}
     )
     written |= {fact: lake.table(fact.table).publish(draft) for fact, draft in drafts.items()}
     log.info("Warehouse rows written: %s", {part.table.name: rows for part, rows in written.items()})
     log_report("Warehouse headline", headline_report(star))
-    return sum(written.values())
+    return Build(sum(written.values()), audit)
 
 
 def stored_tables(lake: Lake) -> dict[str, DataFrame]:
@@ -52,7 +60,9 @@ def stored_tables(lake: Lake) -> dict[str, DataFrame]:
     return {part.table.name: lake.read(part.table) for part in (*DIMENSIONS, *FACTS)}
 
 
-def _require_sound_keys(tables: dict[str, DataFrame]) -> None:
-    if broken := key_audit(tables).where("orphan_rows > 0").collect():
+def _passed_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    audit = checkpoint(key_audit(tables))
+    if broken := audit.where("orphan_rows > 0").collect():
         problems = [f"{key.orphan_rows} rows of {key.child_table} lack their {key.parent_table}" for key in broken]
         raise BrokenForeignKey("; ".join(problems))
+    return audit

@@ -43,9 +43,7 @@ def gold_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     if isinstance(open_star(data), StoredStar):
         return key_audit(stored_tables(data.lake))
-    lake = Lake(spark)
-    build_warehouse(data, lake)
-    return key_audit(stored_tables(lake))
+    return build_warehouse(data, Lake(spark)).key_audit
 
 
 def gold_company_refresh(

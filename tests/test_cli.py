@@ -36,7 +36,10 @@ def test_a_report_is_written_as_json(small_dir, tmp_path):
     assert len(rows) == 2 and "most_common_job" in rows[0]
 
 
-@pytest.mark.parametrize("words", [["nothing"], ["salary_summary", "colour=red"], ["run_log_stats", "limit=1"]])
+@pytest.mark.parametrize(
+    "words",
+    [["nothing"], ["salary_summary", "colour=red"], ["salary_summary", "min_salary=abc"], ["run_log_stats", "limit=1"]],
+)
 def test_mistakes_end_with_status_two(small_dir, words):
     assert cli.main(["run", words[0], small_dir, *words[1:]]) == 2
 

@@ -10,6 +10,7 @@ from skilltide.board.queries import board_incremental_insert
 from skilltide.lake import AS_OF_SETTING, DataFolder
 from skilltide.plans.catalog import SILVER_JOBS
 from skilltide.remote.queries import remote_jobs_ingest
+from skilltide.remote.silver import clean_jobs
 from skilltide.repos import bronze as repos_bronze
 from skilltide.repos.queries import repo_search_ingest, repos_incremental_upsert, repos_silver_load
 from skilltide.salaries.queries import salary_history_ingest
@@ -119,6 +120,15 @@ def test_remote_jobs_keep_numbers_as_written_and_survive_an_empty_feed(spark, de
     assert tuples(landed, "job_id", "annual_salary_min", "annual_salary_max") == [(4, "50000.50", "1e5")]
 
 
+def test_two_versions_of_a_job_in_one_reply_always_give_the_same_row(spark, rules):
+    versions = [{"job_id": 1, "fetched_at": at("2024-01-01"), "job_title": title} for title in ("one", "other")]
+    titles = [
+        tuples(clean_jobs(frame(spark, "remote_postings", rows), rules, settle_ties=True), "job_title")
+        for rows in (versions, versions[::-1])
+    ]
+    assert titles[0] == titles[1] and len(titles[0]) == 1
+
+
 def test_broken_quoting_and_a_missing_header_spoil_nothing_else(spark, delivery, caplog):
     # The broken records are made up for the test.
     texts = [(1, 0, "Country,Age"), (1, 1, '"never closed,25'), (1, 2, "France,35"), (2, 1, "Spain,45")]

@@ -80,7 +80,7 @@ def test_positions_run_through_all_partitions_even_when_the_first_key_is_tied(sp
     assert listed == [(place + 1, place // 100 + 1, key) for place, key in enumerate(order)]
 
 
-@pytest.mark.parametrize("page", [1, 100, 101, 102, 103])
+@pytest.mark.parametrize("page", [1, *[paging.SHALLOW_ROWS // 100 + beyond for beyond in range(4)]])
 def test_early_and_deep_pages_are_cut_alike(spark, page):
     size = paging.SHALLOW_ROWS + 150
     expected = [(place + 1, size - 1 - place, size) for place in range(size)][(page - 1) * 100 : page * 100]
