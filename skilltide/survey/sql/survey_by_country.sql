@@ -1,5 +1,5 @@
 -- uses: folded_responses folded_mentions
-SELECT country, count(*) AS response_count, avg(salary_usd) AS avg_salary,
+SELECT country, count(*) AS response_count, sum((100 * salary_usd)::BIGINT) / (100 * count(salary_usd)) AS avg_salary,
        (SELECT coalesce(list(label ORDER BY n DESC, label)[:5], [])
         FROM (SELECT technology AS label, count(*) AS n FROM folded_mentions
               WHERE country = r.country GROUP BY 1) counted) AS top_technologies,

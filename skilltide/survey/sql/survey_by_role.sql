@@ -1,5 +1,6 @@
 -- uses: folded_responses folded_mentions
-SELECT primary_role, count(*) AS response_count, avg(salary_usd) AS avg_salary,
+SELECT primary_role, count(*) AS response_count,
+       sum((100 * salary_usd)::BIGINT) / (100 * count(salary_usd)) AS avg_salary,
        list(salary_usd ORDER BY salary_usd)[count(salary_usd) // 2 + 1] AS median_salary,
        (SELECT coalesce(list(label ORDER BY n DESC, label)[:5], [])
         FROM (SELECT technology AS label, count(*) AS n FROM folded_mentions

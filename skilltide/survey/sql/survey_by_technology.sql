@@ -5,7 +5,7 @@ WITH mentions AS (
     SELECT count(technologies_used) AS total_responses FROM survey_silver_load
 )
 SELECT technology, count(*) AS usage_count, 100 * count(*) / total_responses AS percentage,
-       avg(salary_usd) AS avg_salary,
+       sum((100 * salary_usd)::BIGINT) / (100 * count(salary_usd)) AS avg_salary,
        (SELECT coalesce(list(label ORDER BY n DESC, label)[:3], [])
         FROM (SELECT primary_role AS label, count(*) AS n FROM mentions
               WHERE technology = m.technology AND primary_role <> '' GROUP BY 1) counted) AS top_roles,

@@ -16,5 +16,6 @@ WITH sources AS (
 SELECT technology, count(*) FILTER (source = 'board') AS board_jobs,
        count(*) FILTER (source = 'remote') AS remote_jobs, count(*) FILTER (source = 'survey') AS developers,
        count(*) FILTER (source = 'repos') AS repositories, coalesce(sum(stars_count), 0)::BIGINT AS total_stars,
-       avg(salary_usd) AS avg_developer_salary, avg(search_frequency) AS avg_search_frequency
+       sum((100 * salary_usd)::BIGINT) / (100 * count(salary_usd)) AS avg_developer_salary,
+       avg(search_frequency) AS avg_search_frequency
 FROM mentions WHERE technology NOT IN ('', 'unknown') GROUP BY technology
