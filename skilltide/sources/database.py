@@ -127,6 +127,7 @@ class _Connection:
         self.transaction(index, self._rename.format(old=staging, new=table))
 
     def move_rows(self, staging: str, table: str, columns: Sequence[str], keep_others: bool) -> None:
+        """Replace the table's rows of the staged keys, or all of its rows, by the staged ones."""
         names = ", ".join(map(self._dialect.quoteIdentifier, columns))
         replaced = f" WHERE {self._key} IN (SELECT {self._key} FROM {staging})" if keep_others else ""
         insert = f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}"
@@ -149,6 +150,7 @@ class _Connection:
             return result.getLong(1)
 
     def transaction(self, *statements: str) -> None:
+        """Run all of the statements or none."""
         self._connection.setAutoCommit(False)
         try:
             with closing(self._connection.createStatement()) as runner:

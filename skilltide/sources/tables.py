@@ -12,6 +12,7 @@ readers that are still running; ``unused_folders`` names them. A table has one w
 """
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -26,6 +27,8 @@ from skilltide.sources.files import Folder, NewFolder
 from skilltide.sources.partitioning import UNPARTITIONED, Partitioning
 from skilltide.sources.readers import empty_table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -127,6 +130,7 @@ class Table:
         if batch_id is None:
             return self._extend(current, rows)
         if batch_id in current.batches:
+            log.warning("%s has already taken the batch %r; it is skipped", self.path, batch_id)
             return 0
         return self._extend(current._replace(batches=[*current.batches, batch_id]), rows)
 
