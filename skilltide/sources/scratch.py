@@ -1,4 +1,9 @@
-"""Written tables for the intermediate results of iterative jobs."""
+"""Written tables in the shared folder, for the intermediate results of jobs with several steps.
+
+Like a checkpoint, such a table cuts the lineage and outlives executors. But a checkpoint inherits the
+estimated size of its plan, which repeated self-joins blow up until planning itself stalls, whereas a
+written table has its true size, is compressed, and can be read column by column.
+"""
 
 import itertools
 from collections.abc import Callable, Iterator
@@ -6,26 +11,34 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skilltide.session import shared_folder
+from skilltide.session import new_work_folder, shared_folder
 from skilltide.sources.files import NewFolder
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that writes rows to a new table in the shared folder and reads them back.
-
-    Like a checkpoint, it cuts the lineage and outlives executors. But a checkpoint inherits the
-    estimated size of its plan, which repeated self-joins blow up until planning itself stalls, whereas
-    a written table has its true size. The tables are removed when the block ends.
-    """
+    """A function that writes rows to a new table and reads them back. The tables go when the block ends."""
     folder, numbers = NewFolder(spark, shared_folder(spark), "scratch-"), itertools.count(1)
+    try:
+        yield lambda rows: _write_and_read(rows, f"{folder.path}/{next(numbers)}")
+    finally:
+        folder.discard()
+
+
+def stored_table(rows: DataFrame) -> DataFrame:
+    """Write rows to a new table that stays, for results that are read after the job has returned."""
+    return _write_and_read(rows, new_work_folder(rows.sparkSession, "table"))
 
-    def store(rows: DataFrame) -> DataFrame:
-        path = f"{folder.path}/{next(numbers)}"
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Nothing needs the shuffle files behind a written table, so Spark is told to free that disk at once."""
+    spark = rows.sparkSession
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        yield store
+        rows.write.parquet(path)
     finally:
-        folder.discard()
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(path)
