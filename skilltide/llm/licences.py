@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from skilltide.llm.arrays import bounds_of, changes, row_of_each, row_sums, strings, text_slices
 from skilltide.llm.frames import unwrap
-from skilltide.llm.licence_templates import FAMILIES, PHRASES, templates_of
+from skilltide.llm.licence_templates import FAMILIES, PHRASES, WORDINGS, templates_of
 from skilltide.llm.words import character_kinds, plain_words, shingles
 
 UNKNOWN = len(FAMILIES)
 MIN_PROBABILITY = 0.5
 MIN_SIMILARITY = 0.75
-EXAMPLES_PER_FAMILY = 150
+EXAMPLES_PER_FAMILY = 100
 LONGEST_EXAMPLE = 2_000
 HELD_OUT_EVERY = 5
 GRADIENT_STEPS, LEARNING_RATE, L2_PENALTY = 80, 0.25, 2e-5
@@ -155,22 +155,24 @@ def _similarity(templates: np.ndarray, features: np.ndarray) -> float:
 
 
 def _examples(ordinary: list[str], chance: random.Random) -> tuple[np.ndarray, np.ndarray]:
-    """Labelled paragraphs: notices with words lost and prose around them, and three kinds of unknown text."""
+    """Labelled paragraphs: notices, also with words lost and a version or prose added, and three kinds of unknown text."""
 
     def noisy(notice: str) -> str:
         words = [word for word in notice.split() if chance.random() > 0.03]
         before, after = (chance.choice(ordinary) if ordinary and chance.random() < 0.3 else "" for _ in range(2))
-        return " ".join((before, *words, after))
+        version = f"{chance.randint(1, 4)}.0" if chance.random() < 0.3 else ""
+        return " ".join((before, *words, version, after))
 
     examples = [(text, UNKNOWN) for text in ordinary]
     for label, family in enumerate(FAMILIES):
-        for template in chance.choices(templates_of(family), k=EXAMPLES_PER_FAMILY) + 3 * templates_of(family)[-4:]:
+        examples += [(template, label) for template in 2 * templates_of(family) + 5 * list(WORDINGS[family])]
+        for template in chance.choices(templates_of(family), k=EXAMPLES_PER_FAMILY) + 10 * list(WORDINGS[family]):
             # Licences are often granted right after a reservation of rights, and then the grant counts.
             reserved = "Copyright. All rights reserved. " if chance.random() < 0.15 else ""
             examples.append((noisy(reserved + template), label))
     legal_words = sorted({word for family in FAMILIES for text in templates_of(family) for word in text.split()})
     unknown_names = ("the Other License", "the Other Public License, Version 2.0", "a license", "other terms")
-    for _ in range(2 * EXAMPLES_PER_FAMILY):
+    for _ in range(3 * EXAMPLES_PER_FAMILY):
         examples.append((noisy(chance.choice(PHRASES).format(chance.choice(unknown_names))), UNKNOWN))
         examples.append((" other ".join(chance.choices(legal_words, k=chance.randint(0, 30))), UNKNOWN))
     chance.shuffle(examples)
