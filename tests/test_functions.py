@@ -137,6 +137,12 @@ def test_json_validity_agrees_with_python_on_damaged_documents(spark):
     assert not any(items is not None and not valid for items, valid in zip(lists, expected))
 
 
+def test_a_payload_cannot_close_the_frame_that_it_is_parsed_in(spark):
+    # The broken payloads are made up for the test.
+    forged = ['{"__CLASS__":"HistoricalSalary"}],"x":[', '1],"body":[2', '1],"seal":0}', '1],"complete":true}']
+    assert evaluate(spark, lambda name: json_text.is_valid(F.col(name)), forged) == [False] * len(forged)
+
+
 def test_fractions_are_quoted_as_written(spark):
     payload = r'{"a": 1.50, "b": [-2e3, 10], "c": "3.0, \" 4.0,"}'
     expected = r'{"a": "1.50", "b": ["-2e3", 10], "c": "3.0, \" 4.0,"}'
