@@ -7,16 +7,31 @@ from pyspark.sql import functions as F
 
 Order = Sequence[Column | str]
 
+# Up to this count, Spark cuts each group on both sides of the shuffle by itself.
+GROUP_LIMIT_COUNT = 1_000
+SALTS_PER_MERGE = 64
+
 
 def first_per_group(
     rows: DataFrame, by: Sequence[Column | str], order: Order, count: int = 1, rank_as: str | None = None
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered in column ``rank_as`` if that is given.
 
-    Spark plans this shape as a group limit on both sides of the shuffle (for counts up to 1000), so a
-    task sends on at most ``count`` rows per group and a hot group is never gathered in one place.
-    Unlike ``max_by`` over a struct, it also lets Spark prune the columns that nobody reads.
+    Spark plans this shape as a group limit on both sides of the shuffle, so a task sends on at most
+    ``count`` rows per group and a hot group is never gathered in one place. For larger counts than Spark
+    does that for, groups are salted and cut in rounds with ever fewer salts. Unlike ``max_by`` over a
+    struct, this shape also lets Spark prune the columns that nobody reads.
     """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) if count > GROUP_LIMIT_COUNT else 1
+    while salts > 1:
+        rows = _leading(rows, [*by, F.pmod(F.xxhash64(*rows.columns), F.lit(salts))], order, count)
+        salts //= SALTS_PER_MERGE
+    return _leading(rows, by, order, count, rank_as)
+
+
+def _leading(
+    rows: DataFrame, by: Sequence[Column | str], order: Order, count: int, rank_as: str | None = None
+) -> DataFrame:
     rank = rank_as or "_rank"
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     kept = numbered.where(F.col(rank) <= count)

@@ -1,17 +1,19 @@
 """Where fetched trend points are landed, and which ones are still to be fetched."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.lake import landed_part
+from skilltide.operators.unions import union_all
 from skilltide.session import checkpoint
 from skilltide.sources.partitioning import Partitioning, spread_over_cores
 from skilltide.sources.schemas import BRONZE_SCHEMAS
 
 SERIES = ["keyword", "country_code"]
-COUNTRY_PILES = 16
+COUNTRIES_PER_LIST = 10_000
 
 LANDED_POINTS = landed_part(
     "trend_points",
@@ -58,10 +60,14 @@ def _stored_days(points: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def _all_series(series: DataFrame) -> DataFrame:
-    """Every keyword with every country, as the plan has to list them, without gathering either in one place.
+    """Every keyword with every country, as the plan has to list them.
 
-    The countries are dealt into a few piles, and each keyword is sent to all piles.
+    Each keyword explodes the list of countries where it lies. The countries are counted first, and should
+    there be very many, they are dealt into several lists of bounded length.
     """
-    countries = series.select("country_code", F.pmod(F.hash("country_code"), F.lit(COUNTRY_PILES)).alias("pile"))
-    piles = F.explode(F.sequence(F.lit(0), F.lit(COUNTRY_PILES - 1)))
-    return series.select("keyword").distinct().withColumn("pile", piles).join(countries.distinct(), "pile")
+    keywords, countries = series.select("keyword").distinct(), series.select("country_code").distinct()
+    lists = max(math.ceil(countries.count() / COUNTRIES_PER_LIST), 1)
+    list_no = F.pmod(F.xxhash64("country_code"), F.lit(lists))
+    listed = (countries.where(list_no == n).agg(F.collect_list("country_code")).scalar() for n in range(lists))
+    with_lists = union_all(keywords.withColumn("countries", codes) for codes in listed)
+    return with_lists.select("keyword", F.explode("countries").alias("country_code"))

@@ -24,11 +24,22 @@ FILTERS = Filters(
 
 # The technologies whose growth is followed, by category.
 KNOWN_TECHNOLOGIES = {
-    "programming_languages": "python javascript java typescript c++ c# go rust kotlin swift",
-    "frameworks": "react angular vue django spring express laravel",
-    "databases": "mysql postgresql mongodb redis elasticsearch",
-    "cloud_platforms": "aws azure gcp docker kubernetes",
-    "tools": "git jenkins terraform ansible",
+    "programming_languages": (
+        "python",
+        "javascript",
+        "java",
+        "typescript",
+        "c++",
+        "c#",
+        "go",
+        "rust",
+        "kotlin",
+        "swift",
+    ),
+    "frameworks": ("react", "angular", "vue", "django", "spring", "express", "laravel"),
+    "databases": ("mysql", "postgresql", "mongodb", "redis", "elasticsearch"),
+    "cloud_platforms": ("aws", "azure", "gcp", "docker", "kubernetes"),
+    "tools": ("git", "jenkins", "terraform", "ansible"),
 }
 GROWTH_CUTOFF = date(2023, 1, 1)
 PEAK_FACTOR = 1.5
@@ -133,7 +144,7 @@ def technology_growth(points: DataFrame, limit: int, date_from: str | date | Non
     Growth compares the mean from the cutoff on with the mean before it. ``date_from`` narrows all other
     figures and becomes the cutoff, so ``points`` must still hold the earlier rows.
     """
-    categories = {name: category for category, names in KNOWN_TECHNOLOGIES.items() for name in names.split()}
+    categories = {name: category for category, names in KNOWN_TECHNOLOGIES.items() for name in names}
     cutoff = F.lit(str(date_from or GROWTH_CUTOFF)).cast("date")
     in_scope = F.col("point_date") >= cutoff if date_from else F.lit(True)
     is_peak = in_scope & (F.col("highest") >= PEAK_FACTOR * F.col("avg_frequency"))
