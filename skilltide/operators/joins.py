@@ -6,8 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.operators.ranking import Order
+from skilltide.session import checkpoint
 
 BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 32 << 20
+FIELD_BYTES = 16
+
+
+class LookupTable:
+    """A table with one row per key, measured once so that whole facts can be joined to it in the right way.
+
+    It is read again for every join; hand in one that is stored or cheap.
+    """
+
+    def __init__(self, table: DataFrame) -> None:
+        self.table = table
+        texts = F.concat_ws("", *(name for name, data_type in table.dtypes if data_type == "string"))
+        size = table.agg(F.sum(F.octet_length(texts) + FIELD_BYTES * len(table.columns))).first()[0]
+        self._is_small = (size or 0) <= BROADCAST_BYTES
+
+    def attach(self, rows: DataFrame, key: str, *columns: str) -> DataFrame:
+        """``rows`` with the named, or all other, columns of the table; null where it lacks their key.
+
+        A small table is broadcast, and the rows stay where they are. Otherwise the keys that would fill more
+        than half a task, null among them, are split: their rows are salted, and their table rows are copied to
+        each salt. There are at most twice as many such keys as tasks, which bounds their broadcast.
+        """
+        table = self.table.select(key, *columns) if columns else self.table
+        if self._is_small:
+            return lookup(rows, F.broadcast(table), [key])
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sizes = rows.groupBy(key).count()
+        salts = F.ceil(2 * tasks * F.col("count") / sizes.agg(F.sum("count")).scalar())
+        hot_keys = F.broadcast(checkpoint(sizes.select(key, salts.alias("_salts")).where("_salts > 1")))
+        salts = F.coalesce("_salts", F.lit(1))
+        salted = lookup(rows, hot_keys, [key]).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+        copied = lookup(table, hot_keys, [key]).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return lookup(salted.drop("_salts"), copied.drop("_salts"), [key, "_salt"]).drop("_salt")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
