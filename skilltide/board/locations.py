@@ -1,9 +1,9 @@
-"""Countries for the advert locations that the exact rules leave unknown.
+"""The likely country of hand-typed locations, with a confidence.
 
-A location is cut into phrases of up to three words, which are compared, without case and accents, with
-country names, with well-known regions, and with the places that other adverts name next to a country.
-Longer names may be off by one typing error. Candidates meet in a join on their spellings with one
-letter left out, so no phrase is ever compared with the whole list of names.
+A location is cut into parts at its commas, and those into phrases as long as the longest known name. They
+are compared, without case and accents, with the names of countries, regions and cities, and with the places
+that other adverts name next to a country. A name may be off by one typing error. Candidates meet in a join
+on their spellings with one letter left out, so no phrase is ever compared with the whole list of names.
 """
 
 import unicodedata
@@ -14,19 +14,30 @@ from pyspark.sql import functions as F
 from skilltide.board.place_names import COUNTRY_NAMES, REGION_NAMES
 from skilltide.functions.lookups import constant
 from skilltide.functions.text import UNKNOWN
+from skilltide.operators.joins import LookupTable, broadcast_if_small
 from skilltide.operators.ranking import first_per_group
 from skilltide.session import checkpoint
 from skilltide.sources.rules import Rules
 
 COUNTRY_RULE_SETS = ("board_country", "iso_country", "remote_country", "salary_country")
-LONGEST_PHRASE = 3
-# Shorter names are one letter away from too many ordinary words; longer ones aren't names.
-TYPO_LENGTHS = (6, 40)
+MATCH_KINDS = ["country", "region", "city", "place"]
 # A learned place must come with the same country in this share of its adverts.
 PLACE_AGREEMENT = 0.9
-# Words that stand where a place would, but say how the work is done.
-NOT_PLACES = ("remote", "hybrid", "onsite", "on site", "office", "home office", "anywhere", UNKNOWN)
 
+# A match starts at confidence 1. A typing error costs so many of the name's letters, more at its very start.
+TYPO_LETTERS, FIRST_LETTER_TYPO_LETTERS = 1.0, 1.5
+# It keeps these shares if other words precede or follow it, or if the last part may name a country unknown to us.
+WORDS_BEFORE, WORDS_AFTER, UNMATCHED_LAST_PART = 0.9, 0.8, 0.5
+MIN_CONFIDENCE = 0.7
+
+# Words that stand next to a place or instead of one, and say how or roughly where the work is done.
+NOT_PLACES = (
+    *("remote", "hybrid", "onsite", "on site", "home office", "office", "anywhere", "worldwide", "flexible"),
+    *("greater", "area", "near", "in", "europe", "emea", "eu", UNKNOWN),
+)
+
+_NO_PLACE = f"^ *(?:(?:{'|'.join(NOT_PLACES)})(?: +|$))*+$"
+_PHRASE_BREAK = r"[()/|;]|\s-+\s"
 _DECOMPOSED = {letter: unicodedata.normalize("NFD", letter)[0] for letter in map(chr, range(0xC0, 0x400))}
 PLAIN_LETTERS = {
     **{letter: plain for letter, plain in _DECOMPOSED.items() if letter.islower() and letter != plain},
@@ -34,26 +45,42 @@ PLAIN_LETTERS = {
 }
 
 
-def match_unknown_locations(adverts: DataFrame, rules: Rules) -> DataFrame:
+def match_unknown_locations(adverts: DataFrame, rules: Rules, gazetteer: DataFrame | None = None) -> DataFrame:
     """One row per location whose adverts have no country, with the best match and how it was found.
 
-    Later parts of a location win, as they name the wider area; then exact, longer and more official
-    names. If the best matches disagree, or there is none, the country stays ``unknown``.
+    Of the matches with ``MIN_CONFIDENCE``, later parts win, as they name the wider area; then the country
+    that more parts agree on, then surer, longer and more official names. If the best matches disagree, or
+    there is none, the country stays ``unknown``. A ``gazetteer`` is a table like ``place_names``.
     """
     locations = checkpoint(adverts.groupBy("job_location", "country_code").agg(F.count("*").alias("job_count")))
+    unknown = locations.where(F.col("country_code") == UNKNOWN).drop("country_code")
+    return _matched(unknown, locations.drop("country_code"), rules, gazetteer)
+
+
+def with_likely_country(adverts: DataFrame, rules: Rules, gazetteer: DataFrame | None = None) -> DataFrame:
+    """Every advert with the same match for its ``job_location``. Each different text is matched once."""
+    locations = checkpoint(adverts.groupBy("job_location").agg(F.count("*").alias("job_count")))
+    matches = checkpoint(_matched(locations, locations, rules, gazetteer).drop("job_count"))
+    return LookupTable(matches).attach(adverts, "job_location")
+
+
+def _matched(wanted: DataFrame, teachers: DataFrame, rules: Rules, gazetteer: DataFrame | None) -> DataFrame:
     # A short key travels with each of a location's many phrases, instead of its whole text.
-    unknown = locations.where(F.col("country_code") == UNKNOWN).select(
-        F.sha2("job_location", 256).alias("location_key"), "job_location", "job_count"
-    )
-    listed = _listed_names(adverts.sparkSession, rules)
-    matches = _best(_candidates(_phrases(unknown), listed.unionByName(_learned_places(locations, listed))))
-    return unknown.join(matches, "location_key", "left").selectExpr(
+    keyed = wanted.withColumn("location_key", F.unhex(F.sha2("job_location", 256)))
+    listed = checkpoint(_listed_names(wanted.sparkSession, rules, gazetteer))
+    names = checkpoint(listed.unionByName(_learned_places(teachers, listed)))
+    most_words = listed.agg(F.max(F.size(F.split("matched_name", " ")))).first()[0]
+    most_letters = names.agg(F.max(F.length("matched_name"))).first()[0]
+    # A typing error can add one word or one letter; what is longer still can't match any name.
+    phrases = _phrases(keyed, most_words + 1).where(F.length("phrase") <= most_letters + 1)
+    return keyed.join(_best(_candidates(phrases, names)), "location_key", "left").selectExpr(
         "job_location",
         "job_count",
         f"coalesce(country_code, '{UNKNOWN}') AS country_code",
         "matched_name",
         "match_kind",
         "typos",
+        "confidence",
     )
 
 
@@ -63,18 +90,20 @@ def _plain(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(unaccented, r"\p{M}", ""), r"\P{L}+", " "))
 
 
-def _listed_names(spark: SparkSession, rules: Rules) -> DataFrame:
-    """(``matched_name``, ``country_code``, ``match_kind``) for the names in the rules and in this package."""
+def _listed_names(spark: SparkSession, rules: Rules, gazetteer: DataFrame | None) -> DataFrame:
+    """(``matched_name``, ``country_code``, ``match_kind``) from the rules, this package and the gazetteer."""
     entries = [[name, code, "country"] for rule_set in COUNTRY_RULE_SETS for name, code in rules[rule_set].items()]
     for kind, names_by_code in {"country": COUNTRY_NAMES, "region": REGION_NAMES}.items():
         entries += [[name, code, kind] for code, names in names_by_code.items() for name in names]
-    entry = F.col("entry")
-    return (
+    listed = (
         spark.range(1, numPartitions=1)
         .select(F.explode(constant(entries, "array<array<string>>")).alias("entry"))
-        .select(_plain(entry[0]).alias("matched_name"), entry[1].alias("country_code"), entry[2].alias("match_kind"))
-        .distinct()
+        .selectExpr("entry[0] AS name", "entry[1] AS country_code", "entry[2] AS match_kind")
     )
+    if gazetteer is not None:
+        listed = listed.union(gazetteer.select("place_name", "country_code", "place_kind"))
+    plain = listed.select(_plain("name").alias("matched_name"), "country_code", "match_kind")
+    return plain.distinct().where("matched_name <> ''")
 
 
 def _learned_places(locations: DataFrame, listed: DataFrame) -> DataFrame:
@@ -87,12 +116,12 @@ def _learned_places(locations: DataFrame, listed: DataFrame) -> DataFrame:
             _plain(F.substring_index("job_location", ",", -1)).alias("last_part"),
             "job_count",
         )
-        .join(F.broadcast(countries), "last_part")
+        .join(broadcast_if_small(countries), "last_part")
         .groupBy("matched_name", "country_code")
         .agg(F.sum("job_count").alias("jobs"))
     )
     share = F.col("jobs") / F.sum("jobs").over(Window.partitionBy("matched_name"))
-    trusted = (share >= PLACE_AGREEMENT) & ~F.col("matched_name").isin("", *NOT_PLACES)
+    trusted = (share >= PLACE_AGREEMENT) & ~F.col("matched_name").rlike(_NO_PLACE)
     return (
         mentions.withColumn("trusted", trusted)
         .where("trusted")
@@ -100,44 +129,70 @@ def _learned_places(locations: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def _phrases(locations: DataFrame) -> DataFrame:
-    """Every run of neighbouring words within a comma part of each location."""
+def _phrases(locations: DataFrame, most_words: int) -> DataFrame:
+    """Each stretch between commas and brackets, and every run of up to ``most_words`` words in it.
+
+    A phrase's ``context`` is the share of confidence that the words around it leave.
+    """
+
+    def share_left(other_words: str, share: float) -> Column:
+        return F.when(F.array_join(F.expr(other_words), " ").rlike(_NO_PLACE), 1.0).otherwise(share)
+
+    parts = F.filter(F.split("job_location", ","), lambda part: ~_plain(part).rlike(_NO_PLACE))
+    lengths = f"sequence(1, least({most_words}, size(words) - first + 1))"
+    context = share_left("slice(words, 1, first - 1)", WORDS_BEFORE)
+    context *= share_left("slice(words, first + count, size(words))", WORDS_AFTER)
     return (
-        locations.select("location_key", F.posexplode(F.split("job_location", ",")).alias("part_no", "part"))
-        .withColumn("words", F.split(_plain("part"), " "))
+        locations.select("location_key", parts.alias("parts"))
+        .selectExpr("location_key", "size(parts) - 1 AS last_part_no", "posexplode(parts) AS (part_no, part)")
+        .withColumn("words", F.explode(F.transform(F.split("part", _PHRASE_BREAK), lambda s: F.split(_plain(s), " "))))
         .selectExpr("*", "explode(sequence(1, size(words))) AS first")
-        .selectExpr("*", f"explode(sequence(1, least({LONGEST_PHRASE}, size(words) - first + 1))) AS count")
-        .selectExpr("location_key", "part_no", "array_join(slice(words, first, count), ' ') AS phrase")
+        .selectExpr("*", f"explode(array_union({lengths}, array(if(first = 1, size(words), 1)))) AS count")
+        .withColumn("phrase", F.expr("array_join(slice(words, first, count), ' ')"))
+        .where(~F.col("phrase").rlike(_NO_PLACE))
+        .select("location_key", "part_no", "last_part_no", "phrase", context.alias("context"))
     )
 
 
 def _candidates(phrases: DataFrame, names: DataFrame) -> DataFrame:
-    """The phrases paired with the names that they equal or miss by one typing error, as ``typos``.
+    """The phrases paired with the names that they equal or miss by one typing error, if that is sure enough.
 
     A typing error is a wrong, missing or extra letter, or two neighbouring letters swapped.
     """
-    paired = _with_spellings(phrases, "phrase").join(_with_spellings(names, "matched_name"), "spelling")
+    spellings = broadcast_if_small(_with_spellings(names, "matched_name"), max_rows=300_000)
+    paired = _with_spellings(phrases, "phrase").join(spellings, "spelling")
     same_letters = "array_sort(split(phrase, '')) = array_sort(split(matched_name, ''))"
     swapped = f"abs(phrase_gap - matched_name_gap) = 1 AND {same_letters}"
-    one_typo = f"length(matched_name) >= {TYPO_LENGTHS[0]} AND (levenshtein(phrase, matched_name) = 1 OR {swapped})"
-    typos = f"CASE WHEN phrase = matched_name THEN 0 WHEN {one_typo} THEN 1 END"
-    return paired.withColumn("typos", F.expr(typos)).where("typos IS NOT NULL")
+    typos = f"CASE WHEN phrase = matched_name THEN 0 WHEN levenshtein(phrase, matched_name) = 1 OR {swapped} THEN 1 END"
+    cost = F.when(F.expr("left(phrase, 1) = left(matched_name, 1)"), TYPO_LETTERS).otherwise(FIRST_LETTER_TYPO_LETTERS)
+    confidence = F.round(F.col("context") * (1 - F.col("typos") * cost / F.length("matched_name")), 3)
+    return (
+        paired.withColumn("typos", F.expr(typos))
+        .withColumn("confidence", confidence)
+        .where(F.col("confidence") >= MIN_CONFIDENCE)
+    )
 
 
 def _best(candidates: DataFrame) -> DataFrame:
     """The strongest candidate of each location, unless an equally strong one names another country."""
-    authority = F.array_position(F.lit(["country", "region", "place"]), F.col("match_kind"))
-    strongest_first = [F.desc("part_no"), "typos", F.length("phrase").desc(), authority]
-    per_country = first_per_group(candidates, ["location_key", "country_code"], [*strongest_first, "matched_name"])
+    authority = F.array_position(F.lit(MATCH_KINDS), F.col("match_kind"))
+    surest_first = [F.desc("confidence"), F.length("phrase").desc(), authority]
+    country = ["location_key", "country_code"]
+    per_part = first_per_group(candidates, [*country, "part_no"], [*surest_first, "matched_name"])
+    supported = per_part.withColumn("support", F.count("*").over(Window.partitionBy(*country)))
+    per_country = first_per_group(supported, country, [F.desc("part_no")])
     # With an order, the window's count covers the stronger rows, the row itself and those tied with it.
-    at_least_as_strong = F.count("*").over(Window.partitionBy("location_key").orderBy(*strongest_first))
-    return per_country.withColumn("contenders", at_least_as_strong).where("contenders = 1")
+    strongest_first = Window.partitionBy("location_key").orderBy(F.desc("part_no"), F.desc("support"), *surest_first)
+    doubt = F.when(F.col("part_no") < F.col("last_part_no"), UNMATCHED_LAST_PART ** (1 / F.col("support")))
+    return (
+        per_country.withColumn("contenders", F.count("*").over(strongest_first))
+        .withColumn("confidence", F.round(F.col("confidence") * doubt.otherwise(1), 3))
+        .where((F.col("contenders") == 1) & (F.col("confidence") >= MIN_CONFIDENCE))
+    )
 
 
 def _with_spellings(rows: DataFrame, text: str) -> DataFrame:
-    """One row for the text itself (gap 0), and if it may hold a typo, one per letter left out."""
-    shortest, longest = TYPO_LENGTHS
-    gaps = f"sequence(0, if(length({text}) BETWEEN {shortest} AND {longest}, length({text}), 0))"
-    return rows.selectExpr("*", f"explode({gaps}) AS {text}_gap").selectExpr(
-        "*", f"concat(left({text}, {text}_gap - 1), substr({text}, {text}_gap + 1)) AS spelling"
+    """One row for the text itself (gap 0) and one per letter left out, each with the hash of that spelling."""
+    return rows.selectExpr("*", f"explode(sequence(0, length({text}))) AS {text}_gap").selectExpr(
+        "*", f"xxhash64(concat(left({text}, {text}_gap - 1), substr({text}, {text}_gap + 1))) AS spelling"
     )

@@ -47,4 +47,10 @@ CONTROL_SCHEMAS = {
         error_message string, input_source string, output_destination string, created_at timestamp""",
 }
 
-INPUT_SCHEMAS = BRONZE_SCHEMAS | DOWNLOAD_SCHEMAS | CONTROL_SCHEMAS
+# A gazetteer, and the hand-typed locations of adverts that are known by nothing else.
+PLACE_SCHEMAS = {
+    "place_names": "place_id bigint, place_name string, place_kind string, country_code string",
+    "advert_locations": "advert_id bigint, job_location string",
+}
+
+INPUT_SCHEMAS = BRONZE_SCHEMAS | DOWNLOAD_SCHEMAS | CONTROL_SCHEMAS | PLACE_SCHEMAS

@@ -1,10 +1,10 @@
 import random
 import string
 
-from skilltide.board.locations import match_unknown_locations
+from skilltide.board.locations import match_unknown_locations, with_likely_country
 from skilltide.board.queries import board_location_fuzzy_match
 from skilltide.board.silver import with_country
-from tests.support import frame, tuples, twin
+from tests.support import frame, read_rows, tuples, twin
 
 
 def matched(spark, rules, locations):
@@ -27,6 +27,15 @@ def test_kinds_of_match_and_of_restraint(spark, rules):
         "Ghent": "BE",
         "Lviv": "UA",
         "Maribro": "SI",
+        "Spian": "ES",
+        "Itlay": "IT",
+        "Pariss": "FR",
+        "Barcelona, hybrid,": "ES",
+        "Sant Joan de les Abadesses del Nord": "ES",
+        "Inland Empire": "unknown",
+        "Dublin, Ohio": "unknown",
+        "Holland, MI": "unknown",
+        "Home": "unknown",
         "Ixeland": "unknown",
         "Newtown": "unknown",
         "Spine": "unknown",
@@ -36,7 +45,7 @@ def test_kinds_of_match_and_of_restraint(spark, rules):
         "x" * 5000 + " Sweeden": "SE",
     }
     teachers = ["Ghent, Belgium", "Lviv, Ukraine", "Maribor, Slovenia", "Remote, Germany"]
-    teachers += ["Newtown, Ireland", "Newtown, Canada"]
+    teachers += ["Newtown, Ireland", "Newtown, Canada", "Sant Joan de les Abadesses del Nord, Spain"]
     assert matched(spark, rules, [*expected, *teachers]) == expected
 
 
@@ -59,3 +68,18 @@ def test_every_advert_without_a_country_is_accounted_for(spark, medium_dir):
     adverts = twin(medium_dir, "board_silver_load").to_pylist()
     unknown = [advert["job_location"] for advert in adverts if advert["country_code"] == "unknown"]
     assert result == [(location, unknown.count(location)) for location in sorted(set(unknown))]
+
+
+def test_misspelled_towns_are_placed_by_the_gazetteer(spark, rules, small_dir):
+    generator, places = random.Random(2), read_rows(small_dir, "place_names")
+    regions = {place["country_code"]: place["place_name"] for place in places if place["place_kind"] == "region"}
+    adverts = [(None, "unknown"), ("Remote", "unknown"), ("Remote", "unknown")]
+    # The misspellings are made up for the test.
+    for town in generator.sample([place for place in places if place["place_kind"] == "city"], 200):
+        name, code, gap = town["place_name"], town["country_code"], generator.randrange(1, len(town["place_name"]))
+        adverts.append((f"{name[:gap]}{name[gap + 1 :]}{generator.choice(['', ', ' + regions[code]])}", code))
+    table = frame(spark, "job_location string, truth string", adverts)
+    found = tuples(with_likely_country(table, rules, frame(spark, "place_names", places)), "truth", "country_code")
+    assert len(found) == len(adverts)
+    assert sum(truth == code for truth, code in found) >= 0.9 * len(found)
+    assert sum(code not in (truth, "unknown") for truth, code in found) <= 0.02 * len(found)
