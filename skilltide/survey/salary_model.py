@@ -29,7 +29,7 @@ MAX_SWEEPS = 20
 TOLERANCE = 0.005
 
 
-def predict_by_profile(responses: DataFrame, held_out_from: int) -> DataFrame:
+def predict_by_profile(responses: DataFrame, held_out_from: int, max_sweeps: int = MAX_SWEEPS) -> DataFrame:
     """One row per profile with its ``predicted_salary``, learned from the salaries reported before a year.
 
     A value that training never saw has no effect. Without any training row the prediction is null.
@@ -43,7 +43,8 @@ def predict_by_profile(responses: DataFrame, held_out_from: int) -> DataFrame:
     plausible = F.expr(f"round(least(greatest(exp(fitted), {LOWEST_SALARY}), {HIGHEST_SALARY}), 2)")
     predicted = F.when(F.isnotnull("fitted"), plausible).alias("predicted_salary")
     with scratch_tables(responses.sparkSession) as store:
-        return checkpoint(_fit(store(profiles), store).select(*PROFILE, "response_count", "training_count", predicted))
+        fitted = _fit(store(profiles), store, max_sweeps)
+        return checkpoint(fitted.select(*PROFILE, "response_count", "training_count", predicted))
 
 
 def held_out_errors(responses: DataFrame, predictions: DataFrame, held_out_from: int) -> DataFrame:
@@ -58,19 +59,20 @@ def held_out_errors(responses: DataFrame, predictions: DataFrame, held_out_from:
     )
 
 
-def _fit(profiles: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _fit(profiles: DataFrame, store: Callable[[DataFrame], DataFrame], max_sweeps: int) -> DataFrame:
     """The profiles with their ``fitted`` log salary, which is null if none has a training row."""
     typical = _per_training_row(profiles, "log_total")
     no_effects = {f"{factor}_effect": F.lit(0.0) for factor in PROFILE}
     profiles = profiles.withColumns({"fitted": F.lit(typical).cast("double"), **no_effects})
     if typical is None:
         return profiles
-    for sweep in range(1, MAX_SWEEPS + 1):
+    for sweep in range(1, max_sweeps + 1):
         profiles = store(_sweep(profiles.withColumn("fitted_before", F.col("fitted"))))
         change = _per_training_row(profiles, "training_count * abs(fitted - fitted_before)")
         log.info("Salary model, sweep %d: predictions moved by %.2f%%", sweep, 100 * change)
         if change < TOLERANCE:
-            break
+            return profiles
+    log.warning("The salary model hasn't converged after %d sweeps; raise max_sweeps", max_sweeps)
     return profiles
 
 

@@ -114,3 +114,9 @@ def test_the_model_separates_entangled_factors_and_ignores_held_out_salaries(spa
 def test_without_training_rows_nothing_is_predicted(spark):
     table = frame(spark, RESPONSE, [(2024, "a", "b", "c", Decimal(5000)), (2020, "a", "b", "c", None)])
     assert tuples(salary_model.predict_by_profile(table, 2024)) == [("a", "b", "c", 2, 0, None)]
+
+
+def test_a_fit_that_is_cut_short_warns(spark, caplog):
+    rows = [(2023, country, "", "", Decimal(pay)) for country, pay in (("low", 20_000), ("high", 90_000))] * 20
+    salary_model.predict_by_profile(frame(spark, RESPONSE, rows), 2024, max_sweeps=1)
+    assert "hasn't converged after 1 sweeps" in caplog.text
