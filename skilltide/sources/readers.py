@@ -1,14 +1,28 @@
-"""Parquet inputs, read with a declared schema in a batch or as a stream."""
+"""Parquet inputs, read with a declared schema in a batch or as a stream.
+
+Every file below a table's folder is read, however deeply it lies and whatever lies beside it. A folder
+named ``column=value`` on the way supplies that column to the files that don't hold it themselves.
+"""
 
 import logging
+import re
+from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+from skilltide.operators.unions import literal_rows
 from skilltide.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
+SKIP_UNREADABLE = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
+# By default a stream ignores files that are a week older than its newest, as a moved backfill is.
+NEVER_TOO_OLD = "1000000d"
+NULL_IN_PATH = "__HIVE_DEFAULT_PARTITION__"
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
@@ -16,32 +30,74 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def read_parquet(
-    spark: SparkSession, folder: Folder, name: str, schema: str, skip_unreadable: bool = False
+    spark: SparkSession,
+    folder: Folder,
+    name: str,
+    schema: str,
+    skip_unreadable: bool = False,
+    only_files: Sequence[str] = (),
 ) -> DataFrame:
-    """A Parquet file, or all files below a folder however deeply they are nested.
+    """A Parquet file, or the files below a folder: all of them, or ``only_files``.
 
-    With ``skip_unreadable``, damaged and vanished files are logged by Spark and passed over, and an input
-    that doesn't exist counts as empty. Otherwise each of these is an error.
+    With ``skip_unreadable``, damaged and vanished files are passed over, and an input that doesn't exist
+    counts as empty. Otherwise each of these is an error.
     """
-    partitioned = _is_partitioned(folder, name)
-    reader = spark.read.schema(schema).option("recursiveFileLookup", not partitioned)
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
     if skip_unreadable:
         if not folder.exists(name):
             log.warning("%s/%s doesn't exist and is read as empty", folder.path, name)
             return empty_table(spark, schema)
-        reader = reader.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-    rows = reader.parquet(f"{folder.path}/{name}")
-    return rows.select(*StructType.fromDDL(schema).names) if partitioned else rows
+        reader = reader.options(**SKIP_UNREADABLE)
+    rows = reader.parquet(*(map(_as_pattern, only_files) if only_files else [f"{folder.path}/{name}"]))
+    # Columns that no path names stay as they are read, so that filters on them still reach the scan.
+    in_paths = {column for path in rows.inputFiles() for column in re.findall(r"/(\w+)=", path)}
+    return _with_path_columns(rows, name, in_paths)
 
 
 def stream_parquet(spark: SparkSession, folder: Folder, name: str, schema: str, files_per_batch: int) -> DataFrame:
-    """The same input as a stream that also picks up the files that arrive later."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """The same input as a stream that also picks up the files that arrive later, whatever their age."""
+    reader = spark.readStream.schema(schema).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge=NEVER_TOO_OLD, recursiveFileLookup=True
+    )
     # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches it.
     pattern = f"{{{name}}}" if folder.is_file(name) else name
-    return reader.option("recursiveFileLookup", not _is_partitioned(folder, name)).parquet(f"{folder.path}/{pattern}")
+    rows = reader.parquet(f"{folder.path}/{pattern}")
+    return _with_path_columns(rows, name, rows.columns)
+
+
+def files_without_rows(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """Each ``file`` among a table's input files that is unreadable or empty. Only their footers are read."""
+    files = literal_rows(spark, [{"file": uri} for uri in uris], "file string")
+    if not uris:
+        return files
+    paths = [_as_pattern(unquote(uri)) for uri in uris]
+    rows = spark.read.schema("nothing int").options(**SKIP_UNREADABLE).parquet(*paths)
+
+    def without_scheme(path: str) -> Column:
+        return F.regexp_replace(path, r"^\w+:/+", "")
+
+    read = rows.select(F.col("_metadata.file_path").alias("read")).distinct()
+    return files.join(read, without_scheme("file") == without_scheme("read"), "left_anti")
+
+
+def _as_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _with_path_columns(rows: DataFrame, table_name: str, columns: Collection[str]) -> DataFrame:
+    def unescaped(text: Column) -> Column:
+        return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
+    def from_path(column: str) -> Column:
+        # A value is escaped as part of a URI, and before that perhaps as a folder name.
+        below_table = unescaped(F.substring_index("_metadata.file_path", f"/{table_name}", -1))
+        value = F.regexp_substr(below_table, F.lit(f"(?<=/{column}=)(?!{NULL_IN_PATH}/)[^/]+(?=/)"))
+        return F.coalesce(unescaped(value), value)
 
-def _is_partitioned(folder: Folder, name: str) -> bool:
-    """Sub-folders named ``column=value`` supply that column; any others are simply searched for files."""
-    return folder.last_name(f"{name}/*=*") is not None
+    supplied = {
+        field.name: F.coalesce(field.name, from_path(field.name).try_cast(field.dataType))
+        for field in rows.schema
+        if field.name in columns and isinstance(field.dataType, AtomicType)
+    }
+    return rows.withColumns(supplied) if supplied else rows

@@ -1,6 +1,9 @@
 """Streams end with the batch result, however their input is cut, ordered, repeated or interrupted."""
 
+import os
 import random
+import time
+from pathlib import Path
 
 import pytest
 
@@ -26,6 +29,8 @@ def test_a_stopped_stream_resumes_and_takes_up_late_files(spark, source, small_d
     with stopped_at_commit(2):
         query(spark, folder, lake.path, files_per_batch=1)
     add_file(folder, source, rows[2::3] + rows[:50])
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(Path(folder, f"{source}.parquet", "part-2.parquet"), (a_year_ago, a_year_ago))
     add_file(folder, source, [])
     assert_matches_twin(query(spark, folder, lake.path, files_per_batch=1), folder, query.__name__)
 
