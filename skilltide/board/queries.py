@@ -7,15 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skilltide.board import bronze, reports
-from skilltide.board.locations import match_unknown_locations
+from skilltide.board.locations import match_unknown_locations, with_likely_country
 from skilltide.board.silver import ADVERTS_BY_LOAD, BOARD_SILVER, clean_adverts
 from skilltide.functions.dates import time_spans, utc_date
 from skilltide.lake import DataFolder, Lake
 
 log = logging.getLogger(__name__)
 
-GOOD_JAVA_ADVERTS = {"technology": "java", "min_tech_count": 2, "max_tech_count": 10, "min_quality": 80}
-
 
 def board_category_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job categories that each crawl's search form offers."""
@@ -41,16 +39,17 @@ def board_crawl_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None
 
 def board_crawl_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many adverts the stored crawls yield, and how many companies, places, categories, technologies."""
-    data = DataFolder(spark, data_dir)
-    pages = data.read("board_pages")
-    return bronze.crawl_report(bronze.crawled_adverts(pages, bronze.page_fields(pages, data.rules)))
+    return bronze.crawl_report(bronze.adverts_of_crawls(DataFolder(spark, data_dir)))
 
 
 def board_latest_run(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Archive the scraped rows with one folder per monthly run, and read only the newest run back."""
+    """Archive the scraped rows with one folder per monthly run, and read only the newest run back.
+
+    A delivery replaces the runs that it brings, and leaves the others in the archive.
+    """
     postings = DataFolder(spark, data_dir).read("board_postings")
     archive = Lake(spark, lake_dir).table(bronze.RUN_ARCHIVE)
-    archive.overwrite(postings.withColumn("run_date", F.trunc(utc_date("scraped_at"), "month")))
+    archive.replace_partitions(postings.withColumn("run_date", F.trunc(utc_date("scraped_at"), "month")))
     return archive.read_last_partition()
 
 
@@ -89,7 +88,13 @@ def board_incremental_insert(
 def board_location_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely country of each location that has none, such as "Köln, Deutschland" or "Barcelona"."""
     data = DataFolder(spark, data_dir)
-    return match_unknown_locations(BOARD_SILVER.rows(data), data.rules)
+    return match_unknown_locations(BOARD_SILVER.rows(data), data.rules, _gazetteer(data))
+
+
+def advert_location_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely country of every hand-typed advert location, with the name it rests on and a confidence."""
+    data = DataFolder(spark, data_dir)
+    return with_likely_country(data.read("advert_locations"), data.rules, _gazetteer(data))
 
 
 def board_summary(spark: SparkSession, data_dir: str, **filters: object) -> DataFrame:
@@ -125,8 +130,8 @@ def board_by_company(
 
 
 def board_paged_list(spark: SparkSession, data_dir: str, **filters: object) -> DataFrame:
-    """All matching adverts in a stable order, cut into pages; without filters, ``GOOD_JAVA_ADVERTS``."""
-    return reports.paged_list(_adverts(spark, data_dir, **(filters or GOOD_JAVA_ADVERTS)))
+    """All matching adverts in a stable order, cut into pages."""
+    return reports.paged_list(_adverts(spark, data_dir, **filters))
 
 
 def board_distinct_counts_approx(spark: SparkSession, data_dir: str, **filters: object) -> DataFrame:
@@ -134,5 +139,9 @@ def board_distinct_counts_approx(spark: SparkSession, data_dir: str, **filters:
     return reports.approximate_variety(_adverts(spark, data_dir, **filters))
 
 
+def _gazetteer(data: DataFolder) -> DataFrame | None:
+    return data.read("place_names") if data.has_files("place_names") else None
+
+
 def _adverts(spark: SparkSession, data_dir: str, **filters: object) -> DataFrame:
     return reports.FILTERS.apply(BOARD_SILVER.rows(DataFolder(spark, data_dir)), **filters)

@@ -13,6 +13,7 @@ from skilltide.functions.numbers import quality_score
 from skilltide.functions.text import UNKNOWN, folded, list_items, or_unknown, trimmed
 from skilltide.lake import SilverJob
 from skilltide.operators.ranking import first_per_group, hash_first
+from skilltide.sources.partitioning import by_hash
 from skilltide.sources.rules import Rules
 from skilltide.sources.tables import Table, TableSpec
 
@@ -94,6 +95,7 @@ BOARD_SILVER = SilverJob(
         country_code string, technologies string, primary_technology string, tech_count int,
         job_type string, category string, processed_at timestamp, data_quality_score int""",
         keys=("url",),
+        partitioning=by_hash("url"),
     ),
     clean=lambda postings, data: clean_adverts(postings, data.rules),
     store=Table.insert_new,

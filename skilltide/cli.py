@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 from skilltide.lake import AS_OF_SETTING, DEFAULT_AS_OF, DataFolder, Lake
 from skilltide.operators.filters import truth
 from skilltide.plans.catalog import SOURCES
-from skilltide.plans.refresh import LAYERS, Scope, refresh, table_sizes
-from skilltide.plans.run_log import SUCCESS
+from skilltide.plans.refresh import LAYERS, WAREHOUSE_JOB, RefreshIncomplete, Scope, refresh, table_sizes
+from skilltide.plans.run_log import unfinished_jobs
 from skilltide.registry import entry_points
 from skilltide.session import build_session
 from skilltide.streaming.jobs import BOARD_STREAM, REMOTE_STREAM, TRENDS_STREAM
@@ -30,6 +30,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (ValueError, FileNotFoundError) as problem:
         logging.error("%s", problem)
         return 2
+    except RefreshIncomplete as failure:
+        logging.error("%s", failure)
+        return 1
 
 
 def parse_options(query: Callable, pairs: Sequence[str]) -> dict[str, object]:
@@ -69,12 +72,13 @@ def _run(arguments: argparse.Namespace) -> int:
 
 
 def _refresh(arguments: argparse.Namespace) -> int:
-    scope = Scope(arguments.skip_layer, arguments.only_layer, arguments.skip_source)
     spark = _session(arguments)
     lake = Lake(spark, arguments.lake)
-    runs = refresh(DataFolder(spark, arguments.input), lake, scope)
+    only_jobs = {*unfinished_jobs(lake), WAREHOUSE_JOB} if arguments.retry else None
+    scope = Scope(arguments.skip_layer, arguments.only_layer, arguments.skip_source, only_jobs)
+    refresh(DataFolder(spark, arguments.input), lake, scope)
     table_sizes(lake).orderBy("layer", "table_name").show(SHOWN_ROWS, truncate=False)
-    return 0 if all(run.run_status == SUCCESS for run in runs) else 1
+    return 0
 
 
 def _stream(arguments: argparse.Namespace) -> int:
@@ -114,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--skip-layer", action="append", default=[], choices=LAYERS)
     whole.add_argument("--only-layer", choices=LAYERS)
     whole.add_argument("--skip-source", action="append", default=[], choices=SOURCES)
+    whole.add_argument("--retry", action="store_true", help="run only the jobs that failed or were cut off, then gold")
     whole.set_defaults(command=_refresh)
 
     stream = commands.add_parser("stream", help="keep a table current while input files arrive")

@@ -9,17 +9,19 @@ downloads, which carry further columns that say where they came from.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skilltide.functions.dates import utc_instant
+from skilltide.operators.ranking import first_per_group
 from skilltide.session import new_work_folder
 from skilltide.sources.files import Folder
-from skilltide.sources.readers import read_parquet, stream_parquet
+from skilltide.sources.readers import files_without_rows, read_parquet, stream_parquet
 from skilltide.sources.rules import Rules
 from skilltide.sources.schemas import BRONZE_SCHEMAS, CONTROL_SCHEMAS, INPUT_SCHEMAS
 from skilltide.sources.tables import Table, TableSpec
@@ -28,7 +30,15 @@ log = logging.getLogger(__name__)
 
 AS_OF_SETTING = "spark.skilltide.asOf"
 DEFAULT_AS_OF = "2025-01-01"
-LOGGED_REPORT_ROWS = 100
+PREVIEW_ROWS = 10
+
+CLEANING_RULES = TableSpec("control", "cleaning_rules", CONTROL_SCHEMAS["cleaning_rules"])
+# Each job has one row from its start, and a second one with the same ``log_id`` once it has ended.
+RUN_EVENTS = TableSpec("control", "run_logs", CONTROL_SCHEMAS["run_logs"] + ", attempt_no int, written_lines bigint")
+
+
+class MissingTable(FileNotFoundError):
+    """A lake is asked for a table that no job has loaded, which isn't the same as an empty one."""
 
 
 def given_part(bronze_table: str) -> TableSpec:
@@ -41,11 +51,6 @@ def landed_part(bronze_table: str, schema: str | None = None, **layout: object)
     return TableSpec("bronze", f"{bronze_table}/landed", schema or BRONZE_SCHEMAS[bronze_table], **layout)
 
 
-def control_table(name: str) -> TableSpec:
-    """A lake's own ``cleaning_rules`` or ``run_logs``."""
-    return TableSpec("control", name, CONTROL_SCHEMAS[name])
-
-
 class Lake:
     """A folder of stored tables. Without a path it is a new, empty one in the cluster's shared folder."""
 
@@ -61,18 +66,47 @@ class Lake:
         """The current rows of a table; none if it doesn't exist."""
         return self.table(spec).read()
 
-    def read_bronze(self, name: str) -> DataFrame:
+    def read_loaded(self, spec: TableSpec, partitions: Column | None = None) -> DataFrame:
+        """The current rows of a table that must exist; a condition on partition columns prunes folders."""
+        if not self.table(spec).exists():
+            raise MissingTable(f"No job has loaded {spec.layer}/{spec.name} in the lake {self.path}")
+        return self.table(spec).read(partitions)
+
+    def bronze_parts(self, name: str) -> list[Table]:
+        """The given and the landed part of a bronze table, both cut to its own columns."""
+        return [self.table(given_part(name)), self.table(landed_part(name))]
+
+    def read_bronze(self, name: str, skip_unreadable: bool = False) -> DataFrame:
         """The given and the landed rows of a bronze table."""
-        return self.read(given_part(name)).unionByName(self.read(landed_part(name)))
+        given, landed = (part.read(skip_unreadable=skip_unreadable) for part in self.bronze_parts(name))
+        return given.unionByName(landed)
+
+    def read_run_log(self) -> DataFrame:
+        """One row for each job that a refresh has started, as far as it has come."""
+        return first_per_group(self.read(RUN_EVENTS), ["log_id"], [F.desc("end_datetime")])
+
+    def store_report(self, name: str, report: DataFrame, level: int = logging.INFO) -> None:
+        """Keep a job's report whole in the Parquet folder ``reports/NAME``, and log where it is and how it begins."""
+        schema = ", ".join(f"{column} {data_type}" for column, data_type in report.dtypes)
+        table = self.table(TableSpec("reports", name, schema, plain=True))
+        if (row_count := table.overwrite(report)) and log.isEnabledFor(level):
+            preview = [row.asDict(recursive=True) for row in table.read().take(PREVIEW_ROWS)]
+            log.log(level, "%s holds %d rows, beginning with %s", table.path, row_count, preview)
 
 
 class DataFolder:
-    """What a job reads: an input folder, or a lake that earlier jobs have filled."""
+    """What a job reads: an input folder, or a lake that earlier jobs have filled.
 
-    def __init__(self, spark: SparkSession, path: str, skip_unreadable: bool = False) -> None:
+    A lake's table that was never loaded is an error, except for the silver tables named in ``may_lack``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, skip_unreadable: bool = False, may_lack: Collection[str] = ()
+    ) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._skip_unreadable = skip_unreadable
+        self.skip_unreadable = skip_unreadable
+        self.may_lack = may_lack
         self.path = self._folder.path
         if not self._folder.exists():
             raise FileNotFoundError(f"The data folder {self.path} doesn't exist")
@@ -80,9 +114,7 @@ class DataFolder:
 
     @cached_property
     def rules(self) -> Rules:
-        """The cleaning rules."""
-        if self.lake and not self.lake.table(control_table("cleaning_rules")).exists():
-            raise FileNotFoundError(f"The lake {self.path} has no cleaning rules; a refresh stores them")
+        """The cleaning rules; a lake has them once a refresh has stored them."""
         return Rules.from_table(self.read("cleaning_rules"))
 
     @cached_property
@@ -94,14 +126,31 @@ class DataFolder:
         """Whether this is an input folder that holds the table."""
         return self._folder.exists(f"{name}.parquet")
 
+    def files(self, name: str) -> dict[str, str]:
+        """The paths of an input folder's table, by an id that changes if a file is replaced or delivered anew."""
+        return self._folder.data_files(f"{name}.parquet")
+
+    def read_files(self, name: str, files: Mapping[str, str]) -> DataFrame:
+        """The rows of one or more of the table's ``files``."""
+        schema = INPUT_SCHEMAS[name]
+        return read_parquet(self.spark, self._folder, f"{name}.parquet", schema, only_files=list(files.values()))
+
     def read(self, name: str) -> DataFrame:
         """An input table with its declared schema. Only bronze files are ever skipped as unreadable."""
-        if self.lake and name in BRONZE_SCHEMAS:
-            return self.lake.read_bronze(name)
-        if self.lake and name in CONTROL_SCHEMAS:
-            return self.lake.read(control_table(name))
-        skip_unreadable = self._skip_unreadable and name in BRONZE_SCHEMAS
-        return read_parquet(self.spark, self._folder, f"{name}.parquet", INPUT_SCHEMAS[name], skip_unreadable)
+        if not self.lake or self.has_files(name):
+            skip_unreadable = self.skip_unreadable and name in BRONZE_SCHEMAS
+            return read_parquet(self.spark, self._folder, f"{name}.parquet", INPUT_SCHEMAS[name], skip_unreadable)
+        if name == "cleaning_rules":
+            return self.lake.read_loaded(CLEANING_RULES)
+        if name == "run_logs":
+            return self.lake.read_run_log()
+        if name in BRONZE_SCHEMAS and (self.skip_unreadable or any(map(Table.exists, self.lake.bronze_parts(name)))):
+            return self.lake.read_bronze(name, self.skip_unreadable)
+        raise MissingTable(f"The lake {self.path} holds no {name}")
+
+    def files_without_rows(self, name: str) -> DataFrame:
+        """Each ``file`` of a bronze table that is damaged or empty."""
+        return files_without_rows(self.spark, self.read(name).inputFiles())
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """An input folder's table as a stream of its files."""
@@ -113,19 +162,40 @@ class DataFolder:
 class IngestJob:
     """How one table of stored downloads becomes bronze rows.
 
-    ``land`` gets the downloads, the data folder for its rules, and the table; it returns the rows written.
+    ``land`` gets the downloads, the data folder for its rules, the lake for its reports, and the table; it
+    returns the rows written. If it replaces earlier deliveries, ``accumulate`` is what a refresh does instead.
+    Both are harmless to repeat. ``endpoints`` says which stored replies are the job's, if it reads those.
     """
 
     source: str
     table: TableSpec
-    land: Callable[[DataFrame, DataFolder, Table], int]
+    land: Callable[[DataFrame, DataFolder, Lake, Table], int]
+    endpoints: tuple[str, ...] = ()
+    accumulate: Callable[[DataFrame, DataFolder, Lake, Table], int] | None = None
+
+    def downloads(self, data: DataFolder) -> DataFrame:
+        """The job's stored downloads, usable or not."""
+        rows = data.read(self.source)
+        return rows.where(F.col("endpoint").isin(*self.endpoints)) if self.endpoints else rows
 
     def load(self, data: DataFolder, lake: Lake) -> int:
         """Land the downloads in the lake and return the number of rows written."""
-        written = self.land(data.read(self.source), data, lake.table(self.table))
+        written = self.land(self.downloads(data), data, lake, lake.table(self.table))
         log.info("%s: wrote %d rows", self.table.name, written)
         return written
 
+    def catch_up(self, data: DataFolder, lake: Lake) -> int:
+        """Like ``load``, but only if the folder has a new file, and keeping all earlier deliveries.
+
+        The folder's other files are read with it, since a crawl or a survey file can span several.
+        """
+        table = lake.table(self.table)
+        if not (new_files := data.files(self.source).keys() - table.batches_taken()):
+            return 0
+        written = (self.accumulate or self.land)(self.downloads(data), data, lake, table)
+        table.add(batches=new_files)
+        return written
+
     def run(self, spark: SparkSession, data_dir: str, lake_dir: str | None) -> DataFrame:
         """``load`` between two paths; returns all rows landed so far."""
         lake = Lake(spark, lake_dir)
@@ -153,32 +223,42 @@ class SilverJob:
 
         ``partitions`` may name the stored partitions that the report's filters can match at all.
         """
-        if data.lake:
+        if not data.lake:
+            return self.clean(data.read(self.source), data)
+        if self.table.name in data.may_lack:
             return data.lake.table(self.table).read(partitions)
-        return self.clean(data.read(self.source), data)
+        return data.lake.read_loaded(self.table, partitions)
 
     def load(self, data: DataFolder, lake: Lake) -> int:
-        """Clean the bronze rows, merge them into the lake and return the number of rows written."""
-        table = lake.table(self.table)
-        written = self.store(table, self.clean(data.read(self.source), data))
-        log.info("%s: wrote %d rows", self.table.name, written)
-        if written and self.backup:
-            lake.table(self.backup).overwrite(table.read())
-        if written and self.report:
-            log_report(self.table.name, self.report(table.read()))
-        return written
+        """Clean all bronze rows, merge them into the lake and return the number of rows added or replaced."""
+        if data.skip_unreadable:
+            lake.store_report(f"{self.source}_skipped_files", data.files_without_rows(self.source), logging.WARNING)
+        return self._merge(data.read(self.source), data, lake)
+
+    def catch_up(self, stored: DataFolder) -> int:
+        """Like ``load`` within a lake, for only those writes to bronze that haven't been cleaned yet."""
+        parts = stored.lake.bronze_parts(self.source)
+        if not any(map(Table.exists, parts)):
+            return 0
+        table = stored.lake.table(self.table)
+        if not (new_writes := set().union(*map(Table.writes, parts)) - table.batches_taken()):
+            return table.add()
+        given, landed = (part.read_writes(new_writes) for part in parts)
+        return self._merge(given.unionByName(landed), stored, stored.lake, new_writes)
 
     def run(self, spark: SparkSession, data_dir: str, lake_dir: str | None) -> DataFrame:
-        """``load`` between two paths, passing over unreadable bronze files; returns the stored table."""
+        """``load`` between two paths; returns the stored table. Unreadable bronze files are skipped and reported."""
         lake = Lake(spark, lake_dir)
         self.load(DataFolder(spark, data_dir, skip_unreadable=True), lake)
         return lake.read(self.table)
 
-
-def log_report(title: str, report: DataFrame, level: int = logging.INFO) -> None:
-    """Write the leading rows of a summary to the log."""
-    rows = report.take(LOGGED_REPORT_ROWS + 1)
-    for row in rows[:LOGGED_REPORT_ROWS]:
-        log.log(level, "%s: %s", title, row.asDict(recursive=True))
-    if len(rows) > LOGGED_REPORT_ROWS:
-        log.log(level, "%s: only the first %d rows are logged", title, LOGGED_REPORT_ROWS)
+    def _merge(self, bronze_rows: DataFrame, data: DataFolder, lake: Lake, batches: Collection[str] = ()) -> int:
+        table = lake.table(self.table)
+        written = self.store(table, self.clean(bronze_rows, data))
+        log.info("%s: wrote %d rows", self.table.name, written)
+        if written and self.backup:
+            lake.table(self.backup).overwrite(table.read())
+        if written and self.report:
+            lake.store_report(self.table.name, self.report(table.read()))
+        table.add(batches=batches)
+        return written

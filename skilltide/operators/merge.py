@@ -7,20 +7,24 @@ from pyspark.sql import functions as F
 
 # The eight-byte hashes of this many keys are safe to broadcast.
 SMALL_BATCH_ROWS = 1_000_000
+INCOMING = "_incoming"
 
 
 def unknown_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of the batch whose (non-null) key isn't stored yet: the first writer of a key wins.
 
-    An anti join can't broadcast its left side, so it would shuffle all stored keys for every small
-    batch. If the batch is small, the stored keys are first sifted by the broadcast hashes of its own.
+    An anti join can't broadcast its left side, so without ``possibly_in`` it would shuffle all stored keys
+    for every small batch.
+    """
+    return batch.join(possibly_in(stored.select(*keys), batch, keys), list(keys), "left_anti")
+
+
+def possibly_in(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that may have a key of the batch: sifted by its broadcast hashes if it is small, else all.
+
     The batch is read several times; hand in one that is already computed.
     """
-    known = stored.select(*keys)
-    if batch.count() <= SMALL_BATCH_ROWS:
-        hashes = batch.select(F.xxhash64(*keys).alias("_hash"))
-        known = known.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
-    return batch.join(known, list(keys), "left_anti")
+    return _sifted(stored, batch, keys, "left_semi") if batch.count() <= SMALL_BATCH_ROWS else stored
 
 
 def upserted(
@@ -35,12 +39,23 @@ def upserted(
     A key is replaced whole, also where it has several rows, and null is a key value like any other.
     With ``version`` columns, a key is replaced only by rows that are at least as new, so the order of
     batches doesn't matter. ``set_once`` columns keep the value that they got when the key was inserted.
+    The column ``INCOMING`` marks the rows that came from the batch.
+
+    Stored rows whose key a small batch lacks pass through without a shuffle. As for ``possibly_in``, hand in
+    a batch that is already computed.
     """
-    both = stored.withColumn("_incoming", F.lit(False)).unionByName(
-        batch.select(*stored.columns, F.lit(True).alias("_incoming"))
-    )
+    contested, passing = stored.withColumn(INCOMING, F.lit(False)), None
+    if batch.count() <= SMALL_BATCH_ROWS:
+        contested, passing = (_sifted(contested, batch, keys, how) for how in ("left_semi", "left_anti"))
+    both = contested.unionByName(batch.select(*stored.columns, F.lit(True).alias(INCOMING)))
     same_key = Window.partitionBy(*keys)
     for column in set_once:
-        both = both.withColumn(column, F.first(column).over(same_key.orderBy("_incoming")))
-    newest_first = same_key.orderBy(*map(F.desc, [*version, "_incoming"]))
-    return both.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_rank", "_incoming")
+        both = both.withColumn(column, F.first(column).over(same_key.orderBy(INCOMING)))
+    newest_first = same_key.orderBy(*map(F.desc, [*version, INCOMING]))
+    winners = both.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_rank")
+    return winners if passing is None else winners.unionByName(passing)
+
+
+def _sifted(stored: DataFrame, small_batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    hashes = small_batch.select(F.xxhash64(*keys).alias("_hash"))
+    return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), how)

@@ -9,7 +9,9 @@ from skilltide.lake import DataFolder, Lake
 from skilltide.operators.filters import Filters, equal_to
 from skilltide.operators.unions import literal_rows
 from skilltide.plans.catalog import SILVER_JOBS
+from skilltide.plans.lookups import job_details, recently_seen_jobs
 from skilltide.plans.refresh import Scope, refresh, table_sizes
+from skilltide.plans.run_log import journal
 from skilltide.sources.database import Database
 from skilltide.warehouse.facts import FACTS
 from skilltide.warehouse.star import open_star
@@ -25,7 +27,8 @@ def full_refresh_run(
 ) -> DataFrame:
     """Run bronze, silver and gold for all six sources, and return the size of every table in the lake.
 
-    A failing source doesn't stop the others; how each job went is kept in the lake's run log.
+    Only files that the lake hasn't taken yet are landed. A failing source doesn't stop the others, but
+    ``RefreshIncomplete`` is raised once they have run. How each job went is kept in the lake's run log.
     """
     scope, lake = Scope(skip_layers, only_layer, skip_sources), Lake(spark, lake_dir)
     refresh(DataFolder(spark, data_dir), lake, scope)
@@ -34,10 +37,27 @@ def full_refresh_run(
 
 def lake_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every bronze, silver and gold table of an existing lake."""
-    lake = DataFolder(spark, data_dir).lake
-    if lake is None:
-        raise ValueError(f"{data_dir} is not a lake")
-    return table_sizes(lake)
+    return table_sizes(_lake(spark, data_dir))
+
+
+def lake_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every job of every refresh of an existing lake, including those that failed, run or were cut off."""
+    return journal(_lake(spark, data_dir))
+
+
+def job_detail_lookup(spark: SparkSession, data_dir: str, keys: DataFrame | str | None = None) -> DataFrame:
+    """The stored record of many job adverts at once, and for board adverts their warehouse details.
+
+    ``keys`` is a table of (``source_name``, ``job_key``), or one key written as ``board:URL`` or ``remote:ID``.
+    Without it, the adverts of the stored downloads and of the latest month are looked up.
+    """
+    data = DataFolder(spark, data_dir)
+    if isinstance(keys, str):
+        source, _, key = keys.partition(":")
+        if source not in ("board", "remote"):
+            raise ValueError(f"A key is written board:URL or remote:ID, not {keys!r}")
+        keys = literal_rows(spark, [{"source_name": source, "job_key": key}], "source_name string, job_key string")
+    return job_details(data, recently_seen_jobs(data) if keys is None else keys)
 
 
 def find_records(spark: SparkSession, data_dir: str, table: str, **values: object) -> DataFrame:
@@ -69,3 +89,10 @@ def silver_database_export(
         sent, stored = database.publish(job.rows(data), job.table.name, job.table.keys, mode)
         outcomes.append({"table_name": job.table.name, "write_mode": mode, "rows_sent": sent, "rows_stored": stored})
     return literal_rows(spark, outcomes, "table_name string, write_mode string, rows_sent long, rows_stored long")
+
+
+def _lake(spark: SparkSession, data_dir: str) -> Lake:
+    lake = DataFolder(spark, data_dir).lake
+    if lake is None:
+        raise ValueError(f"{data_dir} is not a lake")
+    return lake

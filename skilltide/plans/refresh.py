@@ -1,74 +1,96 @@
 """The refresh of a lake from an input folder: bronze, silver and gold for all sources.
 
-Every step is harmless to repeat, so a refresh that was stopped is simply started again.
+Bronze takes only the files that it hasn't seen, silver cleans only what bronze has gained since, and gold
+is rebuilt only if silver has changed. Every step is harmless to repeat, so a refresh that was stopped is
+simply started again.
 """
 
+import hashlib
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from skilltide.functions.lookups import looked_up
-from skilltide.lake import DataFolder, Lake, control_table, given_part
-from skilltide.operators.unions import row_counts
+from skilltide.lake import CLEANING_RULES, DataFolder, Lake, given_part
+from skilltide.operators.unions import row_counts, union_all
 from skilltide.plans.catalog import FLOWS, SOURCES, Flow
-from skilltide.plans.run_log import JobRun, RunLog
+from skilltide.plans.run_log import SUCCESS, Job, JobRun, RunLog
 from skilltide.session import map_concurrently, shared_folder
+from skilltide.sources.tables import Table
+from skilltide.warehouse import inputs
 from skilltide.warehouse.build import build_warehouse, stored_tables
+from skilltide.warehouse.facts import JOB_DETAILS, TECH_ACTIVITY
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
+WAREHOUSE_JOB = "gold/warehouse"
+
+
+class RefreshIncomplete(RuntimeError):
+    """Some jobs didn't succeed. All others have run to their end; ``runs`` says how each went."""
+
+    def __init__(self, runs: list[JobRun]) -> None:
+        failed = (f"{run.script_name} ({run.run_status})" for run in runs if run.run_status != SUCCESS)
+        super().__init__(f"The refresh is incomplete: {', '.join(failed)}. The lake's run log has the errors.")
+        self.runs = runs
 
 
 @dataclass(frozen=True)
 class Scope:
-    """Which layers and sources a refresh covers; by default, all of them."""
+    """Which layers, sources and jobs a refresh covers; by default, all of them."""
 
     skip_layers: Collection[str] = ()
     only_layer: str | None = None
     skip_sources: Collection[str] = ()
+    only_jobs: Collection[str] | None = None
 
     def __post_init__(self) -> None:
         if unknown := {*self.skip_layers, self.only_layer} - {*LAYERS, None}:
             raise ValueError(f"Unknown layers {sorted(unknown)}; choose from {LAYERS}")
         if unknown := set(self.skip_sources) - set(SOURCES):
             raise ValueError(f"Unknown sources {sorted(unknown)}; choose from {SOURCES}")
-        if not any(map(self.covers, LAYERS)):
+        if not any(map(self._has_layer, LAYERS)):
             raise ValueError("The switches leave no layer to run")
 
-    def covers(self, layer: str) -> bool:
-        """Whether the layer is to be run."""
+    def covers(self, job_name: str, after: str | None = None) -> bool:
+        """Whether the job ``layer/table`` is to be run. It is also chosen with the job that it runs ``after``."""
+        chosen = self.only_jobs is None or job_name in self.only_jobs or after in self.only_jobs
+        return chosen and self._has_layer(job_name.partition("/")[0])
+
+    def _has_layer(self, layer: str) -> bool:
         return layer not in self.skip_layers and self.only_layer in (None, layer)
 
 
-def refresh(data: DataFolder, lake: Lake, scope: Scope = Scope()) -> list[JobRun]:
-    """Run the jobs in scope and return how each went.
+def refresh(data: DataFolder, lake: Lake, scope: Scope = Scope(), run_log: RunLog | None = None) -> list[JobRun]:
+    """Run the jobs in scope and return how each went; raise ``RefreshIncomplete`` at the end if any failed.
 
     Sources run side by side, each layer reading what the one before stored. A source that fails keeps
     its earlier tables and doesn't hold up the others; the warehouse is built from what silver then has.
     """
     _check_settings(data, lake)
-    lake.table(control_table("cleaning_rules")).overwrite(data.read("cleaning_rules"))
-    stored, run_log = DataFolder(lake.spark, lake.path), RunLog(lake)
-
-    def run_flow(flow: Flow) -> None:
-        bronze, silver = f"bronze/{flow.bronze_table}", f"silver/{flow.silver.table.name}"
-        landed = True
-        if scope.covers("bronze"):
-            landed = run_log.attempt(bronze, data.path, lambda: _land(flow, data, lake))
-        if scope.covers("silver") and landed:
-            run_log.attempt(silver, bronze, lambda: _clean(flow, stored, lake))
-        elif scope.covers("silver"):
-            run_log.cancel(silver, bronze, f"{bronze} failed")
-
-    try:
-        map_concurrently(lake.spark, run_flow, [flow for flow in FLOWS if flow.source not in scope.skip_sources])
-        if scope.covers("gold"):
-            run_log.attempt("gold", "silver", lambda: (None, build_warehouse(stored, lake).rows_written))
-    finally:
-        run_log.save()
+    lake.table(CLEANING_RULES).overwrite(data.read("cleaning_rules"))
+    stored, run_log = DataFolder(lake.spark, lake.path), run_log or RunLog(lake)
+
+    def run_flow(flow: Flow) -> bool:
+        bronze, silver = _bronze_job(flow, data, lake), _silver_job(flow, stored)
+        if flow.source in scope.skip_sources:
+            return False
+        cleans = scope.covers(silver.name, after=bronze.name)
+        if scope.covers(bronze.name) and not run_log.attempt(bronze):
+            if cleans:
+                run_log.cancel(silver)
+            return False
+        return not cleans or run_log.attempt(silver)
+
+    went_through = map_concurrently(lake.spark, run_flow, FLOWS)
+    if scope.covers(WAREHOUSE_JOB):
+        left_out = {flow.silver.table.name for flow, done in zip(FLOWS, went_through) if not done}
+        run_log.attempt(_warehouse_job(lake, left_out))
+    if any(run.run_status != SUCCESS for run in run_log.runs):
+        raise RefreshIncomplete(run_log.runs)
     return run_log.runs
 
 
@@ -94,17 +116,64 @@ def _check_settings(data: DataFolder, lake: Lake) -> None:
     log.info("Refreshing %s from %s as of %s", lake.path, data.path, data.as_of)
 
 
-def _land(flow: Flow, data: DataFolder, lake: Lake) -> tuple[None, int]:
-    """Copy the given rows and land the downloads. An input folder may lack one of the two, but not both."""
-    written = []
-    if data.has_files(flow.bronze_table):
-        written.append(lake.table(given_part(flow.bronze_table)).overwrite(data.read(flow.bronze_table)))
-    if flow.ingest and data.has_files(flow.ingest.source):
-        written.append(flow.ingest.load(data, lake))
-    if not written:
-        raise FileNotFoundError(f"{data.path} holds no input for {flow.bronze_table}")
-    return None, sum(written)
+def _bronze_job(flow: Flow, data: DataFolder, lake: Lake) -> Job:
+    """Append the new given files and land the downloads. An input folder may lack one of the two, but not both."""
+    name = flow.bronze_table
+    has_rows, has_downloads = data.has_files(name), flow.ingest and data.has_files(flow.ingest.source)
+
+    def count_input() -> int:
+        given = data.read(name).count() if has_rows else 0
+        return given + (flow.ingest.downloads(data).count() if has_downloads else 0)
+
+    def append_new_files() -> int:
+        table = lake.table(given_part(name))
+        taken = table.batches_taken()
+        files = {file: path for file, path in data.files(name).items() if file not in taken}
+        return table.add(table.draft(data.read_files(name, files)), files) if files else table.add()
+
+    def run() -> int:
+        if not has_rows and not has_downloads:
+            raise FileNotFoundError(f"{data.path} holds no input for {name}")
+        return (append_new_files() if has_rows else 0) + (flow.ingest.catch_up(data, lake) if has_downloads else 0)
+
+    return Job(f"bronze/{name}", data.path, count_input, run, lambda: lake.read_bronze(name).count())
+
+
+def _silver_job(flow: Flow, stored: DataFolder) -> Job:
+    return Job(
+        f"silver/{flow.silver.table.name}",
+        f"bronze/{flow.bronze_table}",
+        lambda: stored.lake.read_bronze(flow.bronze_table).count(),
+        lambda: flow.silver.catch_up(stored),
+        lambda: stored.lake.read(flow.silver.table).count(),
+    )
+
+
+def _warehouse_job(lake: Lake, left_out: Collection[str]) -> Job:
+    """The silver tables of sources that were ``left_out`` may never have been loaded, but not all five."""
+    silver = [lake.table(job.table) for job, _ in inputs.SOURCES.values()]
+    activity, jobs = lake.table(TECH_ACTIVITY.table), lake.table(JOB_DETAILS.table)
+
+    def state() -> str:
+        writes = sorted(name for table in (*silver, activity, jobs) for name in table.writes())
+        return hashlib.sha256(" ".join(writes).encode()).hexdigest()
+
+    def run() -> int:
+        if state() in activity.batches_taken():
+            return 0
+        may_lack = left_out if any(map(Table.exists, silver)) else ()
+        build = build_warehouse(DataFolder(lake.spark, lake.path, may_lack=may_lack), lake)
+        activity.add(batches=[state()])
+        return build.rows_written
+
+    return Job(
+        WAREHOUSE_JOB,
+        "silver",
+        lambda: _total_rows(map(Table.read, silver)),
+        run,
+        lambda: _total_rows(stored_tables(lake).values()),
+    )
 
 
-def _clean(flow: Flow, stored: DataFolder, lake: Lake) -> tuple[int, int]:
-    return stored.read(flow.bronze_table).count(), flow.silver.load(stored, lake)
+def _total_rows(tables: Iterable[DataFrame]) -> int:
+    return union_all(table.select() for table in tables).count()

@@ -1,72 +1,118 @@
-"""The record of what each job of a refresh did."""
+"""The journal of a refresh: every job is stored when it starts, and again when it has ended."""
 
+import itertools
 import logging
+import threading
 import time
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
+from typing import NamedTuple
 
-from skilltide.lake import Lake, control_table
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skilltide.lake import RUN_EVENTS, Lake
 from skilltide.operators.unions import literal_rows
 
 log = logging.getLogger(__name__)
 
 SUCCESS, ERROR, RUNNING, CANCELLED = "SUCCESS", "ERROR", "RUNNING", "CANCELLED"
-RUN_LOGS = control_table("run_logs")
+
+
+class Job(NamedTuple):
+    """One step of a refresh, named ``layer/table``. ``run`` returns the rows that it added or replaced."""
+
+    name: str
+    reads: str
+    count_input: Callable[[], int]
+    run: Callable[[], int]
+    count_output: Callable[[], int]
 
 
 @dataclass
 class JobRun:
-    """One execution of a job, in the columns of ``run_logs``. It counts as cancelled until it has ended."""
+    """One execution of a job, in the columns of the lake's run log."""
 
+    log_id: int
+    attempt_no: int
     script_name: str
     input_source: str
     output_destination: str
     start_datetime: datetime
-    run_status: str = CANCELLED
+    run_status: str = RUNNING
     end_datetime: datetime | None = None
     execution_time_seconds: float | None = None
-    input_lines: int | None = None
+    input_lines: int = 0
     output_lines: int | None = None
+    written_lines: int | None = None
     error_message: str | None = None
 
 
 class RunLog:
-    """Runs jobs, each named after the part of the lake that it writes, and stores how they went."""
+    """Runs the jobs of one attempt, from any number of threads, and keeps the lake's run log up to date."""
 
     def __init__(self, lake: Lake) -> None:
-        self._lake = lake
+        self._lake, self._table = lake, lake.table(RUN_EVENTS)
+        self._attempt_no = (self._table.read().agg(F.max("attempt_no")).first()[0] or 0) + 1
+        self._ids, self._one_writer = itertools.count(time.time_ns() // 1_000), threading.Lock()
         self.runs: list[JobRun] = []
 
-    def attempt(self, name: str, reads: str, job: Callable[[], tuple[int | None, int]]) -> bool:
-        """Run a job that returns its rows read and written. A failure is logged and not raised."""
-        run = self._begin(name, reads)
+    def attempt(self, job: Job) -> bool:
+        """Run a job and say whether it succeeded. A failure is logged and not raised.
+
+        The job is stored as running before it writes anything, and stays so if the process is killed.
+        """
+        run = self._begin(job)
         try:
-            run.input_lines, run.output_lines = job()
-            run.run_status = SUCCESS
+            run.input_lines = job.count_input()
+            self._store(run)
+            run.written_lines = job.run()
+            run.output_lines, run.run_status = job.count_output(), SUCCESS
         except Exception as error:
-            log.exception("%s failed", name)
+            log.exception("%s failed", job.name)
             run.run_status, run.error_message = ERROR, f"{type(error).__name__}: {error}"
         run.end_datetime = datetime.now(timezone.utc)
         run.execution_time_seconds = (run.end_datetime - run.start_datetime).total_seconds()
-        log.info("%s: %s, %s rows in %.1f s", name, run.run_status, run.output_lines, run.execution_time_seconds)
+        self._store(run)
+        log.info("%s: %s, %s rows in %.1f s", job.name, run.run_status, run.written_lines, run.execution_time_seconds)
         return run.run_status == SUCCESS
 
-    def cancel(self, name: str, reads: str, reason: str) -> None:
-        """Note a job that wasn't started."""
-        self._begin(name, reads).error_message = reason
-        log.warning("%s: %s, %s", name, CANCELLED, reason)
-
-    def save(self) -> None:
-        """Append the notes to the lake's ``run_logs``."""
-        first_id = time.time_ns() // 1_000
-        rows = [
-            {"log_id": log_id, "created_at": run.start_datetime, **asdict(run)}
-            for log_id, run in enumerate(self.runs, start=first_id)
-        ]
-        self._lake.table(RUN_LOGS).append(literal_rows(self._lake.spark, rows, RUN_LOGS.schema))
-
-    def _begin(self, name: str, reads: str) -> JobRun:
-        run = JobRun(name, reads, f"{self._lake.path}/{name}", datetime.now(timezone.utc))
+    def cancel(self, job: Job) -> None:
+        """Note a job that isn't started because the one that it reads from has failed."""
+        run = self._begin(job)
+        run.run_status = CANCELLED
+        self._store(run)
+        log.warning("%s: %s, since %s failed", job.name, CANCELLED, job.reads)
+
+    def _begin(self, job: Job) -> JobRun:
+        destination = f"{self._lake.path}/{job.name.partition('/')[0]}"
+        run = JobRun(next(self._ids), self._attempt_no, job.name, job.reads, destination, datetime.now(timezone.utc))
         self.runs.append(run)
         return run
+
+    def _store(self, run: JobRun) -> None:
+        row = {"created_at": run.start_datetime, **asdict(run)}
+        draft = self._table.draft(literal_rows(self._lake.spark, [row], RUN_EVENTS.schema))
+        with self._one_writer:
+            self._table.add(draft)
+
+
+def journal(lake: Lake) -> DataFrame:
+    """One row per attempt and job: how far it came, and how many rows it read and left."""
+    return lake.read_run_log().selectExpr(
+        "attempt_no",
+        "substring_index(script_name, '/', 1) AS layer",
+        "substring_index(script_name, '/', -1) AS job_name",
+        "run_status",
+        "input_lines",
+        "output_lines",
+        "end_datetime IS NOT NULL AS has_ended",
+        "error_message IS NOT NULL AS has_error",
+    )
+
+
+def unfinished_jobs(lake: Lake) -> set[str]:
+    """The names of those of the fifteen jobs whose last run failed, was cancelled or was cut off."""
+    last = lake.read_run_log().groupBy("script_name").agg(F.max_by("run_status", "attempt_no").alias("run_status"))
+    return {name for name, status in last.collect() if status != SUCCESS}

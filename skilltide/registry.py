@@ -1,4 +1,4 @@
-"""All entry points by name: the public functions of each package's ``queries`` module."""
+"""All entry points by name: the public functions of each package's ``queries`` module, and the saved views."""
 
 import importlib
 import inspect
@@ -11,7 +11,8 @@ PACKAGES = ("plans", "trends", "salaries", "repos", "survey", "board", "remote",
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
     """Functions that take a session, a data folder and further options, and return a DataFrame."""
-    modules = [importlib.import_module(f"skilltide.{package}.queries") for package in PACKAGES]
+    names = [*(f"{package}.queries" for package in PACKAGES), "views"]
+    modules = [importlib.import_module(f"skilltide.{name}") for name in names]
     return {
         name: function
         for module in modules

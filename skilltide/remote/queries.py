@@ -8,8 +8,6 @@ from skilltide.remote.bronze import FEED_INGEST
 from skilltide.remote.employers import identity_clusters
 from skilltide.remote.silver import REMOTE_SILVER
 
-RECENT_ENGINEERING_JOBS = {"title": "engineer", "job_type": "Full-time", "processed_from": "2024-01-01"}
-
 
 def remote_jobs_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Flatten the feed's stored replies into bronze rows, which replace the earlier ones if there are any."""
@@ -67,8 +65,8 @@ def remote_time_series(spark: SparkSession, data_dir: str, period: str = "day",
 
 
 def remote_filtered_list(spark: SparkSession, data_dir: str, **filters: object) -> DataFrame:
-    """The matching jobs, latest first; without filters, those of ``RECENT_ENGINEERING_JOBS``."""
-    return reports.listing(_jobs(spark, data_dir, **(filters or RECENT_ENGINEERING_JOBS)))
+    """The matching jobs, latest first."""
+    return reports.listing(_jobs(spark, data_dir, **filters))
 
 
 def _jobs(spark: SparkSession, data_dir: str, **filters: object) -> DataFrame:

@@ -86,5 +86,5 @@ REMOTE_SILVER = SilverJob(
     clean=lambda postings, data: clean_jobs(postings, data.rules, settle_ties=data.lake is not None),
     store=Table.upsert,
     report=load_report,
-    backup=replace(_TABLE, layer="backup", partitioning=UNPARTITIONED),
+    backup=replace(_TABLE, layer="backup", partitioning=UNPARTITIONED, plain=True),
 )

@@ -13,12 +13,12 @@ from skilltide.repos.silver import REPOS_BY_LOAD, REPOS_SILVER, clean_snapshots,
 
 log = logging.getLogger(__name__)
 
-ESTABLISHED_REPOS = {"min_stars": 1, "max_stars": 100_000, "created_from": "2009-01-01", "min_quality": 75}
 
-
-def repo_search_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Land the leading 500 search hits per run and technology, scored, next to those of earlier runs."""
-    landed = bronze.SEARCH_INGEST.run(spark, data_dir, lake_dir)
+def repo_search_ingest(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, per_technology: int = bronze.REPOS_PER_TECHNOLOGY
+) -> DataFrame:
+    """Land the leading search hits of each run and technology, scored, next to those of earlier runs."""
+    landed = bronze.search_ingest(per_technology).run(spark, data_dir, lake_dir)
     return landed.drop("created_year", "created_month", "created_day")
 
 
@@ -93,21 +93,23 @@ def repos_most_popular(
     return reports.most_popular(_repos(spark, data_dir, **filters), sort_by, limit)
 
 
-def repos_list_page(spark: SparkSession, data_dir: str, page: int = 2, **filters: object) -> DataFrame:
-    """One page of the matching repositories, most popular first.
+def repos_list_page(spark: SparkSession, data_dir: str, page: int = 1, **filters: object) -> DataFrame:
+    """One page of the matching repositories, most popular first."""
+    return reports.list_page(_repos(spark, data_dir, **filters), page)
 
-    By default it shows the runners-up: the second hundred of ``ESTABLISHED_REPOS``.
-    """
-    return reports.list_page(_repos(spark, data_dir, **(filters or ESTABLISHED_REPOS)), page)
 
+def repos_bulk_lookup(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """What silver already knows about each repository that the stored searches found.
 
-def repos_bulk_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What silver already knows about each repository that the stored searches found."""
-    data = DataFolder(spark, data_dir)
-    return reports.bulk_lookup(REPOS_SILVER.rows(data), _found(data))
+    With ``lake_dir``, the searches of the data folder are looked up in that lake's silver.
+    """
+    silver = REPOS_SILVER.rows(DataFolder(spark, lake_dir or data_dir))
+    return reports.bulk_lookup(silver, _found(DataFolder(spark, data_dir)))
 
 
 def _found(data: DataFolder) -> DataFrame:
+    if data.lake:
+        return data.lake.read_loaded(bronze.LANDED_REPOS)
     return bronze.found_repos(bronze.search_replies(data.read("api_responses")))
 
 

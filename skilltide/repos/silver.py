@@ -63,6 +63,7 @@ REPOS_SILVER = SilverJob(
         collected_at timestamp, days_since_creation int, popularity_score double, activity_score double,
         activity_level string, processed_at timestamp, data_quality_score int""",
         keys=("repo_id",),
+        version=("collected_at",),
         partitioning=by_id_range("repo_id"),
     ),
     clean=lambda snapshots, data: clean_snapshots(snapshots, data.as_of),

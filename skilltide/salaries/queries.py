@@ -4,16 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skilltide.lake import DataFolder
 from skilltide.salaries import bronze, reports
+from skilltide.salaries.quartiles import bucket_quartiles
 from skilltide.salaries.silver import SALARY_DISPERSION, SALARY_SILVER, combine
 
-MID_RANGE_SALARIES = {
-    "title": "-jobs",
-    "date_from": "2023-01-01",
-    "date_to": "2024-06-01",
-    "min_salary": 35_000,
-    "max_salary": 90_000,
-}
-
 
 def salary_response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored salary reply with its verdict, to see why the rejected ones failed."""
@@ -72,8 +65,13 @@ def salary_time_series(spark: SparkSession, data_dir: str, period: str = "month"
 
 
 def salary_filtered_list(spark: SparkSession, data_dir: str, **filters: object) -> DataFrame:
-    """The matching monthly figures, newest first; without filters, those of ``MID_RANGE_SALARIES``."""
-    return reports.listing(_salaries(spark, data_dir, **(filters or MID_RANGE_SALARIES)))
+    """The matching monthly figures, newest first."""
+    return reports.listing(_salaries(spark, data_dir, **filters))
+
+
+def salary_bucket_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current spread of advertised pay per job category and country, from the newest histograms."""
+    return bucket_quartiles(SALARY_DISPERSION.rows(DataFolder(spark, data_dir)))
 
 
 def _salaries(spark: SparkSession, data_dir: str, **filters: object) -> DataFrame:

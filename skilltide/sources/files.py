@@ -1,5 +1,6 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can read."""
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,28 @@ class Folder:
         matches = self._matches(pattern)
         return matches[-1].getPath().getName() if len(matches) else None
 
+    def data_files(self, name: str) -> dict[str, str]:
+        """The path of every file that Spark would read below ``name``, by a digest of its path, size and time."""
+        found, unopened = {}, [self._locate(name)]
+        while unopened:
+            for status in self._files.listStatus(unopened.pop()):
+                path = status.getPath()
+                text = path.toString()
+                if text.rpartition("/")[2].startswith(("_", ".")):
+                    continue
+                if status.isDirectory():
+                    unopened.append(path)
+                else:
+                    identity = f"{text} {status.getLen()} {status.getModificationTime()}"
+                    found[hashlib.sha256(identity.encode()).hexdigest()[:24]] = text
+        return found
+
+    def set_aside(self, name: str, sub_folder: str) -> None:
+        """Keep a file or folder, whole, one level further down."""
+        self._files.mkdirs(self._locate(sub_folder))
+        if not self._files.rename(self._locate(name), self._locate(f"{sub_folder}/{name}")):
+            raise OSError(f"{self.path}/{name} couldn't be moved into {sub_folder}")
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._locate(name))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 IDS_PER_RANGE = 2**20
 ID_RANGE_FOLDERS = 256
+RUNS_PER_FOLDER = 32
+HASH_FOLDERS = 16
 
 
 def rebalanced(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -63,3 +65,13 @@ def months_between(first: str | date | None, last: str | date | None) -> Column:
 def by_id_range(id_column: str) -> Partitioning:
     """Neighbouring ids together, as a batch tends to bring them, in a bounded number of folders."""
     return Partitioning({"id_range": f"pmod(xxhash64(bigint({id_column}) div {IDS_PER_RANGE}), {ID_RANGE_FOLDERS})"})
+
+
+def by_run(run_column: str) -> Partitioning:
+    """By a rising run or crawl number, so that a new run is checked against the last few only."""
+    return Partitioning({"run_range": f"{run_column} div {RUNS_PER_FOLDER}"})
+
+
+def by_hash(key_column: str) -> Partitioning:
+    """For keys without an order: a lookup or a small batch reads only the folders of its own keys."""
+    return Partitioning({"key_hash": f"pmod(xxhash64({key_column}), {HASH_FOLDERS})"})

@@ -7,13 +7,13 @@ it among the table's current folders::
     silver/repos_silver/write=w3f…/id_range=17/part-….snappy.parquet
     silver/repos_silver/_versions/0000000002.json
 
-Readers see the old table or the new one, never a mixture. Superseded folders are left in place for
-readers that are still running; ``unused_folders`` names them. A table has one writer at a time.
+Readers see the old table or the new one, never a mixture. Superseded folders are never deleted, and
+``unused_folders`` names them. A table has one writer at a time.
 """
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,14 +21,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skilltide.operators.merge import unknown_rows, upserted
+from skilltide.operators.merge import INCOMING, unknown_rows, upserted
 from skilltide.session import checkpoint
 from skilltide.sources.files import Folder, NewFolder
 from skilltide.sources.partitioning import UNPARTITIONED, Partitioning
-from skilltide.sources.readers import empty_table
+from skilltide.sources.readers import SKIP_UNREADABLE, empty_table
 
 log = logging.getLogger(__name__)
 
+# Parquet readers pass over names that start with an underscore.
+SUPERSEDED = "_superseded"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -37,6 +40,9 @@ class TableSpec:
     ``keys``, ``version`` and ``set_once`` steer merges as described in ``operators.merge``. A merge
     looks only at the partitions of its batch, so the first partition column must follow from the keys,
     unless ``keys_move`` says that it has to look at all of them.
+
+    A ``plain`` table's folder can also be read by any Parquet reader: after each change, the writes that
+    no longer count are kept in ``_superseded``. Other tables leave them in place for running readers.
     """
 
     layer: str
@@ -47,17 +53,18 @@ class TableSpec:
     set_once: tuple[str, ...] = ()
     partitioning: Partitioning = UNPARTITIONED
     keys_move: bool = False
+    plain: bool = False
 
 
 class Draft(NamedTuple):
-    """Rows that are written but not yet part of their table; no rows have no folder."""
+    """A write that isn't part of its table yet, and how many of its rows are new; without any it has no folder."""
 
     folders: list[str]
     row_count: int
 
 
 class Version(NamedTuple):
-    """The folders that make up a table, and the named batches that it has ever taken."""
+    """The folders that make up a table, and the named batches that it took with this change."""
 
     number: int
     folders: list[str]
@@ -65,7 +72,7 @@ class Version(NamedTuple):
 
 
 class Table:
-    """A stored table. The writing methods return the number of rows that they wrote."""
+    """A stored table. The writing methods return the number of rows that they added or replaced."""
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
         self.spark = spark
@@ -78,13 +85,25 @@ class Table:
         """Whether anything, if only an empty result, has been published."""
         return self._current().number > 0
 
-    def read(self, partitions: Column | None = None) -> DataFrame:
+    def read(self, partitions: Column | None = None, skip_unreadable: bool = False) -> DataFrame:
         """The current rows; none if the table doesn't exist. A condition on partition columns prunes folders."""
-        return self._read(self._current().folders, partitions)
+        return self._read(self._current().folders, partitions, skip_unreadable)
+
+    def writes(self) -> set[str]:
+        """The names, unique across tables, of the writes that hold the current rows."""
+        return {folder.partition("/")[0] for folder in self._current().folders}
+
+    def read_writes(self, writes: Collection[str]) -> DataFrame:
+        """The current rows that lie in any of these writes."""
+        return self._read([folder for folder in self._current().folders if folder.partition("/")[0] in writes])
+
+    def batches_taken(self) -> set[str]:
+        """The names of all batches that the table has ever taken."""
+        return {batch for name in self._folder.names("_versions/*.json") for batch in self._version(name).batches}
 
     def read_last_partition(self) -> DataFrame:
         """The rows with the greatest value of the first partition column, found without reading data."""
-        partitions = self._partition_values(self._current())
+        partitions = self._partition_values(self._current().folders)
         last = max(partitions.values(), default=None)
         return self._read([folder for folder, value in partitions.items() if value == last])
 
@@ -99,9 +118,10 @@ class Table:
     def draft(self, rows: DataFrame) -> Draft:
         """Write the table's own columns of ``rows`` without making them visible."""
         partitions = list(self.spec.partitioning.columns)
-        rows = self.spec.partitioning.arrange(self._conformed(rows), partitions)
+        is_new = INCOMING if INCOMING in rows.columns else f"true AS {INCOMING}"
+        rows = self.spec.partitioning.arrange(self._conformed(rows, is_new), partitions)
         target, written = NewFolder(self.spark, self.path, "write=w"), Observation()
-        rows.observe(written, F.expr("count(*) AS row_count")).write.parquet(
+        rows.observe(written, F.expr(f"count_if({INCOMING}) AS row_count")).drop(INCOMING).write.parquet(
             target.path, partitionBy=partitions, compression="snappy"
         )
         if row_count := written.get["row_count"]:
@@ -111,8 +131,14 @@ class Table:
 
     def publish(self, draft: Draft) -> int:
         """Make a draft the whole content of the table."""
+        self._commit(self._current(), draft.folders)
+        return draft.row_count
+
+    def add(self, draft: Draft = Draft([], 0), batches: Collection[str] = ()) -> int:
+        """Add a draft to the content and note ``batches`` as taken, in one step. The table exists afterwards."""
         current = self._current()
-        self._commit(Version(current.number + 1, draft.folders, current.batches))
+        if draft.folders or batches or not current.number:
+            self._commit(current, current.folders + draft.folders, batches)
         return draft.row_count
 
     def overwrite(self, rows: DataFrame) -> int:
@@ -126,13 +152,19 @@ class Table:
 
     def append(self, rows: DataFrame, batch_id: str | None = None) -> int:
         """Add all rows, unless the table has already taken a batch with this id."""
-        current = self._current()
-        if batch_id is None:
-            return self._extend(current, rows)
-        if batch_id in current.batches:
+        if batch_id is not None and batch_id in self.batches_taken():
             log.warning("%s has already taken the batch %r; it is skipped", self.path, batch_id)
             return 0
-        return self._extend(current._replace(batches=[*current.batches, batch_id]), rows)
+        draft = self.draft(rows)
+        return self.add(draft, [] if batch_id is None else [batch_id]) if draft.row_count else 0
+
+    def replace_partitions(self, rows: DataFrame) -> int:
+        """Replace the first-level partitions that the rows fall in, and keep all others."""
+        current, draft = self._current(), self.draft(rows)
+        replaced = set(self._partition_values(draft.folders).values())
+        kept = [folder for folder, value in self._partition_values(current.folders).items() if value not in replaced]
+        self._commit(current, kept + draft.folders)
+        return draft.row_count
 
     def insert_new(self, rows: DataFrame) -> int:
         """Add the rows whose key isn't stored yet. No stored file is rewritten."""
@@ -152,14 +184,17 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The paths of superseded and unfinished writes, for a retention job to remove."""
-        used = {folder.partition("/")[0] for folder in self._current().folders}
-        return [f"{self.path}/{name}" for name in self._folder.names("write=*") if name not in used]
+        set_aside = [f"{SUPERSEDED}/{name}" for name in self._folder.names(f"{SUPERSEDED}/*")]
+        return [f"{self.path}/{name}" for name in self._unused_writes() + set_aside]
+
+    def _unused_writes(self) -> list[str]:
+        return sorted(set(self._folder.names("write=*")) - self.writes())
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
+    def _conformed(self, rows: DataFrame, *further: str) -> DataFrame:
         """The table's own columns in its types, and the partition columns."""
         typed = {column.name: f"CAST({column.name} AS {column.dataType.simpleString()})" for column in self._schema}
         columns = {**typed, **self.spec.partitioning.columns}
-        return rows.selectExpr(*[f"{sql} AS {name}" for name, sql in columns.items()])
+        return rows.selectExpr(*[f"{sql} AS {name}" for name, sql in columns.items()], *further)
 
     def _prepare_merge(self, current: Version, batch: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
         """The batch (computed once), the stored folders that can hold its keys, and the other stored folders."""
@@ -175,39 +210,47 @@ class Table:
         first_level = next(iter(self.spec.partitioning.columns.values()))
         batch_partitions = batch.select(*self.spec.keys).selectExpr(f"bigint({first_level})").distinct()
         values = {value for (value,) in batch_partitions.collect()}
-        stored = self._partition_values(version)
+        stored = self._partition_values(version.folders)
         touched = [folder for folder, value in stored.items() if value in values]
         return touched, [folder for folder, value in stored.items() if value not in values]
 
-    def _partition_values(self, version: Version) -> dict[str, int]:
-        """The version's folders at the first partition level, each with its partition value."""
-        folders = []
-        for folder in version.folders:
+    def _partition_values(self, folders: Sequence[str]) -> dict[str, int]:
+        """These folders at the first partition level, each with its partition value."""
+        partitions = []
+        for folder in folders:
             if "/" in folder:
-                folders.append(folder)
+                partitions.append(folder)
             else:
-                folders += [f"{folder}/{name}" for name in self._folder.names(f"{folder}/*=*")]
-        return {folder: int(folder.rpartition("=")[2]) for folder in folders}
+                partitions += [f"{folder}/{name}" for name in self._folder.names(f"{folder}/*=*")]
+        return {folder: int(folder.rpartition("=")[2]) for folder in partitions}
 
     def _extend(self, base: Version, rows: DataFrame) -> int:
-        """Commit the base with the rows added; without rows, commit nothing."""
+        """Commit the base with the rows added; without new rows, commit nothing."""
         draft = self.draft(rows)
         if draft.row_count:
-            self._commit(Version(base.number + 1, base.folders + draft.folders, base.batches))
+            self._commit(base, base.folders + draft.folders)
         return draft.row_count
 
-    def _read(self, folders: Sequence[str], partitions: Column | None = None) -> DataFrame:
+    def _read(
+        self, folders: Sequence[str], partitions: Column | None = None, skip_unreadable: bool = False
+    ) -> DataFrame:
         if not folders:
             return empty_table(self.spark, self.spec.schema)
-        reader = self.spark.read.schema(self.spec.schema).option("basePath", self.path)
+        options = {"basePath": self.path, **(SKIP_UNREADABLE if skip_unreadable else {})}
+        reader = self.spark.read.schema(self.spec.schema).options(**options)
         rows = reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
         return (rows if partitions is None else rows.where(partitions)).selectExpr(*self._schema.names)
 
     def _current(self) -> Version:
         name = self._folder.last_name("_versions/*.json")
-        if name is None:
-            return Version(0, [], [])
+        return Version(0, [], []) if name is None else self._version(name)
+
+    def _version(self, name: str) -> Version:
         return Version(**json.loads(self._folder.read_text(f"_versions/{name}")))
 
-    def _commit(self, version: Version) -> None:
+    def _commit(self, base: Version, folders: list[str], batches: Collection[str] = ()) -> None:
+        version = Version(base.number + 1, folders, sorted(batches))
         self._folder.create_text(f"_versions/{version.number:010}.json", json.dumps(version._asdict()))
+        if self.spec.plain:
+            for name in self._unused_writes():
+                self._folder.set_aside(name, SUPERSEDED)

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from skilltide.board.silver import with_country
 from skilltide.functions.dates import utc_date
 from skilltide.lake import DataFolder, Lake
+from skilltide.operators.joins import broadcast_if_small
 from skilltide.operators.ranking import first_per_group
 from skilltide.remote.bronze import feed_items
 from skilltide.remote.silver import standardised
+from skilltide.session import checkpoint
 from skilltide.sources.partitioning import by_id_range, by_month
 from skilltide.sources.tables import TableSpec
 from skilltide.streaming.runner import StreamJob
@@ -62,17 +64,18 @@ def _upsert_remote_jobs(responses: DataFrame, data: DataFolder, lake: Lake) -> N
 
 
 def _count_adverts(postings: DataFrame, data: DataFolder, lake: Lake) -> None:
-    """Note which adverts were seen when and where, then count the batch's months afresh.
+    """Note which adverts were seen when and where, then count the batch's days afresh.
 
     Counting afresh rather than adding to the counts is what makes a replay harmless, also one that
     follows a stop between the two writes.
     """
     dated = postings.where("url IS NOT NULL").withColumn("scrape_date", utc_date("scraped_at"))
-    seen = with_country(dated, data.rules).select(*ADVERT_SIGHTINGS.keys).distinct()
+    seen = checkpoint(with_country(dated, data.rules).select(*ADVERT_SIGHTINGS.keys).distinct())
     sightings = lake.table(ADVERT_SIGHTINGS)
     sightings.insert_new(seen)
-    counts = sightings.read_partitions_of(seen).groupBy(*DAILY_ADVERTS.keys).agg(F.count("*").alias("job_count"))
-    lake.table(DAILY_ADVERTS).upsert(counts)
+    days = broadcast_if_small(seen.select("scrape_date").distinct())
+    touched = sightings.read_partitions_of(seen).join(days, "scrape_date", "left_semi")
+    lake.table(DAILY_ADVERTS).upsert(touched.groupBy(*DAILY_ADVERTS.keys).agg(F.count("*").alias("job_count")))
 
 
 TRENDS_STREAM = StreamJob("trend_points", CURRENT_POINTS, _upsert_points)

@@ -1,21 +1,15 @@
 """Entry points for developers' answers. ``filters`` are those of ``reports.FILTERS``."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from skilltide.lake import DataFolder, Lake, log_report
+from skilltide.lake import DataFolder, Lake
 from skilltide.session import checkpoint
 from skilltide.survey import bronze, reports, salary_model
 from skilltide.survey.silver import SURVEY_SILVER
 
-WEB_DEVELOPERS_WITH_SQL = {
-    "year_from": 2022,
-    "year_to": 2024,
-    "role": "end",
-    "technology": "sql",
-    "min_salary": 30_000,
-    "max_salary": 200_000,
-    "min_quality": 80,
-}
+log = logging.getLogger(__name__)
 
 
 def survey_csv_ingest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -27,8 +21,9 @@ def survey_file_ingest(
     spark: SparkSession, data_dir: str, csv_path: str, survey_year: int, lake_dir: str | None = None
 ) -> DataFrame:
     """Like ``survey_csv_ingest`` for a CSV file as it was downloaded; ``data_dir`` supplies the rules."""
-    data, table = DataFolder(spark, data_dir), Lake(spark, lake_dir).table(bronze.CSV_INGEST.table)
-    bronze.land_records(bronze.file_records(spark, csv_path, survey_year, data.as_of), data.rules, table)
+    data, lake = DataFolder(spark, data_dir), Lake(spark, lake_dir)
+    table = lake.table(bronze.CSV_INGEST.table)
+    bronze.land_records(bronze.file_records(spark, csv_path, survey_year, data.as_of), data.rules, lake, table)
     return table.read()
 
 
@@ -69,8 +64,8 @@ def survey_by_country(spark: SparkSession, data_dir: str, limit: int = 20, **fil
 
 
 def survey_filtered_list(spark: SparkSession, data_dir: str, **filters: object) -> DataFrame:
-    """The matching responses, latest first; without filters, those of ``WEB_DEVELOPERS_WITH_SQL``."""
-    return reports.listing(_responses(spark, data_dir, **(filters or WEB_DEVELOPERS_WITH_SQL)))
+    """The matching responses, latest first."""
+    return reports.listing(_responses(spark, data_dir, **filters))
 
 
 def survey_language_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,14 +85,17 @@ def survey_salary_quantiles_approx(spark: SparkSession, data_dir: str, **filters
     return reports.salary_quantiles(_responses(spark, data_dir, **filters))
 
 
-def survey_salary_model(spark: SparkSession, data_dir: str, held_out_from: int = 2024) -> DataFrame:
+def survey_salary_model(
+    spark: SparkSession, data_dir: str, held_out_from: int = 2024, max_sweeps: int = salary_model.MAX_SWEEPS
+) -> DataFrame:
     """The expected salary of every profile, as a better stand-in for a missing one than the overall mean.
 
-    The years from ``held_out_from`` on are kept out of training, and the error on them is logged.
+    The years from ``held_out_from`` on are kept out of training, and the error on them is logged. A fit
+    that hasn't settled after ``max_sweeps`` ends with a warning.
     """
     responses = checkpoint(_responses(spark, data_dir).select(*salary_model.INPUT_COLUMNS))
-    predictions = salary_model.predict_by_profile(responses, held_out_from)
-    log_report("Salary model", salary_model.held_out_errors(responses, predictions, held_out_from))
+    predictions = salary_model.predict_by_profile(responses, held_out_from, max_sweeps)
+    log.info("Salary model: %s", salary_model.held_out_errors(responses, predictions, held_out_from).first().asDict())
     return predictions
 
 

@@ -14,29 +14,23 @@ from skilltide.trends.silver import TRENDS_SILVER
 
 log = logging.getLogger(__name__)
 
-GERMAN_INTEREST = {
-    "country": "DE",
-    "date_from": "2022-04-01",
-    "date_to": "2024-09-30",
-    "min_frequency": 0,
-    "max_frequency": 100,
-}
-
 
 def trends_bronze_append(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, cuts: Sequence[str] = ("2024-07-01",)
 ) -> DataFrame:
     """Land fetched points run by run in a folder partitioned by day, and return what it then holds.
 
-    ``cuts`` are the collection times at which a new run begins. A run is known by its data folder and
-    number, so a restart doesn't land it twice; deliver new fetches in a new folder.
+    ``cuts`` are the collection times at which a new run begins. The folder remembers which files it has
+    taken, and of a file that it was stopped in, which runs. So a new file is landed once, wherever it appears.
     """
-    data = DataFolder(spark, data_dir)
-    points = bronze.placeable_points(data.read("trend_points"))
-    table = Lake(spark, lake_dir).table(bronze.LANDED_POINTS)
+    data, table = DataFolder(spark, data_dir), Lake(spark, lake_dir).table(bronze.LANDED_POINTS)
+    taken = table.batches_taken()
+    new_files = {file: path for file, path in data.files("trend_points").items() if file not in taken}
     for run_no, in_run in enumerate(time_spans(F.col("collected_at"), cuts), start=1):
-        landed = table.append(points.where(in_run), batch_id=f"{data.path} run {run_no}")
-        log.info("Run %d landed %d trend points", run_no, landed)
+        if files := {part: path for file, path in new_files.items() if (part := f"{file} run {run_no}") not in taken}:
+            points = bronze.placeable_points(data.read_files("trend_points", files)).where(in_run)
+            log.info("Run %d landed %d trend points", run_no, table.add(table.draft(points), files))
+    table.add(batches=new_files)
     return table.read()
 
 
@@ -67,7 +61,7 @@ def trends_by_country(spark: SparkSession, data_dir: str, limit: int = 10, **fil
     return reports.by_country(_points(spark, data_dir, **filters), limit)
 
 
-def trends_time_series(spark: SparkSession, data_dir: str, keyword: str = "Python", **filters: object) -> DataFrame:
+def trends_time_series(spark: SparkSession, data_dir: str, keyword: str, **filters: object) -> DataFrame:
     """The course of one keyword: daily per country, and monthly over all countries."""
     return reports.time_series(_points(spark, data_dir, **filters), keyword)
 
@@ -80,8 +74,8 @@ def trends_technology_growth(
 
 
 def trends_filtered_list(spark: SparkSession, data_dir: str, **filters: object) -> DataFrame:
-    """The matching points, newest first; without filters, those of ``GERMAN_INTEREST``."""
-    return reports.listing(_points(spark, data_dir, **(filters or GERMAN_INTEREST)))
+    """The matching points, newest first."""
+    return reports.listing(_points(spark, data_dir, **filters))
 
 
 def _points(spark: SparkSession, data_dir: str, **filters: object) -> DataFrame:

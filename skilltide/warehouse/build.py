@@ -5,12 +5,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from skilltide.lake import DataFolder, Lake, log_report
+from skilltide.lake import DataFolder, Lake
 from skilltide.session import checkpoint, map_concurrently
 from skilltide.sources.tables import Draft
 from skilltide.warehouse.audit import key_audit
 from skilltide.warehouse.dimensions import DIMENSIONS, Dimension
-from skilltide.warehouse.facts import FACTS, Fact
+from skilltide.warehouse.facts import FACTS, JOB_DETAILS, JOB_TECHNOLOGIES, TECH_ACTIVITY, Fact, primary_technologies
 from skilltide.warehouse.inputs import SOURCES, SilverInputs
 from skilltide.warehouse.reports import headline_report
 from skilltide.warehouse.star import StoredStar
@@ -34,14 +34,17 @@ def build_warehouse(data: DataFolder, lake: Lake) -> Build:
 
     Dimensions only ever grow, so the facts of the last build stay valid meanwhile. The new facts are
     written as drafts and published only when all three are complete and their keys have been checked.
+    If a lake lacks one of its silver tables, nothing is written.
     """
     silver, star = SilverInputs(data, reused=SOURCES), StoredStar(lake)
+    jobs = checkpoint(JOB_DETAILS.rows(silver))
+    rows = {TECH_ACTIVITY: TECH_ACTIVITY.rows(silver), JOB_DETAILS: jobs, JOB_TECHNOLOGIES: primary_technologies(jobs)}
 
     def extend(dimension: Dimension) -> int:
         return dimension.extend(lake.table(dimension.table), dimension.members(silver))
 
     def draft(fact: Fact) -> Draft:
-        return lake.table(fact.table).draft(star.with_ids(fact.rows(silver), fact.dimensions))
+        return lake.table(fact.table).draft(star.with_ids(rows[fact], fact.dimensions))
 
     written = dict(zip(DIMENSIONS, map_concurrently(lake.spark, extend, DIMENSIONS)))
     drafts = dict(zip(FACTS, map_concurrently(lake.spark, draft, FACTS)))
@@ -51,7 +54,7 @@ def build_warehouse(data: DataFolder, lake: Lake) -> Build:
     )
     written |= {fact: lake.table(fact.table).publish(draft) for fact, draft in drafts.items()}
     log.info("Warehouse rows written: %s", {part.table.name: rows for part, rows in written.items()})
-    log_report("Warehouse headline", headline_report(star))
+    lake.store_report("warehouse_headline", headline_report(star))
     return Build(sum(written.values()), audit)
 
 

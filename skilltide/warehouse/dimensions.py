@@ -39,10 +39,10 @@ COUNTRY_NAMES = {
 
 # The technologies of each type, and the category under which the type is shown.
 TECHNOLOGIES_BY_TYPE = {
-    "language": "python javascript java c++ go rust php ruby",
-    "framework": "react vue angular django flask spring",
-    "database": "mysql postgresql mongodb redis",
-    "cloud": "aws azure gcp docker kubernetes",
+    "language": ("python", "javascript", "java", "c++", "go", "rust", "php", "ruby"),
+    "framework": ("react", "vue", "angular", "django", "flask", "spring"),
+    "database": ("mysql", "postgresql", "mongodb", "redis"),
+    "cloud": ("aws", "azure", "gcp", "docker", "kubernetes"),
 }
 TECHNOLOGY_CATEGORIES = {
     "language": "Programming Language",
@@ -99,14 +99,14 @@ def companies_of(adverts: DataFrame) -> DataFrame:
     return _one_per_key(names, "company_key", "company_name").withColumn("sector", F.lit("Technology"))
 
 
-def with_technology_attributes(fact_rows: DataFrame, silver: SilverInputs) -> DataFrame:
-    """Fact rows with what the technology dimension would say about them, without deriving all of it.
+def with_technology_attributes(totals: DataFrame, silver: SilverInputs) -> DataFrame:
+    """Totals of a fact with what the technology dimension would say about them, without deriving all of it.
 
     The sources of the facts spell a technology just like its key. Only the developers' answers can add
     another spelling, so the other sources needn't be read a second time.
     """
     answered = _one_per_key(_values(silver, {"survey": "primary_language"}), "technology_key", "technology_name")
-    named = lookup(fact_rows, answered, ["technology_key"])
+    named = lookup(totals, answered, ["technology_key"])
     return _classified(named.withColumn("technology_name", F.least("technology_name", "technology_key")))
 
 
@@ -141,7 +141,7 @@ def _technologies(silver: SilverInputs) -> DataFrame:
 
 
 def _classified(technologies: DataFrame) -> DataFrame:
-    types = {name: kind for kind, names in TECHNOLOGIES_BY_TYPE.items() for name in names.split()}
+    types = {name: kind for kind, names in TECHNOLOGIES_BY_TYPE.items() for name in names}
     typed = technologies.withColumn("technology_type", F.coalesce(looked_up("technology_key", types), F.lit("other")))
     return typed.withColumn("technology_category", looked_up("technology_type", TECHNOLOGY_CATEGORIES))
 

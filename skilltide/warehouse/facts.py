@@ -11,6 +11,7 @@ from skilltide.functions.lookups import looked_up
 from skilltide.functions.text import empty_as_null, or_unknown
 from skilltide.operators.identifiers import with_ids
 from skilltide.operators.unions import union_all
+from skilltide.sources.partitioning import by_month
 from skilltide.sources.tables import TableSpec
 from skilltide.warehouse.dimensions import (
     CALENDAR,
@@ -57,8 +58,9 @@ def _jobs(silver: SilverInputs) -> DataFrame:
     return with_ids(jobs, "url", "id_job")
 
 
-def _job_technologies(silver: SilverInputs) -> DataFrame:
-    return _jobs(silver).selectExpr("id_job", "url", "technology_key", "true AS is_primary")
+def primary_technologies(jobs: DataFrame) -> DataFrame:
+    """The rows of the bridge for these rows of the job fact."""
+    return jobs.selectExpr("id_job", "url", "technology_key", "true AS is_primary")
 
 
 def _activity(silver: SilverInputs) -> DataFrame:
@@ -93,6 +95,7 @@ TECH_ACTIVITY = Fact(
         """date_key date, id_country bigint, id_technology bigint, id_source bigint, job_count bigint,
         stars_count bigint, forks_count bigint, search_volume bigint, popularity_score double,
         data_quality_score int""",
+        partitioning=by_month("date_key"),
     ),
     (CALENDAR, COUNTRY, TECHNOLOGY, DATA_SOURCE),
     _activity,
@@ -104,6 +107,7 @@ JOB_DETAILS = Fact(
         """id_job bigint, url string, date_key date, id_country bigint, id_company bigint,
         id_job_role bigint, id_source bigint, job_title string, job_type string, seniority string,
         data_quality_score int""",
+        partitioning=by_month("date_key"),
     ),
     (CALENDAR, COUNTRY, COMPANY, JOB_ROLE, DATA_SOURCE),
     _jobs,
@@ -111,7 +115,7 @@ JOB_DETAILS = Fact(
 JOB_TECHNOLOGIES = Fact(
     TableSpec("gold", "bridge_job_technologies", "id_job bigint, id_technology bigint, is_primary boolean"),
     (TECHNOLOGY,),
-    _job_technologies,
+    lambda silver: primary_technologies(_jobs(silver)),
 )
 
 FACTS = (TECH_ACTIVITY, JOB_DETAILS, JOB_TECHNOLOGIES)

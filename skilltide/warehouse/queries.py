@@ -19,17 +19,15 @@ from skilltide.repos.silver import REPOS_SILVER
 from skilltide.session import checkpoint
 from skilltide.survey.silver import SURVEY_SILVER
 from skilltide.trends.silver import TRENDS_SILVER
-from skilltide.warehouse import dimensions, facts, reports
+from skilltide.warehouse import developers, dimensions, facts, reports
 from skilltide.warehouse.audit import key_audit
 from skilltide.warehouse.build import build_warehouse, stored_tables
+from skilltide.warehouse.pairs import pair_demand
 from skilltide.warehouse.scorecard import scorecard
 from skilltide.warehouse.star import Star, StoredStar, open_star
 
 log = logging.getLogger(__name__)
 
-SEARCHED_LANGUAGES = {"year": 2024, "technology_type": "language", "source": "trend", "min_search_volume": 10}
-SENIOR_DEVELOPER_JOBS = {"year": 2024, "seniority": "senior", "role_type": "developer"}
-
 
 def gold_warehouse_build(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Build and store six dimensions, two facts and a bridge from silver; returns each table's size."""
@@ -124,16 +122,34 @@ def gold_fact_job_details(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gold_fact_developer_activity(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Store developers and their mean salary per year, country and language as a fact, and show it by name."""
+    data = DataFolder(spark, data_dir)
+    star, table = open_star(data, reused=["trends", "board"]), Lake(spark, lake_dir).table(developers.DEVELOPER_ACTIVITY)
+    table.overwrite(developers.developer_activity(SURVEY_SILVER.rows(data), data.rules, star))
+    return star.described(star.with_keys(table.read(), developers.DIMENSIONS), dimensions.TECHNOLOGY).select(
+        "survey_year",
+        "country_code",
+        "technology_key",
+        "technology_name",
+        "technology_type",
+        "date_key",
+        "source_name",
+        "developer_count",
+        "avg_developer_salary",
+    )
+
+
 def gold_bridge_job_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job, shown by its url, with its primary technology from the technology dimension."""
-    star = _star(spark, data_dir)
+    star = _star(spark, data_dir, reused=["board"])
     named = star.described(star.resolved(facts.JOB_TECHNOLOGIES), dimensions.TECHNOLOGY)
     return named.select("url", "technology_key", "technology_name", "technology_type", "is_primary")
 
 
 def gold_headline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most active technologies and the five countries with most jobs."""
-    return reports.headline_report(_star(spark, data_dir))
+    return reports.headline_report(_star(spark, data_dir, reused=["board"]))
 
 
 def gold_technology_ranking(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
@@ -150,17 +166,17 @@ def gold_technology_timeline(
 
 def gold_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job market in one row: its size, its variety, and its split by type and seniority."""
-    return reports.market_summary(_star(spark, data_dir))
+    return reports.market_summary(_star(spark, data_dir, reused=["board"]))
 
 
 def gold_by_country(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The countries with most jobs, with their number of companies and technologies active there."""
-    return reports.by_country(_star(spark, data_dir), limit)
+    return reports.by_country(_star(spark, data_dir, reused=["board"]), limit)
 
 
 def gold_by_company(spark: SparkSession, data_dir: str, min_jobs: int = 2, limit: int = 20) -> DataFrame:
     """The largest employers and the countries where they hire."""
-    return reports.by_company(_star(spark, data_dir), min_jobs, limit)
+    return reports.by_company(_star(spark, data_dir, reused=["board"]), min_jobs, limit)
 
 
 def gold_market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,13 +185,13 @@ def gold_market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_activity_list_page(spark: SparkSession, data_dir: str, page: int = 1, **filters: object) -> DataFrame:
-    """One page of the matching activity rows; without filters, those of ``SEARCHED_LANGUAGES``."""
-    return reports.activity_page(_star(spark, data_dir), page, **(filters or SEARCHED_LANGUAGES))
+    """One page of the matching activity rows, latest and most popular first."""
+    return reports.activity_page(_star(spark, data_dir, reused=["trends", "repos", "board"]), page, **filters)
 
 
 def gold_jobs_filtered_list(spark: SparkSession, data_dir: str, **filters: object) -> DataFrame:
-    """The matching jobs, latest first; without filters, those of ``SENIOR_DEVELOPER_JOBS``."""
-    return reports.job_list(_star(spark, data_dir, reused=["board"]), **(filters or SENIOR_DEVELOPER_JOBS))
+    """The matching jobs, latest first."""
+    return reports.job_list(_star(spark, data_dir, reused=["board"]), **filters)
 
 
 def technology_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,5 +201,11 @@ def technology_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard(*[job.rows(data) for job in jobs], data.rules)
 
 
+def technology_pair_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which technologies board and remote adverts ask for together, and how far beyond chance."""
+    data = DataFolder(spark, data_dir)
+    return pair_demand(BOARD_SILVER.rows(data), REMOTE_SILVER.rows(data), data.rules)
+
+
 def _star(spark: SparkSession, data_dir: str, reused: Sequence[str] = ()) -> Star:
     return open_star(DataFolder(spark, data_dir), reused)

@@ -9,6 +9,7 @@ from skilltide.operators.joins import lookup
 from skilltide.operators.paging import one_page
 from skilltide.operators.profiles import Count, Distinct, Distribution, profile_groups
 from skilltide.operators.ranking import first_per_group, ranked
+from skilltide.sources.partitioning import months_between
 from skilltide.warehouse.dimensions import COMPANY, COUNTRY, DATA_SOURCE, JOB_ROLE, TECHNOLOGY, country_name
 from skilltide.warehouse.facts import JOB_DETAILS, TECH_ACTIVITY
 from skilltide.warehouse.star import Star
@@ -50,7 +51,7 @@ def headline_report(star: Star) -> DataFrame:
     jobs = star.fact(JOB_DETAILS, COUNTRY).groupBy("country_code").agg(F.count("country_code").alias("amount"))
     countries = ranked(jobs.where("amount > 0"), [F.desc("amount"), "country_code"], HEADLINE_ROWS)
     return (
-        star.described(technologies, TECHNOLOGY)
+        star.named(technologies, TECHNOLOGY)
         .selectExpr("'technology' AS section", "rank_no", "technology_name AS label", "amount")
         .union(countries.select(F.lit("country"), "rank_no", country_name("country_code"), "amount"))
     )
@@ -69,7 +70,7 @@ def technology_ranking(star: Star, limit: int) -> DataFrame:
             F.count_distinct("country_code").alias("countries_count"),
         )
     )
-    named = star.described(totals.where("total_jobs > 0"), TECHNOLOGY)
+    named = star.named(totals.where("total_jobs > 0"), TECHNOLOGY)
     return ranked(named, [F.desc("total_jobs"), "technology_key"], limit, rank_as="popularity_rank").select(
         "popularity_rank", "technology_name", "technology_type", *totals.columns[1:]
     )
@@ -81,7 +82,7 @@ def technology_timeline(star: Star, limit: int, technology: str | None = None) -
     order = [F.desc("date_key"), "technology_key"]
     latest = activity.groupBy("date_key", "technology_key").agg(*_activity_sums()).orderBy(*order).limit(limit)
     return (
-        star.described(latest, TECHNOLOGY)
+        star.named(latest, TECHNOLOGY)
         .orderBy(*order)
         .limit(limit)
         .select("date_key", "technology_name", "job_count", "stars_count", "search_volume")
@@ -150,12 +151,9 @@ def by_company(star: Star, min_jobs: int, limit: int) -> DataFrame:
         )
         .where(F.col("total_jobs") >= max(min_jobs, 1))
     )
-    return (
-        star.described(companies, COMPANY)
-        .orderBy(F.desc("total_jobs"), "company_key")
-        .limit(limit)
-        .select("company_name", "total_jobs", "countries_present")
-    )
+    order = [F.desc("total_jobs"), "company_key"]
+    largest = star.named(companies.orderBy(*order).limit(limit), COMPANY)
+    return largest.orderBy(*order).limit(limit).select("company_name", "total_jobs", "countries_present")
 
 
 def market_cube(star: Star) -> DataFrame:
@@ -178,7 +176,7 @@ def market_cube(star: Star) -> DataFrame:
 
 def activity_page(star: Star, page: int, **filters: object) -> DataFrame:
     """One page of the activity rows that pass ``ACTIVITY_FILTERS``, latest and most popular first."""
-    activity = star.fact(TECH_ACTIVITY, COUNTRY, TECHNOLOGY, DATA_SOURCE)
+    activity = star.fact(TECH_ACTIVITY, COUNTRY, TECHNOLOGY, DATA_SOURCE, months=_months(filters))
     named = star.described(activity, TECHNOLOGY)
     order = [
         *map(F.desc, ["date_key", "popularity_score", "search_volume"]),
@@ -202,7 +200,7 @@ def activity_page(star: Star, page: int, **filters: object) -> DataFrame:
 
 def job_list(star: Star, **filters: object) -> DataFrame:
     """The jobs that pass ``JOB_FILTERS``, latest first, with the names of their dimensions."""
-    jobs = star.fact(JOB_DETAILS, COUNTRY, COMPANY, JOB_ROLE, DATA_SOURCE)
+    jobs = star.fact(JOB_DETAILS, COUNTRY, COMPANY, JOB_ROLE, DATA_SOURCE, months=_months(filters))
     with_roles = JOB_FILTERS.apply(star.described(jobs, JOB_ROLE), **filters)
     listed = star.described(with_roles, COMPANY).select(
         "url",
@@ -220,5 +218,14 @@ def job_list(star: Star, **filters: object) -> DataFrame:
     return listed.orderBy(F.desc("date_key"), "url")
 
 
+def _months(filters: dict[str, object]) -> Column:
+    """The partitions of a fact that the date filters leave."""
+    months = months_between(filters.get("date_from"), filters.get("date_to"))
+    for name, part in (("year", "year_month div 100"), ("month", "year_month % 100")):
+        if filters.get(name) is not None:
+            months &= F.expr(part) == int(filters[name])
+    return months
+
+
 def _activity_sums() -> list[Column]:
     return [F.sum(measure).alias(measure) for measure in ("job_count", "stars_count", "search_volume")]

@@ -3,58 +3,95 @@
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.lake import DataFolder, Lake
-from skilltide.operators.joins import lookup
+from skilltide.operators.joins import LookupTable, lookup
+from skilltide.session import checkpoint, map_concurrently
 from skilltide.warehouse.dimensions import DATA_SOURCE, TECHNOLOGY, Dimension, with_technology_attributes
 from skilltide.warehouse.facts import FACTS, JOB_DETAILS, JOB_TECHNOLOGIES, Fact
 from skilltide.warehouse.inputs import SilverInputs
 
 
 class Star(ABC):
-    """Dimensions and facts."""
+    """Dimensions and facts.
+
+    A dimension that meets a whole fact is computed and measured once, and then joined as a ``LookupTable``:
+    the fact is shuffled only for a large dimension, and then with its hot keys split.
+    """
+
+    def __init__(self) -> None:
+        self._lookups: dict[Dimension, LookupTable] = {}
 
     @abstractmethod
     def dimension(self, dimension: Dimension) -> DataFrame:
         """The members of a dimension with their ids."""
 
     @abstractmethod
-    def fact(self, fact: Fact, *shown: Dimension) -> DataFrame:
-        """The rows of a fact with the natural keys of at least the ``shown`` dimensions."""
+    def fact(self, fact: Fact, *shown: Dimension, months: Column | None = None) -> DataFrame:
+        """The rows of a fact with the natural keys of at least the ``shown`` dimensions.
+
+        ``months`` may name the stored partitions that the caller's filters can match at all.
+        """
 
     @abstractmethod
     def resolved(self, fact: Fact) -> DataFrame:
         """The rows of a fact with both ids and natural keys; a key that has no member is null."""
 
     def described(self, fact_rows: DataFrame, dimension: Dimension) -> DataFrame:
-        """Rows of a fact, or totals of them, with the attributes of a dimension whose key they hold."""
-        return lookup(fact_rows, self.dimension(dimension).drop(dimension.id_column), [dimension.key])
+        """Rows of a fact with the attributes of a dimension whose key they hold."""
+        table = self._lookup(dimension)
+        attributes = [name for name in table.table.columns if name not in (dimension.key, dimension.id_column)]
+        return table.attach(fact_rows, dimension.key, *attributes)
+
+    def named(self, totals: DataFrame, dimension: Dimension) -> DataFrame:
+        """The same for totals per key, which are too few to be worth measuring the dimension for."""
+        return lookup(totals, self.dimension(dimension).drop(dimension.id_column), [dimension.key])
 
     def with_ids(self, rows: DataFrame, dimensions: Iterable[Dimension]) -> DataFrame:
         """Rows with natural keys, and the id that each dimension has for them. No row is lost or doubled."""
-        for dimension in dimensions:
-            rows = _with_counterpart(rows, self, dimension, dimension.key, dimension.id_column)
+        return self._translated(rows, {d: (d.key, d.id_column) for d in dimensions if d.id_column not in rows.columns})
+
+    def with_keys(self, rows: DataFrame, dimensions: Iterable[Dimension]) -> DataFrame:
+        """The other way round: rows with ids, and the natural key that each dimension has for them."""
+        return self._translated(rows, {d: (d.id_column, d.key) for d in dimensions if d.key not in rows.columns})
+
+    def _translated(self, rows: DataFrame, columns: dict[Dimension, tuple[str, str]]) -> DataFrame:
+        map_concurrently(rows.sparkSession, self._lookup, columns.keys() - {DATA_SOURCE})
+        for dimension, (known, wanted) in columns.items():
+            if dimension is DATA_SOURCE:
+                # The five sources fit in a map. A fact may have just one, and Spark joins on a constant by loops.
+                as_map = self.dimension(dimension).agg(F.map_from_entries(F.collect_list(F.struct(known, wanted))))
+                rows = rows.withColumn(wanted, F.try_element_at(as_map.scalar(), known))
+            else:
+                rows = self._lookup(dimension).attach(rows, known, wanted)
         return rows
 
+    def _lookup(self, dimension: Dimension) -> LookupTable:
+        if dimension not in self._lookups:
+            self._lookups[dimension] = LookupTable(self._computed(dimension))
+        return self._lookups[dimension]
+
+    def _computed(self, dimension: Dimension) -> DataFrame:
+        return self.dimension(dimension)
+
 
 class StoredStar(Star):
     """The warehouse that a build has written. Its facts hold ids only."""
 
     def __init__(self, lake: Lake) -> None:
+        super().__init__()
         self._lake = lake
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         return self._lake.read(dimension.table)
 
-    def fact(self, fact: Fact, *shown: Dimension) -> DataFrame:
-        rows = self._lake.read(fact.table)
+    def fact(self, fact: Fact, *shown: Dimension, months: Column | None = None) -> DataFrame:
+        rows = self._lake.table(fact.table).read(months)
         if fact is JOB_TECHNOLOGIES:
             rows = rows.join(self._lake.read(JOB_DETAILS.table).select("id_job", "url"), "id_job")
-        for dimension in shown:
-            rows = _with_counterpart(rows, self, dimension, dimension.id_column, dimension.key)
-        return rows
+        return self.with_keys(rows, shown)
 
     def resolved(self, fact: Fact) -> DataFrame:
         return self.fact(fact, *fact.dimensions)
@@ -64,12 +101,13 @@ class DerivedStar(Star):
     """What a first build from this silver would write. Its facts still have their natural keys."""
 
     def __init__(self, silver: SilverInputs) -> None:
+        super().__init__()
         self._silver = silver
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         return dimension.identified(dimension.members(self._silver))
 
-    def fact(self, fact: Fact, *shown: Dimension) -> DataFrame:
+    def fact(self, fact: Fact, *shown: Dimension, months: Column | None = None) -> DataFrame:
         return fact.rows(self._silver)
 
     def resolved(self, fact: Fact) -> DataFrame:
@@ -77,22 +115,13 @@ class DerivedStar(Star):
         found = {d.key: f"if({d.id_column} IS NULL, NULL, {d.key}) AS {d.key}" for d in fact.dimensions}
         return rows.selectExpr(*[found.get(column, column) for column in rows.columns])
 
-    def described(self, fact_rows: DataFrame, dimension: Dimension) -> DataFrame:
+    def named(self, totals: DataFrame, dimension: Dimension) -> DataFrame:
         if dimension is TECHNOLOGY:
-            return with_technology_attributes(fact_rows, self._silver)
-        return super().described(fact_rows, dimension)
+            return with_technology_attributes(totals, self._silver)
+        return super().named(totals, dimension)
 
-
-def _with_counterpart(rows: DataFrame, star: Star, dimension: Dimension, known: str, wanted: str) -> DataFrame:
-    """Add a dimension's id to rows that have its key, or the other way round."""
-    if wanted in rows.columns:
-        return rows
-    pairs = star.dimension(dimension).select(known, wanted)
-    if dimension is not DATA_SOURCE:
-        return lookup(rows, pairs, [known])
-    # The five sources fit in a map. A fact may have just one, and Spark joins on a constant by nested loops.
-    as_map = pairs.agg(F.map_from_entries(F.collect_list(F.struct(known, wanted)))).scalar()
-    return rows.withColumn(wanted, F.try_element_at(as_map, known))
+    def _computed(self, dimension: Dimension) -> DataFrame:
+        return checkpoint(self.dimension(dimension))
 
 
 def open_star(data: DataFolder, reused: Collection[str] = ()) -> Star:

@@ -136,7 +136,7 @@ def test_broken_quoting_and_a_missing_header_spoil_nothing_else(spark, delivery,
     with caplog.at_level(logging.WARNING):
         landed = survey_csv_ingest(spark, delivery(survey_csv_records=rows))
     assert tuples(landed.where("record_no = 2 OR file_id = 2"), "country", "age") == [("France", "35")]
-    assert "File without a header: {'file_id': 2}" in caplog.text
+    assert "survey_files_without_header holds 1 rows, beginning with [{'file_id': 2}]" in caplog.text
 
 
 def test_a_csv_file_is_read_by_its_header_with_a_warning_for_missing_fields(spark, small_dir, tmp_path, lake, caplog):

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from skilltide import session
-from skilltide.operators.joins import broadcast_if_small, lookup
+from skilltide.operators import joins, merge
+from skilltide.operators.joins import LookupTable, broadcast_if_small, lookup
 from skilltide.registry import entry_points
 from skilltide.trends.queries import trends_silver_load, trends_summary
 from tests.support import final_plan, settings, tuples
@@ -50,6 +51,41 @@ def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, small_dir, name):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*row_number\(\), 1, Partial", plan)
 
 
+@pytest.mark.parametrize("name", ["gold_fact_tech_activity", "gold_fact_job_details", "gold_bridge_job_technologies"])
+def test_no_fact_is_shuffled_for_a_small_dimension(spark, small_dir, name):
+    with settings(spark, NO_BROADCAST):
+        assert not re.search("SortMergeJoin|ShuffledHashJoin", final_plan(entry_points()[name](spark, small_dir)))
+
+
+@pytest.mark.parametrize("name", ["gold_by_company", "gold_by_country", "gold_market_summary", "gold_headline_report"])
+def test_adverts_that_feed_two_branches_are_cleaned_once_beforehand(spark, small_dir, name):
+    assert "scraped_at" not in final_plan(entry_points()[name](spark, small_dir))
+
+
+def test_hot_and_null_keys_are_salted_for_a_large_dimension(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    jobs = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS company")
+    companies = spark.range(20_000).selectExpr("id AS company", "-id AS code")
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        joined = LookupTable(companies).attach(jobs, "company")
+        assert tuples(joined) == tuples(lookup(jobs, companies, ["company"]))
+        assert max(tuples(joined.groupBy(F.spark_partition_id()).count(), "count")) < (9_000,)
+
+
+@pytest.mark.parametrize("name", ["repos_most_popular", "salary_top_paying"])
+def test_long_rankings_are_cut_in_many_tasks_first(spark, small_dir, name):
+    query = entry_points()[name]
+    assert re.search(r"hashpartitioning\(\w+#\d+, _w\d", final_plan(query(spark, small_dir, limit=5_000)))
+    assert tuples(query(spark, small_dir, limit=5_000)) == tuples(query(spark, small_dir, limit=1_000))
+
+
+def test_stored_rows_that_a_small_batch_lacks_are_not_ranked(spark):
+    stored, batch = (spark.range(size).selectExpr("id AS key", f"{size} AS value") for size in (1_000, 10))
+    merged = merge.upserted(stored, batch, ["key"])
+    assert re.search("BroadcastHashJoin.*LeftAnti", final_plan(merged))
+    assert tuples(merged.groupBy("value", merge.INCOMING).count()) == [(10, True, 10), (1_000, False, 990)]
+
+
 def test_unused_columns_are_not_read(spark, small_dir):
     assert "job_excerpt" not in final_plan(entry_points()["remote_summary"](spark, small_dir))
 

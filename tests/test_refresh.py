@@ -1,5 +1,6 @@
 """A whole lake: filling it, filling it again, reading reports from it, and jobs that fail."""
 
+import re
 import shutil
 from pathlib import Path
 from unittest import mock
@@ -10,15 +11,26 @@ from pyspark.sql import functions as F
 from skilltide.lake import DataFolder, Lake
 from skilltide.monitoring.queries import run_log_latest
 from skilltide.plans.catalog import FLOWS, SOURCES
-from skilltide.plans.queries import find_records, full_refresh_run, lake_table_sizes
-from skilltide.plans.refresh import Scope
+from skilltide.plans.queries import find_records, full_refresh_run, job_detail_lookup, lake_table_sizes
+from skilltide.plans.refresh import RefreshIncomplete, Scope, refresh
 from skilltide.registry import entry_points
 from skilltide.trends.silver import TRENDS_SILVER
 from skilltide.warehouse.audit import key_audit
 from skilltide.warehouse.build import BrokenForeignKey, build_warehouse, stored_tables
 from skilltide.warehouse.dimensions import CALENDAR, DIMENSIONS, Dimension
 from skilltide.warehouse.facts import FACTS
-from tests.support import assert_matches_twin, input_folder, read_rows, records, stopped_at_commit, tuples, twin
+from tests.support import (
+    assert_matches_twin,
+    final_plan,
+    frame,
+    input_folder,
+    read_rows,
+    records,
+    settings,
+    stopped_at_commit,
+    tuples,
+    twin,
+)
 
 
 @pytest.fixture(scope="module")
@@ -74,8 +86,10 @@ def test_every_job_is_logged(spark, filled):
         "gold_by_country",
         "gold_by_company",
         "gold_market_cube",
-        "gold_activity_list_page",
-        "gold_jobs_filtered_list",
+        "searched_languages",
+        "senior_developer_jobs",
+        "gold_fact_developer_activity",
+        "technology_pair_demand",
         "technology_scorecard",
         "silver_quality_report",
         "sparse_row_audit",
@@ -107,6 +121,48 @@ def test_a_second_refresh_keeps_all_counts_and_ids(spark, filled, copy, small_di
         assert tuples(copy.read(dimension.table)) == tuples(filled.read(dimension.table))
 
 
+def test_a_refresh_without_new_files_writes_no_data(spark, copy, small_dir):
+    def data_files():
+        return {file for layer in ("bronze", "silver", "gold") for file in Path(copy.path, layer).rglob("*.parquet")}
+
+    before = data_files()
+    assert {run.written_lines for run in refresh(DataFolder(spark, small_dir), copy)} == {0}
+    assert data_files() == before
+
+
+@pytest.mark.parametrize("name", ["repo_search_report", "board_crawl_report"])
+def test_reports_on_downloads_read_what_a_lake_has_landed(spark, filled, small_dir, name):
+    assert tuples(entry_points()[name](spark, filled.path)) == tuples(entry_points()[name](spark, small_dir))
+
+
+def test_found_repositories_are_looked_up_in_a_lake(spark, filled, small_dir):
+    lookup = entry_points()["repos_bulk_lookup"]
+    found = tuples(lookup(spark, filled.path))
+    assert found == tuples(lookup(spark, small_dir, lake_dir=filled.path))
+    assert {is_known for _, is_known, *_ in found} == {True}
+
+
+def test_adverts_are_looked_up_with_their_warehouse_details(spark, filled, extended_dir):
+    job = twin(extended_dir, "senior_developer_jobs").to_pylist()[0]
+    remote = twin(extended_dir, "remote_silver_load").to_pylist()[0]
+    keys = [("board", job["url"]), ("board", job["url"]), ("remote", remote["job_id"]), ("remote", job["url"])]
+    found = job_detail_lookup(spark, filled.path, frame(spark, "source_name string, job_key string", keys))
+    assert tuples(found, "source_name", "is_known", "warehouse_company", "role_title", "date_key", "job_url") == [
+        ("board", True, job["company_name"], job["role_title"], job["date_key"], None),
+        ("remote", False, None, None, None, None),
+        ("remote", True, None, None, None, remote["job_url"]),
+    ]
+    assert tuples(job_detail_lookup(spark, filled.path, f"board:{job['url']}"), "job_title") == [(job["job_title"],)]
+
+
+@pytest.mark.parametrize("name", ["gold_activity_list_page", "gold_jobs_filtered_list"])
+def test_warehouse_lists_read_only_the_months_they_show(spark, filled, name):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(entry_points()[name](spark, filled.path, year=2024, date_from="2024-03-15"))
+    assert re.search(r"PartitionFilters: \[[^]]*year_month#\d+ >= 202403[^]]*div 100\) = 2024", plan)
+    assert "SortMergeJoin" not in plan
+
+
 def test_the_audit_finds_orphans(filled):
     tables = stored_tables(filled)
     tables["dim_data_source"] = tables["dim_data_source"].where(F.col("source_name") != "board")
@@ -130,7 +186,9 @@ def test_a_failing_source_is_logged_and_a_restart_completes_it(spark, small_dir,
     intact = file.read_bytes()
     # The damage is made up for the test.
     file.write_bytes(intact[:100])
-    sizes = full_refresh_run(spark, folder, lake.path, **scope)
+    with pytest.raises(RefreshIncomplete, match="bronze/trend_points"):
+        full_refresh_run(spark, folder, lake.path, **scope)
+    sizes = lake_table_sizes(spark, lake.path)
     assert tuples(sizes.where("row_count > 0"), "table_name") == [("remote_postings",), ("remote_silver",)]
     assert tuples(run_log_latest(spark, lake.path), "script_name", "run_status") == [
         ("bronze/remote_postings", "SUCCESS"),
