@@ -4,23 +4,19 @@ See Pouransari et al., "Dataset Decomposition", NeurIPS 2024. Every piece is a s
 sequence crosses documents, and a training batch is drawn from the bucket of one length.
 """
 
-import json
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from skilltide.llm.arrays import Batches, bounds_of, pack, portions, row_sums, strings, text_batches, unpack
+from skilltide.llm.arrays import Batches, bounds_of, pack, text_batches
 from skilltide.llm.frames import identified_texts, numbered, unwrap
+from skilltide.llm.tokenizing import Encoder, WordEncoder
 from skilltide.sources.scratch import stored_table
 
 ENCODE_BYTES = 4 << 20
-CALL_BYTES = 4 << 10
-MEMO_BYTES = 48 << 20
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, max_length: int = 1024, end_id: int = 0) -> DataFrame:
@@ -41,10 +37,10 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, max_length: int = 1
     if max_length < 1 or max_length.bit_count() > 1:
         raise ValueError("max_length must be a power of two")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_words = _encodes_words_apart(json.loads(definition))
+    new_encoder = WordEncoder if WordEncoder.suits(definition) else Encoder
 
     def cut(batches: Batches) -> Batches:
-        encoder = _Encoder(definition, by_words)
+        encoder = new_encoder(definition)
         for batch in text_batches(batches, ENCODE_BYTES):
             ids, bounds = encoder.encode(batch["text"])
             doc_tokens = np.diff(bounds) + 1
@@ -61,7 +57,7 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, max_length: int = 1
             )
 
     schema = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
-    return identified_texts(documents).mapInArrow(cut, schema)
+    return identified_texts(documents).withColumn("text", F.make_valid_utf8("text")).mapInArrow(cut, schema)
 
 
 def bucket_pieces(pieces: DataFrame) -> DataFrame:
@@ -82,62 +78,3 @@ def _binary_pieces(doc_tokens: np.ndarray, max_length: int) -> tuple[np.ndarray,
     counts[:, 1:] %= 2
     document = np.repeat(np.arange(len(counts)), counts.sum(axis=1))
     return document, np.repeat(np.tile(lengths, len(counts)), counts.ravel())
-
-
-def _encodes_words_apart(definition: dict) -> bool:
-    """Whether cutting a text between a visible character and a space leaves its ids unchanged."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(" " in token["content"] or token["rstrip"] for token in definition.get("added_tokens", []))
-    )
-
-
-class _Encoder:
-    """A tokenizer that remembers the ids of the words it has seen, which are most words of the next text."""
-
-    def __init__(self, definition: str, by_words: bool) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_words = by_words
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of each text, as a ragged table."""
-        if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
-            self._forget()
-        data, bounds = unpack(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_words:
-            is_cut[1:-1] = (data[1:] == ord(" ")) & _ends_visible_character(data)[:-1]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pack(data, cuts).dictionary_encode()
-        known_at = pc.index_in(words.dictionary, self._words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(known_at < 0)
-        known_at[new] = len(self._words) + np.arange(len(new))
-        self._learn(words.dictionary.take(new))
-        ids, id_bounds = unpack(self._ids.take(known_at).take(words.indices), np.uint32)
-        return ids, bounds_of(row_sums(np.diff(id_bounds), np.searchsorted(cuts, bounds)))
-
-    def _learn(self, words: pa.Array) -> None:
-        learned = [self._ids]
-        for some in portions(unpack(words)[1], CALL_BYTES):
-            encoding = self._tokenizer.encode(strings(words[some]), is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=some.stop - some.start)
-            learned.append(pack(np.array(encoding.ids, np.uint32), bounds_of(counts)))
-        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays(learned)
-
-    def _forget(self) -> None:
-        self._words = self._ids = pa.array([], pa.binary())
-
-
-def _ends_visible_character(data: np.ndarray) -> np.ndarray:
-    """Where a UTF-8 character of one or two bytes ends that is surely no white space."""
-    ends = (data > 0x20) & (data < 0x7F)
-    ends[1:] |= (data[:-1] > 0xC2) & (data[:-1] < 0xE0)
-    return ends

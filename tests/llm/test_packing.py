@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from skilltide.llm import packing
+from skilltide.llm import packing, tokenizing
 from skilltide.llm.packing import cut_documents, pack_documents
 from skilltide.llm.queries import default_tokenizer_file, packing_manifest
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, documents, words
@@ -15,9 +15,9 @@ from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, documents, words
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_put_together_are_the_tokenizers_ids(spark, monkeypatch, vocabulary):
     monkeypatch.setattr(packing, "ENCODE_BYTES", 2000)
-    monkeypatch.setattr(packing, "MEMO_BYTES", 20_000)
+    monkeypatch.setattr(tokenizing, "MEMO_BYTES", 20_000)
     file, chance = str(Path(default_tokenizer_file()).with_name(vocabulary)), random.Random(0)
-    bits = [" ", " ", " ", "\n", "\t", "\xa0", "\x85", "　", "\x1c", "'s", "a", "Wort", "é", "😀", "7", "!", "<|endoftext|>"]
+    bits = [*"   \n\t\xa0\x85\u3000\x1c'.|!7aé×😀", "'s", "Wort", "<|endoftext|>"]
     texts = {doc_id: "".join(chance.choices(bits, k=doc_id)) for doc_id in range(10, 300)}
     texts[6] = " ".join(words(chance, 30_000))
     table = documents(spark, ODD_ROWS + list(texts.items()), length="mine", start="mine")
@@ -30,7 +30,8 @@ def test_pieces_put_together_are_the_tokenizers_ids(spark, monkeypatch, vocabula
     for doc_id, text in (texts | ODD_TEXTS).items():
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 9]
         own = sorted((piece for piece in pieces if piece.doc_id == doc_id), key=lambda piece: piece.start)
-        assert [piece.length for piece in own] == [64] * (len(ids) // 64) + [n for n in (32, 16, 8, 4, 2, 1) if len(ids) & n]
+        lengths = [64] * (len(ids) // 64) + [length for length in (32, 16, 8, 4, 2, 1) if len(ids) & length]
+        assert [piece.length for piece in own] == lengths
         assert np.frombuffer(b"".join(piece.token_ids for piece in own), "<u4").tolist() == ids
         assert own[-1].start + own[-1].length == own[0].doc_tokens == len(ids)
 
@@ -44,4 +45,5 @@ def test_empty_tables_and_other_lengths(spark):
 def test_the_manifest_has_a_checksum_of_each_piece(spark, tmp_path):
     documents(spark, {1: "Hello world"}).write.parquet(str(tmp_path / "documents.parquet"))
     text, end = (zlib.crc32(np.array(ids, "<u4")) for ids in ([15496, 995], [0]))
-    assert sorted(packing_manifest(spark, str(tmp_path)).collect()) == [(1, 0, 2, text, 3, 0, 0), (1, 2, 1, end, 3, 1, 0)]
+    pieces = sorted(packing_manifest(spark, str(tmp_path)).collect())
+    assert pieces == [(1, 0, 2, text, 3, 0, 0), (1, 2, 1, end, 3, 1, 0)]
