@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from skilltide.llm.arrays import bounds_of, changes, row_of_each, row_sums, strings, text_slices
 from skilltide.llm.frames import unwrap
@@ -114,7 +115,7 @@ def scan_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
     named like the new ones are replaced, and an empty table stays empty.
     """
 
-    @F.arrow_udf("array<struct<start:int,end:int,family:string,probability:double,similarity:double,confirmed:boolean>>")
+    @F.arrow_udf(from_arrow_type(pa.list_(_NOTICE)))
     def notices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_notices(strings(some), model) for some in text_slices(texts)])
 
@@ -155,7 +156,7 @@ def _similarity(templates: np.ndarray, features: np.ndarray) -> float:
 
 
 def _examples(ordinary: list[str], chance: random.Random) -> tuple[np.ndarray, np.ndarray]:
-    """Labelled paragraphs: notices, also with words lost and a version or prose added, and three kinds of unknown text."""
+    """Labelled paragraphs: notices, also with words lost and a version or prose added, and unknown text."""
 
     def noisy(notice: str) -> str:
         words = [word for word in notice.split() if chance.random() > 0.03]

@@ -74,7 +74,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100) -> DataFrame:
             lambda batches: _sort_lots(cutter, batches), "doc_id long, start int, windows int"
         )
         covered = F.struct("start", (F.col("start") + F.col("windows") + (min_bytes - 1)).alias("end"))
-        removed = checkpoint(_as_spans(runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(covered)).alias("runs"))))
+        spans = _as_spans(runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(covered)).alias("runs")))
+        removed = checkpoint(spans)
     return _cut_out(texts, removed)
 
 
@@ -253,9 +254,10 @@ def _cut_out(texts: DataFrame, removed: DataFrame) -> DataFrame:
     # Only strings can be joined in one pass; the casts leave every byte as it is.
     between_spans = """zip_with(array_prepend(ends, 0), array_append(starts, length(bytes)),
         (first, last) -> string(substring(bytes, first + 1, last - first)))"""
+    spans = "zip_with(starts, ends, (first, last) -> named_struct('start', first, 'end', last))"
     return marked.selectExpr(
         "doc_id",
         "bigint(length(bytes)) AS n_bytes",
-        "coalesce(zip_with(starts, ends, (first, last) -> named_struct('start', first, 'end', last)), array()) AS spans",
+        f"coalesce({spans}, array()) AS spans",
         f"if(starts IS NULL, bytes, binary(array_join({between_spans}, ''))) AS kept",
     )

@@ -39,7 +39,8 @@ def test_finds_nearly_all_of_what_brute_force_finds_and_nothing_else(spark, monk
 
 
 def test_case_punctuation_scripts_and_odd_rows(spark):
-    question, filler = "Which street is the Große Straße in, north or south?", " ".join(words(random.Random(0), 300_000))
+    question = "Which street is the Große Straße in, north or south?"
+    filler = " ".join(words(random.Random(0), 300_000))
     items = benchmark(spark, [(1, question), (1, question), (2, None), (3, " ?"), (None, "今天的天气怎么样")])
     clean = {6: "which street is the", 7: "Große Straße in, north or south?"}
     leaking = {8: f"{filler} {question.upper()}", 9: question.replace(" ", "\n— "), 10: "他问：今天的天气怎么样呢"}

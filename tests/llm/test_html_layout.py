@@ -23,7 +23,8 @@ CASES = {
     "table parts": ("<table>x<tfoot><tr><td>f<tbody><tr><td>b<thead><tr><th>h</table>", "x\nh\nb\nf"),
     "nested tables": ("<table><tr><td><table><tr><td>a<td>b<tr><td>c</table><td>d</table>", "a  b  d\nc"),
     "never shown": ("<title>t</title><style>p{}</style><script>'</p><p>s'</script><!-- <p>c -->a<template>t", "a"),
-    "hidden": ("<p hidden>a<p style='DISPLAY: none !important'>b<p>c<details><summary>d</summary>e</details>", "c\n\nd"),
+    "hidden": ("<p hidden>a<p style='DISPLAY: none !important'>b<p>c", "c"),
+    "folded": ("<details><summary>a</summary>b</details><details open>c</details>", "a\nc"),
     "visible again": ("<div style='visibility:hidden'>a<b style='visibility:visible'>b</b></div>", "b"),
     "display": ("<span style='display:block'>a</span><div style='display:inline'>b</div>c", "a\nbc"),
     "references": ("a &lt; b &amp c&#233;&nbsp;1 < 2 &#" + "9" * 5000 + ";", "a < b & cé\xa01 < 2 �"),

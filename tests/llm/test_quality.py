@@ -15,8 +15,9 @@ def test_held_out_accuracy_on_both_labels(spark, large_dir):
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, (held_out, _, _) in scores.items())
     assert all(0 <= score <= 1 and predicted == (score >= 0.3) for _, score, predicted in scores.values())
     labels = pq.read_table(f"{large_dir}/labels.parquet").to_pylist()
+    labels = [row for row in labels if scores[row["doc_id"]][0]]
     for label, least in ((0, 0.8), (1, 0.98)):
-        right = [scores[row["doc_id"]][2] == label for row in labels if row["quality"] == label and scores[row["doc_id"]][0]]
+        right = [scores[row["doc_id"]][2] == label for row in labels if row["quality"] == label]
         assert sum(right) / len(right) >= least
 
 

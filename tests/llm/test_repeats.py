@@ -63,4 +63,5 @@ def test_the_report_digests_what_stays(spark, small_dir):
         doc_id: (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, (size, spans, kept) in brute_force(dict(zip(table["doc_id"], table["text"])), 100).items()
     }
-    assert by_id(repeated_passage_report(spark, small_dir), "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+    report = repeated_passage_report(spark, small_dir)
+    assert by_id(report, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
