@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.llm.arrays import Batches, bounds_of, mix, ranges, run_bounds, strings, text_batches
-from skilltide.llm.frames import identified_texts, one_row_per_id
+from skilltide.llm.frames import identified_texts, one_row_per_id, without_ids
 from skilltide.llm.words import chained, character_kinds, plain_words
 from skilltide.session import checkpoint
 
@@ -70,8 +70,7 @@ def find_leaks(
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
     """The documents in which ``find_leaks``, given these ``options``, finds no item; with all their columns."""
     rows = one_row_per_id(documents)
-    leaking = find_leaks(rows, benchmark, **options).select("doc_id").distinct()
-    return rows.join(leaking, rows["doc_id"] == leaking["doc_id"], "left_anti")
+    return without_ids(rows, find_leaks(rows, benchmark, **options).select("doc_id").distinct())
 
 
 class _Walks:
@@ -122,7 +121,7 @@ class _SizeClass:
         self.max_edits = max(map(len, wordings)) * percent // 100
         trials = [wordings[pick] for pick in random.integers(len(wordings), size=CALIBRATION_TRIALS)]
         originals = np.stack([item[: self.size] for item in trials])
-        edited = np.stack([_with_random_edits(item, len(item) * percent // 100, random)[: self.size] for item in trials])
+        edited = np.stack([_with_random_edits(item, percent, random)[: self.size] for item in trials])
         self._walks = _Walks(self.size, 4, random)
         while self._recall(originals, edited) < target_recall:
             self._walks = _Walks(self.size, 2 * self._walks.count, random)
@@ -199,8 +198,9 @@ def _pair_slots(words: np.ndarray) -> np.ndarray:
     return (chained(words, 2) >> 64 - PAIR_TABLE_BITS).view(np.int64)
 
 
-def _with_random_edits(item: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
-    """The item after that many insertions, deletions and replacements, followed by unrelated words."""
+def _with_random_edits(item: np.ndarray, percent: int, random: np.random.Generator) -> np.ndarray:
+    """The item after all the insertions, deletions and replacements it is allowed, followed by unrelated words."""
+    edits = len(item) * percent // 100
     unrelated = mix(random.integers(1, 2**63, size=2 * edits)).tolist()
     words = item.tolist()
     for place, kind in random.random((edits, 2)):

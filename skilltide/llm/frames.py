@@ -5,7 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skilltide.operators.joins import broadcast_if_small
+
 MAX_BUCKET_BITS = 16
+BROADCAST_IDS = 1_000_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -32,6 +35,11 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return one_row_per_id(texts)
 
 
+def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` isn't in ``ids``. Those are counted, and if few, no text is shuffled."""
+    return documents.join(broadcast_if_small(ids, BROADCAST_IDS), documents["doc_id"] == ids["doc_id"], "left_anti")
+
+
 def unwrap(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The fields of the struct ``row``, and ``results`` in place of, or after, the fields of those names.
 
