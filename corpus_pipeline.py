@@ -18,7 +18,7 @@ from skilltide.llm.line_dedup import dedup_lines
 from skilltide.llm.packing import pack_documents
 from skilltide.llm.quality import drop_low_quality
 from skilltide.llm.queries import MIN_QUALITY, default_tokenizer_file, read_table, trained_quality_model
-from skilltide.sources.scratch import scratch_tables, stored_table
+from skilltide.sources.scratch import scratch_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,5 +65,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with scratch_tables(spark) as store:
         for _, stage in STAGES[:-1]:
             docs = store(stage(spark, docs, sf_dir))
-        _, last_stage = STAGES[-1]
-        return stored_table(last_stage(spark, docs, sf_dir))
+        # Packing writes its pieces to a table that stays, so its result outlasts the scratch tables.
+        _, packing = STAGES[-1]
+        return packing(spark, docs, sf_dir)
