@@ -125,7 +125,8 @@ def gold_fact_job_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_fact_developer_activity(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store developers and their mean salary per year, country and language as a fact, and show it by name."""
     data = DataFolder(spark, data_dir)
-    star, table = open_star(data, reused=["trends", "board"]), Lake(spark, lake_dir).table(developers.DEVELOPER_ACTIVITY)
+    star = open_star(data, reused=["trends", "board"])
+    table = Lake(spark, lake_dir).table(developers.DEVELOPER_ACTIVITY)
     table.overwrite(developers.developer_activity(SURVEY_SILVER.rows(data), data.rules, star))
     return star.described(star.with_keys(table.read(), developers.DIMENSIONS), dimensions.TECHNOLOGY).select(
         "survey_year",

@@ -64,11 +64,13 @@ def test_each_new_trend_file_is_landed_once_even_in_a_known_folder(spark, delive
     trends_bronze_append(spark, folder, lake.path)
     add_file(folder, "trend_points", [point("new"), point("late", collected_at=at("2023-01-01"))])
     for cuts in (["2024-07-01"], ["2023-06-01", "2024-01-15"]):
-        assert tuples(trends_bronze_append(spark, folder, lake.path, cuts), "keyword") == [("first",), ("late",), ("new",)]
+        landed = trends_bronze_append(spark, folder, lake.path, cuts)
+        assert tuples(landed, "keyword") == [("first",), ("late",), ("new",)]
 
 
 def test_a_late_snapshot_does_not_set_a_repository_back(spark, delivery, lake):
-    for collected_at, stars, expected in (("2024-06-01", 7, 7), *[("2024-12-01", 900, 900)] * 2, ("2023-01-01", 5, 900)):
+    first, newer, late = ("2024-06-01", 7, 7), ("2024-12-01", 900, 900), ("2023-01-01", 5, 900)
+    for collected_at, stars, expected in (first, newer, newer, late):
         folder = delivery(repo_snapshots=[{"repo_id": 1, "stars_count": stars, "collected_at": collected_at}])
         assert tuples(repos_silver_load(spark, folder, lake.path), "stars_count") == [(expected,)]
 
@@ -82,17 +84,21 @@ def test_an_older_run_does_not_displace_the_newest(spark, delivery, lake):
 def test_a_refresh_keeps_every_delivery_in_bronze_and_the_newest_version_in_silver(spark, delivery, lake):
     def folder(title, day, feed_id):
         feed = reply(1, "remote_jobs", {"jobs": [{"id": feed_id, "jobTitle": title}]})
-        return delivery(remote_postings=[{"job_id": 1, "job_title": title, "fetched_at": at(day)}], api_responses=[feed])
+        posting = {"job_id": 1, "job_title": title, "fetched_at": at(day)}
+        return delivery(remote_postings=[posting], api_responses=[feed])
 
     first, second, late = folder("a", "2024-03-01", 7), folder("b", "2024-09-01", 8), folder("c", "2023-01-01", 9)
     scope = Scope(skip_layers=["gold"], skip_sources=set(SOURCES) - {"remote"})
     runs = [refresh(DataFolder(spark, path), lake, scope) for path in (first, second, second, late)]
     assert [[run.written_lines for run in attempt] for attempt in runs] == [[2, 2], [2, 2], [0, 0], [2, 1]]
     assert lake.read_bronze("remote_postings").count() == 6
-    assert tuples(lake.read(REMOTE_SILVER.table), "job_id", "job_title") == [("1", "b"), ("7", "a"), ("8", "b"), ("9", "c")]
+    titles = tuples(lake.read(REMOTE_SILVER.table), "job_id", "job_title")
+    assert titles == [("1", "b"), ("7", "a"), ("8", "b"), ("9", "c")]
 
 
-@pytest.mark.parametrize("job", [FEED_INGEST, HISTORY_INGEST, HISTOGRAM_INGEST, REMOTE_SILVER], ids=lambda job: job.table.name)
+@pytest.mark.parametrize(
+    "job", [FEED_INGEST, HISTORY_INGEST, HISTOGRAM_INGEST, REMOTE_SILVER], ids=lambda job: job.table.name
+)
 def test_an_overwritten_folder_shows_any_reader_the_current_rows_only(spark, small_dir, lake, job):
     for _ in range(2):
         job.load(DataFolder(spark, small_dir), lake)

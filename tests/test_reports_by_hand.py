@@ -164,7 +164,9 @@ EXPECTED = {
     "remote_salary_bands": ({}, ("30000-50000", 1, 3e4, ["de"], ["dev"], ["x"], jobs("Senior", 1))),
     "remote_top_paying": (
         {},
-        *[(*section, 2, 3e4, 5e3, 4e4) for section in [("overall", 1, "all"), ("title", 1, "dev"), ("country", 1, "de")]],
+        ("overall", 1, "all", 2, 3e4, 5e3, 4e4),
+        ("title", 1, "dev", 2, 3e4, 5e3, 4e4),
+        ("country", 1, "de", 2, 3e4, 5e3, 4e4),
     ),
     "remote_time_series": ({"period": "month"}, ("2024-01", 1, 1, 1, 1, 3e4, 1), ("2024-02", 2, 1, 1, 2, None, 1)),
     "gold_headline_report": (
@@ -229,4 +231,5 @@ def test_a_list_without_filters_has_every_row_in_falling_order(spark, lake_dir,
 
 
 def test_the_job_list_without_filters_has_every_job_latest_first(spark, lake_dir):
-    assert [job["url"] for job in records(entry_points()["gold_jobs_filtered_list"](spark, lake_dir))] == ["u3", "u2", "u1"]
+    listed = records(entry_points()["gold_jobs_filtered_list"](spark, lake_dir))
+    assert [job["url"] for job in listed] == ["u3", "u2", "u1"]
