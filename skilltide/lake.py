@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from skilltide.functions.dates import utc_instant
 from skilltide.operators.ranking import first_per_group
+from skilltide.operators.unions import literal_rows
 from skilltide.session import new_work_folder
 from skilltide.sources.files import Folder
 from skilltide.sources.readers import files_without_rows, read_parquet, stream_parquet
@@ -148,10 +149,6 @@ class DataFolder:
             return self.lake.read_bronze(name, self.skip_unreadable)
         raise MissingTable(f"The lake {self.path} holds no {name}")
 
-    def files_without_rows(self, name: str) -> DataFrame:
-        """Each ``file`` of a bronze table that is damaged or empty."""
-        return files_without_rows(self.spark, self.read(name).inputFiles())
-
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """An input folder's table as a stream of its files."""
         schema = INPUT_SCHEMAS[name]
@@ -231,9 +228,11 @@ class SilverJob:
 
     def load(self, data: DataFolder, lake: Lake) -> int:
         """Clean all bronze rows, merge them into the lake and return the number of rows added or replaced."""
-        if data.skip_unreadable:
-            lake.store_report(f"{self.source}_skipped_files", data.files_without_rows(self.source), logging.WARNING)
-        return self._merge(data.read(self.source), data, lake)
+        rows = data.read(self.source)
+        if data.skip_unreadable and (skipped := files_without_rows(data.spark, rows.inputFiles())):
+            report = literal_rows(data.spark, [{"file": uri} for uri in skipped], "file string")
+            lake.store_report(f"{self.source}_skipped_files", report, logging.WARNING)
+        return self._merge(rows, data, lake)
 
     def catch_up(self, stored: DataFolder) -> int:
         """Like ``load`` within a lake, for only those writes to bronze that haven't been cleaned yet."""

@@ -7,13 +7,12 @@ named ``column=value`` on the way supplies that column to the files that don't h
 import logging
 import re
 from collections.abc import Collection, Sequence
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from skilltide.operators.unions import literal_rows
 from skilltide.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -65,19 +64,14 @@ def stream_parquet(spark: SparkSession, folder: Folder, name: str, schema: str,
     return _with_path_columns(rows, name, rows.columns)
 
 
-def files_without_rows(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    """Each ``file`` among a table's input files that is unreadable or empty. Only their footers are read."""
-    files = literal_rows(spark, [{"file": uri} for uri in uris], "file string")
+def files_without_rows(spark: SparkSession, uris: Sequence[str]) -> list[str]:
+    """Those of a table's input files that are unreadable or empty. Only their footers are read."""
     if not uris:
-        return files
-    paths = [_as_pattern(unquote(uri)) for uri in uris]
-    rows = spark.read.schema("nothing int").options(**SKIP_UNREADABLE).parquet(*paths)
-
-    def without_scheme(path: str) -> Column:
-        return F.regexp_replace(path, r"^\w+:/+", "")
-
-    read = rows.select(F.col("_metadata.file_path").alias("read")).distinct()
-    return files.join(read, without_scheme("file") == without_scheme("read"), "left_anti")
+        return []
+    reader = spark.read.schema("nothing int").options(**SKIP_UNREADABLE)
+    with_rows = reader.parquet(*(_as_pattern(unquote(uri)) for uri in uris)).select("_metadata.file_path").distinct()
+    read = {urlsplit(uri).path for (uri,) in with_rows.collect()}
+    return [uri for uri in uris if urlsplit(uri).path not in read]
 
 
 def _as_pattern(path: str) -> str:
