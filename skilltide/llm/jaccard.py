@@ -69,9 +69,9 @@ def similarity_classes(
         distinct_sets = sets.join(copies.where("doc_id = set_id"), "doc_id")
         members = store(_in_groups(store(_against_pivots(distinct_sets, min_percent, count_links))))
         compared = _tile_pairs(_meeting_groups(members, min_percent), store(_tiles(members, sets))).mapInArrow(
-            lambda batches: link_tiles(batches, min_percent), "set_id long, root long, n_links long"
+            lambda batches: link_tiles(batches, min_percent), "set_id long, node long, root long, n_links long"
         )
-        in_cores = members.where("kind = 'core'").selectExpr("set_id", "group_id", "group_copies - copies")
+        in_cores = members.where("kind = 'core'").selectExpr("set_id", "node", "node", "group_copies - copies")
         classes = _per_document(sets, copies, store(compared.union(in_cores)))
         return checkpoint(classes if count_links else classes.drop("n_links"))
 
@@ -130,11 +130,14 @@ def _against_pivots(sets: DataFrame, min_percent: int, count_links: bool) -> Dat
     which few others can beat, so however many sets it holds they fall into few families. A family's pivot
     is its most ordinary set. The kind is 'core', 'fringe', or 'apart' where the pivot is of no help.
     """
-    postings = sets.select("set_id", F.explode("prefix").alias("token"))
+    postings = sets.select("set_id", "size", "commonness", F.explode("prefix").alias("token"))
     lists = with_group_values(postings, ["token"], "set_id", lot=F.min(F.xxhash64("set_id")), length=F.count("*"))
-    lots = lists.where("length > 1").groupBy("set_id").agg(F.min("lot").alias("lot"))
-    related = sets.join(lots, "set_id").withColumn("family", F.xxhash64("lot", F.floor(F.log2("size"))))
-    pivot = F.max_by(F.struct("set_id", "size", "shared"), F.struct("commonness", "set_id"))
+    family = F.xxhash64(F.min("lot"), F.floor(F.log2("size"))).alias("family")
+    families = lists.where("length > 1").groupBy("set_id", "size", "commonness").agg(family)
+    chosen = with_group_values(families, ["family"], "set_id", most_ordinary=F.max(F.struct("commonness", "set_id")))
+    related = sets.join(chosen.selectExpr("set_id", "family", "most_ordinary.set_id AS pivot_id"), "set_id")
+    is_pivot = F.col("set_id") == F.col("pivot_id")
+    pivot = F.any_value(F.when(is_pivot, F.struct("size", "shared")), ignoreNulls=True)
     measured = with_group_values(related, ["family"], "set_id", pivot=pivot).withColumn(
         "delta", F.concat(F.array_except("shared", "pivot.shared"), F.array_except("pivot.shared", "shared"))
     )
@@ -143,19 +146,21 @@ def _against_pivots(sets: DataFrame, min_percent: int, count_links: bool) -> Dat
     drift = 100 * (F.col("pivot.size") - overlap) + min_percent * (F.col("size") - overlap)
     slack = (100 - min_percent) * F.col("pivot.size")
     kind = (
-        F.when((F.col("set_id") == F.col("pivot.set_id")) | (drift <= (slack / 2 if count_links else slack)), "core")
+        F.when(is_pivot | (drift <= (slack / 2 if count_links else slack)), "core")
         .when(F.size("delta") < F.size("shared"), "fringe")
         .otherwise("apart")
     )
     return measured.withColumn("kind", kind).selectExpr(
-        *("set_id", "size", "private", "copies", "prefix", "family", "kind"),
-        "if(kind = 'apart', NULL, pivot.set_id) AS pivot_id",
+        *("set_id", "size", "private", "copies", "prefix", "family", "kind", "pivot_id"),
         "if(kind = 'apart', shared, delta) AS delta",
     )
 
 
 def _in_groups(related: DataFrame) -> DataFrame:
-    """A group is a family's sets of one kind. It is named after its smallest and dealt into ``tiles``."""
+    """A group is a family's sets of one kind. It is named after its smallest and dealt into ``tiles``.
+
+    In the graph of links a whole core is one ``node``, and any other set is a node of its own.
+    """
     tokens = F.sum(F.greatest(F.size("delta"), F.lit(LEAST_MEMBER_TOKENS)))
     return with_group_values(
         related,
@@ -164,17 +169,22 @@ def _in_groups(related: DataFrame) -> DataFrame:
         group_id=F.min("set_id"),
         group_copies=F.sum("copies"),
         tiles=F.ceil(tokens / TILE_TOKENS),
-    )
+    ).withColumn("node", F.expr("if(kind = 'core', group_id, set_id)"))
 
 
 def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
     """One row per tile, whose ``content`` is its members and their pivot's tokens."""
-    tiles = members.groupBy(
-        "group_id", "pivot_id", "tiles", F.pmod(F.xxhash64("group_id", "set_id"), "tiles").alias("tile")
-    ).agg(F.collect_list(F.struct("set_id", "size", "private", "copies", "delta")).alias("members"))
-    pivots = sets.where("digest_high IS NOT NULL").selectExpr("doc_id AS pivot_id", "shared")
-    content = F.struct(F.coalesce("shared", F.array().cast("array<long>")).alias("pivot"), "members")
-    return tiles.join(pivots, "pivot_id", "left").select("group_id", "tiles", "tile", content.alias("content"))
+    dealt = members.withColumn("tile", F.pmod(F.xxhash64("group_id", "set_id"), "tiles"))
+    member = F.struct("set_id", "node", "size", "private", "copies", "delta")
+    contents = dealt.groupBy("group_id", "tile").agg(F.collect_list(member).alias("members"))
+    pivots = (
+        dealt.select("group_id", "tile", "tiles", "kind", "pivot_id")
+        .distinct()
+        .join(sets.where("digest_high IS NOT NULL").selectExpr("doc_id AS pivot_id", "shared"), "pivot_id")
+        .selectExpr("group_id", "tile", "tiles", "if(kind = 'apart', array(), shared) AS pivot")
+    )
+    tiles = contents.join(pivots, ["group_id", "tile"])
+    return tiles.select("group_id", "tiles", "tile", F.struct("pivot", "members").alias("content"))
 
 
 def _meeting_groups(members: DataFrame, min_percent: int) -> DataFrame:
@@ -204,10 +214,16 @@ def _tile_pairs(meetings: DataFrame, tiles: DataFrame) -> DataFrame:
 
 def _per_document(sets: DataFrame, copies: DataFrame, links: DataFrame) -> DataFrame:
     """Hand each different set's component and links to all documents that have it."""
-    roots = component_roots(links.select("set_id", "root")).toDF("doc_id", "root")
-    link_counts = links.groupBy(F.col("set_id").alias("doc_id")).agg(F.sum("n_links").alias("n_links"))
-    on_first_copies = copies.join(roots, "doc_id", "left").join(link_counts, "doc_id", "left")
-    on_all = with_group_values(on_first_copies, ["set_id"], "doc_id", reached=F.min("root"), links=F.min("n_links"))
+    roots = component_roots(links.select("node", "root")).toDF("doc_id", "root")
+    linked = links.groupBy(F.col("set_id").alias("doc_id"), "node").agg(F.sum("n_links").alias("n_links"))
+    linked = with_group_values(linked.join(roots, "doc_id", "left"), ["node"], "doc_id", node_root=F.min("root"))
+    on_all = with_group_values(
+        copies.join(linked, "doc_id", "left"),
+        ["set_id"],
+        "doc_id",
+        reached=F.min(F.coalesce("node_root", "node")),
+        links=F.min("n_links"),
+    )
     return (
         sets.select("doc_id", "size")
         .join(on_all, "doc_id", "left")

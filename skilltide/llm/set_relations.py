@@ -43,6 +43,7 @@ class _Tile(NamedTuple):
 
     pivot: np.ndarray
     set_ids: np.ndarray
+    nodes: np.ndarray
     sizes: np.ndarray
     private: np.ndarray
     copies: np.ndarray
@@ -51,11 +52,11 @@ class _Tile(NamedTuple):
 
 
 def link_tiles(batches: Batches, min_percent: int) -> Batches:
-    """For each pair of tiles, a row per linked set: the documents it is linked to, and the smallest set it reaches."""
+    """For each pair of tiles, a row per linked set: the smallest node it reaches, and its linked documents."""
     for batch in batches:
         found = [_link(_read(left), _read(right), min_percent) for left, right in zip(batch["left"], batch["right"])]
         if found:
-            yield pa.record_batch([np.concatenate(part) for part in zip(*found)], names=["set_id", "root", "n_links"])
+            yield pa.record_batch(list(np.hstack(found)), names=["set_id", "node", "root", "n_links"])
 
 
 def _read(tile: pa.StructScalar) -> _Tile:
@@ -63,17 +64,18 @@ def _read(tile: pa.StructScalar) -> _Tile:
     deltas = members.field("delta")
     return _Tile(
         tile["pivot"].values.to_numpy(),
-        *(members.field(name).to_numpy() for name in ("set_id", "size", "private", "copies")),
+        *(members.field(name).to_numpy() for name in ("set_id", "node", "size", "private", "copies")),
         deltas.flatten().to_numpy(),
         bounds_of(np.diff(deltas.offsets.to_numpy())),
     )
 
 
-def _link(left: _Tile, right: _Tile, min_percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _link(left: _Tile, right: _Tile, min_percent: int) -> np.ndarray:
     with_itself = left.set_ids.min() == right.set_ids.min()
     right, shift = (left, 0) if with_itself else (right, len(left.set_ids))
     set_ids = np.concatenate((left.set_ids[:shift], right.set_ids))
-    roots, n_links = set_ids.copy(), np.zeros(len(set_ids), np.int64)
+    nodes = np.concatenate((left.nodes[:shift], right.nodes))
+    roots, n_links = nodes.copy(), np.zeros(len(set_ids), np.int64)
     for member, distances in enumerate(_distances(left, right)):
         size_sums = left.sizes[member] + right.sizes
         partners = np.flatnonzero(100 * (size_sums - distances) >= min_percent * (size_sums + distances))
@@ -85,7 +87,7 @@ def _link(left: _Tile, right: _Tile, min_percent: int) -> tuple[np.ndarray, np.n
             met = np.append(met[met != roots[member]], roots[member])
             if len(met) > 1:
                 roots[np.isin(roots, met)] = met.min()
-    return set_ids[n_links > 0], roots[n_links > 0], n_links[n_links > 0]
+    return np.stack((set_ids, nodes, roots, n_links))[:, n_links > 0]
 
 
 def _distances(left: _Tile, right: _Tile) -> Iterator[np.ndarray]:
