@@ -4,7 +4,8 @@ It uses relations between sets to skip work, after Wang et al., "Leveraging Set
 Similarity Join", VLDB 2017:
 
 1. Shingles are ordered by the number of documents that hold them. Similar sets share a token of their short
-   *prefixes*, so a document whose prefix is all its own, as most are, is done. Equal sets become one.
+   *prefixes*, so a document whose prefix is all its own, as most are, is done. Sets of one size that
+   differ only in tokens of their own have the same answers, and go on as one with so many *copies*.
 2. Sets that meet in the prefix index choose a *pivot* and are stored as their difference from it. Those so
    near to it that they must be similar to each other form a *core*, and are never compared.
 3. The index lists groups of sets, in blocks that a probe skips by size and position.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from skilltide.llm.arrays import Batches, bounds_of, distinct_per_row, mix, ranges, row_of_each, row_sums
 from skilltide.llm.census import Census, CountOf
-from skilltide.llm.frames import identified_texts, one_row_per_id, with_group_values
+from skilltide.llm.frames import identified_texts, one_row_per_id, with_group_values, without_ids
 from skilltide.llm.set_relations import link_tiles, probe_index
 from skilltide.llm.words import shingles, spaced_words
 from skilltide.operators.components import component_roots
@@ -34,7 +35,7 @@ TILE_TOKENS = 1 << 18
 LEAST_MEMBER_TOKENS = 128
 
 _SET_SCHEMA = (
-    "doc_id long, size long, private long, digest_high long, digest_low long, commonness double, "
+    "doc_id long, size long, private long, aloof boolean, digest_high long, digest_low long, commonness double, "
     "prefix array<long>, shared array<long>"
 )
 
@@ -80,8 +81,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, min_perce
     """The document with the smallest id in each of the ``similarity_classes``, with all its columns."""
     rows = one_row_per_id(documents)
     classes = similarity_classes(rows, shingle_words, min_percent, count_links=False)
-    later = classes.where("doc_id <> component_id").select("doc_id")
-    return rows.join(later, rows["doc_id"] == later["doc_id"], "left_anti")
+    return without_ids(rows, classes.where("doc_id <> component_id").select("doc_id"))
 
 
 def _ordered_sets(
@@ -89,7 +89,8 @@ def _ordered_sets(
 ) -> DataFrame:
     """Each document's set, rarest token first. Tokens that no other document has are only counted, as ``private``.
 
-    A set with too many of those to have a partner is given neither tokens nor a digest.
+    A set with too many of those to have a partner is given neither tokens nor a digest. One with too many to be
+    linked to its own copies is ``aloof``, and no two aloof sets are linked either.
     """
 
     def sets_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -104,19 +105,21 @@ def _ordered_sets(
             prefix_lengths = np.maximum(sizes - private - least_overlap + 1, 0)
             alone = prefix_lengths == 0
             needed = np.flatnonzero((counts > 1) & ~alone[owner])
-            shared = tokens[needed[np.lexsort((counts[needed], owner[needed]))]].view(np.int64)
+            shared = tokens[needed[np.lexsort((counts[needed], owner[needed]))]]
             shared_bounds = bounds_of(np.where(alone, 0, sizes - private))
             prefixes = shared[ranges(shared_bounds[:-1], prefix_lengths)]
+            high, low = (row_sums(part, shared_bounds, np.uint64) + mix(private) for part in (shared, mix(shared)))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "size": sizes,
                     "private": private,
-                    "digest_high": pa.array(row_sums(tokens, bounds, np.uint64).view(np.int64), mask=alone),
-                    "digest_low": pa.array(row_sums(mix(tokens), bounds, np.uint64).view(np.int64), mask=alone),
+                    "aloof": 100 * (sizes - private) < min_percent * (sizes + private),
+                    "digest_high": pa.array(high.view(np.int64), mask=alone),
+                    "digest_low": pa.array(low.view(np.int64), mask=alone),
                     "commonness": row_sums(np.log(counts), bounds, np.float64) / np.maximum(sizes, 1),
-                    "prefix": pa.ListArray.from_arrays(bounds_of(prefix_lengths), prefixes),
-                    "shared": pa.ListArray.from_arrays(shared_bounds, shared),
+                    "prefix": pa.ListArray.from_arrays(bounds_of(prefix_lengths), prefixes.view(np.int64)),
+                    "shared": pa.ListArray.from_arrays(shared_bounds, shared.view(np.int64)),
                 }
             )
 
@@ -151,7 +154,7 @@ def _against_pivots(sets: DataFrame, min_percent: int, count_links: bool) -> Dat
         .otherwise("apart")
     )
     return measured.withColumn("kind", kind).selectExpr(
-        *("set_id", "size", "private", "copies", "prefix", "family", "kind", "pivot_id"),
+        *("set_id", "size", "private", "aloof", "copies", "prefix", "family", "kind", "pivot_id"),
         "if(kind = 'apart', shared, delta) AS delta",
     )
 
@@ -159,12 +162,13 @@ def _against_pivots(sets: DataFrame, min_percent: int, count_links: bool) -> Dat
 def _in_groups(related: DataFrame) -> DataFrame:
     """A group is a family's sets of one kind. It is named after its smallest and dealt into ``tiles``.
 
-    In the graph of links a whole core is one ``node``, and any other set is a node of its own.
+    Outside the core, the aloof sets are a group of their own. In the graph of links a whole core is one
+    ``node``, and so is each other set.
     """
     tokens = F.sum(F.greatest(F.size("delta"), F.lit(LEAST_MEMBER_TOKENS)))
     return with_group_values(
-        related,
-        ["family", "kind"],
+        related.withColumn("aloof", F.expr("aloof AND kind <> 'core'")),
+        ["family", "kind", "aloof"],
         "set_id",
         group_id=F.min("set_id"),
         group_copies=F.sum("copies"),
@@ -188,7 +192,7 @@ def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _meeting_groups(members: DataFrame, min_percent: int) -> DataFrame:
-    """(``left_id``, ``right_id``) of the groups to compare. Outside cores, a group also meets itself."""
+    """(``left_id``, ``right_id``) of the groups to compare. One that is neither core nor aloof meets itself."""
     postings = members.select("group_id", "size", "private", F.posexplode("prefix").alias("position", "token"))
     reach = F.expr(f"(size - private - position) * {100 + min_percent} div {min_percent} - size")
     index = postings.groupBy("token", "group_id").agg(F.min("size").alias("size"), F.max(reach).alias("reach"))
@@ -197,7 +201,8 @@ def _meeting_groups(members: DataFrame, min_percent: int) -> DataFrame:
         .sortWithinPartitions("token", "size", F.desc("reach"))
         .mapInArrow(probe_index, "left_id long, right_id long")
     )
-    return met.union(members.where("kind <> 'core' AND set_id <> group_id").select("group_id", "group_id")).distinct()
+    undecided = members.where("kind <> 'core' AND NOT aloof AND set_id <> group_id")
+    return met.union(undecided.select("group_id", "group_id")).distinct()
 
 
 def _tile_pairs(meetings: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -213,7 +218,7 @@ def _tile_pairs(meetings: DataFrame, tiles: DataFrame) -> DataFrame:
 
 
 def _per_document(sets: DataFrame, copies: DataFrame, links: DataFrame) -> DataFrame:
-    """Hand each different set's component and links to all documents that have it."""
+    """Hand each different set's component and links to all its copies."""
     roots = component_roots(links.select("node", "root")).toDF("doc_id", "root")
     linked = links.groupBy(F.col("set_id").alias("doc_id"), "node").agg(F.sum("n_links").alias("n_links"))
     linked = with_group_values(linked.join(roots, "doc_id", "left"), ["node"], "doc_id", node_root=F.min("root"))
@@ -225,12 +230,13 @@ def _per_document(sets: DataFrame, copies: DataFrame, links: DataFrame) -> DataF
         links=F.min("n_links"),
     )
     return (
-        sets.select("doc_id", "size")
+        sets.select("doc_id", "size", "aloof")
         .join(on_all, "doc_id", "left")
+        .withColumn("n_links", F.expr("coalesce(links, 0) + if(aloof, 0, coalesce(copies - 1, 0))"))
         .selectExpr(
             "doc_id",
             "size AS n_shingles",
-            "coalesce(reached, set_id, doc_id) AS component_id",
-            "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links",
+            "if(n_links = 0, doc_id, coalesce(reached, set_id)) AS component_id",
+            "n_links",
         )
     )

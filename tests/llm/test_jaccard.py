@@ -42,6 +42,10 @@ def tangled_corpus():
         texts += itertools.accumulate(range(12), lambda text, _: copy(text, 1), initial=words(chance, 70))
     texts += [passage + words(chance, chance.randrange(25)) for _ in range(40)]
     texts += [words(chance, chance.randrange(70), 2) for _ in range(90)]
+    # Forms with one part of their own: linked to each other, only through the blank form, or not at all.
+    for own_words, has_blank in ((4, False), (10, True), (10, False)):
+        form = words(chance, 50)
+        texts += [form + words(chance, own_words) for _ in range(5)] + [form] * has_blank
     texts += [hot[:length] for length in range(40, 150, 6)]
     texts = [" ".join(text) for text in texts] + [None, "", "A b", "a\x0bB", "é", "É", "a\xa0b"]
     return dict(zip(chance.sample(range(-1000, 1000), len(texts)), texts))
