@@ -75,7 +75,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100) -> DataFrame:
         )
         covered = F.struct("start", (F.col("start") + F.col("windows") + (min_bytes - 1)).alias("end"))
         spans = _as_spans(runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(covered)).alias("runs")))
-        removed = checkpoint(spans)
+        # Storing the spans frees the snippets' shuffle files before the texts are shuffled once more.
+        removed = checkpoint(store(spans))
     return _cut_out(texts, removed)
 
 
