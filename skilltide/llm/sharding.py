@@ -18,13 +18,15 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: Sequence[str
     """``rows`` with ``row_number``, and the ``shard`` and ``slot`` that the shuffle by ``seed`` gives that number.
 
     Shards differ by one row at most, and their slots count from 0 without gaps. The result depends on the
-    ``key`` values and the seed alone. Every row is placed: a null is a key value like any other, and rows
-    with equal keys take neighbouring numbers in any order. An empty table stays empty, and input columns
-    named like the new ones are replaced.
+    ``key`` values and the seed alone. Every row is placed, whether its text is null, empty, very long or
+    equal to another's. A null is a key value like any other, and rows with equal keys take neighbouring numbers
+    in an order that their values fix. An empty table stays empty, and input columns named like the new ones
+    are replaced.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    counted = numbered(rows, F.xxhash64(*key), [F.col(name) for name in key])
+    hashable = [f"`{name.replace('`', '``')}`" for name, data_type in rows.dtypes if "map<" not in data_type]
+    counted = numbered(rows, F.xxhash64(*key), [*map(F.col, key), F.xxhash64(*hashable)])
     shuffled = counted.withColumn("position", shuffled_position(F.col("number"), F.col("total"), seed))
     return unwrap(
         shuffled,

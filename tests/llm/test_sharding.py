@@ -36,6 +36,11 @@ def test_every_odd_row_is_placed_and_clashing_columns_are_replaced(spark):
     assert assign_shards(documents(spark, []), 4).collect() == []
 
 
+def test_rows_with_equal_keys_are_placed_alike_in_any_input_order(spark):
+    forwards, backwards = (assign_shards(documents(spark, rows), 4).collect() for rows in (ODD_ROWS, ODD_ROWS[::-1]))
+    assert set(forwards) == set(backwards)
+
+
 def test_written_shards_hold_their_rows_by_slot(spark, tmp_path):
     write_shards(assign_shards(spark.range(100).toDF("doc_id"), 3), str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards" / "shard=1").glob("*.parquet"))
