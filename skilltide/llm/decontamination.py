@@ -5,7 +5,8 @@ Hamming distance. Items and item-sized windows of the documents are embedded by
 on a few sampled steps of each (Zhang and Zhang, "EmbedJoin", KDD 2017). Walks are added until planted edits
 are found as often as asked. Every collision is then verified by the exact edit distance.
 
-The benchmark goes to the executors in blocks of bounded size, so no document is shuffled.
+The benchmark goes to the executors in blocks of bounded size. Documents are read once per block of about
+8,000 items, and never shuffled.
 """
 
 import functools
@@ -44,9 +45,10 @@ def find_leaks(
     row describes the best passage, and the first of equally good ones. No row is false, and an item that
     stands word for word is always found. Of those with all allowed edits, ``target_recall`` are found.
 
-    Texts without words, null ones included, match nothing. Documents without an id are left out, and of
-    those that share one the greatest text counts. Benchmark rows that share an ``item_id``, even a null
-    one, are wordings of one item. Other columns are ignored; if a table is empty, so is the result.
+    Texts of any length are searched whole; those without words, null ones included, match nothing. Documents
+    without an id are left out, and of those that share one the greatest text counts. Benchmark rows that share
+    an ``item_id``, even a null one, are wordings of one item. Other columns are ignored; if a table is empty,
+    so is the result.
     """
     if not 0 <= max_edit_percent < 50 or not 0 < target_recall < 1:
         raise ValueError("max_edit_percent must be below 50, and target_recall between 0 and 1")

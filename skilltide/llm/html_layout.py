@@ -31,8 +31,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     hides are left out; style sheets aren't applied. Navigation and footers are visible, so they stay.
 
     Broken markup is repaired, never refused. A null page has a null text, and an empty page an empty one.
-    Every row is rendered on its own, without a shuffle. An input column ``text`` is replaced, and an empty
-    table stays empty.
+    Every row is rendered whole and on its own, however long it is and even if it is repeated. An input column
+    ``text`` is replaced, and an empty table stays empty.
     """
 
     @F.arrow_udf("string")

@@ -111,8 +111,8 @@ def scan_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
     ``start`` and ``end`` in characters, the ``family``, its ``probability``, and as ``similarity`` the share of
     the family's nearest template that the paragraph holds. From ``MIN_SIMILARITY`` on it is ``confirmed``.
 
-    Null and empty texts have no notices. Every row is scanned on its own, whatever its id. Input columns
-    named like the new ones are replaced, and an empty table stays empty.
+    Null and empty texts have no notices. Every row is scanned whole and on its own, however long it is and
+    even if it is repeated. Input columns named like the new ones are replaced, and an empty table stays empty.
     """
 
     @F.arrow_udf(from_arrow_type(pa.list_(_NOTICE)))

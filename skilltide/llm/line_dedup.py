@@ -35,9 +35,9 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
     Blank lines stay. ``text`` is rewritten; ``n_lines`` counts its non-blank lines before, and ``n_removed``
     those that went. A line of ``n`` characters that may have a neighbour costs ``n ** max_edits`` keys.
 
-    Null and empty texts stay as they are. Rows without an id are left out, and of rows that share one the
-    greatest text counts. Other columns pass through unless they are named like the new ones. An empty table
-    stays empty.
+    Null and empty texts stay as they are, and texts and lines of any length are compared whole. Rows without
+    an id are left out, and of rows that share one the greatest text counts. Other columns pass through unless
+    they are named like the new ones. An empty table stays empty.
     """
     if max_edits < 0:
         raise ValueError("max_edits can't be negative")

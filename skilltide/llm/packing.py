@@ -31,8 +31,9 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, max_length: int = 1
     then one for each binary digit of the rest, longest first. ``token_ids`` holds little-endian unsigned
     32-bit integers. ``tokenizer_file`` is a file of the ``tokenizers`` library on the submitting machine.
 
-    A null or empty text is one piece that holds ``end_id``. Rows without an id are left out, and of rows
-    that share one the greatest text counts. Other columns are ignored; an empty table gives no pieces.
+    A null or empty text is one piece that holds ``end_id``, and no text is truncated, however long. Rows without
+    an id are left out, and of rows that share one the greatest text counts. Other columns are ignored; an empty
+    table gives no pieces.
     """
     if max_length < 1 or max_length.bit_count() > 1:
         raise ValueError("max_length must be a power of two")

@@ -78,7 +78,8 @@ def score_quality(documents: DataFrame, model: QualityModel, neighbours: int = 1
 
     Only the text decides. Examples that tie with the last of the ``neighbours`` vote too. A text that is like
     no example, as a null or blank one is, gets the mean of all labels; 0.5 if there were none. Every row is
-    scored on its own, whatever its id. An input column ``score`` is replaced, and an empty table stays empty.
+    scored whole and on its own, however long it is and even if it is repeated. An input column ``score`` is
+    replaced, and an empty table stays empty.
     """
     return unwrap(_scored(documents, model, neighbours), {"score": F.col("score")})
 

@@ -8,6 +8,7 @@ import pytest
 from skilltide.llm.html_layout import extract_text, render
 from skilltide.llm.queries import page_texts
 
+# The pages, broken ones included, are made up for the test.
 CASES = {
     "blocks": ("<h1>A</h1><p>b  <i>c</i>d\n e<div>f</div><div>g<br>h</div>", "A\n\nb cd e\n\nf\ng\nh"),
     "empty blocks": ("<p></p><div> </div>a<p> </p><p></p>b<ul><li></ul>", "a\n\nb"),
