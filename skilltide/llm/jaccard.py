@@ -67,9 +67,9 @@ def similarity_classes(
                 copies=F.count("*"),
             ).select("doc_id", "set_id", "copies")
         )
-        distinct_sets = sets.join(copies.where("doc_id = set_id"), "doc_id")
-        members = store(_in_groups(store(_against_pivots(distinct_sets, min_percent, count_links))))
-        compared = _tile_pairs(_meeting_groups(members, min_percent), store(_tiles(members, sets))).mapInArrow(
+        related = store(sets.withColumnRenamed("doc_id", "set_id").join(_families(sets, copies), "set_id"))
+        members = store(_in_groups(store(_against_pivots(related, min_percent, count_links))))
+        compared = _tile_pairs(_meeting_groups(members, min_percent), store(_tiles(members))).mapInArrow(
             lambda batches: link_tiles(batches, min_percent), "set_id long, node long, root long, n_links long"
         )
         in_cores = members.where("kind = 'core'").selectExpr("set_id", "node", "node", "group_copies - copies")
@@ -126,19 +126,27 @@ def _ordered_sets(
     return store(Census(texts, lambda column: sets_of(column)[0], store).map_piles(describe, _SET_SCHEMA))
 
 
-def _against_pivots(sets: DataFrame, min_percent: int, count_links: bool) -> DataFrame:
-    """The sets that share a prefix token with another, each with its ``family``, ``kind`` and ``delta``.
+def _families(sets: DataFrame, copies: DataFrame) -> DataFrame:
+    """(``set_id``, ``copies``, ``family``, ``pivot_id``) of the different sets that share a prefix token with another.
 
     Sets draw lots, and each follows the lowest lot in any of its index lists. A long list has a low lot,
     which few others can beat, so however many sets it holds they fall into few families. A family's pivot
-    is its most ordinary set. The kind is 'core', 'fringe', or 'apart' where the pivot is of no help.
+    is its most ordinary set.
     """
-    postings = sets.select("set_id", "size", "commonness", F.explode("prefix").alias("token"))
+    distinct = sets.select("doc_id", "size", "commonness", "prefix").join(copies.where("doc_id = set_id"), "doc_id")
+    postings = distinct.select("set_id", F.explode("prefix").alias("token"))
     lists = with_group_values(postings, ["token"], "set_id", lot=F.min(F.xxhash64("set_id")), length=F.count("*"))
-    family = F.xxhash64(F.min("lot"), F.floor(F.log2("size"))).alias("family")
-    families = lists.where("length > 1").groupBy("set_id", "size", "commonness").agg(family)
+    lots = lists.where("length > 1").groupBy("set_id").agg(F.min("lot").alias("lot"))
+    families = distinct.join(lots, "set_id").withColumn("family", F.xxhash64("lot", F.floor(F.log2("size"))))
     chosen = with_group_values(families, ["family"], "set_id", most_ordinary=F.max(F.struct("commonness", "set_id")))
-    related = sets.join(chosen.selectExpr("set_id", "family", "most_ordinary.set_id AS pivot_id"), "set_id")
+    return chosen.selectExpr("set_id", "copies", "family", "most_ordinary.set_id AS pivot_id")
+
+
+def _against_pivots(related: DataFrame, min_percent: int, count_links: bool) -> DataFrame:
+    """Each set as its ``delta`` from the pivot, and its ``kind``: 'core', 'fringe', or 'apart' if the pivot is no help.
+
+    Only the pivots keep their ``shared`` tokens.
+    """
     is_pivot = F.col("set_id") == F.col("pivot_id")
     pivot = F.any_value(F.when(is_pivot, F.struct("size", "shared")), ignoreNulls=True)
     measured = with_group_values(related, ["family"], "set_id", pivot=pivot).withColumn(
@@ -156,6 +164,7 @@ def _against_pivots(sets: DataFrame, min_percent: int, count_links: bool) -> Dat
     return measured.withColumn("kind", kind).selectExpr(
         *("set_id", "size", "private", "aloof", "copies", "prefix", "family", "kind", "pivot_id"),
         "if(kind = 'apart', shared, delta) AS delta",
+        "if(set_id = pivot_id, shared, NULL) AS shared",
     )
 
 
@@ -176,7 +185,7 @@ def _in_groups(related: DataFrame) -> DataFrame:
     ).withColumn("node", F.expr("if(kind = 'core', group_id, set_id)"))
 
 
-def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame) -> DataFrame:
     """One row per tile, whose ``content`` is its members and their pivot's tokens."""
     dealt = members.withColumn("tile", F.pmod(F.xxhash64("group_id", "set_id"), "tiles"))
     member = F.struct("set_id", "node", "size", "private", "copies", "delta")
@@ -184,7 +193,7 @@ def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
     pivots = (
         dealt.select("group_id", "tile", "tiles", "kind", "pivot_id")
         .distinct()
-        .join(sets.where("digest_high IS NOT NULL").selectExpr("doc_id AS pivot_id", "shared"), "pivot_id")
+        .join(members.where("set_id = pivot_id").select("pivot_id", "shared"), "pivot_id")
         .selectExpr("group_id", "tile", "tiles", "if(kind = 'apart', array(), shared) AS pivot")
     )
     tiles = contents.join(pivots, ["group_id", "tile"])
