@@ -51,8 +51,9 @@ def similarity_classes(
     ``component_id`` is the smallest id that links lead to. Without ``count_links``, cores reach twice as
     far, which spares most comparisons in a large group of loose copies.
 
-    A null or blank text has an empty set and no links. Rows without an id are left out, and of rows that
-    share one the greatest text counts. Other columns are ignored; an empty table gives no rows.
+    A null or blank text has an empty set and no links, and a text of any length counts whole. Rows without an
+    id are left out, and of rows that share one the greatest text counts. Other columns are ignored; an empty
+    table gives no rows.
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be positive, and min_percent between 1 and 100")

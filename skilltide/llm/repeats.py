@@ -56,8 +56,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100) -> DataFrame:
     in the input: under a smaller id, or further left in the same text, where the two may overlap. Strings
     never cross documents. ``kept`` is binary, because a span can end inside a character.
 
-    A null text is empty. Rows without an id are left out, and of rows that share one the greatest text
-    counts. Other columns are ignored; an empty table gives no rows.
+    A null text is empty, and a text of any length is searched whole. Rows without an id are left out, and of
+    rows that share one the greatest text counts. Other columns are ignored; an empty table gives no rows.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
