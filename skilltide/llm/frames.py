@@ -35,6 +35,16 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return one_row_per_id(texts)
 
 
+def thinned(rows: DataFrame, wanted: int, draw: Column) -> DataFrame:
+    """About twice the ``wanted`` rows: those with the lowest ``draw``, a 64-bit hash. The rows are counted first.
+
+    Sorting and cutting a table for a sample sends that many rows from every task to a single one. After
+    thinning, their number no longer depends on the number of tasks.
+    """
+    share = 2 * (wanted + 50) / max(rows.count(), 1)
+    return rows if share >= 1 else rows.where(draw < int((share - 0.5) * 2**64))
+
+
 def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` isn't in ``ids``. Those are counted, and if few, no text is shuffled."""
     return documents.join(broadcast_if_small(ids, BROADCAST_IDS), documents["doc_id"] == ids["doc_id"], "left_anti")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from skilltide.llm.arrays import bounds_of, changes, row_of_each, row_sums, strings, text_slices
-from skilltide.llm.frames import unwrap
+from skilltide.llm.frames import thinned, unwrap
 from skilltide.llm.licence_templates import FAMILIES, PHRASES, WORDINGS, templates_of
 from skilltide.llm.words import character_kinds, plain_words, shingles
 
@@ -83,7 +83,8 @@ def fit_licence_model(documents: DataFrame, max_paragraphs: int = 2_000, seed: i
     Those lines have up to ``LONGEST_EXAMPLE`` characters each, and are all that is collected. The ones that
     resemble no template teach what ordinary text is like. An empty corpus is allowed.
     """
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    some = thinned(documents, max_paragraphs, F.xxhash64("doc_id", F.lit(seed)))
+    lines = some.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     usable = lines.where(F.length("line").between(1, LONGEST_EXAMPLE))
     chosen = usable.orderBy(F.xxhash64("doc_id", "line_no", F.lit(seed)), "line").limit(max_paragraphs)
     sample = strings(chosen.toArrow()["line"])
