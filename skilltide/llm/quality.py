@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.llm.arrays import Batches, distinct_per_row, mix, pack, row_of_each, text_batches, text_slices, unpack
-from skilltide.llm.frames import one_row_per_id, unwrap
+from skilltide.llm.frames import one_row_per_id, thinned, unwrap
 from skilltide.llm.words import shingles, spaced_words
 
 WORD_TERMS, SHAPE_TERMS = 640, 382
@@ -51,7 +51,8 @@ def fit_quality_model(
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     present = known.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    draw = F.xxhash64("doc_id")
+    chosen = thinned(present, max_examples, draw).orderBy(draw, "doc_id").limit(max_examples)
     texts = one_row_per_id(documents.select("doc_id", "text")).join(F.broadcast(chosen), "doc_id")
 
     def describe(batches: Batches) -> Batches:
