@@ -2,13 +2,13 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014. No step adds links, a
 chain needs a number of passes that is logarithmic in its length, and the neighbours of a node are only
-ever aggregated, never collected.
+ever aggregated, never collected. The links of a hub are salted, so that no task gets them all.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skilltide.operators.joins import lookup
+from skilltide.operators.joins import with_group_values
 from skilltide.session import checkpoint
 from skilltide.sources.scratch import scratch_tables
 
@@ -29,20 +29,23 @@ def component_roots(links: DataFrame) -> DataFrame:
             # Once every node that has a smaller neighbour has no other, all components are stars.
             if surroundings.where("smallest < node AND degree > 1").isEmpty():
                 return checkpoint(edges.toDF("node", "root"))
-            edges = store(_small_star(_large_star(both_ways, surroundings)))
+            edges = store(_small_star(_large_star(both_ways)))
 
 
-def _large_star(both_ways: DataFrame, surroundings: DataFrame) -> DataFrame:
+def _large_star(both_ways: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it, itself included."""
-    larger = lookup(both_ways.where("neighbour > node"), surroundings, ["node"])
+    larger = _with_smallest_neighbour(both_ways).where("neighbour > node")
     return larger.selectExpr("neighbour AS node", "least(node, smallest) AS neighbour").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("node").agg(F.min("neighbour").alias("smallest"))
     return (
-        lookup(edges, smallest, ["node"])
+        _with_smallest_neighbour(edges)
         .selectExpr("if(neighbour = smallest, node, neighbour) AS node", "smallest AS neighbour")
         .distinct()
     )
+
+
+def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
+    return with_group_values(edges, ["node"], "neighbour", smallest=F.min("neighbour"))

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.operators.ranking import Order
-from skilltide.session import checkpoint
+from skilltide.session import checkpoint, shuffle_partitions
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 << 20
@@ -35,9 +35,8 @@ class LookupTable:
         table = self.table.select(key, *columns) if columns else self.table
         if self._is_small:
             return lookup(rows, F.broadcast(table), [key])
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         sizes = rows.groupBy(key).count()
-        salts = F.ceil(2 * tasks * F.col("count") / sizes.agg(F.sum("count")).scalar())
+        salts = F.ceil(2 * shuffle_partitions(rows) * F.col("count") / sizes.agg(F.sum("count")).scalar())
         hot_keys = F.broadcast(checkpoint(sizes.select(key, salts.alias("_salts")).where("_salts > 1")))
         salts = F.coalesce("_salts", F.lit(1))
         salted = lookup(rows, hot_keys, [key]).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
@@ -55,6 +54,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _null_safe_join(rows, table, keys, "left")
 
 
+def with_group_values(rows: DataFrame, keys: Sequence[str], member: str, **aggregates: Column) -> DataFrame:
+    """``rows`` with aggregates over their group, like a window over ``keys`` that a hot key can't overload.
+
+    Groups are aggregated map-side first. Their rows are then salted by ``member``, and the result is sent
+    once to each salt that occurs.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(member), F.lit(shuffle_partitions(rows))))
+    values = salted.groupBy(*keys).agg(
+        F.collect_set("salt").alias("salt"), *(value.alias(name) for name, value in aggregates.items())
+    )
+    return salted.join(values.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
+
+
 def of_leading_groups(rows: DataFrame, groups: DataFrame, by: Sequence[str], order: Order, limit: int) -> DataFrame:
     """The rows that belong to the first ``limit`` of the ``groups``; only those few keys are broadcast."""
     leaders = groups.orderBy(*order).limit(limit).select(*by)

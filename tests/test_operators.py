@@ -8,6 +8,7 @@ from skilltide.operators import merge, paging
 from skilltide.operators.components import component_roots
 from skilltide.operators.filters import Filters, at_least, containing, equal_to, same_code
 from skilltide.operators.identifiers import with_ids
+from skilltide.operators.joins import with_group_values
 from skilltide.operators.profiles import (
     Count,
     Distinct,
@@ -115,6 +116,15 @@ def test_unknown_rows_are_the_same_for_small_and_large_batches(spark, monkeypatc
     assert tuples(merge.unknown_rows(spark.range(500), spark.range(498, 502), ["id"])) == [(500,), (501,)]
 
 
+def test_a_group_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        sized = with_group_values(rows, ["key"], "id", size=F.count("*"))
+        sized = sized.select("size", F.spark_partition_id()).collect()
+    assert Counter(size for size, _ in sized) == {10_000: 10_000, 1: 20_000}
+    assert max(Counter(task for _, task in sized).values()) < 7_000
+
+
 def test_components_equal_merging_sets(spark):
     generator = random.Random(7)
     chain = generator.sample(range(300), 300)
