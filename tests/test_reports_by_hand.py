@@ -8,7 +8,7 @@ import pytest
 from skilltide.lake import CLEANING_RULES, DataFolder, Lake
 from skilltide.plans.catalog import SILVER_JOBS
 from skilltide.registry import entry_points
-from tests.support import assert_same_rows, at, frame, records
+from tests.support import assert_same_rows, at, frame, input_folder, records, tuples
 
 NEW_YEAR, JAN_31, FEB_1, MAR_1 = date(2024, 1, 1), date(2024, 1, 31), date(2024, 2, 1), date(2024, 3, 1)
 BEFORE_MIDNIGHT, AFTER_MIDNIGHT, NEXT_DAY = at("2024-01-31T23:30"), at("2024-02-01T00:30"), at("2024-02-02")
@@ -191,6 +191,22 @@ EXPECTED = {
         (2024, None, "c", "C", "other", date(2025, 1, 1), "survey", 1, Decimal("50000.00")),
     ),
     "technology_pair_demand": ({}, ("c", "go", 2, 3, 3, 8 / 9), ("c", "javascript", 1, 3, 1, 4 / 3)),
+    "technology_scorecard": (
+        {},
+        ("c", 2, 1, 2, 0, 0, 2e4, 55.0),
+        ("go", 3, 0, 1, 2, 11, 1e4, 30.0),
+        ("javascript", 0, 1, 0, 0, 0, None, None),
+    ),
+    "silver_quality_report": (
+        {},
+        ("trends_silver", 5, 90.0, 5, 0, 0),
+        ("salary_silver", 4, 90.0, 4, 0, 0),
+        ("salary_dispersion", 8, 90.0, 8, 0, 0),
+        ("repos_silver", 3, 90.0, 3, 0, 0),
+        ("survey_silver", 3, 90.0, 3, 0, 0),
+        ("board_silver", 3, 80.0, 2, 1, 0),
+        ("remote_silver", 3, 90.0, 3, 0, 0),
+    ),
 }
 
 
@@ -233,3 +249,72 @@ def test_a_list_without_filters_has_every_row_in_falling_order(spark, lake_dir,
 def test_the_job_list_without_filters_has_every_job_latest_first(spark, lake_dir):
     listed = records(entry_points()["gold_jobs_filtered_list"](spark, lake_dir))
     assert [job["url"] for job in listed] == ["u3", "u2", "u1"]
+
+
+def test_the_cube_tells_a_null_country_from_a_subtotal(spark, lake_dir):
+    levels = {}
+    for level, *cell in tuples(entry_points()["gold_market_cube"](spark, lake_dir)):
+        levels.setdefault(level, []).append(tuple(cell))
+    assert levels[0] == [
+        ("DE", "c", "2024-02", 2, 1, 0, 40),
+        ("DE", "go", "2024-01", 3, 1, 0, 80),
+        ("FR", "c", "2023-12", 1, 0, 0, 70),
+        ("FR", "go", "2024-01", 1, 0, 0, 10),
+        (None, "c", "2024-02", 1, 1, 0, 0),
+        (None, "go", "2025-01", 2, 0, 11, 0),
+    ]
+    assert levels[3][-1] == (None, None, None, 3, 1, 11, 0)
+    assert levels[7] == [(None, None, None, 10, 3, 11, 200)]
+    for level in range(8):
+        assert [sum(cell[measure] for cell in levels[level]) for measure in range(3, 7)] == [10, 3, 11, 200]
+
+
+def test_the_key_audit_counts_null_references_apart_from_orphans(spark, lake_dir):
+    audit = entry_points()["gold_key_audit"](spark, lake_dir)
+    assert tuples(audit, "child_table", "parent_table", "child_rows", "null_keys", "orphan_rows", "used_parents") == [
+        ("bridge_job_technologies", "dim_technology", 3, 0, 0, 2),
+        ("bridge_job_technologies", "fact_job_details", 3, 0, 0, 3),
+        ("fact_job_details", "dim_calendar", 3, 0, 0, 3),
+        ("fact_job_details", "dim_company", 3, 0, 0, 2),
+        ("fact_job_details", "dim_country", 3, 1, 0, 1),
+        ("fact_job_details", "dim_data_source", 3, 0, 0, 1),
+        ("fact_job_details", "dim_job_role", 3, 3, 0, 0),
+        ("fact_tech_activity", "dim_calendar", 10, 0, 0, 6),
+        ("fact_tech_activity", "dim_country", 10, 3, 0, 2),
+        ("fact_tech_activity", "dim_data_source", 10, 0, 0, 3),
+        ("fact_tech_activity", "dim_technology", 10, 0, 0, 2),
+    ]
+
+
+def test_unfinished_runs_are_listed_but_not_counted(spark, small_dir, tmp_path):
+    columns = ("log_id", "script_name", "run_status", "execution_time_seconds", "input_lines", "created_at")
+    runs = [
+        (1, "load", "SUCCESS", 2.0, 10, NEXT_DAY),
+        (2, "load", "ERROR", float("nan"), None, AFTER_MIDNIGHT),
+        (3, "load", "RUNNING", 50.0, 50, AFTER_MIDNIGHT),
+        (4, "Load", "CANCELLED", 5.0, 5, BEFORE_MIDNIGHT),
+        (5, "export", None, 50.0, 50, BEFORE_MIDNIGHT),
+    ]
+    folder = input_folder(tmp_path, small_dir, run_logs=[dict(zip(columns, run)) for run in runs])
+    assert tuples(entry_points()["run_log_stats"](spark, folder)) == [
+        ("overall", "all", 3, 1, 1, 3.5, 15, None, 7.5, None),
+        ("script", "Load", 1, 0, 0, 5.0, 5, None, 5.0, None),
+        ("script", "load", 2, 1, 1, 2.0, 10, None, 10.0, None),
+    ]
+    latest = entry_points()["run_log_latest"](spark, folder, limit=4)
+    assert tuples(latest, "rank_no", "log_id") == [(1, 1), (2, 3), (3, 2), (4, 5)]
+
+
+def test_the_sparsity_audit_misses_nulls_and_nan_but_no_text(spark, small_dir, tmp_path):
+    folder = input_folder(
+        tmp_path,
+        small_dir,
+        trend_points=[{"keyword": "", "country": "nan"}, {"keyword": "go"}, {"keyword": "go"}],
+        salary_history=[{"keyword": " "}, {"average_salary": float("nan")}],
+    )
+    assert tuples(entry_points()["sparse_row_audit"](spark, folder)) == [
+        ("salary_history", 3, 1, True),
+        ("salary_history", 4, 1, False),
+        ("trend_points", 2, 1, True),
+        ("trend_points", 3, 2, False),
+    ]
