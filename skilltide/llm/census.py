@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.llm.arrays import Batches, bounds_of, pack, row_sums, run_bounds, streamed_groups, text_batches, unpack
-from skilltide.llm.frames import shuffle_partitions
+from skilltide.session import shuffle_partitions
 
 PILE_BYTES = 12 << 20
 LEAST_TASK_BYTES = 64 << 10

@@ -6,16 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skilltide.operators.joins import broadcast_if_small
+from skilltide.session import shuffle_partitions
 
 MAX_BUCKET_BITS = 16
 BROADCAST_IDS = 1_000_000
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that the session gives to a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """The rows that have a ``key``; of those that share one, a row with the greatest ``content``.
 
@@ -59,19 +55,6 @@ def unwrap(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     return rows.select(*(columns | {name: value.alias(name) for name, value in results.items()}).values())
 
 
-def with_group_values(rows: DataFrame, keys: Sequence[str], member: str, **aggregates: Column) -> DataFrame:
-    """``rows`` with aggregates over their group, like a window over ``keys`` that a hot key can't overload.
-
-    Groups are aggregated map-side first. Their rows are then salted by ``member``, and the result is sent
-    once to each salt that occurs.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(member), F.lit(shuffle_partitions(rows))))
-    values = salted.groupBy(*keys).agg(
-        F.collect_set("salt").alias("salt"), *(value.alias(name) for name, value in aggregates.items())
-    )
-    return salted.join(values.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
-
-
 def numbered(rows: DataFrame, spread: Column, ties: Sequence[Column], section: Column | None = None) -> DataFrame:
     """(``row``, ``number``, ``total``): the rows counted from 0 in the order of ``section``, ``spread``, ``ties``.
 

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skilltide.llm.arrays import run_bounds
-from skilltide.llm.frames import one_row_per_id, shuffle_partitions
+from skilltide.llm.frames import one_row_per_id
+from skilltide.session import shuffle_partitions
 
 SHARD_NUMBERS = 1 << 21
 LEAST_ROW_NUMBERS = 64

@@ -3,23 +3,11 @@ import random
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import functions as F
 
 from skilltide.llm import census
 from skilltide.llm.arrays import mix, strings
-from skilltide.llm.frames import with_group_values
 from skilltide.sources.scratch import scratch_tables
 from tests.llm.corpora import documents
-from tests.support import settings
-
-
-def test_a_group_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
-    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
-        sized = with_group_values(rows, ["key"], "id", size=F.count("*"))
-        sized = sized.select("size", F.spark_partition_id()).collect()
-    assert collections.Counter(size for size, _ in sized) == {10_000: 10_000, 1: 20_000}
-    assert max(collections.Counter(task for _, task in sized).values()) < 7_000
 
 
 def test_every_pile_learns_the_counts_of_the_whole_corpus(spark, monkeypatch):
