@@ -20,15 +20,34 @@ LONGEST_SPAN = 64
 
 _SPACES = re.compile(r"[ \t\n\f]+")
 _BLOCK_DISPLAYS = frozenset({"block", "flex", "grid", "list-item", "table", "table-row"})
+_KEEPS_SPACES = frozenset({"break-spaces", "pre", "pre-wrap"})
+_KEEPS_BREAKS = _KEEPS_SPACES | {"pre-line"}
+# The share of a cell's spare width that goes before its text.
+_ALIGNMENTS = {"center": 0.5, "end": 1, "right": 1}
+# The list styles of CSS, as the ``type`` attribute of a list would name them.
+_LIST_TYPES = {
+    "decimal": "1",
+    "lower-alpha": "a",
+    "lower-latin": "a",
+    "upper-alpha": "A",
+    "upper-latin": "A",
+    "lower-roman": "i",
+    "upper-roman": "I",
+    **dict.fromkeys(("circle", "disc", "square"), "disc"),
+    "none": "none",
+}
+# Each digit in Roman numerals, from the signs for one, five and ten of its place.
+_ROMAN_DIGITS = ("", "{0}", "{0}{0}", "{0}{0}{0}", "{0}{1}", "{1}", "{1}{0}", "{1}{0}{0}", "{1}{0}{0}{0}", "{0}{2}")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` with the visible ``text`` of their ``html``.
 
     Paragraphs, headings, lists and tables are set off by a blank line, and other blocks start a new one. List
-    items get a bullet or number, quotations are indented, preformatted text keeps its spacing, and table
-    cells are padded into columns. Scripts, comments, metadata and whatever an attribute or inline style
-    hides are left out; style sheets aren't applied. Navigation and footers are visible, so they stay.
+    items get a bullet, number or letter, quotations are indented, preformatted text keeps its spacing, and table
+    cells are padded into columns, to the side that they ask for. Form fields show their value. Scripts, comments,
+    metadata and whatever an attribute, an inline style or the page's own style sheets surely hide are left out.
+    No script is run and no linked sheet is fetched. Navigation and footers are visible, so they stay.
 
     Broken markup is repaired, never refused. A null page has a null text, and an empty page an empty one.
     Every row is rendered whole and on its own, however long it is and even if it is repeated. An input column
@@ -49,13 +68,30 @@ def render(page: str) -> str:
     return "\n".join(_lines_of(build_tree(page), _Inherited()))
 
 
+class _Markers:
+    """The bullets, numbers or letters that one list hands to its items."""
+
+    def __init__(self, element: Element) -> None:
+        ordered = element.name == "ol"
+        self._type = _list_type(element, "1" if ordered else "disc")
+        self._step = -1 if ordered and "reversed" in element.attributes else 1
+        self._next = _number(element, "start", 1 if self._step > 0 else len(_named(element.children, {"li"})))
+
+    def take(self, item: Element) -> str:
+        number, list_type = _number(item, "value", self._next), _list_type(item, self._type)
+        self._next = number + self._step
+        if list_type in ("disc", "none"):
+            return "* " if list_type == "disc" else ""
+        numeral = _numeral(number, list_type.lower())
+        return f"{numeral.upper() if list_type.isupper() else numeral}. "
+
+
 class _Inherited(NamedTuple):
     """What an element takes over from those around it."""
 
     visible: bool = True
-    preformatted: bool = False
-    # Null outside lists, empty in a bulleted one, and in a numbered one a cell that holds the next number.
-    numbering: list[int] | None = None
+    white_space: str = "normal"
+    markers: _Markers | None = None
 
 
 class _Canvas:
@@ -66,16 +102,16 @@ class _Canvas:
         self.margins: list[str] = []
         self._breaks, self._space = 0, False
 
-    def write(self, text: str, preformatted: bool) -> None:
-        if preformatted:
-            for number, line in enumerate(text.split("\n")):
-                self._breaks += number > 0
+    def write(self, text: str, white_space: str) -> None:
+        for number, line in enumerate(text.split("\n") if white_space in _KEEPS_BREAKS else (text,)):
+            self._breaks += number > 0
+            if white_space in _KEEPS_SPACES:
                 self._put(line)
-        else:
-            text = _SPACES.sub(" ", text)
-            self._space |= text.startswith(" ")
-            self._put(text.strip(" "))
-            self._space |= text.endswith(" ")
+            else:
+                collapsed = _SPACES.sub(" ", line)
+                self._space |= collapsed.startswith(" ")
+                self._put(collapsed.strip(" "))
+                self._space |= collapsed.endswith(" ")
 
     def set_off(self, breaks: int) -> None:
         """Ask for that many line breaks; the spacings of neighbouring blocks collapse into the larger."""
@@ -105,7 +141,7 @@ def _lines_of(element: Element, inherited: _Inherited) -> list[str]:
 
 def _draw(node: Element | str, canvas: _Canvas, outer: _Inherited) -> None:
     if isinstance(node, str):
-        canvas.write(node if outer.visible else " ", outer.preformatted)
+        canvas.write(node if outer.visible else " ", outer.white_space)
     elif node.name == "br":
         canvas.break_line()
     elif node.shown:
@@ -131,14 +167,11 @@ def _shown_children(element: Element) -> list[Element | str]:
 
 
 def _inherit(element: Element, outer: _Inherited) -> _Inherited:
-    visible, preformatted, numbering = outer
+    visible, white_space, markers = outer
     if element.style.get("visibility") in ("visible", "hidden", "collapse"):
         visible = element.style["visibility"] == "visible"
-    if "white-space" in element.style or element.name in ("pre", "textarea"):
-        preformatted = element.style.get("white-space", "pre").startswith("pre")
-    if element.name in LISTS:
-        numbering = [_number(element, "start", 1)] if element.name == "ol" else []
-    return _Inherited(visible, preformatted, numbering)
+    white_space = element.style.get("white-space", "pre" if element.name in ("pre", "textarea") else white_space)
+    return _Inherited(visible, white_space, _Markers(element) if element.name in LISTS else markers)
 
 
 def _breaks_around(element: Element, outer: _Inherited) -> int:
@@ -146,7 +179,7 @@ def _breaks_around(element: Element, outer: _Inherited) -> int:
     if display.startswith("inline"):
         return 0
     if element.name in SPACED_BLOCKS:
-        return 1 if element.name in LISTS and outer.numbering is not None else 2
+        return 1 if element.name in LISTS and outer.markers else 2
     return int(element.name in BLOCKS or element.name in ("caption", "option") or display in _BLOCK_DISPLAYS)
 
 
@@ -154,18 +187,36 @@ def _margin(element: Element, outer: _Inherited) -> str:
     """What stands before the element's first line; its other lines are indented as far."""
     if element.name != "li":
         return "  " if element.name in ("blockquote", "dd") else ""
-    if not outer.numbering:
-        return "* "
-    number = _number(element, "value", outer.numbering[0])
-    outer.numbering[0] = number + 1
-    return f"{number}. "
+    return outer.markers.take(element) if outer.markers else "* "
+
+
+def _list_type(element: Element, default: str) -> str:
+    styles = element.style.get("list-style-type", element.style.get("list-style", "")).split()
+    stated = (*map(_LIST_TYPES.get, styles), element.attributes.get("type"))
+    return next((list_type for list_type in stated if list_type in _LIST_TYPES.values()), default)
+
+
+def _numeral(number: int, list_type: str) -> str:
+    """In letters for type 'a' and in Roman numerals for 'i'; in digits otherwise, and where those have no sign."""
+    if list_type == "a" and number > 0:
+        before, letter = divmod(number - 1, 26)
+        return (_numeral(before, "a") if before else "") + chr(ord("a") + letter)
+    if list_type == "i" and 0 < number < 4000:
+        places = zip(f"{number:04}", ("m", "cdm", "xlc", "ivx"))
+        return "".join(_ROMAN_DIGITS[int(digit)].format(*signs) for digit, signs in places)
+    return str(number)
 
 
 class _Cell(NamedTuple):
     first_column: int
     end_column: int
+    alignment: float
     lines: list[str]
 
+    @property
+    def width(self) -> int:
+        return max(map(_width, self.lines), default=0)
+
 
 def _draw_table(table: Element, canvas: _Canvas, inherited: _Inherited) -> None:
     """The caption and anything that strayed outside the cells, then the rows."""
@@ -178,12 +229,14 @@ def _draw_table(table: Element, canvas: _Canvas, inherited: _Inherited) -> None:
         lines = [[] for _ in range(max((len(cell.lines) for cell in row), default=0))]
         widths = [0] * len(lines)
         for cell in row:
+            spare = max(edges[cell.end_column] - COLUMN_GAP - edges[cell.first_column] - cell.width, 0)
+            start = edges[cell.first_column] + int(spare * cell.alignment)
             for number, text in enumerate(cell.lines):
-                padding = max(edges[cell.first_column] - widths[number], COLUMN_GAP if widths[number] else 0)
+                padding = max(start - widths[number], COLUMN_GAP if widths[number] else 0)
                 lines[number] += (" " * padding, text)
                 widths[number] += padding + _width(text)
         canvas.set_off(1)
-        canvas.write("\n".join(map("".join, lines)), preformatted=True)
+        canvas.write("\n".join(map("".join, lines)), white_space="pre")
 
 
 def _cells_by_row(table: Element, inherited: _Inherited) -> list[list[_Cell]]:
@@ -198,12 +251,17 @@ def _cells_by_row(table: Element, inherited: _Inherited) -> list[list[_Cell]]:
                     column += 1
                 across, down = (min(max(_number(cell, span, 1), 1), LONGEST_SPAN) for span in ("colspan", "rowspan"))
                 taken_until.update(dict.fromkeys(range(column, column + across), len(rows) + down))
-                cells.append(_Cell(column, column + across, _lines_of(cell, in_row._replace(numbering=None))))
+                alignment = _ALIGNMENTS.get(_side(cell) or _side(row), 0)
+                cells.append(_Cell(column, column + across, alignment, _lines_of(cell, in_row._replace(markers=None))))
                 column += across
             rows.append(cells)
     return rows
 
 
+def _side(element: Element) -> str:
+    return element.style.get("text-align") or element.attributes.get("align", "").lower()
+
+
 def _column_edges(cells: list[_Cell]) -> list[int]:
     """Where each column starts: past every cell that ends before it."""
     edges = [0]
@@ -211,9 +269,7 @@ def _column_edges(cells: list[_Cell]) -> list[int]:
     for end, ending in itertools.groupby(by_end, lambda cell: cell.end_column):
         edges += [edges[-1]] * (end - len(edges))
         needed = [
-            edges[cell.first_column] + min(max(map(_width, cell.lines)), WIDEST_COLUMN) + COLUMN_GAP
-            for cell in ending
-            if cell.lines
+            edges[cell.first_column] + min(cell.width, WIDEST_COLUMN) + COLUMN_GAP for cell in ending if cell.lines
         ]
         edges.append(min(max([edges[-1], *needed]), WIDEST_TABLE))
     return edges

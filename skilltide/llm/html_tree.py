@@ -4,6 +4,8 @@ import html
 import re
 from collections.abc import Iterator
 
+from skilltide.llm.html_style import StyleSheet, declarations
+
 # Browsers stop nesting at some depth too; deeper elements become siblings, and no text is lost.
 MAX_DEPTH = 120
 
@@ -24,6 +26,8 @@ BLOCKS = (
     | {"address", "article", "aside", "center", "dd", "details", "dialog", "div", "dt", "fieldset", "figcaption"}
     | {"footer", "form", "header", "hgroup", "legend", "li", "main", "nav", "search", "section", "summary"}
 )
+# The types of ``input`` that don't show their value as text.
+WORDLESS_INPUTS = frozenset({"checkbox", "color", "file", "hidden", "image", "password", "radio", "range"})
 
 _TABLE_FRAME = ROW_GROUPS | {"table", "tr"}
 _SCOPE = CELLS | {"button", "caption", "object", "table", "template"}
@@ -48,6 +52,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+_ZERO = re.compile(r"[0.]+%?")
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 
 
@@ -57,8 +62,7 @@ class Element:
     def __init__(self, name: str, attributes: str = "") -> None:
         self.name, self.children = name, []
         self.attributes = {key.lower(): "".join(value) for key, *value in reversed(_ATTRIBUTE.findall(attributes))}
-        rules = (rule.partition(":") for rule in self.attributes.get("style", "").lower().split(";") if rule)
-        self.style = {key.strip(): value.partition("!")[0].strip() for key, _, value in rules}
+        self.style = {name: value for name, value, _ in declarations(self.attributes.get("style", ""))}
 
     @property
     def shown(self) -> bool:
@@ -66,16 +70,19 @@ class Element:
         return not (
             self.name in NEVER_SHOWN
             or self.style.get("display", "none" if "hidden" in self.attributes else "") == "none"
-            or self.style.get("opacity") == "0"
+            or ("opacity" in self.style and _ZERO.fullmatch(self.style["opacity"]))
             or (self.name == "dialog" and "open" not in self.attributes)
         )
 
 
 def build_tree(page: str) -> Element:
     """The body of a page. What belongs in the head is never shown, so no element is made for that."""
-    stack = [Element("body")]
+    stack, sheet = [Element("body")], StyleSheet()
     for name, attributes, text in _tokens(page):
-        if text:
+        if text and stack[-1].name == "style":
+            for_screens = stack[-1].attributes.get("media", "").lower() in ("", "all", "screen")
+            sheet.add(text, conditional=not for_screens or _find(stack, {"template"}, ()) is not None)
+        elif text:
             _insert(stack, text)
         elif name in ("html", "head", "body"):
             continue
@@ -83,9 +90,19 @@ def build_tree(page: str) -> Element:
             _end(stack, name)
         else:
             _start(stack, name, attributes)
+    if sheet:
+        _apply(sheet, stack[0])
     return stack[0]
 
 
+def _apply(sheet: StyleSheet, parent: Element) -> None:
+    """Style all elements below ``parent``. The body is spared: pages hide it only until their scripts have run."""
+    for child in parent.children:
+        if isinstance(child, Element):
+            child.style = sheet.style_of(child.name, child.attributes)
+            _apply(sheet, child)
+
+
 def _tokens(page: str) -> Iterator[tuple[str, str | None, str]]:
     """(name, attributes, text) for each start tag, end tag (no attributes) and text (no name)."""
     at = 0
@@ -100,7 +117,7 @@ def _tokens(page: str) -> Iterator[tuple[str, str | None, str]]:
             yield name, None if markup["slash"] else markup["attributes"], ""
         if name in RAW_TEXT and not markup["slash"]:
             end = re.compile(rf"</{name}[\s/>]|\Z", re.IGNORECASE).search(page, at).start()
-            if name not in NEVER_SHOWN and (text := _decoded(page[at:end])):
+            if name in ("style", "textarea") and (text := _decoded(page[at:end])):
                 yield "", None, text
             at = end
 
@@ -123,6 +140,9 @@ def _start(stack: list[Element], name: str, attributes: str) -> None:
     if name in _IMPLIED_ENDS:
         _close(stack, *_IMPLIED_ENDS[name])
     element = Element(name, attributes)
+    if name == "input" and element.attributes.get("type", "").lower() not in WORDLESS_INPUTS:
+        label = element.attributes.get("value") or element.attributes.get("placeholder", "")
+        element.children.append(f" {_decoded(label)} ")
     del stack[MAX_DEPTH:]
     _insert(stack, element)
     if name not in VOID and not (name in ("math", "svg") and attributes.endswith("/")):

@@ -31,6 +31,24 @@ CASES = {
     "references": ("a &lt; b &amp c&#233;&nbsp;1 < 2 &#" + "9" * 5000 + ";", "a < b & cé\xa01 < 2 �"),
     "attributes": ('<a title="x > y" href=z>a</a><svg/>b', "ab"),
     "misnested": ("<b>a<p>b</b>c</p></div></span>d", "a\n\nbc\n\nd"),
+    "letters": ("<ol type=a start=26><li>a<li>b<li type=A>c</ol>", "z. a\naa. b\nAB. c"),
+    "roman numerals": ("<ol style='list-style:upper-roman'><li value=1994>a<li value=0>b", "MCMXCIV. a\n0. b"),
+    "countdown": ("<ol reversed><li>a<li hidden>b<li>c</ol>", "2. a\n1. c"),
+    "no markers": ("<ul style='list-style: none inside'><li>a<li>b</ul>", "a\nb"),
+    "kept breaks": ("<p style='white-space:pre-line'>a   b\n  c", "a b\nc"),
+    "cells to the right": ("<table><tr><td align=RIGHT>1<td>a<tr><td>100<td>b</table>", "  1  a\n100  b"),
+    "centred row": ("<table><tr style='text-align:center'><td>a<td>b<tr><td>ccc<td>ddd", " a    b\nccc  ddd"),
+    "fields": ("a<input value='b &amp; c'><input placeholder=d><input type=Hidden value=e>f", "a b & c d f"),
+    "transparent": ("<p style='opacity:0.0'>a<p style='opacity:0.5'>b", "b"),
+    "sheet": ("<p class='x y'>a<p id=z>b<p class=y>c<i>d</i><style>/* } */ p.x.y, #z, I { display: none }", "c"),
+    "specificity": ("<style>#z{display:block} .x{display:none}</style><p id=z class=x>a<p class=x>b", "a"),
+    "later rule": ("<style>@import 'a{'; .x{display:block} .y{display:none}</style><p class='y x'>a<p>b", "b"),
+    "inline over sheet": ("<style>p{display:none}</style><p style='display:block'>a<p>b", "a"),
+    "important": ("<style>.x{display:none!important}</style><p class=x style='display:block'>a<p>b", "b"),
+    "uncertain hiding": ("<style>nav p, p:hover{display:none} @media print{p{display:none}}</style><p>a", "a"),
+    "uncertain showing": ("<style>.x{display:none} .y>.on{display:block}</style><p class='x on'>a<p class=x>b", "a"),
+    "inert sheets": ("<style media=print>p{display:none}</style><p>a<template><style>p{display:none}</style>", "a"),
+    "hidden body": ("<style>html, body{display:none}</style><body hidden>a", "a"),
     "cut off": ('<p>a<a href="b', "a"),
 }
 
@@ -54,6 +72,11 @@ def test_hostile_nesting_ends(unit):
     assert render("first " + unit * 5_000 + "last").startswith("first")
 
 
+@pytest.mark.parametrize("unit", ["{", "}", "a{", "/*", "'", ".a", ",", " > ", "p{display:"])
+def test_hostile_style_sheets_end(unit):
+    assert render(f"first<style>{unit * 50_000}{{display:block}}</style>") == "first"
+
+
 def test_odd_rows_long_pages_and_clashing_columns(spark):
     rows = [(1, None), (2, ""), (None, "<p>a"), (None, "<p>a"), (3, "<p>word" * 100_000)]
     pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr("*", "'old' AS text", "'r' AS row")
