@@ -95,6 +95,8 @@ WORDINGS = {
 }
 
 FAMILIES = tuple(WORDINGS)
+# The one family that grants nothing.
+RESERVED = "proprietary"
 
 
 def templates_of(family: str) -> list[str]:

@@ -17,11 +17,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from skilltide.llm.arrays import bounds_of, changes, row_of_each, row_sums, strings, text_slices
 from skilltide.llm.frames import thinned, unwrap
-from skilltide.llm.licence_templates import FAMILIES, PHRASES, WORDINGS, templates_of
+from skilltide.llm.licence_templates import FAMILIES, PHRASES, RESERVED, WORDINGS, templates_of
 from skilltide.llm.words import character_kinds, plain_words, shingles
 
 UNKNOWN = len(FAMILIES)
-MIN_PROBABILITY = 0.5
+MAX_UNKNOWN_PROBABILITY = 0.5
 MIN_SIMILARITY = 0.75
 EXAMPLES_PER_FAMILY = 100
 LONGEST_EXAMPLE = 2_000
@@ -65,12 +65,13 @@ class Vocabulary:
 
 
 class LicenceModel(NamedTuple):
-    """Weights by feature and class, and for each family a matrix of its templates' shares by feature."""
+    """Weights by feature and class; for each family, its templates' shares by feature and the features that name it."""
 
     vocabulary: Vocabulary
     weights: np.ndarray
     biases: np.ndarray
     templates: list[np.ndarray]
+    naming: np.ndarray
 
     def probabilities(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """A row per paragraph, with a column for each of the ``FAMILIES`` and a last one for unknown."""
@@ -101,16 +102,19 @@ def fit_licence_model(documents: DataFrame, max_paragraphs: int = 2_000, seed: i
     weights, biases = _regress(*vocabulary.features(list(texts[~held_out])), labels[~held_out], len(vocabulary))
     features, bounds = vocabulary.features(list(texts[held_out]))
     scale, shifts = _calibrate(row_sums(weights[features], bounds, np.float32) + biases, labels[held_out])
-    return LicenceModel(vocabulary, (scale * weights).astype(np.float32), scale * biases + shifts, templates)
+    weights, biases = (scale * weights).astype(np.float32), scale * biases + shifts
+    return LicenceModel(vocabulary, weights, biases, templates, _naming_features(vocabulary))
 
 
 def scan_licences(documents: DataFrame, model: LicenceModel) -> DataFrame:
     """``documents`` with their ``notices``, and in ``licences`` the sorted families of the confirmed ones.
 
-    A paragraph is a line, or several if they are wrapped. It is a notice if one family is likelier than all
-    other classes together, so it names one family at most, and none in a tie. A notice has the paragraph's
+    A paragraph is a line, or several if they are wrapped. If the known families together are likelier than
+    unknown, it gives a notice for the likeliest, in a tie the first by name. A notice has the paragraph's
     ``start`` and ``end`` in characters, the ``family``, its ``probability``, and as ``similarity`` the share of
-    the family's nearest template that the paragraph holds. From ``MIN_SIMILARITY`` on it is ``confirmed``.
+    the family's nearest template that the paragraph holds. From ``MIN_SIMILARITY`` on it is ``confirmed``, and
+    the paragraph may give further confirmed ones, as for a dual licence. A reservation of rights doesn't count
+    beside a grant in the same paragraph.
 
     Null and empty texts have no notices. Every row is scanned whole and on its own, however long it is and
     even if it is repeated. Input columns named like the new ones are replaced, and an empty table stays empty.
@@ -129,17 +133,41 @@ def _notices(texts: list[str], model: LicenceModel) -> pa.Array:
     by_text = [[match for match in _PARAGRAPH.finditer(text) if match.end() > match.start()] for text in texts]
     paragraphs = [match for matches in by_text for match in matches]
     features, bounds = model.vocabulary.features([match[0] for match in paragraphs])
-    probabilities = model.probabilities(features, bounds)
-    named, families = np.nonzero(probabilities[:, :UNKNOWN] > MIN_PROBABILITY)
-    found = []
-    for paragraph, family in zip(named, families):
-        similarity = _similarity(model.templates[family], features[bounds[paragraph] : bounds[paragraph + 1]])
-        verdict = (round(float(probabilities[paragraph, family]), 4), similarity, similarity >= MIN_SIMILARITY)
-        found.append((*paragraphs[paragraph].span(), FAMILIES[family], *verdict))
+    named, found = [], []
+    for paragraph in np.flatnonzero(model.probabilities(features, bounds)[:, UNKNOWN] < MAX_UNKNOWN_PROBABILITY):
+        for verdict in _verdicts(features[bounds[paragraph] : bounds[paragraph + 1]], model):
+            named.append(paragraph)
+            found.append((*paragraphs[paragraph].span(), *verdict))
     offsets = np.searchsorted(named, bounds_of([len(matches) for matches in by_text]))
     return pa.ListArray.from_arrays(offsets, pa.array(found, _NOTICE))
 
 
+def _verdicts(features: np.ndarray, model: LicenceModel) -> list[tuple[str, float, float, bool]]:
+    """The families of one paragraph. After each confirmed one, it is classified again without that one's names."""
+    verdicts = {}
+    while True:
+        (probabilities,) = model.probabilities(features, bounds_of([len(features)]))
+        family = probabilities[:UNKNOWN].argmax()
+        if probabilities[UNKNOWN] >= MAX_UNKNOWN_PROBABILITY or FAMILIES[family] in verdicts:
+            break
+        similarity = _similarity(model.templates[family], features)
+        confirmed = similarity >= MIN_SIMILARITY
+        if confirmed or not verdicts:
+            verdicts[FAMILIES[family]] = (round(float(probabilities[family]), 4), similarity, confirmed)
+        if not confirmed:
+            break
+        features = features[~model.naming[family, features]]
+    return [(name, *verdict) for name, verdict in verdicts.items() if name != RESERVED or len(verdicts) == 1]
+
+
+def _naming_features(vocabulary: Vocabulary) -> np.ndarray:
+    """By family and feature, whether its templates hold the feature while those of most families don't."""
+    holds = np.zeros((len(FAMILIES), len(vocabulary)), bool)
+    for number, family in enumerate(FAMILIES):
+        holds[number, vocabulary.features(templates_of(family))[0]] = True
+    return holds & (holds.mean(axis=0) < 0.5)
+
+
 def _template_shares(vocabulary: Vocabulary) -> list[np.ndarray]:
     """A template is its bigrams. One that many families use, such as "licensed under", weighs less."""
     holds = []

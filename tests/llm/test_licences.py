@@ -15,6 +15,9 @@ UNSEEN = {
     "Photos licensed under CC BY 4.0.\n\nCode licensed under the Apache License 2.0.": ["apache", "cc-by"],
     "# You can redistribute it under the terms of\n# the GNU Lesser General\n# Public License, version 2.1.": ["lgpl"],
     "All rights reserved. Use of this code is governed by a BSD-style license.": ["bsd"],
+    "Dual licensed under the MIT License or the Apache License, Version 2.0, as you choose.": ["apache", "mit"],
+    "Photos are licensed under CC BY-SA 4.0, and the code is released under the GNU GPL.": ["cc-by-sa", "gpl"],
+    "Available under the ISC License, the Eclipse Public License or the BSD License.": ["bsd", "epl", "isc"],
     "She studied at MIT and lost her driving license.": [],
     "The Apache helicopter flew under the bridge.": [],
     "The general public has all the rights that we reserved a table for.": [],
