@@ -6,14 +6,16 @@ is chi-square distributed. So a query verifies its projected neighbours, nearest
 that beats its results would almost surely have been met.
 
 Rows are dealt into shards and queries into blocks, both of bounded size. Each block searches the tree of
-each shard in a task of its own, and the best of all shards are kept.
+each shard in a task of its own, and the best of all shards are kept. A shard is copied and its tree built once
+per block, so blocks are as large as shards unless that would leave tasks without work.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from skilltide.llm.arrays import run_bounds
@@ -22,7 +24,7 @@ from skilltide.session import shuffle_partitions
 
 SHARD_NUMBERS = 1 << 21
 LEAST_ROW_NUMBERS = 64
-BLOCKS_PER_SHARD = 16
+QUERIES_PER_SEARCH = 2048
 LEAF_ROWS = 256
 NUMBERS_PER_STEP = 1 << 16
 
@@ -48,20 +50,26 @@ def nearest_neighbours(
     """
     if k < 1 or projections < 2 or projections % 2 or not 0 < confidence < 1:
         raise ValueError("k must be positive, projections positive and even, and confidence between 0 and 1")
-    indexed, shards = _dealt(vectors, "shard", SHARD_NUMBERS)
-    asking, blocks = _dealt(queries, "block", SHARD_NUMBERS // BLOCKS_PER_SHARD)
+    indexed, asking, tasks = _usable(vectors), _usable(queries), shuffle_partitions(vectors)
+    parts = _grid(_numbers_in(indexed), _numbers_in(asking), tasks)
     stretch = chi_square_quantile(confidence, projections)
 
     def search(rows: pa.Table, block: pa.Table) -> pa.Table:
-        return _search(rows, block, k, projections, stretch, seed)
+        if not len(rows) or not len(block):
+            return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
+        tree = _Tree(rows, projections, seed)
+        return pa.concat_tables(
+            _Search(tree, block[some], k, stretch).run() for some in _slices(len(block), QUERIES_PER_SEARCH)
+        )
 
-    def by_cell(rows: DataFrame, other_part: str, count: int):
+    def by_cell(rows: DataFrame, own_part: str, other_part: str) -> GroupedData:
         cell = ["dimensions", "shard", "block"]
-        copies = rows.withColumn(other_part, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        dealt = rows.withColumn(own_part, F.pmod(F.xxhash64("vec_id"), F.lit(parts[own_part])).cast("int"))
+        copies = dealt.withColumn(other_part, F.explode(F.sequence(F.lit(0), F.lit(parts[other_part] - 1))))
         # A stated number of tasks, as cells are small for their work and would otherwise be merged.
-        return copies.repartition(shuffle_partitions(rows), *cell).groupBy(*cell)
+        return copies.repartition(tasks, *cell).groupBy(*cell)
 
-    cells = by_cell(indexed, "block", blocks).cogroup(by_cell(asking, "shard", shards))
+    cells = by_cell(indexed, "shard", "block").cogroup(by_cell(asking, "block", "shard"))
     found = cells.applyInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -80,86 +88,103 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
-def _dealt(table: DataFrame, part: str, numbers: int) -> tuple[DataFrame, int]:
-    """The usable vectors, dealt by id into parts of about so many ``numbers``, and the count of the parts."""
-    rows = table.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
+def _usable(table: DataFrame) -> DataFrame:
+    """The vectors that take part, with their ``dimensions``. Single precision is widened only inside the tasks."""
+    precision = "float" if table.select("embedding").dtypes[0][1] == "array<float>" else "double"
+    rows = table.selectExpr("bigint(vec_id) AS vec_id", f"CAST(embedding AS array<{precision}>) AS embedding")
     usable = one_row_per_id(rows, "vec_id", "embedding").where(
         "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)"
     )
-    usable = usable.withColumn("dimensions", F.size("embedding"))
-    parts = math.ceil((usable.agg(F.sum(F.greatest("dimensions", F.lit(LEAST_ROW_NUMBERS)))).first()[0] or 1) / numbers)
-    return usable.withColumn(part, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")), parts
-
-
-def _search(rows: pa.Table, block: pa.Table, k: int, projections: int, stretch: float, seed: int) -> pa.Table:
-    """The best ``k`` rows of one shard for each query of one block."""
-    if not len(rows) or not len(block):
-        return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
-    search = _Search(rows.sort_by("vec_id"), block, k, projections, stretch, seed)
-    leaves = _kd_leaves(search.points, np.arange(len(rows)))
-    gaps = np.column_stack([_squared_gaps(search.targets, search.points[leaf]) for leaf in leaves])
-    nearest_first = np.argsort(gaps, axis=1, kind="stable")
-    gaps = np.take_along_axis(gaps, nearest_first, axis=1)
-    # Queries move outwards together, twice as many leaves at a time, so that each leaf is read for many at once.
-    visited = 0
-    while visited < len(leaves):
-        query, step = np.nonzero(gaps[:, visited : 2 * visited + 1] <= search.horizons[:, None])
-        leaf = nearest_first[query, visited + step]
-        by_leaf = np.argsort(leaf, kind="stable")
-        for visit in np.split(by_leaf, run_bounds(leaf[by_leaf]))[1:-1]:
-            search.verify(query[visit], leaves[leaf[visit[0]]])
-        visited = 2 * visited + 1
-    return search.results()
+    return usable.withColumn("dimensions", F.size("embedding"))
 
 
-class _Search:
-    """The best rows so far of each query, and its *horizon*: the squared projected distance at which it may stop.
+def _numbers_in(vectors: DataFrame) -> int:
+    return vectors.agg(F.sum(F.greatest("dimensions", F.lit(LEAST_ROW_NUMBERS)))).first()[0] or 1
+
+
+def _grid(row_numbers: int, query_numbers: int, tasks: int) -> dict[str, int]:
+    """How many shards and blocks to make. Neither is larger than ``SHARD_NUMBERS``; no result depends on the blocks."""
+    shards = math.ceil(row_numbers / SHARD_NUMBERS)
+    to_fill_the_tasks = min(tasks / shards, query_numbers / (QUERIES_PER_SEARCH * LEAST_ROW_NUMBERS))
+    return {"shard": shards, "block": math.ceil(max(query_numbers / SHARD_NUMBERS, to_fill_the_tasks))}
+
+
+class _Tree:
+    """One shard: its vectors, their projected ``points``, and the ``leaves`` of the kd-tree over those.
 
     Rows are scaled into the unit ball and lifted onto its surface by one more coordinate, and queries are
     scaled to length 1. The squared distance is then 2 minus twice the scaled inner product.
     """
 
-    def __init__(self, rows: pa.Table, block: pa.Table, k: int, projections: int, stretch: float, seed: int) -> None:
-        self._row_ids, self._query_ids = rows["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-        self._rows, self._queries = (
-            table["embedding"].combine_chunks().flatten().to_numpy().reshape(len(table), -1) for table in (rows, block)
+    def __init__(self, rows: pa.Table, projections: int, seed: int) -> None:
+        self.ids, self.vectors = _ids_and_matrix(rows.sort_by("vec_id"))
+        lengths = np.linalg.norm(self.vectors, axis=1)
+        directions = np.random.default_rng(seed).standard_normal((self.vectors.shape[1] + 1, projections))
+        self.longest, self.directions = lengths.max(), directions[1:]
+        lift = np.sqrt(1 - (lengths / self.longest) ** 2)
+        self.points = self.vectors @ self.directions / self.longest + np.outer(lift, directions[0])
+        self.leaves = _kd_leaves(self.points, np.arange(len(rows)))
+
+
+class _Search:
+    """The best rows so far of each query, and its *horizon*: the squared projected distance at which it may stop."""
+
+    def __init__(self, tree: _Tree, queries: pa.Table, k: int, stretch: float) -> None:
+        self._tree, self._stretch, self._k = tree, stretch, k
+        self._query_ids, self._queries = _ids_and_matrix(queries)
+        lengths = np.linalg.norm(self._queries, axis=1)
+        self._targets, self._scales = self._queries @ tree.directions / lengths[:, None], lengths * tree.longest
+        self._horizons = np.full(len(queries), np.inf)
+        self._scores, self._ids = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), np.int64)
+
+    def run(self) -> pa.Table:
+        """A row for each query and each of its best ``k`` in the tree."""
+        leaves, points = self._tree.leaves, self._tree.points
+        gaps = np.column_stack([_squared_gaps(self._targets, points[leaf]) for leaf in leaves])
+        nearest_first = np.argsort(gaps, axis=1, kind="stable")
+        gaps = np.take_along_axis(gaps, nearest_first, axis=1)
+        # Queries move outwards together, twice as many leaves at a time, so that each leaf is read for many at once.
+        visited = 0
+        while visited < len(leaves):
+            query, step = np.nonzero(gaps[:, visited : 2 * visited + 1] <= self._horizons[:, None])
+            leaf = nearest_first[query, visited + step]
+            by_leaf = np.argsort(leaf, kind="stable")
+            for visit in np.split(by_leaf, run_bounds(leaf[by_leaf]))[1:-1]:
+                self._verify(query[visit], leaves[leaf[visit[0]]])
+            visited = 2 * visited + 1
+        query, place = np.nonzero(self._scores > -np.inf)
+        return pa.table(
+            {"query_id": self._query_ids[query], "vec_id": self._ids[query, place], "score": self._scores[query, place]}
         )
-        row_lengths, query_lengths = np.linalg.norm(self._rows, axis=1), np.linalg.norm(self._queries, axis=1)
-        longest = row_lengths.max()
-        directions = np.random.default_rng(seed).standard_normal((self._rows.shape[1] + 1, projections))
-        lift = np.sqrt(1 - (row_lengths / longest) ** 2)
-        self.points = self._rows @ directions[1:] / longest + np.outer(lift, directions[0])
-        self.targets = self._queries @ directions[1:] / query_lengths[:, None]
-        self.horizons = np.full(len(block), np.inf)
-        self._scales, self._stretch, self._k = query_lengths * longest, stretch, k
-        self._scores, self._ids = np.full((len(block), k), -np.inf), np.zeros((len(block), k), np.int64)
-
-    def verify(self, queries: np.ndarray, leaf: np.ndarray) -> None:
+
+    def _verify(self, queries: np.ndarray, leaf: np.ndarray) -> None:
         """Score the rows of a leaf that lie within each query's horizon, and draw the horizons in."""
-        targets, points = self.targets[queries], self.points[leaf]
+        targets, points, leaf_ids = self._targets[queries], self._tree.points[leaf], self._tree.ids[leaf]
         projected = (targets**2).sum(axis=1)[:, None] - 2 * targets @ points.T + (points**2).sum(axis=1)
-        near = (projected <= self.horizons[queries, None]) & (self._query_ids[queries, None] != self._row_ids[leaf])
+        near = (projected <= self._horizons[queries, None]) & (self._query_ids[queries, None] != leaf_ids)
         query, row = np.nonzero(near)
-        scores, step = np.full(near.shape, -np.inf), max(NUMBERS_PER_STEP // self._rows.shape[1], 1)
-        for some in (slice(first, first + step) for first in range(0, len(query), step)):
-            pairs = self._queries[queries[query[some]]], self._rows[leaf[row[some]]]
+        scores = np.full(near.shape, -np.inf)
+        for some in _slices(len(query), max(NUMBERS_PER_STEP // self._queries.shape[1], 1)):
+            pairs = self._queries[queries[query[some]]], self._tree.vectors[leaf[row[some]]]
             scores[query[some], row[some]] = np.einsum("ij,ij->i", *pairs)
 
         improved = scores.max(axis=1) >= self._scores[queries, -1]
         queries = queries[improved]
         scores = np.hstack((self._scores[queries], scores[improved]))
-        ids = np.hstack((self._ids[queries], np.tile(self._row_ids[leaf], (len(queries), 1))))
+        ids = np.hstack((self._ids[queries], np.tile(leaf_ids, (len(queries), 1))))
         best = _best_columns(scores, ids, self._k)
         self._scores[queries], self._ids[queries] = (np.take_along_axis(part, best, axis=1) for part in (scores, ids))
         # The margin keeps rows that tie with the last result inside, whatever the rounding.
-        self.horizons[queries] = self._stretch * (2 - 2 * self._scores[queries, -1] / self._scales[queries] + 1e-9)
+        self._horizons[queries] = self._stretch * (2 - 2 * self._scores[queries, -1] / self._scales[queries] + 1e-9)
 
-    def results(self) -> pa.Table:
-        """A row per query and result."""
-        query, place = np.nonzero(self._scores > -np.inf)
-        return pa.table(
-            {"query_id": self._query_ids[query], "vec_id": self._ids[query, place], "score": self._scores[query, place]}
-        )
+
+def _ids_and_matrix(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    numbers = vectors["embedding"].combine_chunks().flatten().to_numpy()
+    return vectors["vec_id"].to_numpy(), numbers.astype(np.float64, copy=False).reshape(len(vectors), -1)
+
+
+def _slices(count: int, step: int) -> Iterator[slice]:
+    return (slice(first, first + step) for first in range(0, count, step))
 
 
 def _best_columns(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:

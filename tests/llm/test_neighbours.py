@@ -40,6 +40,21 @@ def test_recall_over_several_shards_with_unequal_lengths_and_a_hot_vector(spark,
     assert recall(nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=5), vectors, 5) >= 0.95
 
 
+def test_results_depend_neither_on_the_blocks_nor_on_the_stored_precision(spark, monkeypatch):
+    vectors = np.random.default_rng(1).standard_normal((1500, 24)).astype(np.float32)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(1500), "embedding": list(vectors)}))
+    widened = table.selectExpr("vec_id", "CAST(embedding AS array<double>) AS embedding")
+    in_one_block = sorted(nearest_neighbours(widened, widened.where("vec_id < 200"), k=5).collect())
+    monkeypatch.setattr(neighbours, "QUERIES_PER_SEARCH", 7)
+    assert sorted(nearest_neighbours(table, table.where("vec_id < 200"), k=5).collect()) == in_one_block
+
+
+def test_a_large_index_is_copied_only_for_full_blocks():
+    shard = neighbours.SHARD_NUMBERS
+    assert neighbours._grid(2000 * shard, 100 * shard, tasks=4000) == {"shard": 2000, "block": 100}
+    assert neighbours._grid(20 * shard, shard, tasks=200) == {"shard": 20, "block": 10}
+
+
 def test_odd_vectors_ties_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(0, [1.0, 0.0]), (2, [2.0, 5.0]), (1, [2.0, -1.0]), (1, [2.0, -1.0]), (3, [-1.0, 0.0]), (3, [-2.0, 0.0])]
