@@ -60,7 +60,7 @@ class Element:
     """A tag with its attributes, its inline style, and its children, which are elements and strings."""
 
     def __init__(self, name: str, attributes: str = "") -> None:
-        self.name, self.children = name, []
+        self.name, self.children, self.depth = name, [], 0
         self.attributes = {key.lower(): "".join(value) for key, *value in reversed(_ATTRIBUTE.findall(attributes))}
         self.style = {name: value for name, value, _ in declarations(self.attributes.get("style", ""))}
 
@@ -143,7 +143,9 @@ def _start(stack: list[Element], name: str, attributes: str) -> None:
     if name == "input" and element.attributes.get("type", "").lower() not in WORDLESS_INPUTS:
         label = element.attributes.get("value") or element.attributes.get("placeholder", "")
         element.children.append(f" {_decoded(label)} ")
-    del stack[MAX_DEPTH:]
+    if stack[-1].depth == MAX_DEPTH:
+        stack.pop()
+    element.depth = stack[-1].depth + 1
     _insert(stack, element)
     if name not in VOID and not (name in ("math", "svg") and attributes.endswith("/")):
         stack.append(element)

@@ -72,6 +72,10 @@ def test_hostile_nesting_ends(unit):
     assert render("first " + unit * 5_000 + "last").startswith("first")
 
 
+def test_misnested_tags_cannot_deepen_the_tree_without_bound():
+    assert render("first" + ("<b>" * 40 + "<div>" + "</b>" * 40) * 80 + "last") == "first\nlast"
+
+
 @pytest.mark.parametrize("unit", ["{", "}", "a{", "/*", "'", ".a", ",", " > ", "p{display:"])
 def test_hostile_style_sheets_end(unit):
     assert render(f"first<style>{unit * 50_000}{{display:block}}</style>") == "first"
