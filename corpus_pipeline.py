@@ -41,7 +41,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item, or a long line or a passage of one."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -1,12 +1,13 @@
-"""Benchmark items that stand in documents, word for word or with a few words changed.
+"""Benchmark items that stand in documents, whole or in part, word for word or with a few words changed.
 
 The random walk of Chakraborty, Goldenberg and Koucký (STOC 2016) turns a small edit distance into a small
 Hamming distance. Items and item-sized windows of the documents are embedded by the same walks, and hashed
 on a few sampled steps of each (Zhang and Zhang, "EmbedJoin", KDD 2017). Walks are added until planted edits
-are found as often as asked. Every collision is then verified by the exact edit distance.
+are found as often as asked. Every collision is then verified by the exact edit distance. The parts of an
+item take the same path, as further wordings of it.
 
 The benchmark goes to the executors in blocks of bounded size. Documents are read once per block of about
-8,000 items, and never shuffled.
+8,000 items, or of half a megabyte of items if their parts are sought too, and never shuffled.
 """
 
 import functools
@@ -19,32 +20,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skilltide.llm.arrays import Batches, bounds_of, mix, ranges, run_bounds, strings, text_batches
+from skilltide.llm.arrays import Batches, bounds_of, mix, portions, ranges, row_sums, run_bounds, strings, text_batches
 from skilltide.llm.frames import identified_texts, one_row_per_id, without_ids
-from skilltide.llm.words import chained, character_kinds, plain_words
+from skilltide.llm.words import Words, chained, character_kinds, plain_words
 from skilltide.session import checkpoint
 
 BLOCK_BYTES = 4 << 20
 LEAST_ITEM_BYTES = 512
+PASSAGE_WORDS = 13
+LEAST_LINE_WORDS = 8
+# Nearly every word of an item starts a passage, so its text weighs that much more in a block.
+PARTS_WEIGHT = 8
 BANDS_PER_WALK = 8
 STEPS_PER_BAND = 4
 CALIBRATION_TRIALS = 500
 STEPS_IN_MEMORY = 1 << 20
 PAIR_TABLE_BITS = 23
 
-_MATCH = pa.schema(dict.fromkeys(("doc_id", "item_id", "edits", "start_word", "end_word"), pa.int64()))
+_MATCH = pa.schema(dict.fromkeys(("doc_id", "item_id", "partial", "edits", "start_word", "end_word"), pa.int64()))
 
 
 def find_leaks(
-    documents: DataFrame, benchmark: DataFrame, max_edit_percent: int = 15, target_recall: float = 0.99, seed: int = 0
+    documents: DataFrame,
+    benchmark: DataFrame,
+    max_edit_percent: int = 15,
+    target_recall: float = 0.99,
+    seed: int = 0,
+    parts: bool = False,
 ) -> DataFrame:
-    """A row per document and item in it: ``doc_id``, ``item_id``, ``edits``, ``start_word`` and ``end_word``.
+    """A row per document and item in it: ``doc_id``, ``item_id``, ``edits``, ``start_word``, ``end_word``, ``partial``.
 
     Texts are compared as case-folded words, without punctuation. An item is in a document if inserting,
     deleting or replacing at most ``max_edit_percent`` of its words gives a passage of the document; the
     row describes the best passage, and the first of equally good ones. No row is false, and an item that
     stands word for word is always found. Of those with all allowed edits, ``target_recall`` are found.
 
+    With ``parts``, the same holds for every run of ``PASSAGE_WORDS`` words of an item and, if they have
+    ``LEAST_LINE_WORDS`` words, for each of its lines and for its first and last line together, which is what
+    the removal of repeated lines leaves of it. A row is ``partial`` if only such a part was found, and then
+    describes the best of them.
+
     Texts of any length are searched whole; those without words, null ones included, match nothing. Documents
     without an id are left out, and of those that share one the greatest text counts. Benchmark rows that share
     an ``item_id``, even a null one, are wordings of one item. Other columns are ignored; if a table is empty,
@@ -54,25 +69,27 @@ def find_leaks(
         raise ValueError("max_edit_percent must be below 50, and target_recall between 0 and 1")
     texts, kinds = identified_texts(documents), character_kinds()
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
-    size = items.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(LEAST_ITEM_BYTES)))).first()[0] or 1
+    weight = F.octet_length("text").cast("long") * (PARTS_WEIGHT if parts else 1)
+    size = items.agg(F.sum(F.greatest(weight, F.lit(LEAST_ITEM_BYTES)))).first()[0] or 1
     blocks = math.ceil(size / BLOCK_BYTES)
 
     def search(block: int) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("text", "item_id")
-        index = _ItemIndex(rows.toArrow(), kinds, max_edit_percent, target_recall, np.random.default_rng(seed))
+        index = _ItemIndex(rows.toArrow(), kinds, max_edit_percent, target_recall, np.random.default_rng(seed), parts)
         matches = texts.mapInArrow(index.search, ", ".join(f"{name} long" for name in _MATCH.names))
         # Finished block by block, so that only one index is held at a time.
         return checkpoint(matches)
 
     matches = functools.reduce(DataFrame.union, map(search, range(blocks)))
-    best = F.min(F.struct("edits", "start_word", "end_word")).alias("best")
-    return matches.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+    best = F.min(F.struct("partial", "edits", "start_word", "end_word")).alias("best")
+    leaks = matches.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+    return leaks.selectExpr("doc_id", "item_id", "edits", "start_word", "end_word", "partial = 1 AS partial")
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """The documents in which ``find_leaks``, given these ``options``, finds no item; with all their columns."""
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, parts: bool = True, **options: float) -> DataFrame:
+    """The documents in which ``find_leaks``, given these ``options``, finds no item or part; with all their columns."""
     rows = one_row_per_id(documents)
-    return without_ids(rows, find_leaks(rows, benchmark, **options).select("doc_id").distinct())
+    return without_ids(rows, find_leaks(rows, benchmark, parts=parts, **options).select("doc_id").distinct())
 
 
 class _Walks:
@@ -148,18 +165,32 @@ class _ItemIndex:
     """One block of the benchmark, ready to be held against documents."""
 
     def __init__(
-        self, items: pa.Table, kinds: np.ndarray, percent: int, target_recall: float, random: np.random.Generator
+        self,
+        items: pa.Table,
+        kinds: np.ndarray,
+        percent: int,
+        target_recall: float,
+        random: np.random.Generator,
+        parts: bool,
     ) -> None:
         self._kinds, self._percent, self._item_ids = kinds, percent, items["item_id"].to_pylist()
-        words = plain_words(strings(items["text"]), kinds)
-        self._items = [words.hashes[start:end] for start, end in itertools.pairwise(words.bounds)]
-        self._known_pairs = np.unique(_pair_slots(words.hashes))
+        texts = strings(items["text"])
+        words = plain_words(texts, kinds)
+        wordings = [words.hashes[start:end] for start, end in itertools.pairwise(words.bounds)]
+        self._first_part = len(wordings)
+        if parts:
+            for item_id, text in zip(items["item_id"].to_pylist(), texts):
+                further = _parts(text, kinds)
+                wordings += further
+                self._item_ids += [item_id] * len(further)
+        self._lengths = lengths = np.fromiter(map(len, wordings), np.int64)
+        self._words, self._bounds = np.concatenate([np.zeros(0, np.uint64), *wordings]), bounds_of(lengths)
+        self._known_pairs = np.unique(_pair_slots(self._words))
         self._classes = []
-        lengths = np.diff(words.bounds)
         unplaced = lengths > 0
         while unplaced.any():
             members = np.flatnonzero(unplaced & (lengths - lengths * percent // 100 <= lengths[unplaced].min()))
-            self._classes.append(_SizeClass({n: self._items[n] for n in members}, percent, target_recall, random))
+            self._classes.append(_SizeClass({n: wordings[n] for n in members}, percent, target_recall, random))
             unplaced[members] = False
 
     def search(self, batches: Batches) -> Batches:
@@ -171,18 +202,39 @@ class _ItemIndex:
             found = np.sort(np.concatenate([np.zeros(0, np.int64), *self._candidates(words.hashes, is_foreign)]))
             items, starts = found >> 32, found & 0xFFFFFFFF
             documents = np.searchsorted(words.bounds, starts, "right") - 1
-            matches = []
-            for first, end in itertools.pairwise(run_bounds(items, documents)):
-                item, document = self._items[items[first]], documents[first]
+            matches, found_whole, runs = [], set(), run_bounds(items, documents)
+            possible = self._have_the_words(items[runs[:-1]], documents[runs[:-1]], words)
+            # Whole items sort before all parts.
+            for first, end in zip(runs[:-1][possible], runs[1:][possible]):
+                number, document = items[first], documents[first]
+                item_id, partial = self._item_ids[number], int(number >= self._first_part)
+                if partial and (document, item_id) in found_whole:
+                    continue
+                item = self._words[self._bounds[number] : self._bounds[number + 1]]
                 text_start, text_end = words.bounds[document : document + 2]
                 low, high = max(text_start, starts[first] - 2 * len(item)), starts[end - 1] + 3 * len(item)
                 edits, start, stop = _best_passage(item, words.hashes[low : min(text_end, high)])
                 if edits <= len(item) * self._percent // 100:
                     span = (low - text_start + start, low - text_start + stop)
-                    matches.append((batch["doc_id"][document].as_py(), self._item_ids[items[first]], edits, *span))
+                    matches.append((batch["doc_id"][document].as_py(), item_id, partial, edits, *span))
+                    if not partial:
+                        found_whole.add((document, item_id))
             if matches:
                 yield pa.record_batch(list(zip(*matches)), schema=_MATCH)
 
+    def _have_the_words(self, items: np.ndarray, documents: np.ndarray, words: Words) -> np.ndarray:
+        """For each pair, whether the document lacks no more of the item's words than its edits explain."""
+        holders = np.unique(documents)
+        counts = np.diff(words.bounds)[holders]
+        held = np.sort(words.hashes[ranges(words.bounds[holders], counts)] + np.repeat(mix(holders), counts))
+        lengths, missing = self._lengths[items], np.zeros(len(items), np.int64)
+        for some in portions(bounds_of(lengths), STEPS_IN_MEMORY):
+            wanted = self._words[ranges(self._bounds[items[some]], lengths[some])]
+            wanted += np.repeat(mix(documents[some]), lengths[some])
+            absent = held.take(np.searchsorted(held, wanted), mode="clip") != wanted
+            missing[some] = row_sums(absent, bounds_of(lengths[some]))
+        return missing <= lengths * self._percent // 100
+
     def _candidates(self, words: np.ndarray, is_foreign: np.ndarray) -> Iterator[np.ndarray]:
         """Collisions of the windows that start at any word.
 
@@ -196,6 +248,17 @@ class _ItemIndex:
             yield from group.collisions(padded, np.flatnonzero(foreign <= 2 * group.max_edits))
 
 
+def _parts(text: str, kinds: np.ndarray) -> list[np.ndarray]:
+    """The different parts of an item that give it away: its long lines, its two ends joined, and its passages."""
+    words = plain_words(text.split("\n"), kinds)
+    lines = [words.hashes[start:end] for start, end in itertools.pairwise(words.bounds) if start < end]
+    if len(lines) > 2:
+        lines.append(np.concatenate([lines[0], lines[-1]]))
+    parts = [line for line in lines if len(line) >= LEAST_LINE_WORDS]
+    parts += [words.hashes[end - PASSAGE_WORDS : end] for end in range(PASSAGE_WORDS, len(words.hashes) + 1)]
+    return list({part.tobytes(): part for part in parts if len(part) < len(words.hashes)}.values())
+
+
 def _pair_slots(words: np.ndarray) -> np.ndarray:
     return (chained(words, 2) >> 64 - PAIR_TABLE_BITS).view(np.int64)
 

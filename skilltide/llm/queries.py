@@ -62,11 +62,11 @@ def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 16) -> Data
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, whether benchmark items stand in it, how many, and where."""
+    """For each document, whether benchmark items or parts of them stand in it, how many, and where."""
     documents = read_table(spark, data_dir, "documents")
-    leaks = find_leaks(documents, read_table(spark, data_dir, "benchmark"))
+    leaks = find_leaks(documents, read_table(spark, data_dir, "benchmark"), parts=True)
     found = leaks.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("item_id", "edits", "start_word", "end_word"))).alias("leaks")
+        F.sort_array(F.collect_list(F.struct("item_id", "edits", "start_word", "end_word", "partial"))).alias("leaks")
     )
     return (
         documents.select("doc_id")

@@ -59,3 +59,13 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, medium_dir):
     quoting = {row["doc_id"]: any(item in row["text"].lower() for item in items) for row in rows}
     assert any(quoting.values())
     assert by_id(benchmark_contamination(spark, medium_dir), "contaminated") == quoting
+
+
+def test_every_passage_of_an_item_is_found_and_the_whole_is_preferred(spark):
+    item = words(random.Random(4), 60)
+    quoted = {start: item[start : start + 13] for start in range(48)}
+    quoted |= {100: [*item[:30], "other", *item[31:]], 101: [*item[9:15], "other", *item[16:22]], 102: item[20:26]}
+    table = documents(spark, {doc_id: " ".join(["before", *text, "after"]) for doc_id, text in quoted.items()})
+    leaks = find_leaks(table, benchmark(spark, {1: " ".join(item)}), parts=True)
+    expected = dict.fromkeys(range(48), (True, 0, 1, 14)) | {100: (False, 1, 1, 61), 101: (True, 1, 1, 14)}
+    assert by_id(leaks, "partial", "edits", "start_word", "end_word") == expected

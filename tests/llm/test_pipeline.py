@@ -55,3 +55,15 @@ def test_a_run_packs_what_the_stages_keep(spark, planted):
 def test_no_documents_give_no_rows(spark, planted, name):
     nothing = spark.read.parquet(f"{planted[0]}/documents.parquet").limit(0)
     assert dict(corpus_pipeline.STAGES)[name](spark, nothing, planted[0]).collect() == []
+
+
+def test_what_line_dedup_leaves_of_an_item_is_still_a_leak(spark, tmp_path):
+    chance = random.Random(1)
+    shapes = [(9, 20, 20, 3), (5, 30, 5)]
+    items = ["\n".join(" ".join(words(chance, count)) for count in shape) for shape in shapes]
+    quoted = [*items * 3, "nothing"]
+    texts = {doc_id: " ".join([*words(chance, 40), item, *words(chance, 40)]) for doc_id, item in enumerate(quoted)}
+    documents(spark, dict(enumerate(items))).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    cut = stored_table(corpus_pipeline.remove_repeated_lines(spark, documents(spark, texts), str(tmp_path)))
+    assert {doc_id for doc_id, text in by_id(cut, "text").items() if text != texts[doc_id]} == {2, 3, 4, 5}
+    assert by_id(corpus_pipeline.decontaminate(spark, cut, str(tmp_path)), "text") == {6: texts[6]}
