@@ -17,7 +17,13 @@ from skilltide.llm.jaccard import drop_near_duplicates
 from skilltide.llm.line_dedup import dedup_lines
 from skilltide.llm.packing import pack_documents
 from skilltide.llm.quality import drop_low_quality
-from skilltide.llm.queries import MIN_QUALITY, default_tokenizer_file, read_table, trained_quality_model
+from skilltide.llm.queries import (
+    MIN_NEAR_LINE_LENGTH,
+    MIN_QUALITY,
+    default_tokenizer_file,
+    read_table,
+    trained_quality_model,
+)
 from skilltide.sources.scratch import scratch_tables
 
 
@@ -28,7 +34,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that stood earlier in the corpus, count ``n_chars`` anew, and drop documents that lose every line."""
-    cleaned = dedup_lines(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
+    texts = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+    cleaned = dedup_lines(texts, min_length=MIN_NEAR_LINE_LENGTH)
     changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)

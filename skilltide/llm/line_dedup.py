@@ -4,11 +4,13 @@ Two lines are within ``k`` edits only if deleting at most ``k`` characters from
 (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007). So lines emit their deletion variants
 as hashed keys, equal keys meet, and the pairs that result are verified. Two exact steps go first, since a
 line has as many variants as characters: equal lines are reduced to their first, and lines that share no
-piece with any other are known to have no neighbour.
+piece with any other are known to have no neighbour. Long lines go through the same join once more, with
+words in place of characters.
 """
 
+import hashlib
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,15 @@ from skilltide.sources.scratch import scratch_tables
 
 PLACE = ["doc_id", "line_no"]
 VARIANTS_PER_BATCH = 1 << 18
+# In a line of fewer words, another word makes another line.
+MIN_WORDS = 8
+
+Symbols = Callable[[str], np.ndarray]
 
 _BASE = 0x9E3779B97F4A7C15
 
 
-def dedup_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
+def dedup_lines(documents: DataFrame, max_edits: int = 1, max_word_edits: int = 1, min_length: int = 0) -> DataFrame:
     """``documents`` without the lines that are within ``max_edits`` of an earlier line of the input.
 
     Lines end at line feeds and are compared by Levenshtein distance over characters, without their outer
@@ -35,17 +41,25 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
     Blank lines stay. ``text`` is rewritten; ``n_lines`` counts its non-blank lines before, and ``n_removed``
     those that went. A line of ``n`` characters that may have a neighbour costs ``n ** max_edits`` keys.
 
+    Character edits are allowed only between lines of at least ``min_length`` characters. Two lines of at least
+    ``MIN_WORDS`` words, which ASCII white space separates, are also near if inserting, deleting or replacing
+    ``max_word_edits`` words makes them equal; 0 turns that off.
+
     Null and empty texts stay as they are, and texts and lines of any length are compared whole. Rows without
     an id are left out, and of rows that share one the greatest text counts. Other columns pass through unless
     they are named like the new ones. An empty table stays empty.
     """
-    if max_edits < 0:
-        raise ValueError("max_edits can't be negative")
+    if min(max_edits, max_word_edits) < 0:
+        raise ValueError("max_edits and max_word_edits can't be negative")
     rows = one_row_per_id(documents).select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
     with scratch_tables(documents.sparkSession) as store:
-        firsts = store(_first_of_equal_lines(rows, max_edits))
+        firsts = store(_first_of_equal_lines(rows, max_edits, max_word_edits, min_length))
         suspects = store(_with_text(_sharing_a_piece(firsts), rows))
-        kept = firsts.join(_near_an_earlier_line(suspects, max_edits), PLACE, "left_anti")
+        near = _near_an_earlier_line(suspects.where(F.length("line") >= min_length), max_edits, code_points)
+        if max_word_edits:
+            wordy = suspects.where(F.size(_words("line")) >= MIN_WORDS)
+            near = near.union(_near_an_earlier_line(wordy, max_word_edits, _word_hashes))
+        kept = firsts.join(near, PLACE, "left_anti")
         kept = checkpoint(kept.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept")))
     return _rewrite(rows, kept)
 
@@ -58,23 +72,35 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r"))
 
 
-def _first_of_equal_lines(rows: DataFrame, max_edits: int) -> DataFrame:
+def _words(line: str) -> Column:
+    return F.array_remove(F.split(line, r"\s"), "")
+
+
+def _word_hashes(line: str) -> np.ndarray:
+    digests = (hashlib.blake2b(word, digest_size=8).digest() for word in line.encode().split())
+    return np.frombuffer(b"".join(digests), np.uint64)
+
+
+def _first_of_equal_lines(rows: DataFrame, max_edits: int, max_word_edits: int, min_length: int) -> DataFrame:
     """The place where each different line first stands, with the keys of its pieces. No text is shuffled."""
     lines = rows.select("doc_id", F.posexplode(F.transform(_lines(), _trimmed)).alias("line_no", "line"))
+    pieces = _piece_keys(F.substr, F.col("line"), F.col("length"), max_edits, min_length)
+    if max_word_edits:
+        pieces = F.concat(pieces, _piece_keys(F.slice, F.col("words"), F.size("words"), max_word_edits, MIN_WORDS))
     keyed = (
         lines.where(F.col("line") != "")
-        .withColumn("length", F.length("line"))
+        .withColumns({"length": F.length("line"), "words": _words("line")})
         .select(
             F.xxhash64("line").alias("digest_high"),
             F.xxhash64("length", "line").alias("digest_low"),
-            F.struct(*PLACE, _piece_keys(F.col("line"), F.col("length"), max_edits).alias("pieces")).alias("first"),
+            F.struct(*PLACE, pieces.alias("pieces")).alias("first"),
         )
     )
     return keyed.groupBy("digest_high", "digest_low").agg(F.min("first").alias("first")).select("first.*")
 
 
-def _piece_keys(line: Column, length: Column, max_edits: int) -> Column:
-    """Keys of which any two lines within ``max_edits`` share one.
+def _piece_keys(cut: Callable[..., Column], line: Column, length: Column, max_edits: int, min_length: int) -> Column:
+    """Keys of which any two lines within ``max_edits`` share one; none for a line below ``min_length``.
 
     Cut the shorter line into ``max_edits + 1`` pieces: one of them stands unchanged in the longer line, and
     has moved by no more than the edits on either side of it allow (Li et al., "Pass-Join", VLDB 2011).
@@ -84,8 +110,9 @@ def _piece_keys(line: Column, length: Column, max_edits: int) -> Column:
         shorter, edits_after = length - surplus, max_edits - piece
         start, end = (F.floor(shorter * edge / (max_edits + 1)).cast("int") for edge in (piece, piece + 1))
         for shift in range(max(-piece, surplus - edits_after), min(piece, surplus + edits_after) + 1):
-            keys.append(F.xxhash64(shorter, F.lit(piece), line.substr(start + shift + 1, end - start)))
-    return F.array_distinct(F.array(*keys))
+            content = cut(line, F.greatest(start + shift + 1, F.lit(1)), F.greatest(end - start, F.lit(0)))
+            keys.append(F.xxhash64(shorter, F.lit(piece), content))
+    return F.when(length >= min_length, F.array_distinct(F.array(*keys))).otherwise(F.array().cast("array<long>"))
 
 
 def _sharing_a_piece(firsts: DataFrame) -> DataFrame:
@@ -103,14 +130,11 @@ def _with_text(places: DataFrame, rows: DataFrame) -> DataFrame:
     return each.select(*PLACE, _trimmed(F.get("lines", "line_no")).alias("line"))
 
 
-def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The deletion-neighbourhood join over different lines.
-
-    The lines that share a variant are limited by its length and the alphabet, not by the corpus.
-    """
+def _near_an_earlier_line(lines: DataFrame, max_edits: int, symbols: Symbols) -> DataFrame:
+    """The deletion-neighbourhood join over different lines, whose ``symbols`` are characters or words."""
     gaps = "".join(f", gap_{number} int" for number in range(max_edits))
     variants = lines.mapInArrow(
-        lambda batches: _emit_variants(batches, max_edits), f"variant long, doc_id long, line_no int{gaps}"
+        lambda batches: _emit_variants(batches, max_edits, symbols), f"variant long, doc_id long, line_no int{gaps}"
     )
     candidates = (
         variants.repartition("variant")
@@ -125,26 +149,26 @@ def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
     @F.arrow_udf("boolean")
     def verified(later: pa.Array, earlier: pa.Array) -> pa.Array:
         pairs = zip(strings(later), strings(earlier))
-        return pa.array([_within(code_points(a), code_points(b), max_edits) for a, b in pairs], pa.bool_())
+        return pa.array([_within(symbols(a), symbols(b), max_edits) for a, b in pairs], pa.bool_())
 
     earlier_lines = lines.toDF("earlier_id", "earlier_no", "earlier_line")
     pairs = candidates.join(earlier_lines, ["earlier_id", "earlier_no"]).join(lines, PLACE)
     return pairs.where(verified("line", "earlier_line")).select(*PLACE)
 
 
-def _emit_variants(batches: Batches, max_edits: int) -> Batches:
+def _emit_variants(batches: Batches, max_edits: int, symbols: Symbols) -> Batches:
     """A row per variant: its hash, its line, and the gaps in it where characters went; -1 for unused ones."""
     waiting, size = [], 0
     for batch in batches:
         for doc_id, line_no, line in zip(*(batch[name].to_pylist() for name in PLACE), strings(batch["line"])):
-            for hashes, gaps in _variants(mix(code_points(line) + 1), max_edits):
+            for hashes, gaps in _variants(mix(symbols(line) + 1), max_edits):
                 waiting.append((hashes, gaps, doc_id, line_no))
                 size += len(hashes)
                 if size >= VARIANTS_PER_BATCH:
-                    yield _variant_batch(waiting)
+                    yield _spread(_variant_batch(waiting))
                     waiting, size = [], 0
     if waiting:
-        yield _variant_batch(waiting)
+        yield _spread(_variant_batch(waiting))
 
 
 def _variant_batch(parts: list[tuple[np.ndarray, np.ndarray, int, int]]) -> pa.RecordBatch:
@@ -160,6 +184,24 @@ def _variant_batch(parts: list[tuple[np.ndarray, np.ndarray, int, int]]) -> pa.R
     )
 
 
+def _spread(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Any number of lines may differ in the same word, so a batch sends only the earliest of them to their variant.
+
+    It stands in for the others there, and they meet a copy of it under a key of their own.
+    """
+    keys, doc_ids, line_nos, *gaps = (column.to_numpy() for column in batch.columns)
+    order = np.argsort(keys)
+    rows = order[in_long_runs(run_bounds(keys[order]))]
+    rows = rows[np.lexsort([column[rows] for column in (line_nos, doc_ids, *gaps, keys)])]
+    bounds = run_bounds(*(column[rows] for column in (keys, *gaps)))
+    alike = in_long_runs(bounds)
+    rows, earliest = rows[alike], np.repeat(rows[bounds[:-1]], np.diff(bounds))[alike]
+    own_keys = mix(mix(mix(keys[rows]) + mix(doc_ids[earliest])) + mix(line_nos[earliest])).view(np.int64)
+    stays = np.ones(len(keys), bool)
+    stays[rows] = rows == earliest
+    return pa.concat_batches([batch.filter(stays), batch.take(rows).set_column(0, "variant", pa.array(own_keys))])
+
+
 def _variants(symbols: np.ndarray, max_edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Polynomial hashes of all variants with their gaps. Prefix sums give every choice of the last deletion at once."""
     powers = np.cumprod(np.full(len(symbols), _BASE, np.uint64))

@@ -20,6 +20,8 @@ from skilltide.llm.repeats import remove_repeats
 from skilltide.llm.sharding import assign_shards
 
 MIN_QUALITY = 0.3
+# In a shorter line, another character makes another line, as in "Ge." and "De.".
+MIN_NEAR_LINE_LENGTH = 12
 TOKENIZER_NAME = "byte_bpe_50k.json"
 
 
@@ -41,8 +43,8 @@ def trained_quality_model(documents: DataFrame, labels: DataFrame) -> QualityMod
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that are within one edit of an earlier line of the corpus."""
-    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Each document's text without the lines that are within one character or word of an earlier line of the corpus."""
+    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_length=MIN_NEAR_LINE_LENGTH)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@ import random
 import pytest
 
 from skilltide.llm.line_dedup import dedup_lines
-from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, by_id, documents, edit_distance, edited
+from skilltide.llm.queries import deduplicated_lines
+from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, by_id, documents, edit_distance, edited, words
 
 
 def brute_force(texts, max_edits):
@@ -44,3 +45,20 @@ def test_odd_rows_long_lines_and_clashing_columns(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
+
+
+def test_the_query_allows_a_word_in_long_lines_and_nothing_in_short_ones(spark, tmp_path):
+    chance = random.Random(5)
+    bases = [words(chance, count, 30) for count in range(6, 16)]
+    copies = [edited(chance, base, chance.randrange(4), lambda: words(chance, 1)[0]) for base in bases * 12]
+    lines = ["De.", "Ge.", "De.", "Accept cookies", "Accept cookies.", *map(" ".join, copies)]
+    lines += [f"this page was\tlast changed by {name} on  Monday" for name in words(chance, 20)]
+    chance.shuffle(lines)
+
+    def near(a, b):
+        by_word = min(len(a.split()), len(b.split())) >= 8 and edit_distance(a.split(), b.split()) <= 1
+        return a == b or by_word or (min(len(a), len(b)) >= 12 and edit_distance(a, b) <= 1)
+
+    expected = {n: "" if any(near(line, other) for other in lines[:n]) else line for n, line in enumerate(lines)}
+    documents(spark, dict(enumerate(lines))).write.parquet(f"{tmp_path}/documents.parquet")
+    assert by_id(deduplicated_lines(spark, str(tmp_path)), "text") == expected
