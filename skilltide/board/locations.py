@@ -4,6 +4,8 @@ A location is cut into parts at its commas, and those into phrases as long as th
 are compared, without case and accents, with the names of countries, regions and cities, and with the places
 that other adverts name next to a country. A name may be off by one typing error. Candidates meet in a join
 on their spellings with one letter left out, so no phrase is ever compared with the whole list of names.
+Locations that this leaves open go through a second join, on pieces of names, which allows long names two or
+three typing errors.
 """
 
 import unicodedata
@@ -16,7 +18,7 @@ from skilltide.functions.lookups import constant
 from skilltide.functions.text import UNKNOWN
 from skilltide.operators.joins import LookupTable, broadcast_if_small
 from skilltide.operators.ranking import first_per_group
-from skilltide.session import checkpoint
+from skilltide.session import checkpoint, shuffle_partitions
 from skilltide.sources.rules import Rules
 
 COUNTRY_RULE_SETS = ("board_country", "iso_country", "remote_country", "salary_country")
@@ -29,6 +31,9 @@ TYPO_LETTERS, FIRST_LETTER_TYPO_LETTERS = 1.0, 1.5
 # It keeps these shares if other words precede or follow it, or if the last part may name a country unknown to us.
 WORDS_BEFORE, WORDS_AFTER, UNMATCHED_LAST_PART = 0.9, 0.8, 0.5
 MIN_CONFIDENCE = 0.7
+# Names of at least these lengths may have a second and a third typing error.
+FURTHER_TYPO_LENGTHS = (9, 12)
+MAX_TYPOS = 1 + len(FURTHER_TYPO_LENGTHS)
 
 # Words that stand next to a place or instead of one, and say how or roughly where the work is done.
 NOT_PLACES = (
@@ -73,7 +78,13 @@ def _matched(wanted: DataFrame, teachers: DataFrame, rules: Rules, gazetteer: Da
     most_letters = names.agg(F.max(F.length("matched_name"))).first()[0]
     # A typing error can add one word or one letter; what is longer still can't match any name.
     phrases = _phrases(keyed, most_words + 1).where(F.length("phrase") <= most_letters + 1)
-    return keyed.join(_best(_candidates(phrases, names)), "location_key", "left").selectExpr(
+    columns = ["location_key", "country_code", "matched_name", "match_kind", "typos", "confidence"]
+    close = checkpoint(_candidates(phrases, names))
+    settled = checkpoint(_best(close).select(columns))
+    open_phrases = _phrases(keyed.join(settled, "location_key", "left_anti"), most_words + MAX_TYPOS)
+    distant = _distant_candidates(checkpoint(open_phrases.where(F.length("phrase") <= most_letters + MAX_TYPOS)), names)
+    further = _best(close.join(settled, "location_key", "left_anti").unionByName(distant)).select(columns)
+    return keyed.join(settled.union(further), "location_key", "left").selectExpr(
         "job_location",
         "job_count",
         f"coalesce(country_code, '{UNKNOWN}') AS country_code",
@@ -164,15 +175,91 @@ def _candidates(phrases: DataFrame, names: DataFrame) -> DataFrame:
     same_letters = "array_sort(split(phrase, '')) = array_sort(split(matched_name, ''))"
     swapped = f"abs(phrase_gap - matched_name_gap) = 1 AND {same_letters}"
     typos = f"CASE WHEN phrase = matched_name THEN 0 WHEN levenshtein(phrase, matched_name) = 1 OR {swapped} THEN 1 END"
-    cost = F.when(F.expr("left(phrase, 1) = left(matched_name, 1)"), TYPO_LETTERS).otherwise(FIRST_LETTER_TYPO_LETTERS)
-    confidence = F.round(F.col("context") * (1 - F.col("typos") * cost / F.length("matched_name")), 3)
+    return _sure_enough(paired.withColumn("typos", F.expr(typos)))
+
+
+def _distant_candidates(phrases: DataFrame, names: DataFrame) -> DataFrame:
+    """The same for two typing errors or more, as far as the name's length allows.
+
+    Only a phrase that holds one of a name's pieces, moved by no more than the errors on either side of it
+    explain, is compared with that name (Li et al., "Pass-Join", VLDB 2011).
+    """
+    name_pieces = _with_pieces(names.withColumn("letters", F.length("matched_name"))).select(
+        *names.columns,
+        _letter_set("matched_name").alias("name_set"),
+        F.expr("xxhash64(letters, piece_no, substr(matched_name, start + 1, width)) AS piece"),
+    )
+    after, surplus = "(allowed - piece_no)", "(length(phrase) - letters)"
+    shifts = f"sequence(greatest(-piece_no, {surplus} - {after}), least(piece_no, {surplus} + {after}))"
+    lengths = f"sequence(length(phrase) - {MAX_TYPOS}, length(phrase) + {MAX_TYPOS})"
+    # A phrase is few bytes but much work, so the partitions are not left to be coalesced.
+    texts = phrases.select("phrase").distinct().repartition(shuffle_partitions(phrases), "phrase")
+    texts = texts.withColumn("phrase_set", _letter_set("phrase"))
+    phrase_pieces = (
+        _with_pieces(texts.selectExpr("*", f"explode({lengths}) AS letters"))
+        .where(f"abs{surplus} <= allowed")
+        .selectExpr("*", f"explode({shifts}) AS shift")
+        .selectExpr("*", "xxhash64(letters, piece_no, substr(phrase, start + shift + 1, width)) AS piece")
+    )
+    # An error adds one letter and loses one at most, and is two plain edits at most.
+    possible = (
+        "greatest(bit_count(phrase_set & ~name_set), bit_count(name_set & ~phrase_set)) <= allowed"
+        " AND levenshtein(phrase, matched_name) <= 2 * allowed - abs(length(phrase) - letters)"
+    )
+    pairs = (
+        phrase_pieces.join(broadcast_if_small(name_pieces, max_rows=300_000), "piece")
+        .where(possible)
+        .select("phrase", "allowed", *names.columns)
+        .distinct()
+        .withColumn("typos", _typos())
+        .where("typos BETWEEN 2 AND allowed")
+    )
+    return _sure_enough(phrases.join(pairs, "phrase"))
+
+
+def _with_pieces(rows: DataFrame) -> DataFrame:
+    """A row per piece of a name with so many ``letters``: one more than its ``allowed`` errors, so that one is spared.
+
+    A letter is left out between two pieces, so that no swap can touch both.
+    """
+    allowed = 1 + sum((F.col("letters") >= length).cast("int") for length in FURTHER_TYPO_LENGTHS)
     return (
-        paired.withColumn("typos", F.expr(typos))
-        .withColumn("confidence", confidence)
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
+        rows.withColumn("allowed", allowed)
+        .where("allowed > 1")
+        .selectExpr("*", "explode(sequence(0, allowed)) AS piece_no")
+        .selectExpr("*", "int((letters + 1) * piece_no DIV (allowed + 1)) AS start")
+        .selectExpr("*", "int((letters + 1) * (piece_no + 1) DIV (allowed + 1)) - start - 1 AS width")
     )
 
 
+def _letter_set(text: str) -> Column:
+    """The letters of a text as the bits of a number; several may share a bit."""
+    return F.expr(f"aggregate(split({text}, ''), 0L, (bits, letter) -> bits | shiftleft(1L, ascii(letter) % 64))")
+
+
+def _typos() -> Column:
+    """The errors between ``phrase`` and ``matched_name``: the best choice of swaps, plus the edits that remain.
+
+    Only letters that stand the other way round nearby in the name are worth swapping.
+    """
+    nearby = f"substr(matched_name, greatest(place - {MAX_TYPOS - 1}, 1), {2 * MAX_TYPOS})"
+    places = f"filter(sequence(1, length(phrase) - 1), place -> contains({nearby}, reverse(substr(phrase, place, 2))))"
+    swap = "struct(overlay(one.text, reverse(substr(one.text, place, 2)), place) AS text, one.swaps + 1 AS swaps)"
+    swapped = f"transform(filter(tried, one -> one.swaps < allowed), one -> {swap})"
+    choices = f"aggregate({places}, array(struct(phrase AS text, 0 AS swaps)), (tried, place) -> tried || {swapped})"
+    return F.expr(f"array_min(transform({choices}, one -> one.swaps + levenshtein(one.text, matched_name)))")
+
+
+def _sure_enough(paired: DataFrame) -> DataFrame:
+    """The pairs of phrase and name whose ``typos`` and ``context`` leave them ``MIN_CONFIDENCE``."""
+    at_the_start = F.expr("int(left(phrase, 1) <> left(matched_name, 1))")
+    cost = (F.col("typos") - at_the_start) * TYPO_LETTERS + at_the_start * FIRST_LETTER_TYPO_LETTERS
+    confidence = F.round(F.col("context") * (1 - cost / F.length("matched_name")), 3).alias("confidence")
+    place = ["location_key", "part_no", "last_part_no", "phrase"]
+    rated = paired.select(*place, "matched_name", "country_code", "match_kind", "typos", confidence)
+    return rated.where(F.col("confidence") >= MIN_CONFIDENCE)
+
+
 def _best(candidates: DataFrame) -> DataFrame:
     """The strongest candidate of each location, unless an equally strong one names another country."""
     authority = F.array_position(F.lit(MATCH_KINDS), F.col("match_kind"))

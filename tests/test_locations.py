@@ -83,3 +83,23 @@ def test_misspelled_towns_are_placed_by_the_gazetteer(spark, rules, small_dir):
     assert len(found) == len(adverts)
     assert sum(truth == code for truth, code in found) >= 0.9 * len(found)
     assert sum(code not in (truth, "unknown") for truth, code in found) <= 0.02 * len(found)
+
+
+def test_long_names_may_have_two_or_three_typing_errors(spark, rules):
+    name = "bundesrepublik deutschland"
+    # The misspellings are made up for the test.
+    expected = {
+        "Deutpschand": ("DE", 2),
+        "Berlin, Duetschalnd": ("DE", 2),
+        "Bundesrepublik Deeutgchland": ("DE", 2),
+        "Bnudesrepublik Duetschalnd": ("DE", 3),
+        "Bundes republik Deu tsch land": ("DE", 3),
+        "Bndesrepublik Dxxtschlxnd": ("unknown", None),
+        "Swxdxn": ("unknown", None),
+    }
+    for at in range(12):
+        expected[f"{name[:at]}{name[at + 1]}{name[at]}{name[at + 2 : 14]} Dutschlaxd"] = ("DE", 3)
+    gazetteer = frame(spark, "place_name string, country_code string, place_kind string", [(name, "DE", "country")])
+    adverts = frame(spark, "job_location string", [(location,) for location in expected])
+    found = with_likely_country(adverts, rules, gazetteer).collect()
+    assert {row.job_location: (row.country_code, row.typos) for row in found} == expected
