@@ -3,6 +3,7 @@
 import itertools
 import re
 import unicodedata
+from collections.abc import Generator, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -39,6 +40,9 @@ _LIST_TYPES = {
 # Each digit in Roman numerals, from the signs for one, five and ten of its place.
 _ROMAN_DIGITS = ("", "{0}", "{0}{0}", "{0}{0}{0}", "{0}{1}", "{1}", "{1}{0}", "{1}{0}{0}", "{1}{0}{0}{0}", "{0}{2}")
 
+# A drawing yields the drawings inside it, and goes on when each of them is finished.
+_Drawing = Iterator["_Drawing"]
+
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` with the visible ``text`` of their ``html``.
@@ -50,7 +54,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     No script is run and no linked sheet is fetched. Navigation and footers are visible, so they stay.
 
     Broken markup is repaired, never refused. A null page has a null text, and an empty page an empty one.
-    Every row is rendered whole and on its own, however long it is and even if it is repeated. An input column
+    Every row is rendered whole and on its own, however long or deep and even if it is repeated. An input column
     ``text`` is replaced, and an empty table stays empty.
     """
 
@@ -65,7 +69,15 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def render(page: str) -> str:
     """The visible text of one page."""
     page = page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    return "\n".join(_lines_of(build_tree(page), _Inherited()))
+    canvas = _Canvas()
+    # Pages may nest deeper than Python's calls can.
+    unfinished = [_draw(build_tree(page), canvas, _Inherited())]
+    while unfinished:
+        if inner := next(unfinished[-1], None):
+            unfinished.append(inner)
+        else:
+            unfinished.pop()
+    return "\n".join(canvas.finished_lines())
 
 
 class _Markers:
@@ -102,6 +114,9 @@ class _Canvas:
         self.margins: list[str] = []
         self._breaks, self._space = 0, False
 
+    def finished_lines(self) -> list[str]:
+        return ["".join(parts).rstrip(" ") for parts in self.lines]
+
     def write(self, text: str, white_space: str) -> None:
         for number, line in enumerate(text.split("\n") if white_space in _KEEPS_BREAKS else (text,)):
             self._breaks += number > 0
@@ -125,7 +140,7 @@ class _Canvas:
             return
         if self._breaks or not self.lines:
             self.lines += [[] for _ in range(self._breaks - 1 if self.lines else 0)]
-            self.lines.append(list(self.margins))
+            self.lines.append(["".join(self.margins)])
             self.margins = [" " * len(margin) for margin in self.margins]
         elif self._space:
             self.lines[-1].append(" ")
@@ -133,13 +148,7 @@ class _Canvas:
         self._breaks, self._space = 0, False
 
 
-def _lines_of(element: Element, inherited: _Inherited) -> list[str]:
-    canvas = _Canvas()
-    _draw(element, canvas, inherited)
-    return ["".join(parts).rstrip(" ") for parts in canvas.lines]
-
-
-def _draw(node: Element | str, canvas: _Canvas, outer: _Inherited) -> None:
+def _draw(node: Element | str, canvas: _Canvas, outer: _Inherited) -> _Drawing:
     if isinstance(node, str):
         canvas.write(node if outer.visible else " ", outer.white_space)
     elif node.name == "br":
@@ -147,13 +156,15 @@ def _draw(node: Element | str, canvas: _Canvas, outer: _Inherited) -> None:
     elif node.shown:
         inner, breaks = _inherit(node, outer), _breaks_around(node, outer)
         canvas.set_off(breaks)
-        canvas.margins.append(_margin(node, outer))
+        if margin := _margin(node, outer):
+            canvas.margins.append(margin)
         if node.name == "table":
-            _draw_table(node, canvas, inner)
+            yield _draw_table(node, canvas, inner)
         else:
             for child in _shown_children(node):
-                _draw(child, canvas, inner)
-        canvas.margins.pop()
+                yield _draw(child, canvas, inner)
+        if margin:
+            canvas.margins.pop()
         canvas.set_off(breaks)
 
 
@@ -218,12 +229,12 @@ class _Cell(NamedTuple):
         return max(map(_width, self.lines), default=0)
 
 
-def _draw_table(table: Element, canvas: _Canvas, inherited: _Inherited) -> None:
+def _draw_table(table: Element, canvas: _Canvas, inherited: _Inherited) -> _Drawing:
     """The caption and anything that strayed outside the cells, then the rows."""
     for child in table.children:
         if isinstance(child, str) or child.name not in ROW_GROUPS | {"tr"}:
-            _draw(child, canvas, inherited)
-    rows = _cells_by_row(table, inherited)
+            yield _draw(child, canvas, inherited)
+    rows = yield from _cells_by_row(table, inherited)
     edges = _column_edges([cell for row in rows for cell in row])
     for row in rows:
         lines = [[] for _ in range(max((len(cell.lines) for cell in row), default=0))]
@@ -239,7 +250,7 @@ def _draw_table(table: Element, canvas: _Canvas, inherited: _Inherited) -> None:
         canvas.write("\n".join(map("".join, lines)), white_space="pre")
 
 
-def _cells_by_row(table: Element, inherited: _Inherited) -> list[list[_Cell]]:
+def _cells_by_row(table: Element, inherited: _Inherited) -> Generator[_Drawing, None, list[list[_Cell]]]:
     """The rendered cells in their columns, with header rows first and footer rows last."""
     parts = _named(table.children, ROW_GROUPS | {"tr"})
     rows, taken_until = [], {}
@@ -252,7 +263,9 @@ def _cells_by_row(table: Element, inherited: _Inherited) -> list[list[_Cell]]:
                 across, down = (min(max(_number(cell, span, 1), 1), LONGEST_SPAN) for span in ("colspan", "rowspan"))
                 taken_until.update(dict.fromkeys(range(column, column + across), len(rows) + down))
                 alignment = _ALIGNMENTS.get(_side(cell) or _side(row), 0)
-                cells.append(_Cell(column, column + across, alignment, _lines_of(cell, in_row._replace(markers=None))))
+                canvas = _Canvas()
+                yield _draw(cell, canvas, in_row._replace(markers=None))
+                cells.append(_Cell(column, column + across, alignment, canvas.finished_lines()))
                 column += across
             rows.append(cells)
     return rows

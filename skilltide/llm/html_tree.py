@@ -6,9 +6,6 @@ from collections.abc import Iterator
 
 from skilltide.llm.html_style import StyleSheet, declarations
 
-# Browsers stop nesting at some depth too; deeper elements become siblings, and no text is lost.
-MAX_DEPTH = 120
-
 # Groups of elements, as the HTML standard defines them for parsing and default rendering.
 VOID = frozenset(
     {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -60,7 +57,7 @@ class Element:
     """A tag with its attributes, its inline style, and its children, which are elements and strings."""
 
     def __init__(self, name: str, attributes: str = "") -> None:
-        self.name, self.children, self.depth = name, [], 0
+        self.name, self.children = name, []
         self.attributes = {key.lower(): "".join(value) for key, *value in reversed(_ATTRIBUTE.findall(attributes))}
         self.style = {name: value for name, value, _ in declarations(self.attributes.get("style", ""))}
 
@@ -75,13 +72,55 @@ class Element:
         )
 
 
+class _OpenElements:
+    """The stack of open elements. Their depths are kept by name, so that no search grows with the nesting."""
+
+    def __init__(self, body: Element) -> None:
+        self.current = body
+        self._elements: list[Element | None] = [body]
+        self._depths: dict[str, list[int]] = {}
+
+    def __getitem__(self, depth: int) -> Element:
+        return self._elements[depth]
+
+    def push(self, element: Element) -> None:
+        self._depths.setdefault(element.name, []).append(len(self._elements))
+        self._elements.append(element)
+        self.current = element
+
+    def find(self, names, limits=()) -> int | None:
+        """The depth of the innermost open element with one of the ``names``, looking no further than the ``limits``."""
+        if self.current.name in names:
+            return len(self._elements) - 1
+        depth = self.innermost(names)
+        return depth if depth and depth >= self.innermost(limits) else None
+
+    def innermost(self, names) -> int:
+        """The greatest depth of an open element with one of the ``names``; 0 if there is none."""
+        return max((depths[-1] for name in names if (depths := self._depths.get(name))), default=0)
+
+    def close(self, names, limits=()) -> None:
+        if (depth := self.find(names, limits)) is not None:
+            self.close_from(depth)
+
+    def close_from(self, depth: int) -> None:
+        while len(self._elements) > depth or self._elements[-1] is None:
+            if element := self._elements.pop():
+                self._depths[element.name].pop()
+        self.current = self._elements[-1]
+
+    def close_only(self, name: str) -> None:
+        """End the innermost element of that name, which isn't the current one. Those inside it keep their depths."""
+        self._elements[self._depths[name].pop()] = None
+
+
 def build_tree(page: str) -> Element:
     """The body of a page. What belongs in the head is never shown, so no element is made for that."""
-    stack, sheet = [Element("body")], StyleSheet()
+    stack, sheet = _OpenElements(Element("body")), StyleSheet()
     for name, attributes, text in _tokens(page):
-        if text and stack[-1].name == "style":
-            for_screens = stack[-1].attributes.get("media", "").lower() in ("", "all", "screen")
-            sheet.add(text, conditional=not for_screens or _find(stack, {"template"}, ()) is not None)
+        if text and stack.current.name == "style":
+            for_screens = stack.current.attributes.get("media", "").lower() in ("", "all", "screen")
+            sheet.add(text, conditional=not for_screens or stack.find({"template"}) is not None)
         elif text:
             _insert(stack, text)
         elif name in ("html", "head", "body"):
@@ -95,12 +134,13 @@ def build_tree(page: str) -> Element:
     return stack[0]
 
 
-def _apply(sheet: StyleSheet, parent: Element) -> None:
-    """Style all elements below ``parent``. The body is spared: pages hide it only until their scripts have run."""
-    for child in parent.children:
-        if isinstance(child, Element):
+def _apply(sheet: StyleSheet, body: Element) -> None:
+    """Style all elements below the body. That is spared: pages hide it only until their scripts have run."""
+    waiting = list(body.children)
+    while waiting:
+        if isinstance(child := waiting.pop(), Element):
             child.style = sheet.style_of(child.name, child.attributes)
-            _apply(sheet, child)
+            waiting += child.children
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str | None, str]]:
@@ -127,63 +167,45 @@ def _decoded(text: str) -> str:
     return html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _start(stack: list[Element], name: str, attributes: str) -> None:
+def _start(stack: _OpenElements, name: str, attributes: str) -> None:
     if name in TABLE_PARTS:
-        if _find(stack, {"table"}, {"template"}) is None:
+        if stack.find({"table"}, {"template"}) is None:
             return
         parents = _TABLE_FRAME if name in CELLS else _TABLE_FRAME - {"tr"} if name == "tr" else {"table"}
-        del stack[_find(stack, parents, ()) + 1 :]
-        if name in CELLS and stack[-1].name != "tr":
+        stack.close_from(stack.find(parents) + 1)
+        if name in CELLS and stack.current.name != "tr":
             _start(stack, "tr", "")
     if name in BLOCKS:
-        _close(stack, {"p"}, _SCOPE)
+        stack.close({"p"}, _SCOPE)
     if name in _IMPLIED_ENDS:
-        _close(stack, *_IMPLIED_ENDS[name])
+        stack.close(*_IMPLIED_ENDS[name])
     element = Element(name, attributes)
     if name == "input" and element.attributes.get("type", "").lower() not in WORDLESS_INPUTS:
         label = element.attributes.get("value") or element.attributes.get("placeholder", "")
         element.children.append(f" {_decoded(label)} ")
-    if stack[-1].depth == MAX_DEPTH:
-        stack.pop()
-    element.depth = stack[-1].depth + 1
     _insert(stack, element)
     if name not in VOID and not (name in ("math", "svg") and attributes.endswith("/")):
-        stack.append(element)
+        stack.push(element)
 
 
-def _end(stack: list[Element], name: str) -> None:
+def _end(stack: _OpenElements, name: str) -> None:
     if name == "table" or name in TABLE_PARTS:
-        _close(stack, {name}, {"table", "template"})
+        stack.close({name}, {"table", "template"})
     elif name in NEVER_SHOWN:
-        _close(stack, {name}, ())
-    elif (depth := _find(stack, {name}, _SCOPE | LISTS if name == "li" else _SCOPE)) is None:
+        stack.close({name})
+    elif (depth := stack.find({name}, _SCOPE | LISTS if name == "li" else _SCOPE)) is None:
         if name in ("br", "p"):
             _insert(stack, Element(name))
-    elif name in BLOCKS or name in _SCOPE or not any(inner.name in BLOCKS for inner in stack[depth:]):
-        del stack[depth:]
+    elif name == stack.current.name or name in BLOCKS or name in _SCOPE or stack.innermost(BLOCKS) < depth:
+        stack.close_from(depth)
     else:
         # An inline element that ends inside a block which it contains leaves that block open.
-        del stack[depth]
+        stack.close_only(name)
 
 
-def _insert(stack: list[Element], child: Element | str) -> None:
+def _insert(stack: _OpenElements, child: Element | str) -> None:
     """Add a child to the current element. What strays into a table outside any cell goes before the table."""
-    if stack[-1].name not in _TABLE_FRAME or getattr(child, "name", None) in TABLE_PARTS:
-        stack[-1].children.append(child)
+    if stack.current.name not in _TABLE_FRAME or getattr(child, "name", None) in TABLE_PARTS:
+        stack.current.children.append(child)
     else:
-        stack[_find(stack, {"table"}, ())].children.append(child)
-
-
-def _find(stack: list[Element], names, limits) -> int | None:
-    """The depth of the innermost open element with one of the ``names``, looking no further than the ``limits``."""
-    for depth in range(len(stack) - 1, 0, -1):
-        if stack[depth].name in names:
-            return depth
-        if stack[depth].name in limits:
-            break
-    return None
-
-
-def _close(stack: list[Element], names, limits) -> None:
-    if (depth := _find(stack, names, limits)) is not None:
-        del stack[depth:]
+        stack[stack.find({"table"})].children.append(child)

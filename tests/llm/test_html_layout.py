@@ -59,6 +59,15 @@ def test_layout(case):
     assert render(page) == expected
 
 
+@pytest.mark.parametrize("depth", [118, 119, 120, 3_000])
+def test_depth_does_not_change_the_layout(depth):
+    hidden_block = ("<div hidden><p>a</p></div>b", "b")
+    for page, expected in [("<table><tr><td>x", "x"), hidden_block, *CASES.values()]:
+        # An end tag without a start tag would close one of the divs around it.
+        if page.count("</div>") <= page.count("<div"):
+            assert render("<div>" * depth + page) == expected, page
+
+
 def test_tag_soup_loses_and_repeats_no_word():
     chance = random.Random(0)
     tags = ("p", "div", "b", "a", "ul", "ol", "li", "table", "tr", "td", "tbody", "caption", "pre", "h1", "dd", "br")
