@@ -5,15 +5,17 @@ are compared, without case and accents, with the names of countries, regions and
 that other adverts name next to a country. A name may be off by one typing error. Candidates meet in a join
 on their spellings with one letter left out, so no phrase is ever compared with the whole list of names.
 Locations that this leaves open go through a second join, on pieces of names, which allows long names two or
-three typing errors.
+three typing errors. Both joins see each different phrase once, however many locations hold it.
 """
 
 import unicodedata
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skilltide.board.place_names import COUNTRY_NAMES, REGION_NAMES
+from skilltide.functions.evaluation import computed_once
 from skilltide.functions.lookups import constant
 from skilltide.functions.text import UNKNOWN
 from skilltide.operators.joins import LookupTable, broadcast_if_small
@@ -70,8 +72,9 @@ def with_likely_country(adverts: DataFrame, rules: Rules, gazetteer: DataFrame |
 
 
 def _matched(wanted: DataFrame, teachers: DataFrame, rules: Rules, gazetteer: DataFrame | None) -> DataFrame:
+    spread = wanted.repartition(shuffle_partitions(wanted), "job_location")
     # A short key travels with each of a location's many phrases, instead of its whole text.
-    keyed = wanted.withColumn("location_key", F.unhex(F.sha2("job_location", 256)))
+    keyed = checkpoint(spread.withColumn("location_key", F.monotonically_increasing_id()))
     listed = checkpoint(_listed_names(wanted.sparkSession, rules, gazetteer))
     names = checkpoint(listed.unionByName(_learned_places(teachers, listed)))
     most_words = listed.agg(F.max(F.size(F.split("matched_name", " ")))).first()[0]
@@ -79,10 +82,10 @@ def _matched(wanted: DataFrame, teachers: DataFrame, rules: Rules, gazetteer: Da
     # A typing error can add one word or one letter; what is longer still can't match any name.
     phrases = _phrases(keyed, most_words + 1).where(F.length("phrase") <= most_letters + 1)
     columns = ["location_key", "country_code", "matched_name", "match_kind", "typos", "confidence"]
-    close = checkpoint(_candidates(phrases, names))
+    close = checkpoint(_candidates(phrases, names, _close_pairs))
     settled = checkpoint(_best(close).select(columns))
     open_phrases = _phrases(keyed.join(settled, "location_key", "left_anti"), most_words + MAX_TYPOS)
-    distant = _distant_candidates(checkpoint(open_phrases.where(F.length("phrase") <= most_letters + MAX_TYPOS)), names)
+    distant = _candidates(open_phrases.where(F.length("phrase") <= most_letters + MAX_TYPOS), names, _distant_pairs)
     further = _best(close.join(settled, "location_key", "left_anti").unionByName(distant)).select(columns)
     return keyed.join(settled.union(further), "location_key", "left").selectExpr(
         "job_location",
@@ -165,38 +168,52 @@ def _phrases(locations: DataFrame, most_words: int) -> DataFrame:
     )
 
 
-def _candidates(phrases: DataFrame, names: DataFrame) -> DataFrame:
-    """The phrases paired with the names that they equal or miss by one typing error, if that is sure enough.
+def _candidates(phrases: DataFrame, names: DataFrame, pair: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """The phrases, each with the surest name per country that ``pair`` finds for it, if that is sure enough.
+
+    A common name stands in many locations and is learned in many misspellings. Choosing among those before they
+    meet the locations keeps the two numbers from multiplying.
+    """
+    phrases, usage = checkpoint(phrases), ["phrase", "context"]
+    # A phrase is few bytes but much work, so the partitions are not left to be coalesced.
+    texts = phrases.select(usage).distinct().repartition(shuffle_partitions(phrases), "phrase")
+    surest_first = [F.desc("confidence"), _authority(), "matched_name"]
+    surest = first_per_group(_sure_enough(pair(texts, names)), [*usage, "country_code"], surest_first)
+    return phrases.join(surest, usage)
+
+
+def _close_pairs(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """The phrases paired with the names that they equal or miss by one typing error.
 
     A typing error is a wrong, missing or extra letter, or two neighbouring letters swapped.
     """
     spellings = broadcast_if_small(_with_spellings(names, "matched_name"), max_rows=300_000)
-    paired = _with_spellings(phrases, "phrase").join(spellings, "spelling")
+    affords_a_typo = _confidence(TYPO_LETTERS, F.length("phrase") + 1) >= MIN_CONFIDENCE
+    tried = _with_spellings(texts.withColumn("affords_a_typo", affords_a_typo), "phrase")
+    paired = tried.where("phrase_gap = 0 OR affords_a_typo").join(spellings, "spelling")
     same_letters = "array_sort(split(phrase, '')) = array_sort(split(matched_name, ''))"
     swapped = f"abs(phrase_gap - matched_name_gap) = 1 AND {same_letters}"
     typos = f"CASE WHEN phrase = matched_name THEN 0 WHEN levenshtein(phrase, matched_name) = 1 OR {swapped} THEN 1 END"
-    return _sure_enough(paired.withColumn("typos", F.expr(typos)))
+    # A name that equals the phrase shares all of its spellings; one of them is enough.
+    return paired.where("phrase_gap = 0 OR phrase <> matched_name").withColumn("typos", computed_once(F.expr(typos)))
 
 
-def _distant_candidates(phrases: DataFrame, names: DataFrame) -> DataFrame:
+def _distant_pairs(texts: DataFrame, names: DataFrame) -> DataFrame:
     """The same for two typing errors or more, as far as the name's length allows.
 
     Only a phrase that holds one of a name's pieces, moved by no more than the errors on either side of it
     explain, is compared with that name (Li et al., "Pass-Join", VLDB 2011).
     """
-    name_pieces = _with_pieces(names.withColumn("letters", F.length("matched_name"))).select(
-        *names.columns,
-        _letter_set("matched_name").alias("name_set"),
-        F.expr("xxhash64(letters, piece_no, substr(matched_name, start + 1, width)) AS piece"),
+    measured = names.withColumns({"letters": F.length("matched_name"), "name_set": _letter_set("matched_name")})
+    name_pieces = _with_pieces(measured).selectExpr(
+        *names.columns, "name_set", "xxhash64(letters, piece_no, substr(matched_name, start + 1, width)) AS piece"
     )
     after, surplus = "(allowed - piece_no)", "(length(phrase) - letters)"
     shifts = f"sequence(greatest(-piece_no, {surplus} - {after}), least(piece_no, {surplus} + {after}))"
     lengths = f"sequence(length(phrase) - {MAX_TYPOS}, length(phrase) + {MAX_TYPOS})"
-    # A phrase is few bytes but much work, so the partitions are not left to be coalesced.
-    texts = phrases.select("phrase").distinct().repartition(shuffle_partitions(phrases), "phrase")
-    texts = texts.withColumn("phrase_set", _letter_set("phrase"))
+    sized = texts.withColumn("phrase_set", _letter_set("phrase")).selectExpr("*", f"explode({lengths}) AS letters")
     phrase_pieces = (
-        _with_pieces(texts.selectExpr("*", f"explode({lengths}) AS letters"))
+        _with_pieces(sized.where(_confidence(2 * TYPO_LETTERS, F.col("letters")) >= MIN_CONFIDENCE))
         .where(f"abs{surplus} <= allowed")
         .selectExpr("*", f"explode({shifts}) AS shift")
         .selectExpr("*", "xxhash64(letters, piece_no, substr(phrase, start + shift + 1, width)) AS piece")
@@ -206,15 +223,14 @@ def _distant_candidates(phrases: DataFrame, names: DataFrame) -> DataFrame:
         "greatest(bit_count(phrase_set & ~name_set), bit_count(name_set & ~phrase_set)) <= allowed"
         " AND levenshtein(phrase, matched_name) <= 2 * allowed - abs(length(phrase) - letters)"
     )
-    pairs = (
+    return (
         phrase_pieces.join(broadcast_if_small(name_pieces, max_rows=300_000), "piece")
         .where(possible)
-        .select("phrase", "allowed", *names.columns)
+        .select(*texts.columns, "allowed", *names.columns)
         .distinct()
-        .withColumn("typos", _typos())
+        .withColumn("typos", computed_once(_typos()))
         .where("typos BETWEEN 2 AND allowed")
     )
-    return _sure_enough(phrases.join(pairs, "phrase"))
 
 
 def _with_pieces(rows: DataFrame) -> DataFrame:
@@ -254,17 +270,26 @@ def _sure_enough(paired: DataFrame) -> DataFrame:
     """The pairs of phrase and name whose ``typos`` and ``context`` leave them ``MIN_CONFIDENCE``."""
     at_the_start = F.expr("int(left(phrase, 1) <> left(matched_name, 1))")
     cost = (F.col("typos") - at_the_start) * TYPO_LETTERS + at_the_start * FIRST_LETTER_TYPO_LETTERS
-    confidence = F.round(F.col("context") * (1 - cost / F.length("matched_name")), 3).alias("confidence")
-    place = ["location_key", "part_no", "last_part_no", "phrase"]
-    rated = paired.select(*place, "matched_name", "country_code", "match_kind", "typos", confidence)
+    confidence = _confidence(cost, F.length("matched_name")).alias("confidence")
+    rated = paired.select("phrase", "context", "matched_name", "country_code", "match_kind", "typos", confidence)
     return rated.where(F.col("confidence") >= MIN_CONFIDENCE)
 
 
+def _confidence(cost: Column | float, letters: Column) -> Column:
+    """What a phrase's ``context`` leaves of a match whose typing errors cost so many of the name's letters."""
+    return F.round(F.col("context") * (1 - F.try_divide(F.lit(cost), letters)), 3)
+
+
+def _authority() -> Column:
+    return F.array_position(F.lit(MATCH_KINDS), F.col("match_kind"))
+
+
 def _best(candidates: DataFrame) -> DataFrame:
     """The strongest candidate of each location, unless an equally strong one names another country."""
-    authority = F.array_position(F.lit(MATCH_KINDS), F.col("match_kind"))
-    surest_first = [F.desc("confidence"), F.length("phrase").desc(), authority]
+    surest_first = [F.desc("confidence"), F.length("phrase").desc(), _authority()]
     country = ["location_key", "country_code"]
+    # A location has few candidates, and one shuffle serves all three rankings.
+    candidates = candidates.repartition("location_key")
     per_part = first_per_group(candidates, [*country, "part_no"], [*surest_first, "matched_name"])
     supported = per_part.withColumn("support", F.count("*").over(Window.partitionBy(*country)))
     per_country = first_per_group(supported, country, [F.desc("part_no")])

@@ -1,9 +1,11 @@
 import random
 import string
+from unittest import mock
 
 from skilltide.board.locations import match_unknown_locations, with_likely_country
 from skilltide.board.queries import board_location_fuzzy_match
 from skilltide.board.silver import with_country
+from skilltide.session import checkpoint
 from tests.support import frame, read_rows, tuples, twin
 
 
@@ -103,3 +105,20 @@ def test_long_names_may_have_two_or_three_typing_errors(spark, rules):
     adverts = frame(spark, "job_location string", [(location,) for location in expected])
     found = with_likely_country(adverts, rules, gazetteer).collect()
     assert {row.job_location: (row.country_code, row.typos) for row in found} == expected
+
+
+def test_learned_misspellings_of_a_common_name_do_not_multiply_its_locations(spark, rules):
+    # The town and its misspellings are made up for the test.
+    teachers = [f"Velmora{letter}stad, Sweden" for letter in ["", *string.ascii_lowercase]]
+    asking = [f"{postcode} Velmorastad" for postcode in range(300)]
+    adverts, sizes = frame(spark, "job_location string", [(location,) for location in teachers + asking]), []
+
+    def measured(rows):
+        stored = checkpoint(rows)
+        sizes.append(stored.count())
+        return stored
+
+    with mock.patch("skilltide.board.locations.checkpoint", measured):
+        found = with_likely_country(adverts, rules).where("job_location NOT LIKE '%Sweden'")
+    assert tuples(found, "country_code", "matched_name", "typos") == [("SE", "velmorastad", 0)] * len(asking)
+    assert max(sizes) <= 2 * len(teachers + asking)
