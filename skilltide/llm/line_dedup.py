@@ -14,23 +14,38 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skilltide.llm.arrays import Batches, in_long_runs, mix, run_bounds, strings, whole_groups
+from skilltide.llm.arrays import (
+    Batches,
+    changes,
+    in_long_runs,
+    mix,
+    pack,
+    run_bounds,
+    streamed_groups,
+    strings,
+    unpack,
+    whole_groups,
+)
 from skilltide.llm.frames import one_row_per_id, unwrap
 from skilltide.llm.words import code_points
-from skilltide.session import checkpoint
+from skilltide.session import checkpoint, shuffle_partitions
 from skilltide.sources.scratch import scratch_tables
 
 PLACE = ["doc_id", "line_no"]
+PADDING = " \t\r"
 VARIANTS_PER_BATCH = 1 << 18
+PIECES_PER_BUCKET = 1 << 19
 # In a line of fewer words, another word makes another line.
 MIN_WORDS = 8
 
 Symbols = Callable[[str], np.ndarray]
 
 _BASE = 0x9E3779B97F4A7C15
+_HOLDER = np.dtype([("piece", "<i8"), ("doc_id", "<i8"), ("line_no", "<i4")])
 
 
 def dedup_lines(documents: DataFrame, max_edits: int = 1, max_word_edits: int = 1, min_length: int = 0) -> DataFrame:
@@ -55,10 +70,9 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1, max_word_edits: int =
     with scratch_tables(documents.sparkSession) as store:
         firsts = store(_first_of_equal_lines(rows, max_edits, max_word_edits, min_length))
         suspects = store(_with_text(_sharing_a_piece(firsts), rows))
-        near = _near_an_earlier_line(suspects.where(F.length("line") >= min_length), max_edits, code_points)
+        near = _near_an_earlier_line(suspects.where("NOT by_word"), max_edits, code_points)
         if max_word_edits:
-            wordy = suspects.where(F.size(_words("line")) >= MIN_WORDS)
-            near = near.union(_near_an_earlier_line(wordy, max_word_edits, _word_hashes))
+            near = near.union(_near_an_earlier_line(suspects.where("by_word"), max_word_edits, _word_hashes))
         kept = firsts.join(near, PLACE, "left_anti")
         kept = checkpoint(kept.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept")))
     return _rewrite(rows, kept)
@@ -69,7 +83,11 @@ def _lines() -> Column:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r"))
+    """Trimming walks through the whole line, so it is spared those that have nothing to trim."""
+    padded = F.lit(False)
+    for character in PADDING:
+        padded |= line.startswith(character) | line.endswith(character)
+    return F.when(padded, F.btrim(line, F.lit(PADDING))).otherwise(line)
 
 
 def _words(line: str) -> Column:
@@ -82,11 +100,14 @@ def _word_hashes(line: str) -> np.ndarray:
 
 
 def _first_of_equal_lines(rows: DataFrame, max_edits: int, max_word_edits: int, min_length: int) -> DataFrame:
-    """The place where each different line first stands, with the keys of its pieces. No text is shuffled."""
+    """The place where each different line first stands, with the keys of its pieces. No text is shuffled.
+
+    The last bit of a key says whether its piece is one of characters (0) or of words (1).
+    """
     lines = rows.select("doc_id", F.posexplode(F.transform(_lines(), _trimmed)).alias("line_no", "line"))
-    pieces = _piece_keys(F.substr, F.col("line"), F.col("length"), max_edits, min_length)
+    pieces = _piece_keys(F.substr, F.col("line"), F.col("length"), max_edits, min_length, 0)
     if max_word_edits:
-        pieces = F.concat(pieces, _piece_keys(F.slice, F.col("words"), F.size("words"), max_word_edits, MIN_WORDS))
+        pieces = F.concat(pieces, _piece_keys(F.slice, F.col("words"), F.size("words"), max_word_edits, MIN_WORDS, 1))
     keyed = (
         lines.where(F.col("line") != "")
         .withColumns({"length": F.length("line"), "words": _words("line")})
@@ -99,7 +120,9 @@ def _first_of_equal_lines(rows: DataFrame, max_edits: int, max_word_edits: int,
     return keyed.groupBy("digest_high", "digest_low").agg(F.min("first").alias("first")).select("first.*")
 
 
-def _piece_keys(cut: Callable[..., Column], line: Column, length: Column, max_edits: int, min_length: int) -> Column:
+def _piece_keys(
+    cut: Callable[..., Column], line: Column, length: Column, max_edits: int, min_length: int, last_bit: int
+) -> Column:
     """Keys of which any two lines within ``max_edits`` share one; none for a line below ``min_length``.
 
     Cut the shorter line into ``max_edits + 1`` pieces: one of them stands unchanged in the longer line, and
@@ -111,23 +134,55 @@ def _piece_keys(cut: Callable[..., Column], line: Column, length: Column, max_ed
         start, end = (F.floor(shorter * edge / (max_edits + 1)).cast("int") for edge in (piece, piece + 1))
         for shift in range(max(-piece, surplus - edits_after), min(piece, surplus + edits_after) + 1):
             content = cut(line, F.greatest(start + shift + 1, F.lit(1)), F.greatest(end - start, F.lit(0)))
-            keys.append(F.xxhash64(shorter, F.lit(piece), content))
+            keys.append(F.shiftleft(F.xxhash64(shorter, F.lit(piece), content), 1).bitwiseOR(last_bit))
     return F.when(length >= min_length, F.array_distinct(F.array(*keys))).otherwise(F.array().cast("array<long>"))
 
 
 def _sharing_a_piece(firsts: DataFrame) -> DataFrame:
-    """The lines with fewer unshared pieces than pieces. Counting so takes no join on a piece, which may be hot."""
-    holders = firsts.select(*PLACE, F.explode("pieces").alias("piece")).groupBy("piece")
-    unshared = holders.agg(F.count("*").alias("lines"), *(F.min(name).alias(name) for name in PLACE)).where("lines = 1")
-    balance = firsts.select(*PLACE, F.size("pieces").alias("shared")).union(unshared.select(*PLACE, F.lit(-1)))
-    return balance.groupBy(*PLACE).agg(F.sum("shared").alias("shared")).where("shared > 0").select(*PLACE)
+    """A line's place for each piece that it shares with another; ``by_word`` tells the kind of piece.
+
+    Pieces meet in hash buckets of bounded size. A batch sends each bucket one packed row, not a row per piece.
+    """
+    tasks, pieces = shuffle_partitions(firsts), firsts.agg(F.sum(F.size("pieces"))).first()[0] or 0
+    buckets = tasks * (1 + pieces // (tasks * PIECES_PER_BUCKET))
+    return (
+        firsts.mapInArrow(lambda batches: _pack_pieces(batches, buckets), "bucket int, holders binary")
+        .repartitionById(tasks, "bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(_holders_of_shared_pieces, "doc_id long, line_no int, by_word boolean")
+    )
+
+
+def _pack_pieces(batches: Batches, buckets: int) -> Batches:
+    """A piece may be hot, so a batch sends it to its bucket once. Its holders in the batch meet in some other bucket."""
+    for batch in batches:
+        lines = pc.list_parent_indices(batch["pieces"]).to_numpy()
+        columns = [batch["pieces"].flatten().to_numpy(), *(batch[name].to_numpy()[lines] for name in PLACE)]
+        holders = np.rec.fromarrays(columns, _HOLDER).view(np.ndarray).take(np.argsort(columns[0]))
+        pieces, bounds = holders["piece"], run_bounds(holders["piece"])
+        leaders, repeated = holders[changes(pieces)], in_long_runs(bounds)
+        own_keys = mix(mix(leaders["piece"]) + mix(leaders["doc_id"])) + mix(leaders["line_no"])
+        keys = np.concatenate((mix(leaders["piece"]), np.repeat(own_keys, np.diff(bounds))[repeated]))
+        targets = (keys % buckets).astype(np.min_scalar_type(buckets))
+        order = np.argsort(targets, kind="stable")
+        rows = run_bounds(targets[order])
+        packed = pack(np.concatenate((leaders, holders[repeated])).take(order), rows)
+        yield pa.record_batch({"bucket": targets[order[rows[:-1]]].astype(np.int32), "holders": packed})
+
+
+def _holders_of_shared_pieces(batches: Batches) -> Batches:
+    for _, rows in streamed_groups(batches, "bucket"):
+        holders = np.concatenate([unpack(batch["holders"])[0] for batch in rows]).view(_HOLDER)
+        order = np.argsort(holders["piece"])
+        sharing = holders[order[in_long_runs(run_bounds(holders["piece"][order]))]]
+        yield pa.record_batch({**{name: sharing[name].copy() for name in PLACE}, "by_word": sharing["piece"] & 1 == 1})
 
 
 def _with_text(places: DataFrame, rows: DataFrame) -> DataFrame:
-    wanted = places.groupBy("doc_id").agg(F.collect_list("line_no").alias("line_nos"))
-    lines = rows.join(wanted, "doc_id").select("doc_id", "line_nos", _lines().alias("lines"))
-    each = lines.select("doc_id", "lines", F.explode("line_nos").alias("line_no"))
-    return each.select(*PLACE, _trimmed(F.get("lines", "line_no")).alias("line"))
+    wanted = places.groupBy("doc_id").agg(F.collect_set(F.struct("line_no", "by_word")).alias("wanted"))
+    lines = rows.join(wanted, "doc_id").select("doc_id", "wanted", _lines().alias("lines"))
+    each = lines.select("doc_id", "lines", F.inline("wanted"))
+    return each.select(*PLACE, "by_word", _trimmed(F.get("lines", "line_no")).alias("line"))
 
 
 def _near_an_earlier_line(lines: DataFrame, max_edits: int, symbols: Symbols) -> DataFrame:
@@ -151,7 +206,7 @@ def _near_an_earlier_line(lines: DataFrame, max_edits: int, symbols: Symbols) ->
         pairs = zip(strings(later), strings(earlier))
         return pa.array([_within(symbols(a), symbols(b), max_edits) for a, b in pairs], pa.bool_())
 
-    earlier_lines = lines.toDF("earlier_id", "earlier_no", "earlier_line")
+    earlier_lines = lines.select(*PLACE, "line").toDF("earlier_id", "earlier_no", "earlier_line")
     pairs = candidates.join(earlier_lines, ["earlier_id", "earlier_no"]).join(lines, PLACE)
     return pairs.where(verified("line", "earlier_line")).select(*PLACE)
 

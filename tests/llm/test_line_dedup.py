@@ -1,7 +1,9 @@
 import random
+from unittest import mock
 
 import pytest
 
+from skilltide.llm import line_dedup
 from skilltide.llm.line_dedup import dedup_lines
 from skilltide.llm.queries import deduplicated_lines
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, by_id, documents, edit_distance, edited, words
@@ -62,3 +64,17 @@ def test_the_query_allows_a_word_in_long_lines_and_nothing_in_short_ones(spark,
     expected = {n: "" if any(near(line, other) for other in lines[:n]) else line for n, line in enumerate(lines)}
     documents(spark, dict(enumerate(lines))).write.parquet(f"{tmp_path}/documents.parquet")
     assert by_id(deduplicated_lines(spark, str(tmp_path)), "text") == expected
+
+
+def test_lines_that_share_only_words_emit_no_character_variants(spark):
+    texts = {number: f"one two three four five six seven {'x' * 5 * number}" for number in range(1, 21)}
+    join, joined = line_dedup._near_an_earlier_line, []
+
+    def counted(lines, *arguments):
+        joined.append(lines.count())
+        return join(lines, *arguments)
+
+    with mock.patch.object(line_dedup, "_near_an_earlier_line", counted):
+        result = dedup_lines(documents(spark, texts))
+    assert by_id(result, "text") == dict.fromkeys(texts, "") | {1: texts[1]}
+    assert joined == [0, len(texts)]
