@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 IDS_PER_RANGE = 2**20
 ID_RANGE_FOLDERS = 256
-RUNS_PER_FOLDER = 32
+RUNS_PER_RANGE = 32
+RUN_RANGE_FOLDERS = 32
 HASH_FOLDERS = 16
 
 
@@ -37,10 +38,14 @@ def left_in_place(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class Partitioning:
-    """Each partition column with the SQL expression, of a whole number, that fills it."""
+    """Each partition column with the SQL expression, of a whole number, that fills it.
+
+    With a ``cycle``, the first column starts again from 0 at that number, and stored values count modulo it.
+    """
 
     columns: Mapping[str, str]
     arrange: Callable[[DataFrame, Sequence[str]], DataFrame] = rebalanced
+    cycle: int | None = None
 
 
 UNPARTITIONED = Partitioning({}, left_in_place)
@@ -68,8 +73,12 @@ def by_id_range(id_column: str) -> Partitioning:
 
 
 def by_run(run_column: str) -> Partitioning:
-    """By a rising run or crawl number, so that a new run is checked against the last few only."""
-    return Partitioning({"run_range": f"{run_column} div {RUNS_PER_FOLDER}"})
+    """By a rising run or crawl number, so that a new run is checked against one folder only.
+
+    The folders are used in turn. Each has to be created, committed and listed, so their number is bounded.
+    """
+    run_range = f"pmod({run_column} div {RUNS_PER_RANGE}, {RUN_RANGE_FOLDERS})"
+    return Partitioning({"run_range": run_range}, cycle=RUN_RANGE_FOLDERS)
 
 
 def by_hash(key_column: str) -> Partitioning:

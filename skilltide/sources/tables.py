@@ -211,6 +211,8 @@ class Table:
         batch_partitions = batch.select(*self.spec.keys).selectExpr(f"bigint({first_level})").distinct()
         values = {value for (value,) in batch_partitions.collect()}
         stored = self._partition_values(version.folders)
+        if cycle := self.spec.partitioning.cycle:
+            stored = {folder: value % cycle for folder, value in stored.items()}
         touched = [folder for folder, value in stored.items() if value in values]
         return touched, [folder for folder, value in stored.items() if value not in values]
 

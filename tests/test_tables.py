@@ -1,5 +1,6 @@
 """Stored tables, and the reading of input folders."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skilltide.lake import DataFolder
 from skilltide.sources.files import Folder
-from skilltide.sources.partitioning import by_month
+from skilltide.sources.partitioning import Partitioning, by_month, by_run
 from skilltide.sources.rules import MAX_RULES, Rules
 from skilltide.sources.tables import TableSpec
 from skilltide.trends.queries import trends_silver_load, trends_summary
@@ -16,6 +17,7 @@ from tests.support import add_file, at, frame, tuples
 
 SCHEMA = "day date, value int"
 DAILY = TableSpec("silver", "daily", SCHEMA, keys=("day",), partitioning=by_month("day"))
+RUNS = TableSpec("bronze", "runs", "run_id bigint", keys=("run_id",), partitioning=by_run("run_id"))
 JANUARY, FEBRUARY, NOVEMBER = date(2024, 1, 5), date(2024, 2, 5), date(2023, 11, 5)
 POINT = ("python", "DE", JANUARY, 5, False, at("2024-02-01"))
 
@@ -63,6 +65,22 @@ def test_upsert_rewrites_only_the_partitions_of_its_batch(spark, table):
     assert tuples(table.read_last_partition()) == [(FEBRUARY, 2)]
 
 
+def test_more_runs_take_no_more_folders(spark, lake):
+    table, folders = lake.table(RUNS), []
+    for runs in (1_024, 4_096):
+        assert table.overwrite(spark.range(runs).toDF("run_id")) == runs
+        folders.append(len({Path(file).parent for file in table.read().inputFiles()}))
+    assert folders[0] == folders[1]
+    assert table.insert_new(spark.range(4_090, 4_100).toDF("run_id")) == 4
+
+
+def test_runs_stored_in_folders_beyond_the_cycle_are_not_inserted_again(spark, lake):
+    endless = replace(RUNS, partitioning=Partitioning({"run_range": "run_id div 32"}))
+    lake.table(endless).overwrite(frame(spark, RUNS.schema, [(-40,), (5,), (5_000,)]))
+    assert lake.table(RUNS).insert_new(frame(spark, RUNS.schema, [(-40,), (5_000,), (5_001,)])) == 1
+    assert tuples(lake.read(RUNS)) == [(-40,), (5,), (5_000,), (5_001,)]
+
+
 def test_an_empty_batch_changes_nothing_unless_it_overwrites(spark, table):
     nothing = frame(spark, SCHEMA, [])
     assert (table.upsert(nothing), table.insert_new(nothing), table.overwrite_unless_empty(nothing)) == (0, 0, 0)
