@@ -39,7 +39,7 @@ def clean_adverts(postings: DataFrame, rules: Rules) -> DataFrame:
         "job_location",
         "technologies",
         folded("job_type").alias("job_type"),
-        or_unknown(F.translate(folded("category"), " ", "_")).alias("category"),
+        or_unknown(F.replace(folded("category"), F.lit(" "), F.lit("_"))).alias("category"),
         F.col("scraped_at").alias("processed_at"),
     )
     title_category = last_matching("job_title", rules["title_category"])

@@ -11,6 +11,9 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns of small letters, digits, blanks and wildcards, with no range, group or escape that could tell cases apart.
+CASELESS_PATTERN = re.compile(r"(?:[a-z0-9 .*+?|\[\]]|\\[s.\-])*")
+
 
 def constant(value: object, data_type: str) -> Column:
     """A list or dictionary as one typed literal, however many entries it has (none included)."""
@@ -34,9 +37,20 @@ def first_contained(column: str, dictionary: Mapping[str, str], default: str | N
 
 
 def last_matching(column: str, patterns: Mapping[str, str], default: str | None = None) -> Column:
-    """The value of the last regular expression found in the text, ignoring case, else the default."""
-    cases = [(f"{column} RLIKE {_quoted('(?iUd)' + pattern)}", value) for pattern, value in patterns.items()]
-    return _first_case(reversed(cases), default)
+    """The value of the last regular expression found in the text, ignoring case, else the default.
+
+    Ignoring case keeps Java from skipping ahead, so ASCII text is searched in lower case where that is the same.
+    """
+
+    def search(is_ascii: bool) -> Column:
+        def found(pattern: str) -> str:
+            if is_ascii and CASELESS_PATTERN.fullmatch(pattern):
+                return f"lower({column}) RLIKE {_quoted('(?Ud)' + pattern)}"
+            return f"{column} RLIKE {_quoted('(?iUd)' + pattern)}"
+
+        return _first_case(reversed([(found(pattern), value) for pattern, value in patterns.items()]), default)
+
+    return F.when(F.rlike(column, F.lit(r"^\p{ASCII}*+\z")), search(True)).otherwise(search(False))
 
 
 def all_contained(column: str, terms: Sequence[str], whole_words: bool = False) -> Column:

@@ -1,8 +1,11 @@
 """Surrogate ids that are unique by construction and need no global counter."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skilltide.operators.joins import BROADCAST_ROWS
+from skilltide.session import checkpoint
+
 HASH_SLOTS = 2**55
 IDS_PER_SLOT = 2**8
 
@@ -16,7 +19,7 @@ def with_ids(
     already have an id there. A bare hash would collide among billions of keys. Here colliding keys just
     become neighbours, while the work spreads evenly and a repeated task gives the same ids again.
     """
-    slotted = rows.withColumn("_slot", F.pmod(F.xxhash64(key), F.lit(slots)) * IDS_PER_SLOT)
+    slotted = rows.withColumn("_slot", _slot(key, slots))
     first_free = F.col("_slot")
     if taken is not None:
         used = F.col(id_column)
@@ -25,3 +28,24 @@ def with_ids(
         first_free = F.coalesce("_next_id", "_slot")
     place = F.row_number().over(Window.partitionBy("_slot").orderBy(key)) - 1
     return slotted.select(*rows.columns, (first_free + place).alias(id_column))
+
+
+def with_ids_in_place(rows: DataFrame, key: str, id_column: str, slots: int = HASH_SLOTS) -> DataFrame:
+    """The same ids as ``with_ids`` gives, while only the hashes and the few rows that share a slot are shuffled.
+
+    The rows are read several times; hand in ones that are stored or cheap.
+    """
+    slot = _slot(key, slots)
+    shared = checkpoint(rows.groupBy(slot.alias("_slot")).count().where("count > 1").select("_slot"))
+    shared_slots = shared.count()
+    if shared_slots > BROADCAST_ROWS:
+        return with_ids(rows, key, id_column, slots=slots)
+    if not shared_slots:
+        return rows.withColumn(id_column, slot)
+    alone, together = (rows.join(F.broadcast(shared), slot == F.col("_slot"), how) for how in ("anti", "semi"))
+    return alone.withColumn(id_column, slot).unionByName(with_ids(together, key, id_column, slots=slots))
+
+
+def _slot(key: str, slots: int) -> Column:
+    """The first id of the slot that a key's hash picks."""
+    return F.pmod(F.xxhash64(key), F.lit(slots)) * IDS_PER_SLOT

@@ -21,9 +21,7 @@ class LookupTable:
 
     def __init__(self, table: DataFrame) -> None:
         self.table = table
-        texts = F.concat_ws("", *(name for name, data_type in table.dtypes if data_type == "string"))
-        size = table.agg(F.sum(F.octet_length(texts) + FIELD_BYTES * len(table.columns))).first()[0]
-        self._is_small = (size or 0) <= BROADCAST_BYTES
+        self._is_small = size_in_bytes(table) <= BROADCAST_BYTES
 
     def attach(self, rows: DataFrame, key: str, *columns: str) -> DataFrame:
         """``rows`` with the named, or all other, columns of the table; null where it lacks their key.
@@ -44,6 +42,12 @@ class LookupTable:
         return lookup(salted.drop("_salts"), copied.drop("_salts"), [key, "_salt"]).drop("_salt")
 
 
+def size_in_bytes(table: DataFrame) -> int:
+    """About how much memory a table of texts and fixed-width values takes; 0 only if it is empty."""
+    texts = F.concat_ws("", *(name for name, data_type in table.dtypes if data_type == "string"))
+    return table.agg(F.sum(F.octet_length(texts) + FIELD_BYTES * len(table.columns))).first()[0] or 0
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows`` with the other columns of ``table``, which has one row per key; null where it has none.
 

@@ -5,18 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skilltide.operators.joins import size_in_bytes
+from skilltide.session import checkpoint
+
 # The eight-byte hashes of this many keys are safe to broadcast.
 SMALL_BATCH_ROWS = 1_000_000
 INCOMING = "_incoming"
 
 
-def unknown_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def unknown_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str], sift: bool = True) -> DataFrame:
     """The rows of the batch whose (non-null) key isn't stored yet: the first writer of a key wins.
 
     An anti join can't broadcast its left side, so without ``possibly_in`` it would shuffle all stored keys
-    for every small batch.
+    for every small batch. Turn ``sift`` off for the keys that ``known_keys`` has picked.
+    """
+    stored_keys = stored.select(*keys)
+    return batch.join(possibly_in(stored_keys, batch, keys) if sift else stored_keys, list(keys), "left_anti")
+
+
+def known_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> tuple[DataFrame, int]:
+    """The stored keys that have the hash of one of the batch's, computed once, and their size in bytes.
+
+    Of the batch only eight bytes a row travel. Both tables must hold their keys in the same types.
     """
-    return batch.join(possibly_in(stored.select(*keys), batch, keys), list(keys), "left_anti")
+    hashes = batch.select(F.xxhash64(*keys).alias("_hash"))
+    hashes = F.broadcast(hashes) if batch_rows <= SMALL_BATCH_ROWS else hashes
+    known = checkpoint(stored.select(*keys).join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi"))
+    return known, size_in_bytes(known)
 
 
 def possibly_in(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

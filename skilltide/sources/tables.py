@@ -13,7 +13,7 @@ Readers see the old table or the new one, never a mixture. Superseded folders ar
 
 import json
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,16 +21,18 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skilltide.operators.merge import INCOMING, unknown_rows, upserted
+from skilltide.operators.joins import BROADCAST_BYTES
+from skilltide.operators.merge import INCOMING, known_keys, unknown_rows, upserted
 from skilltide.session import checkpoint
 from skilltide.sources.files import Folder, NewFolder
 from skilltide.sources.partitioning import UNPARTITIONED, Partitioning
-from skilltide.sources.readers import SKIP_UNREADABLE, empty_table
+from skilltide.sources.readers import NULL_IN_PATH, SKIP_UNREADABLE, empty_table
 
 log = logging.getLogger(__name__)
 
 # Parquet readers pass over names that start with an underscore.
 SUPERSEDED = "_superseded"
+WRITE_PREFIX = "write=w"
 
 
 @dataclass(frozen=True)
@@ -115,19 +117,12 @@ class Table:
         """The rows of a draft, to check them before they are published."""
         return self._read(draft.folders)
 
-    def draft(self, rows: DataFrame) -> Draft:
-        """Write the table's own columns of ``rows`` without making them visible."""
-        partitions = list(self.spec.partitioning.columns)
-        is_new = INCOMING if INCOMING in rows.columns else f"true AS {INCOMING}"
-        rows = self.spec.partitioning.arrange(self._conformed(rows, is_new), partitions)
-        target, written = NewFolder(self.spark, self.path, "write=w"), Observation()
-        rows.observe(written, F.expr(f"count_if({INCOMING}) AS row_count")).drop(INCOMING).write.parquet(
-            target.path, partitionBy=partitions, compression="snappy"
-        )
-        if row_count := written.get["row_count"]:
-            return Draft([target.name], row_count)
-        target.discard()
-        return Draft([], 0)
+    def draft(self, rows: DataFrame, arranged: Column | None = None) -> Draft:
+        """Write the table's own columns of ``rows`` without making them visible.
+
+        ``arranged`` may pick the rows that are read from files divided like this table's; they aren't shuffled.
+        """
+        return self._write(rows, NewFolder(self.spark, self.path, WRITE_PREFIX), arranged)
 
     def publish(self, draft: Draft) -> int:
         """Make a draft the whole content of the table."""
@@ -167,12 +162,18 @@ class Table:
         return draft.row_count
 
     def insert_new(self, rows: DataFrame) -> int:
-        """Add the rows whose key isn't stored yet. No stored file is rewritten."""
-        current = self._current()
-        rows, touched, untouched = self._prepare_merge(current, rows)
-        if touched:
-            rows = unknown_rows(self._read(touched), rows, self.spec.keys)
-        return self._extend(current._replace(folders=untouched + touched), rows)
+        """Add the rows whose key isn't stored yet. No stored file is rewritten.
+
+        The batch is written at once and only its keys are read back. It is written again if it has known ones.
+        """
+        current, offered = self._current(), NewFolder(self.spark, self.path, WRITE_PREFIX)
+        draft = self._write(rows, offered)
+        if current.folders and draft.folders:
+            touched, _ = self._partitions_among(current, lambda: self._partition_values(draft.folders).values())
+            if touched and (unknown := self._without_known(self._read(touched), draft)) is not draft:
+                offered.discard()
+                draft = unknown
+        return self._extend(current, draft)
 
     def upsert(self, rows: DataFrame) -> int:
         """Replace known keys and add the others, rewriting only the partitions that the batch touches."""
@@ -180,7 +181,7 @@ class Table:
         rows, touched, untouched = self._prepare_merge(current, rows)
         if touched:
             rows = upserted(self._read(touched), rows, self.spec.keys, self.spec.version, self.spec.set_once)
-        return self._extend(current._replace(folders=untouched), rows)
+        return self._extend(current._replace(folders=untouched), self.draft(rows))
 
     def unused_folders(self) -> list[str]:
         """The paths of superseded and unfinished writes, for a retention job to remove."""
@@ -196,6 +197,31 @@ class Table:
         columns = {**typed, **self.spec.partitioning.columns}
         return rows.selectExpr(*[f"{sql} AS {name}" for name, sql in columns.items()], *further)
 
+    def _write(self, rows: DataFrame, target: NewFolder, arranged: Column | None = None) -> Draft:
+        partitions, written = list(self.spec.partitioning.columns), Observation()
+        is_new = INCOMING if INCOMING in rows.columns else f"true AS {INCOMING}"
+        loose = rows if arranged is None else rows.where(~arranged.eqNullSafe(True))
+        ready = self.spec.partitioning.arrange(self._conformed(loose, is_new), partitions)
+        if arranged is not None:
+            ready = ready.union(self._conformed(rows.where(arranged), is_new))
+        ready.observe(written, F.expr(f"count_if({INCOMING}) AS row_count")).drop(INCOMING).write.parquet(
+            target.path, partitionBy=partitions, compression="snappy"
+        )
+        if row_count := written.get["row_count"]:
+            return Draft([target.name], row_count)
+        target.discard()
+        return Draft([], 0)
+
+    def _without_known(self, stored: DataFrame, draft: Draft) -> Draft:
+        """The draft itself if none of its keys is stored, else a new one of its other rows."""
+        batch, keys = self.read_draft(draft), self.spec.keys
+        known, size = known_keys(stored, batch, keys, draft.row_count)
+        if not size:
+            return draft
+        if size <= BROADCAST_BYTES:
+            return self.draft(unknown_rows(F.broadcast(known), batch, keys, sift=False), arranged=F.lit(True))
+        return self.draft(unknown_rows(known, batch, keys, sift=False))
+
     def _prepare_merge(self, current: Version, batch: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
         """The batch (computed once), the stored folders that can hold its keys, and the other stored folders."""
         if not current.folders:
@@ -205,18 +231,25 @@ class Table:
 
     def _partitions_touched(self, version: Version, batch: DataFrame) -> tuple[list[str], list[str]]:
         """The version's folders that can hold the batch's keys, and the others."""
+
+        def batch_partitions() -> list[int]:
+            first_level = next(iter(self.spec.partitioning.columns.values()))
+            values = batch.select(*self.spec.keys).selectExpr(f"bigint({first_level})").distinct()
+            return [value for (value,) in values.collect()]
+
+        return self._partitions_among(version, batch_partitions)
+
+    def _partitions_among(self, version: Version, wanted: Callable[[], Iterable[int]]) -> tuple[list[str], list[str]]:
+        """The same for a batch's partition values, which are asked for only if they can rule a folder out."""
         if self.spec.keys_move or not self.spec.partitioning.columns:
             return version.folders, []
-        first_level = next(iter(self.spec.partitioning.columns.values()))
-        batch_partitions = batch.select(*self.spec.keys).selectExpr(f"bigint({first_level})").distinct()
-        values = {value for (value,) in batch_partitions.collect()}
-        stored = self._partition_values(version.folders)
+        values, stored = set(wanted()), self._partition_values(version.folders)
         if cycle := self.spec.partitioning.cycle:
             stored = {folder: value % cycle for folder, value in stored.items()}
         touched = [folder for folder, value in stored.items() if value in values]
         return touched, [folder for folder, value in stored.items() if value not in values]
 
-    def _partition_values(self, folders: Sequence[str]) -> dict[str, int]:
+    def _partition_values(self, folders: Sequence[str]) -> dict[str, int | None]:
         """These folders at the first partition level, each with its partition value."""
         partitions = []
         for folder in folders:
@@ -224,11 +257,11 @@ class Table:
                 partitions.append(folder)
             else:
                 partitions += [f"{folder}/{name}" for name in self._folder.names(f"{folder}/*=*")]
-        return {folder: int(folder.rpartition("=")[2]) for folder in partitions}
+        values = {folder: folder.rpartition("=")[2] for folder in partitions}
+        return {folder: None if value == NULL_IN_PATH else int(value) for folder, value in values.items()}
 
-    def _extend(self, base: Version, rows: DataFrame) -> int:
-        """Commit the base with the rows added; without new rows, commit nothing."""
-        draft = self.draft(rows)
+    def _extend(self, base: Version, draft: Draft) -> int:
+        """Commit the base with the draft added; without new rows, commit nothing."""
         if draft.row_count:
             self._commit(base, base.folders + draft.folders)
         return draft.row_count

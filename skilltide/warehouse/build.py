@@ -4,13 +4,22 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skilltide.lake import DataFolder, Lake
 from skilltide.session import checkpoint, map_concurrently
 from skilltide.sources.tables import Draft
 from skilltide.warehouse.audit import key_audit
 from skilltide.warehouse.dimensions import DIMENSIONS, Dimension
-from skilltide.warehouse.facts import FACTS, JOB_DETAILS, JOB_TECHNOLOGIES, TECH_ACTIVITY, Fact, primary_technologies
+from skilltide.warehouse.facts import (
+    FACTS,
+    JOB_DETAILS,
+    JOB_TECHNOLOGIES,
+    TECH_ACTIVITY,
+    Fact,
+    jobs_in_place,
+    primary_technologies,
+)
 from skilltide.warehouse.inputs import SOURCES, SilverInputs
 from skilltide.warehouse.reports import headline_report
 from skilltide.warehouse.star import StoredStar
@@ -37,14 +46,16 @@ def build_warehouse(data: DataFolder, lake: Lake) -> Build:
     If a lake lacks one of its silver tables, nothing is written.
     """
     silver, star = SilverInputs(data, reused=SOURCES), StoredStar(lake)
-    jobs = checkpoint(JOB_DETAILS.rows(silver))
+    jobs = jobs_in_place(silver)
     rows = {TECH_ACTIVITY: TECH_ACTIVITY.rows(silver), JOB_DETAILS: jobs, JOB_TECHNOLOGIES: primary_technologies(jobs)}
+    # A lake's search points already lie in a folder per month, as the fact wants them.
+    arranged = {TECH_ACTIVITY: F.col("source_name") == "trends"} if data.lake else {}
 
     def extend(dimension: Dimension) -> int:
         return dimension.extend(lake.table(dimension.table), dimension.members(silver))
 
     def draft(fact: Fact) -> Draft:
-        return lake.table(fact.table).draft(star.with_ids(rows[fact], fact.dimensions))
+        return lake.table(fact.table).draft(star.with_ids(rows[fact], fact.dimensions), arranged.get(fact))
 
     written = dict(zip(DIMENSIONS, map_concurrently(lake.spark, extend, DIMENSIONS)))
     drafts = dict(zip(FACTS, map_concurrently(lake.spark, draft, FACTS)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skilltide.functions.dates import utc_date
 from skilltide.functions.lookups import looked_up
 from skilltide.functions.text import empty_as_null, or_unknown
-from skilltide.operators.identifiers import with_ids
+from skilltide.operators.identifiers import with_ids, with_ids_in_place
 from skilltide.operators.unions import union_all
 from skilltide.sources.partitioning import by_month
 from skilltide.sources.tables import TableSpec
@@ -41,8 +41,17 @@ class Fact:
 
 def _jobs(silver: SilverInputs) -> DataFrame:
     """One row per advert. Its id follows from the urls alone, so the fact and the bridge agree on it."""
+    return with_ids(_adverts(silver), "url", "id_job")
+
+
+def jobs_in_place(silver: SilverInputs) -> DataFrame:
+    """The rows of the job fact for stored or reused adverts, which needn't be shuffled to get their ids."""
+    return with_ids_in_place(_adverts(silver), "url", "id_job")
+
+
+def _adverts(silver: SilverInputs) -> DataFrame:
     job_type = F.col("job_type")
-    jobs = silver["board"].select(
+    return silver["board"].select(
         "url",
         utc_date("processed_at").alias("date_key"),
         real_country(F.col("country_code")).alias("country_code"),
@@ -55,7 +64,6 @@ def _jobs(silver: SilverInputs) -> DataFrame:
         "data_quality_score",
         F.lower("primary_technology").alias("technology_key"),
     )
-    return with_ids(jobs, "url", "id_job")
 
 
 def primary_technologies(jobs: DataFrame) -> DataFrame:
@@ -81,7 +89,7 @@ def _activity(silver: SilverInputs) -> DataFrame:
         .drop("processed_at")
     )
     jobs = (
-        _jobs(silver)
+        _adverts(silver)
         .groupBy("source_name", "date_key", "country_code", "technology_key")
         .agg(F.count("*").alias("job_count"))
     )

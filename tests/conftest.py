@@ -59,3 +59,17 @@ def rules(spark, small_dir):
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, tmp_path / "lake")
+
+
+@pytest.fixture
+def checkpointed(spark, monkeypatch):
+    """The tables that are checkpointed from now on."""
+    frames, kept = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+
+    def keep(rows):
+        kept.append(stored := checkpoint(rows))
+        return stored
+
+    monkeypatch.setattr(frames, "checkpoint", keep)
+    return kept

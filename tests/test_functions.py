@@ -95,6 +95,13 @@ def test_the_first_term_and_the_last_pattern_win(spark):
     assert (first, last) == (["first", "second", None, None], ["second", "second", "first", None])
 
 
+@pytest.mark.parametrize("pattern", [r"back[\s\-]*end", "ml.*ops|systems?", "Back", r"\Send", "(?-i)back", "prüf"])
+def test_patterns_ignore_case_alike_in_ascii_and_in_other_text(spark, pattern):
+    values = ["BACK - End", "backend", "bac\u212a\xa0end", "ML\rOps", "ML\nOps", "\u017fystem", "PRÜFER", "", None]
+    found = evaluate(spark, lambda name: lookups.last_matching(name, {pattern: "hit"}), values)
+    assert found == evaluate(spark, lambda name: F.when(F.rlike(name, F.lit(f"(?iUd){pattern}")), "hit"), values)
+
+
 def test_terms_are_never_read_as_sql(spark):
     terms = ["o'brien", "back\\slash", "${spark.app.name}", "50%_", "-- ü\n"]
     dictionary = {term: term for term in terms}

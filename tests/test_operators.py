@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from skilltide.operators import merge, paging
+from skilltide.operators import identifiers, merge, paging
 from skilltide.operators.components import component_roots
 from skilltide.operators.filters import Filters, at_least, containing, equal_to, same_code
 from skilltide.operators.identifiers import with_ids
@@ -22,7 +22,7 @@ from skilltide.operators.profiles import (
 from skilltide.operators.quantiles import upper_median
 from skilltide.operators.sampling import simple_random_sample
 from skilltide.operators.sparsity import drop_sparse_rows
-from tests.support import assert_same_rows, at, frame, records, settings, tuples
+from tests.support import assert_same_rows, at, final_plan, frame, records, settings, tuples
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -101,6 +101,15 @@ def test_ids_stay_unique_when_hashes_collide(spark):
     assert tuples(with_ids(spark.range(100).repartition(7).toDF("key"), "key", "id", slots=3)) == tuples(first)
 
 
+@pytest.mark.parametrize(("slots", "broadcast_rows"), [(identifiers.HASH_SLOTS, 100), (150, 100), (150, 0)])
+def test_ids_given_in_place_are_the_same_also_when_hashes_collide(spark, monkeypatch, slots, broadcast_rows):
+    monkeypatch.setattr(identifiers, "BROADCAST_ROWS", broadcast_rows)
+    rows = spark.range(100).selectExpr("string(nullif(id, 0)) AS key", "id AS value")
+    numbered = identifiers.with_ids_in_place(rows, "key", "id", slots)
+    assert tuples(numbered) == tuples(with_ids(rows, "key", "id", slots=slots))
+    assert ("Exchange" in final_plan(numbered)) == (slots != identifiers.HASH_SLOTS)
+
+
 def test_upsert_replaces_whole_keys_unless_the_batch_is_older(spark):
     schema = "key string, version int, value string"
     stored = [("a", 1, "old"), ("a", 1, "old too"), ("b", 5, "kept"), (None, 1, "old"), ("c", 1, "untouched")]

@@ -121,6 +121,11 @@ def test_a_second_refresh_keeps_all_counts_and_ids(spark, filled, copy, small_di
         assert tuples(copy.read(dimension.table)) == tuples(filled.read(dimension.table))
 
 
+def test_a_build_from_a_lake_keeps_no_copy_of_the_adverts(spark, copy, checkpointed):
+    build_warehouse(DataFolder(spark, copy.path), copy)
+    assert checkpointed and not any("url" in rows.columns for rows in checkpointed)
+
+
 def test_a_refresh_without_new_files_writes_no_data(spark, copy, small_dir):
     def data_files():
         return {file for layer in ("bronze", "silver", "gold") for file in Path(copy.path, layer).rglob("*.parquet")}

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from skilltide.lake import DataFolder
+from skilltide.operators import merge
+from skilltide.sources import tables
 from skilltide.sources.files import Folder
 from skilltide.sources.partitioning import Partitioning, by_month, by_run
 from skilltide.sources.rules import MAX_RULES, Rules
@@ -55,6 +57,31 @@ def test_insert_keeps_the_first_writer_and_all_stored_files(spark, table):
     assert files < set(table.read().inputFiles())
 
 
+def test_an_insert_checkpoints_only_the_known_keys(spark, table, checkpointed):
+    assert table.insert_new(frame(spark, SCHEMA, [(JANUARY, 9), (NOVEMBER, 3)])) == 1
+    assert [tuples(rows) for rows in checkpointed] == [[(JANUARY,)]]
+
+
+@pytest.mark.parametrize("limit", [0, 1_000])
+def test_small_and_large_inserts_keep_repeated_and_null_keys_and_leave_no_draft(spark, table, monkeypatch, limit):
+    monkeypatch.setattr(merge, "SMALL_BATCH_ROWS", limit)
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", limit)
+    new_year = date(2024, 1, 1)
+    assert table.insert_new(frame(spark, SCHEMA, [(JANUARY, 8)])) == 0
+    assert table.insert_new(frame(spark, SCHEMA, [(new_year, 3), (new_year, 3)])) == 2
+    assert table.insert_new(frame(spark, SCHEMA, [(new_year, 9), (NOVEMBER, 4), (None, 5)])) == 2
+    assert tuples(table.read()) == [(NOVEMBER, 4), (new_year, 3), (new_year, 3), (JANUARY, 1), (FEBRUARY, 2), (None, 5)]
+    assert table.unused_folders() == []
+
+
+def test_arranged_rows_are_written_by_the_tasks_that_read_them(spark, table):
+    rows = spark.range(12, numPartitions=4).selectExpr("make_date(2024, int(id % 3) + 1, 1) AS day", "int(id) AS value")
+    written = table.read_draft(table.draft(rows, arranged=F.expr("nullif(month(day), 3) = 1")))
+    assert tuples(written) == tuples(rows)
+    months = [Path(file).parent.name for file in written.inputFiles()]
+    assert [months.count(f"year_month=20240{month}") for month in (1, 2, 3)] == [4, 1, 1]
+
+
 def test_upsert_rewrites_only_the_partitions_of_its_batch(spark, table):
     files = set(table.read().inputFiles())
     table.upsert(frame(spark, SCHEMA, [(JANUARY, 9), (NOVEMBER, 3)]))
